@@ -1,0 +1 @@
+"""Dunning: the actions taken against users in arrears, and the stages that they reach."""

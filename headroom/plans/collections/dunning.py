@@ -1,0 +1,92 @@
+"""Dunning actions from two generations of the log, and the stages of escalation that they mark."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from headroom.functions.dates import month_start
+from headroom.sources.catalog import Sources
+
+REMINDER, DOWNGRADE, CLOSURE = "dunning_second_reminder_date", "dunning_downgrade_date", "dunning_closure_date"
+
+# The names under which the status feed and the action logs record each stage.
+STAGE_STATUSES = {
+    REMINDER: ("BO_2nd_Official_Notice", "BO_2nd_Official_Notice_OD"),
+    DOWNGRADE: ("BO_Revocation_Premium",),
+    CLOSURE: ("Account_closed", "BO_Account_Closure"),
+}
+STAGE_ACTIONS = {
+    REMINDER: ("SECOND_OFFICIAL_NOTIFICATION", "SEND_SECOND_OFFICIAL_REMINDER_EMAIL", "SECOND_OFFICIAL_REMINDER"),
+    DOWNGRADE: ("SEND_USER_DOWNGRADE_EMAIL",),
+    CLOSURE: ("SEND_CLOSURE_EMAIL", "ACCOUNT_CLOSED_EMAIL"),
+}
+
+
+def stage_of(column: str, stages: Mapping[str, Sequence[str]]) -> Column:
+    """Return the ``stage`` that a status or an action name marks, or null."""
+    cases = " ".join(f"WHEN '{name}' THEN '{stage}'" for stage, names in stages.items() for name in names)
+    return F.expr(f"CASE {column} {cases} END AS stage")
+
+
+def account_owners(bank_users: DataFrame) -> DataFrame:
+    """Return the distinct pairs of ``user_id`` and ``account_id``."""
+    return bank_users.selectExpr("user_id", "explode(array_distinct(accounts.account_id)) AS account_id")
+
+
+def first_generation_actions(sources: Sources) -> DataFrame:
+    """Return the actions that were logged by user, under the names of the code book."""
+    names = sources["code_book"].where("kind = 'action'")
+    actions = sources["collection_log"].where("feed = 'action'").join(names, "code_id")
+    return actions.selectExpr(
+        "user_id", "created AS created_at", "dunning_process_id", "code_name AS action_name", "1 AS log_version"
+    )
+
+
+def second_generation_actions(sources: Sources) -> DataFrame:
+    """Return the tasks that were logged by account, by day and under the name of their process step."""
+    codes = sources["code_book"]
+    steps = codes.where("kind = 'step'").selectExpr("code_id AS parent_id", "code_name AS step_name")
+    tasks = codes.where("kind = 'task'").join(steps, "parent_id")
+    return (
+        sources["collection_log"]
+        .where("feed = 'action_v2'")
+        .drop("user_id")
+        .join(tasks, "code_id")
+        .join(account_owners(sources["bank_users"]), "account_id")
+        .selectExpr(
+            "user_id",
+            "CAST(date(created) AS TIMESTAMP_NTZ) AS created_at",
+            "dunning_process_id",
+            "replace(step_name, ' ', '_') AS action_name",
+            "2 AS log_version",
+        )
+    )
+
+
+def unify_actions(sources: Sources) -> DataFrame:
+    """Return both generations together. A step that ran several tasks on one day appears once."""
+    sources.require("bank_users", "collection_log", "code_book")
+    return first_generation_actions(sources).unionByName(second_generation_actions(sources).distinct())
+
+
+def funnel(actions: DataFrame) -> DataFrame:
+    """Count the processes that start in each month, and how many of them reach each stage."""
+    processes = (
+        actions.dropna(subset=["user_id", "dunning_process_id", "created_at"])
+        .select("*", stage_of("action_name", STAGE_ACTIONS))
+        .groupBy("user_id", "dunning_process_id")
+        .agg(
+            F.expr("min(date(created_at)) AS started"),
+            *(F.expr(f"min(IF(stage = '{s}', date(created_at), NULL)) AS {s}") for s in STAGE_ACTIONS),
+        )
+    )
+    return processes.groupBy(month_start("started")).agg(
+        F.expr("count(*) AS process_count"),
+        F.expr(f"count({REMINDER}) AS reminder_count"),
+        F.expr(f"count({DOWNGRADE}) AS downgrade_count"),
+        F.expr(f"count({CLOSURE}) AS closure_count"),
+        F.expr(f"avg(datediff({CLOSURE}, started)) AS mean_days_to_closure"),
+    )

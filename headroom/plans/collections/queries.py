@@ -1,0 +1,18 @@
+"""Entry points for dunning."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from headroom.plans.collections.dunning import funnel, unify_actions
+from headroom.sources.catalog import Sources
+
+
+def action_log_unified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the dunning actions of both log generations by user, under common names."""
+    return unify_actions(Sources(spark, data_dir))
+
+
+def dunning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how far each month's dunning processes escalate, and how fast they end in closure."""
+    return funnel(unify_actions(Sources(spark, data_dir)))
