@@ -15,15 +15,15 @@ CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def is_csv_record(text: str, width: int) -> Column:
-    """Tell whether the text is one well-quoted record of exactly ``width`` fields."""
-    return F.expr(f"{text} RLIKE r'{_record_pattern(width)}'")
+def csv_fields(text: str, width: int) -> Column:
+    """Split one record into its unquoted fields, null for an empty one.
 
-
-def csv_field(text: str, width: int, position: int) -> Column:
-    """Return the field at ``position``, from 1, unquoted; null if it is empty or the record is broken."""
-    raw = f"regexp_extract({text}, r'{_record_pattern(width)}', {position})"
-    return F.expr(rf"""nullif(replace(regexp_replace({raw}, r'\A"|"\z', ''), '""', '"'), '')""")
+    The whole result is null if the quoting is broken or there are not exactly ``width`` fields.
+    """
+    terminated, field = f"concat({text}, ',')", f"({CSV_FIELD}),"
+    unquoted = """IF(startswith(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
+    fields = f"transform(regexp_extract_all({terminated}, r'{field}'), raw -> nullif({unquoted}, ''))"
+    return F.expr(rf"IF({terminated} RLIKE r'\A(?:{field}){{{width}}}\z', {fields}, NULL)")
 
 
 def is_json_object(text: str) -> Column:
@@ -48,7 +48,3 @@ def hyphenated_key(key: str) -> Column:
     """Write a key of 32 characters in the 8-4-4-4-12 form of a UUID."""
     groups = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
     return F.expr(f"concat_ws('-', {', '.join(f'substr({key}, {start}, {size})' for start, size in groups)})")
-
-
-def _record_pattern(width: int) -> str:
-    return r"\A" + ",".join([f"({CSV_FIELD})"] * width) + r"\z"

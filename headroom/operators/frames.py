@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,15 @@ def with_every_group(rows: DataFrame, keys: Sequence[str], groups: Sequence[Sequ
     return rows.unionByName(placeholders, allowMissingColumns=True).groupBy(*keys)
 
 
+def with_costly_column(rows: DataFrame, name: str, column: Column) -> DataFrame:
+    """Add a column that is computed once per row, however often later filters mention it.
+
+    Spark copies an ordinary column's expression into every filter that it pushes down. It cannot do that
+    with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(column)))
+
+
 def as_text(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Cast the given columns, or all, to strings. Dates read ``yyyy-MM-dd`` and a null stays null."""
     return rows.withColumns({name: F.expr(f"string(`{name}`)") for name in columns or rows.columns})

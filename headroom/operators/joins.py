@@ -1,6 +1,6 @@
 """Equi-joins in the shapes that adaptive execution can split when one key is hot.
 
-None of them forces a broadcast: Spark chooses one only when a side's measured size allows it.
+None of them forces a table to be broadcast: Spark chooses that only when its size allows it.
 """
 
 from __future__ import annotations
@@ -9,9 +9,13 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MERGE_KINDS = ("inner", "left", "right", "outer")
 
+# 16 MB of bits, which still turn away nine in ten rows when 25 million keys are wanted.
+FILTER_WORDS = 2**21
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may pile up on one key to a lookup with few rows per key.
@@ -24,6 +28,20 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
+def sparse_join(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join in which few of very many facts match, so that the others are best dropped unshuffled.
+
+    ``wanted`` grows with the data and cannot be broadcast, but a Bloom filter of its keys can: it has at
+    most `FILTER_WORDS` rows of 64 bits. A fuller filter lets more rows through, and never loses a match.
+    """
+    key_hash = f"xxhash64({', '.join(on)})"
+    word = f"pmod(shiftright({key_hash}, 12), {FILTER_WORDS})"
+    bits = f"(shiftleft(1L, int({key_hash} & 63)) | shiftleft(1L, int(shiftright({key_hash}, 6) & 63)))"
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    likely = facts.join(F.broadcast(bloom), F.expr(f"{word} = _word AND {bits} & ~_bits = 0"), "left_semi")
+    return likely.join(wanted, list(on))
+
+
 def left_join_many(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join where the right side may pile up on one key.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headroom.operators.joins import sparse_join
 from headroom.operators.ranking import keep_first
 from headroom.sources.tables import MonthlyTable
 
@@ -44,9 +45,9 @@ def all_positions(daily_overdraft: DataFrame) -> DataFrame:
 def positions_on(daily_overdraft: DataFrame, wanted: DataFrame) -> DataFrame:
     """Return the positions for distinct ``user_id`` and ``position_date``, with the other ``wanted`` columns.
 
-    The snapshots are narrowed to those days first, so the rest of the largest table is never sorted.
+    The snapshots are narrowed to those days first, so the rest of the largest table is never shuffled.
     """
-    return winning_rows(day_rows(daily_overdraft).join(wanted, ["user_id", "position_date"]))
+    return winning_rows(sparse_join(day_rows(daily_overdraft), wanted, ["user_id", "position_date"]))
 
 
 def usable_positions(positions: DataFrame) -> DataFrame:

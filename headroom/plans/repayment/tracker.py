@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from headroom.functions.dates import parse_day_first
-from headroom.functions.text import csv_field, is_csv_record
+from headroom.functions.text import csv_fields
+from headroom.operators.frames import with_costly_column
 from headroom.sources.tables import StoredTable
 
 # The sheet's columns, in order.
@@ -17,14 +18,13 @@ def parse_tracker(records: DataFrame) -> DataFrame:
 
     A blank date is no problem; a bad record has no fields at all.
     """
-    width = len(LAYOUT)
-    fields = {name: csv_field("csv_record", width, place) for place, name in enumerate(LAYOUT, start=1)}
-    problem = """CASE WHEN well_formed IS NOT TRUE THEN 'bad_record'
+    fields = with_costly_column(records, "fields", csv_fields("csv_record", len(LAYOUT))).selectExpr(
+        "*", *(f"fields[{place}] AS {name}" for place, name in enumerate(LAYOUT))
+    )
+    problem = """CASE WHEN fields IS NULL THEN 'bad_record'
                       WHEN creation_date IS NULL AND trim(created_at) != '' THEN 'bad_date' END AS problem"""
-    return (
-        records.withColumns({**fields, "well_formed": is_csv_record("csv_record", width)})
-        .withColumn("creation_date", parse_day_first("created_at"))
-        .selectExpr("line_no", "status", "user_id", "reason", "creation_date", problem, "csv_record")
+    return with_costly_column(fields, "creation_date", parse_day_first("created_at")).selectExpr(
+        "line_no", "status", "user_id", "reason", "creation_date", problem, "csv_record"
     )
 
 
