@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -52,6 +52,10 @@ class Policy:
         if self.calendar_end < self.calendar_start:
             raise ValueError("calendar_end must not be before calendar_start")
 
+    def but(self, **changes: object) -> Policy:
+        """Return this policy with the given parameters changed; one that is None stays as it is."""
+        return replace(self, **{name: value for name, value in changes.items() if value is not None})
+
     @property
     def cutoff(self) -> date:
         """The last day on which an event can trigger a default."""
@@ -89,12 +93,21 @@ def _default_modes() -> dict[str, Mode]:
 
 @dataclass(frozen=True)
 class Settings:
-    """One deployment: the folder of source tables, the folder for results, and what to compute."""
+    """One deployment.
+
+    Attributes:
+        sources: The folder of source tables.
+        output: The folder for results.
+        policy: The parameters of the risk policy.
+        modes: The sets of queries that can be run and collected, by name.
+        tracker_sheet: A CSV file of manual repayment plans to read instead of the source table.
+    """
 
     sources: str
     output: str
     policy: Policy = DEFAULT_POLICY
     modes: Mapping[str, Mode] = field(default_factory=_default_modes)
+    tracker_sheet: str | None = None
 
     def resolve(self, path: str) -> str:
         """Return an absolute path or URI as it is, and place any other under the output folder."""

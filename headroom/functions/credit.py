@@ -22,11 +22,15 @@ def conversion_factor(limit: str, balance: str, exposure: str, near_limit_share:
     It is 0 if the debt did not grow. Near the limit the undrawn amount is too small to divide by, so
     the factor is the exposure over the whole limit instead. It is not clipped and may exceed 1.
     """
-    undrawn = f"({limit} - {balance})"
     return F.expr(f"""
         CASE WHEN {exposure} <= {balance} THEN 0D
-             WHEN {undrawn} = 0 OR {undrawn} <= {near_limit_share}BD * {limit} THEN {exposure} / {limit}
-             ELSE ({exposure} - {balance}) / {undrawn} END""")
+             WHEN {near_limit(limit, balance, near_limit_share)} THEN {exposure} / {limit}
+             ELSE ({exposure} - {balance}) / ({limit} - {balance}) END""")
+
+
+def near_limit(limit: str, balance: str, share: float) -> str:
+    """Return the SQL condition that nothing, or at most ``share`` of the limit, is undrawn."""
+    return f"({limit} = {balance} OR {limit} - {balance} <= {share}BD * {limit})"
 
 
 def utilization_band(balance_eur: str, limit_eur: str) -> Column:

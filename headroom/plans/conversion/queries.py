@@ -53,6 +53,12 @@ def repeated_users(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_
     return _study(spark, data_dir, policy).runners_up()
 
 
+def time_to_default(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Give each user's whole days from reference date to default and their bucket, to see who is in one."""
+    timed = profile.with_time_bucket(_study(spark, data_dir, policy).dataset())
+    return timed.select("user_id", "reference_date", "default_date", "days_to_default", "bucket_no", "diff_bucket")
+
+
 def time_to_default_buckets(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Report how long before their default the dataset's users are observed."""
     return profile.count_time_buckets(_study(spark, data_dir, policy).dataset())
@@ -70,6 +76,12 @@ def anomaly_samples(
     return profile.sample_hits(materialize(_study(spark, data_dir, policy).dataset(), "dataset"), count)
 
 
+def product_samples(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, count: int = 50) -> DataFrame:
+    """List the first and last rows of the dataset for each product, for a quick look at what it holds."""
+    dataset = materialize(_study(spark, data_dir, policy).dataset(), "dataset")
+    return head_and_tail(dataset, ["product"], "user_id", count, "row_no").select(*dataset.columns, "row_no")
+
+
 def factor_histogram(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, bins: int = 30
 ) -> DataFrame:
@@ -120,6 +132,16 @@ def factor_by_horizon(
     return validation.factors_at_horizons(dataset, study.sources["daily_overdraft"], policy, horizons)
 
 
+def near_limit_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    shares: Sequence[float] = (0, 0.025, 0.05, 0.1, 0.2),
+) -> DataFrame:
+    """Report how the factors and their outliers depend on where "near the limit" is taken to begin."""
+    return validation.factors_by_near_limit_share(_study(spark, data_dir, policy).dataset(), shares)
+
+
 def plan_runoff(
     spark: SparkSession,
     data_dir: str,

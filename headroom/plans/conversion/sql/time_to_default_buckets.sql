@@ -1,10 +1,5 @@
--- uses: conversion_dataset
-WITH spans AS (
-    SELECT floor(date_diff('microsecond', reference_date, default_date::TIMESTAMP) / 86400e6) AS days
-    FROM conversion_dataset
-)
-SELECT bucket_no, diff_bucket, count(days) AS user_count
-FROM (VALUES (1, '<=5', -1e9, 5), (2, '6-90', 6, 90), (3, '91-179', 91, 179), (4, '180-365', 180, 365),
-             (5, '>365', 366, 1e9)) AS buckets (bucket_no, diff_bucket, fewest, most)
-LEFT JOIN spans ON days BETWEEN fewest AND most
+-- uses: time_to_default, time_buckets
+SELECT bucket_no, diff_bucket, count(user_id) AS user_count
+FROM time_buckets
+LEFT JOIN time_to_default USING (bucket_no, diff_bucket)
 GROUP BY ALL

@@ -40,6 +40,9 @@ _OBSERVED_BEFORE_PLAN = f"reference_date <= coalesce(rp_creation_date, {OPEN_END
 # The order in which a user's combinations of plan and limit compete for their one row of the dataset.
 _RANKING = "is_preferred DESC, rp_creation_date DESC NULLS FIRST, rev_timestamp DESC, product, limit_cents DESC"
 
+# The same order, but only as fine as the day of the plan.
+_RANKING_BY_DAY = "struct(NOT is_preferred, -unix_date(date(rp_creation_date)))"
+
 
 class ConversionStudy:
     """The steps of the study over one set of defaults. Amounts stay in whole cents until the output.
@@ -64,7 +67,8 @@ class ConversionStudy:
     def from_sources(cls, sources: Sources, policy: Policy) -> ConversionStudy:
         """Set up a study that derives its defaults and manual plans itself, publishing neither."""
         sources.require(*CONVERSION_TABLES)
-        return cls(sources, stored_defaults(sources, policy), good_rows(parse_tracker(sources["plan_tracker"])), policy)
+        tracker = good_rows(parse_tracker(sources["plan_tracker"]))
+        return cls(sources, stored_defaults(sources, policy), tracker, policy)
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -152,12 +156,12 @@ class ConversionStudy:
 
     def exposures(self) -> DataFrame:
         """Return the exposure at default, ``ead``, for each product that a user held at default."""
-        held = self._with_plans(self.observations, "min(creation_date)", "max(creation_date)")
+        held = self._with_deciding_plans(self.observations)
         return held.selectExpr("user_id", "product", "default_date", "ead_cents / 100 AS ead").distinct()
 
     def dataset(self) -> DataFrame:
         """Return the modelling dataset: the best combination of plan and limit of each eligible user."""
-        candidates = self._with_plans(self._eligible_limits(), "max(creation_date)").where(_OBSERVED_BEFORE_PLAN)
+        candidates = self._with_deciding_plans(self._eligible_limits()).where(_OBSERVED_BEFORE_PLAN)
         return self._in_euros(keep_first(candidates, ["user_id"], _RANKING))
 
     def runners_up(self) -> DataFrame:
@@ -165,8 +169,7 @@ class ConversionStudy:
         products = self.products().where(_OBSERVED_BEFORE_PLAN).select("user_id", "rp_creation_date", "product")
         combined = _with_exposure(lookup_join(products, self._eligible_limits().distinct(), ["user_id"]))
         candidates = materialize(combined, "candidates")
-        plan_day = "struct(NOT is_preferred, rp_creation_date IS NOT NULL, -coalesce(unix_date(date(rp_creation_date)), 0))"
-        ranked = number_rows(candidates, ["user_id"], _RANKING, plan_day, "rn").where("rn > 1")
+        ranked = number_rows(candidates, ["user_id"], _RANKING, _RANKING_BY_DAY, "rn").where("rn > 1")
         chosen = self._in_euros(keep_first(candidates, ["user_id"], _RANKING))
         chosen = chosen.selectExpr("user_id", "conversion_factor AS chosen_factor")
         return lookup_join(self._in_euros(ranked, "rn"), chosen, ["user_id"]).selectExpr(
@@ -177,7 +180,7 @@ class ConversionStudy:
     def attrition(self) -> DataFrame:
         """Return for every defaulted user the first rule that keeps them out of the dataset, or ``kept``."""
         tests = (
-            self._with_plans(self.limits, "max(creation_date)")
+            self._with_deciding_plans(self.limits)
             .groupBy("user_id")
             .agg(
                 F.expr("bool_or(limit_cents != 0) AS has_limit"),
@@ -200,15 +203,18 @@ class ConversionStudy:
     def _eligible_limits(self) -> DataFrame:
         return self.limits.where("limit_cents != 0 AND NOT is_excluded")
 
-    def _with_plans(self, observed: DataFrame, *picks: str) -> DataFrame:
-        """Combine observations with a few plans per user: of each kind, the ``picks`` and an undated one."""
-        dates = F.expr(f"array({', '.join(picks)}) AS dates")
-        picked = (
+    def _with_deciding_plans(self, observed: DataFrame) -> DataFrame:
+        """Combine observations with the few plans that can decide anything, however many a user has.
+
+        Of each kind these are the first, which tells whether it was held at default, the last, which
+        outranks the others, and one without a date.
+        """
+        deciding = (
             self.plans.groupBy("user_id", "product", F.expr("creation_date IS NULL"))
-            .agg(dates)
+            .agg(F.expr("array_distinct(array(min(creation_date), max(creation_date))) AS dates"))
             .selectExpr("user_id", "product", "explode(dates) AS rp_creation_date")
         )
-        held = observed.join(picked, "user_id", "left").withColumn("product", F.expr(_PRODUCT_AT_DEFAULT))
+        held = observed.join(deciding, "user_id", "left").withColumn("product", F.expr(_PRODUCT_AT_DEFAULT))
         return _with_exposure(held)
 
     def _in_euros(self, candidates: DataFrame, *extra: str) -> DataFrame:
@@ -232,10 +238,11 @@ def limit_milestones(timeline: DataFrame, policy: Policy) -> DataFrame:
     """
     lookback_start = f"CAST(default_date - {policy.lookback_days:d} AS TIMESTAMP_NTZ)"
     in_period = f"rev_timestamp BETWEEN {lookback_start} AND CAST(default_date AS TIMESTAMP_NTZ)"
+    increases = f"FILTER (WHERE limit_cents > previous_limit_cents AND {in_period})"
     return timeline.groupBy(*_DEFAULT).agg(
         F.expr(f"{lookback_start} AS lookback_start"),
         F.expr("min(rev_timestamp) FILTER (WHERE enabled = 1) AS creation_date"),
-        F.expr(f"max(rev_timestamp) FILTER (WHERE limit_cents > previous_limit_cents AND {in_period}) AS increase_date"),
+        F.expr(f"max(rev_timestamp) {increases} AS increase_date"),
     )
 
 

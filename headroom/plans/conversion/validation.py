@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.config import Policy
-from headroom.functions.credit import FACTOR_CAP, conversion_factor, utilization_band
+from headroom.functions.credit import FACTOR_CAP, conversion_factor, near_limit, utilization_band
 from headroom.functions.money import cents, total_euros
 from headroom.plans.positions.daily import day_rows, positions_on, usable_positions, winning_rows
 from headroom.plans.repayment.agreements import LOAN_BACKED_PLANS
@@ -17,7 +17,7 @@ from headroom.plans.repayment.balances import debt_on
 
 def drawdown_before_default(daily_overdraft: DataFrame, defaults: DataFrame, policy: Policy) -> DataFrame:
     """Give the pooled utilization on each day of the look-back period, by default reason."""
-    near_limit = f"max_amount_cents - balance_cents <= {policy.near_limit_share}BD * max_amount_cents"
+    is_near = near_limit("max_amount_cents", "balance_cents", policy.near_limit_share)
     in_period = (
         day_rows(daily_overdraft)
         .join(defaults, "user_id")
@@ -30,7 +30,7 @@ def drawdown_before_default(daily_overdraft: DataFrame, defaults: DataFrame, pol
         .agg(
             F.expr("count(*) AS user_count"),
             F.expr("sum(balance_cents) / sum(max_amount_cents) AS utilization"),
-            F.expr(f"count_if({near_limit}) AS near_limit_count"),
+            F.expr(f"count_if({is_near}) AS near_limit_count"),
         )
     )
 
@@ -57,6 +57,31 @@ def factors_at_horizons(
     )
 
 
+def factors_by_near_limit_share(dataset: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """Work out all factors again under each near-limit share, and compare them with the dataset's own."""
+    amounts = {"limit_cents": cents("limit_amount"), "balance_cents": cents("balance"), "ead_cents": cents("ead")}
+    trials = (
+        F.struct(
+            F.lit(float(share)).alias("near_limit_share"),
+            F.expr(near_limit("limit_cents", "balance_cents", share)).alias("is_near"),
+            conversion_factor("limit_cents", "balance_cents", "ead_cents", share).alias("factor"),
+        )
+        for share in sorted(set(shares))
+    )
+    return (
+        dataset.withColumns(amounts)
+        .select("conversion_factor", F.inline(F.array(*trials)))
+        .groupBy("near_limit_share")
+        .agg(
+            F.expr("count_if(is_near) AS near_limit_count"),
+            F.expr("count_if(factor != conversion_factor) AS changed_count"),
+            F.expr(f"count_if(factor > {FACTOR_CAP}) AS outlier_count"),
+            F.expr("avg(factor) AS mean_factor"),
+            F.expr("max(factor) AS max_factor"),
+        )
+    )
+
+
 def runoff(dataset: DataFrame, plan_spans: DataFrame, policy: Policy, offsets: Sequence[int]) -> DataFrame:
     """Compare the exposure of loan-backed plans with their debt some days after the default.
 
@@ -67,9 +92,11 @@ def runoff(dataset: DataFrame, plan_spans: DataFrame, policy: Policy, offsets: S
         .selectExpr("user_id", "product", "default_date", "ead", f"{_each(offsets)} AS days_after")
         .where(f"default_date + days_after <= DATE '{policy.calendar_end}'")
     )
-    debts = debt_on(plan_spans, observed, "default_date + days_after")
+    debts = debt_on(plan_spans, observed, "default_date + days_after").selectExpr(
+        "user_id", "days_after", "debt", "debt IS NULL AS unknown"
+    )
     return (
-        observed.join(debts.selectExpr("user_id", "days_after", "debt", "debt IS NULL AS unknown"), ["user_id", "days_after"], "left")
+        observed.join(debts, ["user_id", "days_after"], "left")
         .where("unknown IS NOT TRUE")
         .withColumns({"ead_cents": cents("ead"), "debt_cents": cents("coalesce(debt, 0)")})
         .groupBy("product", "days_after")

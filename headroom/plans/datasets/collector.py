@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,20 +23,30 @@ from headroom.sources.tables import StoredTable
 MERGED = "merged_data"
 
 
-class UnknownModeError(ValueError):
+class RequestError(ValueError):
+    """A request for a query was refused; ``outcome`` says why in a word."""
+
+    outcome: str
+
+
+class UnknownModeError(RequestError):
     """The settings have no such mode."""
 
+    outcome = "unknown_mode"
 
-class UnknownQueryError(LookupError):
+
+class UnknownQueryError(RequestError):
     """The mode does not offer such a query."""
 
+    outcome = "unknown_query"
+
 
 class Collector:
     """The stored tables and the named queries of one deployment.
 
-    Datasets take their defaults from the stored snapshot and their manual plans from the published
-    tracker. Either is built first if it is missing, and the snapshot also if the policy has changed;
-    after new source data, rebuild them or run a refresh.
+    Datasets take their defaults from the stored snapshot and their manual plans from the published tracker.
+    Either is built first if it is missing, and the snapshot also if the policy or the folder of sources is
+    another one. After the sources change in place, rebuild them or run a refresh.
     """
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
@@ -46,6 +57,8 @@ class Collector:
         self.snapshot = self._table("default_snapshot")
         self.tracker = self._table("plan_tracker/published")
         self.quarantine = self._table("plan_tracker/quarantine")
+        self._basis = repr((settings.sources, settings.policy))
+        self._snapshot_lock, self._tracker_lock = Lock(), Lock()
         self._built_in: dict[str, Callable[[], DataFrame]] = {
             "conversion_dataset": self.conversion_dataset,
             "limit_intervals": self.limit_intervals,
@@ -54,10 +67,11 @@ class Collector:
 
     def rebuild_snapshot(self, **note: object) -> None:
         """Replace the stored default snapshot."""
-        self.snapshot.replace(build_snapshot(self.sources, self.policy), policy=repr(self.policy), **note)
+        self.snapshot.replace(build_snapshot(self.sources, self.policy), basis=self._basis, **note)
 
     def ingest_tracker(self, sheet: str | None = None, **note: object) -> None:
-        """Replace the published manual plans, from a CSV file if one is given and else from the sources."""
+        """Replace the published manual plans, from a CSV file if one is named and else from the sources."""
+        sheet = sheet or self.settings.tracker_sheet
         records = read_sheet(self.spark, sheet) if sheet else self.sources["plan_tracker"]
         publish_tracker(parse_tracker(records), self.tracker, self.quarantine, **note)
 
@@ -117,8 +131,7 @@ class Collector:
         check_merge(names, how)
         for name in names:
             self.find_query(mode, name)
-        for name in names:
-            self.store_query(mode, name)
+        in_parallel(self.spark, lambda name: self.store_query(mode, name), dict.fromkeys(names))
         return self.store_merge(mode, names, on, how)
 
     def mode(self, name: str) -> Mode:
@@ -139,11 +152,13 @@ class Collector:
         return StoredTable(self.spark, self.settings.resolve(path))
 
     def _defaults(self) -> DataFrame:
-        if self.snapshot.note().get("policy") != repr(self.policy):
-            self.rebuild_snapshot()
-        return self.snapshot.read().selectExpr("user_id", "default_date", "default_reason").distinct()
+        with self._snapshot_lock:
+            if self.snapshot.note().get("basis") != self._basis:
+                self.rebuild_snapshot()
+        return self.snapshot.read().select("user_id", "default_date", "default_reason").distinct()
 
     def _manual_plans(self) -> DataFrame:
-        if not self.tracker.exists():
-            self.ingest_tracker()
+        with self._tracker_lock:
+            if not self.tracker.exists():
+                self.ingest_tracker()
         return self.tracker.read()

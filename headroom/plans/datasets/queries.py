@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.config import DEFAULT_POLICY, Policy, Settings
-from headroom.operators.frames import literal_rows
 from headroom.operators.joins import merge_frames, union_all
-from headroom.plans.conversion.study import ConversionStudy
-from headroom.plans.datasets.collector import Collector, UnknownModeError, UnknownQueryError
+from headroom.plans.conversion.study import CONVERSION_TABLES, ConversionStudy
+from headroom.plans.datasets.collector import Collector, RequestError
 from headroom.plans.datasets.live import LIVE_TABLES, default_rates, live_overdrafts, stability_index
 from headroom.plans.datasets.refresh import refresh
 from headroom.plans.defaults.snapshot import find_defaults
 from headroom.plans.limits.timeline import limit_timeline, scaled_intervals
+from headroom.session import in_parallel
 from headroom.sources.catalog import Sources
 from headroom.sources.scratch import scratch_folder
 
@@ -33,85 +33,103 @@ SMOKE_REQUESTS = (
 def conversion_dataset(
     spark: SparkSession,
     data_dir: str,
-    lookback_days: int = DEFAULT_POLICY.lookback_days,
-    near_limit_share: float = DEFAULT_POLICY.near_limit_share,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    lookback_days: int | None = None,
+    near_limit_share: float | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Build the modelling dataset: each defaulted user's limit, balance, exposure and conversion factor."""
-    policy = Policy(lookback_days=lookback_days, near_limit_share=near_limit_share)
-    return _collector(spark, data_dir, output, policy).conversion_dataset()
+    """Build the modelling dataset: each defaulted user's limit, balance, exposure and conversion factor.
+
+    It reads the default snapshot and the manual plans that are stored under ``output``. ``lookback_days`` and
+    ``near_limit_share`` override the policy's, which are 365 and 0.05 by default.
+    """
+    policy = policy.but(lookback_days=lookback_days, near_limit_share=near_limit_share)
+    return _collector(spark, data_dir, policy, output).conversion_dataset()
 
 
 def inference_dataset(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_POLICY.as_of, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    as_of: date | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Store and return the limit, balance, utilization, age and rating of every live overdraft."""
-    return _collector(spark, data_dir, output, Policy(as_of=as_of)).store_query("inference", "inference_dataset")
+    """Store the limit, balance, utilization, age and rating of every live overdraft in the inference folder."""
+    return _collector(spark, data_dir, policy.but(as_of=as_of), output).store_query("inference", "inference_dataset")
 
 
-def training_set_inner(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def training_set_inner(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    on: str = "user_id",
+    how: str = "inner",
+    output: str | None = None,
+) -> DataFrame:
     """Collect the training set of defaulted users: their dataset row with each of their limit intervals."""
-    return _collector(spark, data_dir, output).collect("training", on="user_id", how="inner")
+    return _collector(spark, data_dir, policy, output).collect("training", on, how)
 
 
-def training_set_left(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def training_set_left(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    on: str = "user_id",
+    how: str = "left",
+    output: str | None = None,
+) -> DataFrame:
     """Collect the training set of all users: every limit interval, with the dataset row if there is one."""
     names = ("limit_intervals", "conversion_dataset")
-    return _collector(spark, data_dir, output).collect("training", on="user_id", how="left", names=names)
+    return _collector(spark, data_dir, policy, output).collect("training", on, how, names)
 
 
 def named_query_run(
     spark: SparkSession,
     data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
     requests: Sequence[tuple[str, str]] = SMOKE_REQUESTS,
     output: str | None = None,
 ) -> DataFrame:
     """Request queries by mode and name, and report each result's size or why the request was refused."""
-    collector = _collector(spark, data_dir, output)
-
-    def answer(mode: str, name: str) -> DataFrame:
-        try:
-            rows = collector.run_query(mode, name)
-        except (UnknownModeError, UnknownQueryError) as error:
-            outcome = "unknown_mode" if isinstance(error, UnknownModeError) else "unknown_query"
-            return literal_rows(spark, ["run_mode", "query_name", "outcome"], [(mode, name, outcome)]).selectExpr(
-                "*", "bigint(NULL) AS row_count", "bigint(NULL) AS user_count"
-            )
-        return rows.select(
-            F.lit(mode).alias("run_mode"),
-            F.lit(name).alias("query_name"),
-            F.expr("'ok' AS outcome"),
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT user_id) AS user_count"),
-        )
-
-    return union_all(answer(mode, name) for mode, name in requests)
+    collector = _collector(spark, data_dir, policy, output)
+    return union_all(in_parallel(spark, lambda request: _answer(collector, *request), requests))
 
 
 def full_refresh_restart(
-    spark: SparkSession, data_dir: str, pause_after: str = "default_snapshot", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    pause_after: str = "default_snapshot",
+    output: str | None = None,
 ) -> DataFrame:
     """Refresh everything in two runs, as when the snapshot is signed off first, and report on each stage."""
     output = output or scratch_folder(spark, "refresh")
-    refresh(_collector(spark, data_dir, output), stop_after=pause_after)
-    return refresh(_collector(spark, data_dir, output))
+    refresh(_collector(spark, data_dir, policy, output), stop_after=pause_after)
+    return refresh(_collector(spark, data_dir, policy, output))
 
 
 def user_lookup(
-    spark: SparkSession, data_dir: str, user_ids: Sequence[str] | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, *, user_ids: Sequence[str] | None = None
 ) -> DataFrame:
     """Give the training rows of the listed users, or else of those on the analysts' watch list.
 
     Every result hangs on a user's primary limit changes, so narrowing those narrows all later steps.
     """
     sources = Sources(spark, data_dir)
+    sources.require(*CONVERSION_TABLES)
     if user_ids is None:
         changes = sources["limit_history"].join(sources["bank_users"].where("is_watched"), "user_id", "left_semi")
     else:
         changes = sources["limit_history"].where(F.col("user_id").isin(list(user_ids)))
     sources = sources.replacing(limit_history=changes)
-    dataset = ConversionStudy.from_sources(sources, policy).dataset()
-    return merge_frames([scaled_intervals(limit_timeline(sources), policy.primary_scale), dataset], "user_id", "left")
+    intervals = scaled_intervals(limit_timeline(sources), policy.primary_scale)
+    return merge_frames([intervals, ConversionStudy.from_sources(sources, policy).dataset()], "user_id", "left")
 
 
 def dataset_outer_merge(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -131,12 +149,23 @@ def default_rate_by_rating(spark: SparkSession, data_dir: str, policy: Policy =
     return default_rates(live_overdrafts(sources, find_defaults(sources, policy), policy))
 
 
-def _collector(
-    spark: SparkSession, data_dir: str, output: str | None, policy: Policy = DEFAULT_POLICY
-) -> Collector:
+def _collector(spark: SparkSession, data_dir: str, policy: Policy, output: str | None) -> Collector:
     return Collector(spark, Settings(data_dir, output or scratch_folder(spark, "datasets"), policy))
 
 
+def _answer(collector: Collector, mode: str, name: str) -> DataFrame:
+    try:
+        answer = collector.run_query(mode, name).selectExpr(
+            "'ok' AS outcome", "count(*) AS row_count", "count(DISTINCT user_id) AS user_count"
+        )
+    except RequestError as refusal:
+        answer = collector.spark.sql(
+            "SELECT :outcome AS outcome, bigint(NULL) AS row_count, bigint(NULL) AS user_count",
+            {"outcome": refusal.outcome},
+        )
+    return answer.select(F.lit(mode).alias("run_mode"), F.lit(name).alias("query_name"), "*")
+
+
 def _training_and_live(spark: SparkSession, data_dir: str, policy: Policy) -> list[DataFrame]:
     study = ConversionStudy.from_sources(Sources(spark, data_dir), policy)
     return [study.dataset(), live_overdrafts(study.sources, study.defaults, policy).drop("defaulted")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -12,6 +14,8 @@ from headroom.operators.joins import union_all
 from headroom.plans.datasets.collector import Collector
 from headroom.sources.tables import StoredTable
 
+logger = logging.getLogger(__name__)
+
 
 class Stage(NamedTuple):
     """One step of a refresh: its table, and a function that replaces it, keeping its arguments as a note."""
@@ -21,34 +25,43 @@ class Stage(NamedTuple):
     build: Callable[..., object]
 
 
-def refresh(collector: Collector, label: str = "", stop_after: str | None = None) -> DataFrame:
-    """Store every stage in order, skipping those that an earlier run of the same refresh completed.
+def refresh(collector: Collector, stop_after: str | None = None, restart: bool = False) -> DataFrame:
+    """Store every stage in order, or finish a refresh of the same settings that stopped part of the way.
 
-    A refresh is the same if its sources, policy and ``label`` are; choose a new label to start afresh on
-    sources that changed in place. A stage's completion is recorded in the very write that publishes its
-    table, so a half-written stage does not count, and redoing a stage redoes all that follow it.
+    A stage's completion is recorded in the very write that publishes its table, so a half-written stage does
+    not count and is done again. ``restart`` ignores the progress of an unfinished refresh.
 
-    Returns, for each stage reached, the run that wrote it and its numbers of rows and users.
+    Returns, for each stage reached, the run of this refresh that wrote it and its numbers of rows and users.
     """
     stages = _stages(collector)
     names = [stage.name for stage in stages]
     if stop_after is not None and stop_after not in names:
         raise ValueError(f"the stages are {names}, not {stop_after!r}")
 
-    identity = repr((label, collector.settings.sources, collector.policy, names))
-    written_by: list[int] = []
-    notes = [stage.table.note() for stage in stages]
-    for note in notes:
-        if note.get("refresh") != identity or note["run_no"] < max(written_by, default=0):
-            break
-        written_by.append(note["run_no"])
-    run_no = 1 + max((note["run_no"] for note in notes if note.get("refresh") == identity), default=0)
+    settings = repr(collector.settings)
+    done = _completed(stages, settings)
+    if restart or len(done) == len(stages):
+        done = []
+    run_no = done[-1]["run_no"] + 1 if done else 1
 
     wanted = stages[: names.index(stop_after) + 1] if stop_after else stages
-    for stage in wanted[len(written_by) :]:
-        stage.build(refresh=identity, run_no=run_no)
-        written_by.append(run_no)
-    return union_all(_describe(stage, writer) for stage, writer in zip(wanted, written_by))
+    for stage in wanted[len(done) :]:
+        note = {"id": uuid.uuid4().hex, "follows": done[-1]["id"] if done else settings, "run_no": run_no}
+        logger.info("refresh run %d: building %s", run_no, stage.name)
+        stage.build(**note)
+        done.append(note)
+    return union_all(_describe(stage, note["run_no"]) for stage, note in zip(wanted, done))
+
+
+def _completed(stages: list[Stage], settings: str) -> list[dict]:
+    """Return the notes of the first stages, as long as each was built on the stored result before it."""
+    notes: list[dict] = []
+    for stage in stages:
+        note = stage.table.note()
+        if note.get("follows") != (notes[-1]["id"] if notes else settings):
+            break
+        notes.append(note)
+    return notes
 
 
 def _stages(collector: Collector) -> list[Stage]:

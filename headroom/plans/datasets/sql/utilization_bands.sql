@@ -5,5 +5,8 @@ SELECT balance, limit_amount,
             WHEN ratio < 0.75 THEN 4 WHEN ratio < 0.95 THEN 5 ELSE 6 END AS band
 FROM (
     SELECT *, round(balance * 100) / round(limit_amount * 100) AS ratio
-    FROM (SELECT balance, limit_amount FROM conversion_dataset UNION SELECT balance, limit_amount FROM inference_dataset)
+    FROM (
+        SELECT balance, limit_amount FROM conversion_dataset
+        UNION SELECT balance, limit_amount FROM inference_dataset
+    )
 )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +21,18 @@ LOAN_TABLES = ("code_book", "loan_history", "ledger_txn")
 
 
 def default_snapshot(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_POLICY.as_of, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    as_of: date | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Rebuild the stored table of defaulted borrowers: nine trigger dates, the default date and its reason."""
-    snapshot = build_snapshot(Sources(spark, data_dir), Policy(as_of=as_of))
+    """Rebuild the stored table of defaulted borrowers: nine trigger dates, the default date and its reason.
+
+    ``as_of`` overrides the policy's date. The table at ``target`` stays readable until the new one is complete.
+    """
+    snapshot = build_snapshot(Sources(spark, data_dir), policy.but(as_of=as_of))
     return store(snapshot, target or scratch_folder(spark, "snapshot"))
 
 
@@ -51,7 +58,7 @@ def default_snapshot_upsert(
     sources = Sources(spark, data_dir)
     table = KeyedTable(spark, target or scratch_folder(spark, "defaults"), ["user_id"])
     if not table.exists():
-        table.replace(find_defaults(sources, replace(policy, as_of=first_as_of)))
+        table.replace(find_defaults(sources, policy.but(as_of=first_as_of)))
     return advance_defaults(table, find_defaults(sources, policy))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import DEFAULT_POLICY
+from headroom.config import DEFAULT_POLICY, Policy
 from headroom.plans.limits.audits import audit_migration, coverage_gaps, monthly_changes
 from headroom.plans.limits.history import (
     LIMIT_TABLES,
@@ -41,10 +41,14 @@ def originations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_intervals(
-    spark: SparkSession, data_dir: str, primary_scale: int = DEFAULT_POLICY.primary_scale
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, *, primary_scale: int | None = None
 ) -> DataFrame:
-    """Give each user's granted, chosen and offered limits as validity intervals."""
-    return scaled_intervals(limit_timeline(Sources(spark, data_dir)), primary_scale)
+    """Give each user's granted, chosen and offered limits as validity intervals.
+
+    ``primary_scale`` overrides the policy's factor, 100 by default, for the primary system's amounts.
+    """
+    policy = policy.but(primary_scale=primary_scale)
+    return scaled_intervals(limit_timeline(Sources(spark, data_dir)), policy.primary_scale)
 
 
 def enabled_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +58,12 @@ def enabled_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_intervals_upsert(
-    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 3
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, folder: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Build the stored interval history delivery by delivery, as the nightly job keeps it."""
     sources = Sources(spark, data_dir)
     sources.require(*LIMIT_TABLES)
-    stored = IntervalStore(sources, folder or scratch_folder(spark, "intervals"))
+    stored = IntervalStore(sources, folder or scratch_folder(spark, "intervals"), policy.primary_scale)
     for delivery in split_by_arrival(sources["limit_history"], "seq", deliveries):
         stored.apply(delivery)
     return stored.intervals.read()

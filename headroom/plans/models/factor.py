@@ -8,13 +8,13 @@ from __future__ import annotations
 from dataclasses import asdict
 from datetime import date
 
-import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from headroom.functions.credit import FACTOR_CAP, UTILIZATION_CAP, clipped
-from headroom.plans.models.store import LinearScore, ModelStore
+from headroom.operators.regression import LinearScore, fit_ridge
+from headroom.plans.models.store import ModelStore
 from headroom.plans.repayment.agreements import PLAIN_OVERDRAFT
 
 FEATURES = {
@@ -39,7 +39,7 @@ def examples(dataset: DataFrame, test_from: date) -> DataFrame:
 
 def fit_linear(rows: DataFrame, store: ModelStore) -> None:
     """Fit and store the ridge regression."""
-    linear = _ridge(rows.where("is_train"))
+    linear = fit_ridge(rows.where("is_train"), list(FEATURES), "target", RIDGE_PENALTY)
     store.save({"linear": linear and asdict(linear)})
 
 
@@ -50,7 +50,7 @@ def fit_challenger(rows: DataFrame, store: ModelStore) -> None:
     them worse than the line alone. Few levels and large leaves keep it from learning their noise.
     """
     training = rows.where("is_train")
-    linear = _ridge(training)
+    linear = fit_ridge(training, list(FEATURES), "target", RIDGE_PENALTY)
     if linear is None:
         store.save({"linear": None})
         return
@@ -79,23 +79,5 @@ def predict(rows: DataFrame, store: ModelStore) -> DataFrame:
     return rows.selectExpr("user_id", "is_train", "target", f"{prediction} AS prediction")
 
 
-def _ridge(training: DataFrame) -> LinearScore | None:
-    """Minimize the mean squared error plus the penalty on the weights, from one pass over the rows.
-
-    Spark ML's regression rescales its penalty by the spread of the target, so the normal equations are
-    solved here from means and covariances instead.
-    """
-    columns = [*FEATURES, "target"]
-    covariances = (f"array({', '.join(f'covar_pop({a}, {b})' for b in columns)})" for a in FEATURES)
-    size, means, moments = training.selectExpr(
-        "count(*)", f"array({', '.join(f'avg({name})' for name in columns)})", f"array({', '.join(covariances)})"
-    ).first()
-    if size == 0:
-        return None
-    means, moments = np.array(means), np.array(moments)
-    weights = np.linalg.solve(moments[:, :-1] + RIDGE_PENALTY * np.eye(len(FEATURES)), moments[:, -1])
-    return LinearScore(float(means[-1] - means[:-1] @ weights), dict(zip(FEATURES, weights.tolist())))
-
-
 def _with_vector(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from headroom.functions.credit import UTILIZATION_CAP, clipped
+from headroom.operators.regression import LinearScore, fit_logistic
 from headroom.plans.bureau.ratings import RATINGS
-from headroom.plans.models.store import LinearScore, ModelStore
+from headroom.plans.models.store import ModelStore
 
 FEATURES = {
     "utilization": clipped("avg_utilization_0m", UTILIZATION_CAP),
@@ -32,14 +31,8 @@ def examples(live: DataFrame) -> DataFrame:
 def fit(rows: DataFrame, store: ModelStore) -> None:
     """Fit and store the model. If all outcomes agree there is nothing to fit but their rate."""
     rate = rows.selectExpr("avg(double(defaulted))").first()[0] or 0.0
-    score = None
-    if 0 < rate < 1:
-        # Spark ML halves its penalty, and by default would apply it to standardized features.
-        regression = LogisticRegression(regParam=2 * PENALTY, standardization=False, tol=1e-12, maxIter=200)
-        labelled = rows.selectExpr("*", "double(defaulted) AS label")
-        model = regression.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled))
-        score = asdict(LinearScore(model.intercept, dict(zip(FEATURES, model.coefficients.toArray().tolist()))))
-    store.save({"default_rate": rate, "log_odds": score})
+    log_odds = asdict(fit_logistic(rows, list(FEATURES), "defaulted", PENALTY)) if 0 < rate < 1 else None
+    store.save({"default_rate": rate, "log_odds": log_odds})
 
 
 def predict(rows: DataFrame, store: ModelStore) -> DataFrame:

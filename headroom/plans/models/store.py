@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.util import MLWritable
@@ -12,19 +11,6 @@ from pyspark.sql import SparkSession
 from headroom.sources.tables import Versions
 
 
-@dataclass(frozen=True)
-class LinearScore:
-    """An intercept, and a weight for each feature column."""
-
-    intercept: float
-    weights: Mapping[str, float]
-
-    def sql(self) -> str:
-        """Return the expression that scores a row."""
-        terms = "".join(f" + double('{weight}') * {name}" for name, weight in self.weights.items())
-        return f"(double('{self.intercept}'){terms})"
-
-
 class ModelStore:
     """A model's parameters as readable JSON, and beside them any part that Spark ML saves itself."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.operators.joins import sparse_join
@@ -61,6 +63,6 @@ class PositionTable(MonthlyTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, "position_date")
 
-    def apply(self, load: DataFrame) -> DataFrame:
-        """Upsert rows of ``daily_overdraft``, and return the positions of the months that they touch."""
+    def apply(self, load: DataFrame) -> list[date]:
+        """Upsert rows of ``daily_overdraft``, and return the days that they touch."""
         return self.merge(day_rows(load), winning_rows)

@@ -12,7 +12,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._text = path
+        self.path = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -45,18 +45,25 @@ class SharedPath:
 
     def publish_text(self, text: str) -> None:
         """Create a small file so that readers see all of it or nothing. An existing file is an error."""
-        draft = SharedPath(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")._path
+        draft = SharedPath(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")._path
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
         if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
-            raise FileExistsError(f"{self._text} was written by another job")
+            raise FileExistsError(f"{self.path} was written by another job")
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that goes away when the application ends. An existing path is an error."""
-        if self._fs.exists(self._path):
-            raise FileExistsError(self._text)
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder under ``parent`` that goes away at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

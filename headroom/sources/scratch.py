@@ -3,30 +3,41 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.sources.files import SharedPath
+from headroom.sources.files import TemporaryFolder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a folder of our own under ``spark.checkpoint.dir``; it lasts as long as the application."""
-    folder = f"{_shared_root(spark)}/headroom-{label}-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).make_temporary_folder()
-    return folder
+    return TemporaryFolder(spark, _shared_root(spark), f"headroom-{label}").path
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
-    """Write rows to scratch space and read them back, in the session ``spark`` if one is given.
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to scratch space and read them back.
 
-    This computes a shared result once and cuts its lineage. Unlike a checkpoint, the files also tell
-    the planner the result's true size, so that it broadcasts it only if it is small.
+    This computes a shared result once and cuts its lineage. Unlike a checkpoint, the files also tell the
+    planner the result's true size, so that it broadcasts it only if it is small.
     """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for one block, so that a job that never ends leaves nothing behind."""
+    folder = TemporaryFolder(spark, _shared_root(spark), f"headroom-{label}")
+    try:
+        yield _write_and_read(spark, rows, folder.path)
+    finally:
+        folder.discard()
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _shared_root(spark: SparkSession) -> str:

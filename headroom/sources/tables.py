@@ -9,8 +9,10 @@ in bulk. Each table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from pyspark.sql.types import StructType
 from headroom.operators.joins import lookup_join
 from headroom.sources.files import SharedPath
 
+logger = logging.getLogger(__name__)
+
 
 class Versions:
     """The numbered records of a stored table or model. The highest number is in force."""
@@ -38,6 +42,7 @@ class Versions:
         number = previous.get("number", 0) + 1
         text = json.dumps({**record, "number": number}, indent=1)
         SharedPath(self.spark, f"{self.path}/versions/{number:010d}.json").publish_text(text)
+        logger.info("published version %d of %s", number, self.path)
 
     @staticmethod
     def new_folder() -> str:
@@ -114,32 +119,43 @@ class LogTable(StoredTable):
 
 
 class MonthlyTable(StoredTable):
-    """A large table with one folder per month of a date column, so that a delivery rewrites few."""
+    """A large table with one folder per month of a non-null date column, so that a delivery rewrites few."""
 
     def __init__(self, spark: SparkSession, path: str, date_column: str) -> None:
         super().__init__(spark, path)
-        self._month = f"trunc({date_column}, 'MM') AS month"
+        self.date_column = date_column
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the table's whole content."""
         self._publish(self._versions.latest(), rows, self._write_months(rows), note)
 
-    def merge(self, delivery: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Rewrite the months in which ``delivery`` has rows, and return their new content.
+    def merge(self, delivery: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[date]:
+        """Rewrite the months in which ``delivery`` has rows, and return the days on which it has them.
 
         ``resolve`` gets the stored and the delivered rows of those months and picks the ones to keep.
         """
         version = self._versions.latest()
-        months = {f"month={row.month}" for row in delivery.selectExpr(self._month).distinct().collect()}
-        stored = {folder.rsplit("/", 1)[1]: folder for folder in version.get("folders", [])}
-        touched = [stored.pop(month) for month in sorted(months) if month in stored]
+        days = sorted(day for (day,) in delivery.select(self.date_column).distinct().collect())
+        touched = self._folders_of(version, days)
         rows = resolve(self._scan(version, touched).unionByName(delivery) if touched else delivery)
-        rewritten = self._write_months(rows)
-        self._publish(version, rows, [*stored.values(), *rewritten], {})
-        return self._scan(self._current(), rewritten)
+        untouched = [folder for folder in version.get("folders", []) if folder not in touched]
+        self._publish(version, rows, [*untouched, *self._write_months(rows)], {})
+        return days
+
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """Return the rows of some days, reading only their months."""
+        version = self._current()
+        listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+        return self._scan(version, self._folders_of(version, days)).where(f"{self.date_column} IN ({listed})")
+
+    @staticmethod
+    def _folders_of(version: dict[str, Any], days: Sequence[date]) -> list[str]:
+        months = tuple({f"month={day.replace(day=1)}" for day in days})
+        return [folder for folder in version.get("folders", []) if folder.endswith(months)]
 
     def _write_months(self, rows: DataFrame) -> list[str]:
-        folder = self._write(rows.selectExpr("*", self._month).hint("rebalance", "month"), "month")
+        by_month = rows.selectExpr("*", f"trunc({self.date_column}, 'MM') AS month").hint("rebalance", "month")
+        folder = self._write(by_month, "month")
         written = SharedPath(self.spark, f"{self.path}/{folder}").names()
         return [f"{folder}/{name}" for name in written if name.startswith("month=")]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headroom.operators.spans import number_runs
 from headroom.plans.collections.dunning import account_owners
 from headroom.sources.catalog import Sources
-from headroom.sources.scratch import materialize
+from headroom.sources.scratch import staged
 from headroom.sources.tables import KeyedTable
 from headroom.streaming.job import StreamJob
 
@@ -21,6 +21,8 @@ class ContactEpisodes(StreamJob):
     """
 
     def __init__(self, sources: Sources, folder: str, quiet_days: int = 30) -> None:
+        if quiet_days < 1:
+            raise ValueError("quiet_days must be at least 1")
         super().__init__(sources.spark, folder)
         self.quiet_days = quiet_days
         self.owners = account_owners(sources["bank_users"])
@@ -34,22 +36,22 @@ class ContactEpisodes(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the actions into their users' episodes, unless the table notes that it has this batch."""
         # The batch must be read exactly once, even if it is skipped, for its ids to reach the state store.
-        actions = materialize(batch, "actions", self.spark)
-        last_batch = self.table.note().get("batch_id")
-        if last_batch == batch_id:
-            return
+        with staged(self.spark, batch, "actions") as actions:
+            if self.table.note().get("batch_id") != batch_id:
+                self.table.upsert(self._episodes(actions), batch_id=batch_id)
+
+    def _episodes(self, actions: DataFrame) -> DataFrame:
+        """Return all episodes of the users in ``actions``. A day's actions enter as one span."""
         by_user = actions.where("feed = 'action' AND user_id IS NOT NULL")
         by_account = actions.where("feed = 'action_v2'").drop("user_id").join(self.owners, "account_id")
-        spans = _merged(
-            by_user.unionByName(by_account).selectExpr(
-                "user_id", "date(created) AS day", "created AS first_at", "created AS last_at", "1L AS event_count"
-            ),
-            "day",
+        moments = by_user.unionByName(by_account).selectExpr(
+            "user_id", "date(created) AS day", "created AS first_at", "created AS last_at", "1L AS event_count"
         )
-        if last_batch is not None:
+        spans = _merged(moments, "day")
+        if self.table.exists():
             spans = spans.unionByName(self.table.read().join(spans, "user_id", "left_semi"))
         runs = number_runs(spans, ["user_id"], "first_at", "last_at", f"INTERVAL {self.quiet_days:d} DAYS")
-        self.table.upsert(_merged(runs, "run_no"), batch_id=batch_id)
+        return _merged(runs, "run_no")
 
 
 def _merged(spans: DataFrame, by: str) -> DataFrame:

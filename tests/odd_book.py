@@ -9,14 +9,6 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from pathlib import Path
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from headroom.sources.schemas import SCHEMAS
 
 TICK, DAY = timedelta(microseconds=1), timedelta(days=1)
 OPEN_END = datetime(2100, 1, 1)
@@ -71,15 +63,6 @@ FEATURES = [
 SHEET_DATES = ["", " ", "31/02/2021", "soon", "29.11.2020", '" 4-10-2023 9:05 "', "3/10/2025 23:59:59", "1/1/17"]
 
 
-def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write all source tables to a folder; those not given are empty."""
-    for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
-    return str(folder)
-
-
 class OddBook:
     """Draws the rows of every source table from one seed."""
 

@@ -1,18 +1,80 @@
-"""Comparing results, and running the SQL statements of the queries on DuckDB."""
+"""Building small inputs, comparing results, and running the queries' SQL statements on DuckDB."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from headroom.sources.schemas import SCHEMAS
 from headroom.specification import statement
 
 
+def at(text: str) -> datetime:
+    """Return the instant that an ISO date or timestamp names."""
+    return datetime.fromisoformat(text)
+
+
+def on(text: str) -> date:
+    """Return the day that an ISO date names."""
+    return date.fromisoformat(text)
+
+
+def arrow_table(ddl: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
+    """Build a table from whole rows, or from dicts that leave out the null columns."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    assert all(set(record) <= set(schema.names) for record in records)
+    return pa.Table.from_pylist(records, schema)
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """Build a DataFrame from a few rows; ``ddl`` may also be the name of a source table."""
+    ddl = SCHEMAS.get(ddl, ddl)
+    return spark.createDataFrame(arrow_table(ddl, rows), StructType.fromDDL(ddl))
+
+
+def write_tables(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
+    """Write all source tables to a folder; those not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, ddl in SCHEMAS.items():
+        pq.write_table(arrow_table(ddl, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def settings_of(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for one block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """Return the physical plan as text; after an action on ``rows`` it is the plan that ran."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL over the source tables in a folder."""
     with duckdb.connect() as connection:
