@@ -19,7 +19,6 @@ from headroom.plans.arrears.periods import arrears_periods
 from headroom.plans.bureau.evidence import double_evidence_days, worst_rating_days
 from headroom.plans.collections import dunning
 from headroom.plans.defaults.write_offs import overdraft_bookings, written_off_loans
-from headroom.plans.limits.history import find_borrowers
 from headroom.sources.catalog import Sources
 
 # The message that tells a user that their instalment loan has been cancelled.

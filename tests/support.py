@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,6 +69,12 @@ def settings_of(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def selected(request: pytest.FixtureRequest, parameter: str) -> list:
+    """Return the values of a parameter in those tests of a fixture's module that are going to run."""
+    calls = (getattr(item, "callspec", None) for item in request.session.items if item.module is request.module)
+    return [call.params[parameter] for call in calls if call and parameter in call.params]
+
+
 def plan_of(rows: DataFrame) -> str:
     """Return the physical plan as text; after an action on ``rows`` it is the plan that ran."""
     with redirect_stdout(StringIO()) as text:

@@ -18,7 +18,7 @@ from headroom.streaming.limits import CurrentLimits, LimitIncreases
 from headroom.streaming.positions import DailyExposure, LimitBreaches
 from headroom.streaming.queries import stream_current_limits
 from headroom.streaming.triggers import BureauTrigger, DunningDates
-from tests.support import assert_same_table, at, expected, frame, rows_of, write_tables
+from tests.support import assert_same_table, at, expected, frame, rows_of, selected, write_tables
 
 JOBS = {
     "stream_dunning_dates": ("collection_log", lambda sources, folder: DunningDates(sources, folder, Policy())),
@@ -58,9 +58,11 @@ def run_with_a_stop(spark, data_dir, folder, name):
 @pytest.fixture(scope="module")
 def restarted(request, spark, odd_dir, tmp_path_factory):
     """Run the selected jobs side by side."""
-    names = [item.callspec.params["name"] for item in request.session.items if "restarted" in item.fixturenames]
-    with ThreadPoolExecutor(len(names)) as pool:
-        yield {name: pool.submit(run_with_a_stop, spark, odd_dir, tmp_path_factory.mktemp(name), name) for name in names}
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        yield {
+            name: pool.submit(run_with_a_stop, spark, odd_dir, tmp_path_factory.mktemp(name), name)
+            for name in selected(request, "name")
+        }
 
 
 @pytest.mark.parametrize("name", JOBS)
