@@ -32,7 +32,7 @@ def month_start(instant: str) -> Column:
 def parse_day_first(text: str) -> Column:
     """Parse dates such as ``7/3/2021`` or ``07.03.2021 9:05``; other forms and impossible days give null."""
     day, month, year, hour, minute, second = (
-        f"try_cast(regexp_extract({text}, r'{_DAY_FIRST}', {group}) AS INT)" for group in range(1, 7)
+        f"int(nullif(regexp_extract({text}, r'{_DAY_FIRST}', {group}), ''))" for group in range(1, 7)
     )
     time = ", ".join(f"coalesce({part}, 0)" for part in (hour, minute, second))
     return F.expr(f"try_make_timestamp_ntz({year}, {month}, {day}, {time})")

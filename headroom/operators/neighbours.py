@@ -58,9 +58,12 @@ def _link(rows: DataFrame, history: History, slice_by: Sequence[str]) -> DataFra
     known = {name: name if name in rows.columns else "NULL" for name in links}
     unsettled = " OR ".join(f"({v} IS NOT NULL AND {known[n]} IS NULL)" for n, (_, v) in links.items())
     order = ", ".join(filter(None, (history.time, history.tie)))
-    partition = ", ".join([*history.keys, *slice_by, f"IF({unsettled}, NULL, xxhash64({order}))"])
-    window = f"OVER (PARTITION BY {partition} ORDER BY {order})"
-    return rows.selectExpr(
+    slicing = [f"IF({unsettled}, NULL, xxhash64({order}))", *slice_by]
+    slices = {f"_slice{number}": expression for number, expression in enumerate(slicing)}
+    window = f"OVER (PARTITION BY {', '.join([*history.keys, *slices])} ORDER BY {order})"
+    # Rows that are already partitioned by the key would satisfy the window, and stay together.
+    sliced = rows.selectExpr("*", *(f"{expression} AS {name}" for name, expression in slices.items()))
+    return sliced.repartition(*history.keys, *slices).selectExpr(
         *(name for name in rows.columns if name not in links),
         *(
             f"IF({value} IS NULL, NULL, coalesce({known[name]}, {function}({value}) IGNORE NULLS {window}))"

@@ -42,8 +42,9 @@ def value_at(
         filed = intervals.where(among).selectExpr(
             f"{key} AS _key", "valid_from AS _from", "valid_to AS _to", f"{value} AS {found}", cells
         )
-        covers = F.expr(f"{key} = _key AND {cell(instant)} = _cell AND {instant} BETWEEN _from AND _to")
-        return rows.join(filed, covers, "left").selectExpr(*rows.columns, found)
+        covers = F.expr(f"{key} = _key AND _probed = _cell AND {instant} BETWEEN _from AND _to")
+        probed = rows.selectExpr("*", f"{cell(instant)} AS _probed")
+        return probed.join(filed, covers, "left").selectExpr(*rows.columns, found)
 
     overnight = f"date(valid_to + {TICK}) > date(valid_from)"
     ends_a_day = f"(date({instant} + {TICK}) > date({instant}))"

@@ -46,13 +46,10 @@ def legacy_before_cut_over(sources: Sources, primary: DataFrame, carry: tuple[st
     """
     cut_overs = primary.groupBy("user_id", *carry).agg(F.expr("min(rev_timestamp) AS cut_over"))
     movers = sources["bank_users"].select("user_id", "user_created").join(cut_overs, "user_id")
-    return (
-        sources["limit_history_legacy"]
-        .selectExpr("*", "'legacy' AS origin", "potential_max_amount_cents AS potential_amount_cents")
-        .join(movers, "user_created")
-        .where("rev_timestamp < cut_over")
-        .selectExpr(*primary.columns)
+    legacy = sources["limit_history_legacy"].selectExpr(
+        "*", "'legacy' AS origin", "potential_max_amount_cents AS potential_amount_cents"
     )
+    return lookup_join(legacy, movers, ["user_created"]).where("rev_timestamp < cut_over").selectExpr(*primary.columns)
 
 
 def unify_history(sources: Sources) -> DataFrame:

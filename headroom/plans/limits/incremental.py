@@ -1,33 +1,57 @@
-"""Keeping the stored interval history current as limit changes are delivered."""
+"""Keeping results on the limit history current as changes are delivered, many of them back-dated."""
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from headroom.config import DEFAULT_POLICY
 from headroom.operators.joins import lookup_join
+from headroom.operators.ranking import keep_first
 from headroom.plans.limits.timeline import limit_timeline, scaled_intervals
 from headroom.sources.catalog import Sources
+from headroom.sources.scratch import staged
 from headroom.sources.tables import KeyedTable, LogTable
 
 
-class IntervalStore:
-    """The interval history in ``folder``, with the log of delivered changes from which it is derived.
+class ChangeLog(LogTable):
+    """The rows of ``limit_history`` delivered so far. A row that is logged twice counts once."""
+
+    def record(self, delivery: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Log a delivery, and provide the part of the history that must be worked out again.
 
-    A back-dated change can split any interval of its user, or move their cut-over, so the users in a
-    delivery are worked out again from the log. No row of another user is rewritten.
-    """
+        For each of its users that is every change from their earliest delivered one on, and the last change
+        before it, marked ``is_anchor``. So the long past of a pooled user is not redone with every delivery.
+        """
+        delivery = delivery.where("user_id IS NOT NULL AND created IS NOT NULL")
+        self.append(delivery)
+        earliest = delivery.groupBy("user_id").agg(F.expr("min(created) AS since"))
+        history = lookup_join(self.read(), earliest, ["user_id"]).selectExpr(
+            *delivery.columns, "created < since AS is_anchor"
+        )
+        anchors = keep_first(history.where("is_anchor"), ["user_id"], "created DESC, seq DESC")
+        return staged(self.spark, history.where("NOT is_anchor").unionByName(anchors), "changes")
+
+
+class IntervalStore:
+    """The interval history in ``folder``. A delivery rewrites only intervals that it can have changed."""
 
     def __init__(self, sources: Sources, folder: str, primary_scale: int = DEFAULT_POLICY.primary_scale) -> None:
         self.sources = sources
         self.primary_scale = primary_scale
-        self.changes = LogTable(sources.spark, f"{folder}/changes")
-        self.intervals = KeyedTable(sources.spark, f"{folder}/intervals", ["user_id"])
+        self.changes = ChangeLog(sources.spark, f"{folder}/changes")
+        self.intervals = KeyedTable(sources.spark, f"{folder}/intervals", ["user_id", "rev_timestamp"])
 
     def apply(self, delivery: DataFrame) -> None:
-        """Merge in rows of ``limit_history``. Rows that were delivered before change nothing."""
-        self.changes.append(delivery)
-        users = delivery.where("user_id IS NOT NULL").select("user_id").distinct()
-        history = lookup_join(self.changes.read(), users, ["user_id"], "left_semi")
-        timeline = limit_timeline(self.sources.replacing(limit_history=history))
-        self.intervals.upsert(scaled_intervals(timeline, self.primary_scale), removed=users)
+        """Merge in rows of ``limit_history``. Rows that were delivered before change nothing.
+
+        A user without an anchor has a new cut-over, so their legacy intervals are withdrawn and chosen anew.
+        """
+        with self.changes.record(delivery) as affected:
+            anchored = affected.groupBy("user_id").agg(F.expr("bool_or(is_anchor) AS anchored"))
+            moved = self.sources["bank_users"].join(anchored.where("NOT anchored"), "user_id", "left_semi")
+            timeline = limit_timeline(self.sources.replacing(limit_history=affected, bank_users=moved))
+            legacy = self.sources["limit_history_legacy"].join(moved, "user_created")
+            self.intervals.upsert(scaled_intervals(timeline, self.primary_scale), removed=legacy)

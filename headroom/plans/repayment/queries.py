@@ -12,7 +12,7 @@ from headroom.plans.repayment.agreements import PLAN_TABLES, plan_loans, plan_re
 from headroom.plans.repayment.balances import daily_debt, doubled_revisions, revision_spans
 from headroom.plans.repayment.tracker import good_rows, parse_tracker, publish_tracker
 from headroom.sources.catalog import Sources
-from headroom.sources.scratch import scratch_folder
+from headroom.sources.scratch import materialize, scratch_folder
 from headroom.sources.sheet import read_sheet
 from headroom.sources.tables import StoredTable
 
@@ -24,7 +24,8 @@ def plan_tracker_ingest(
 
     The records come from ``sheet``, a CSV file with a header, or else from the source table.
     """
-    parsed = parse_tracker(read_sheet(spark, sheet) if sheet else Sources(spark, data_dir)["plan_tracker"])
+    records = read_sheet(spark, sheet) if sheet else Sources(spark, data_dir)["plan_tracker"]
+    parsed = materialize(parse_tracker(records), "records")
     folder = folder or scratch_folder(spark, "tracker")
     publish_tracker(parsed, StoredTable(spark, f"{folder}/published"), StoredTable(spark, f"{folder}/quarantine"))
     return parsed.drop("csv_record")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.operators.joins import lookup_join
 from headroom.plans.limits.history import LIMIT_IN_FORCE, primary_changes
+from headroom.plans.limits.incremental import ChangeLog
 from headroom.plans.limits.timeline import primary_increases
-from headroom.sources.tables import KeyedTable, LogTable
+from headroom.sources.tables import KeyedTable
 from headroom.streaming.job import StreamJob
 
 
@@ -43,16 +43,11 @@ class LimitIncreases(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.changes = LogTable(spark, f"{folder}/changes")
-        self.table = KeyedTable(spark, f"{folder}/increases", ["user_id"])
-
-    def updates(self, stream: DataFrame) -> DataFrame:
-        """Keep what decides a limit and its place in the history."""
-        return primary_changes(stream).selectExpr("user_id", "rev_timestamp", "seq", "enabled", "max_amount_cents")
+        self.changes = ChangeLog(spark, f"{folder}/changes")
+        self.table = KeyedTable(spark, f"{folder}/increases", ["user_id", "increase_date"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Log the changes, and replace the increases of their users. A change logged twice counts once."""
-        self.changes.append(batch)
-        users = batch.select("user_id").distinct()
-        history = lookup_join(self.changes.read(), users, ["user_id"], "left_semi")
-        self.table.upsert(primary_increases(history), removed=users)
+        """Go over the affected instants again: store those that are increases now, and withdraw the others."""
+        with self.changes.record(batch) as affected:
+            revisited = affected.where("NOT is_anchor").selectExpr("user_id", "created AS increase_date")
+            self.table.upsert(primary_increases(primary_changes(affected)), removed=revisited)

@@ -34,7 +34,7 @@ def large(spark):
 def test_the_history_of_one_key_is_shared_out_over_the_tasks(large, seconds):
     time = f"TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 0, 0, {seconds}) AS time"
     history = History(["key"], "time", values=["id"], tie="id")
-    rows = large.range(40_000).selectExpr("string(id DIV 40000) AS key", time, "id")
+    rows = large.range(40_000).selectExpr("string(id DIV 40000) AS key", time, "id").repartition("key").distinct()
     linked = link_neighbours(link_ties(rows, history, block=500), history)
     per_task = linked.groupBy(F.spark_partition_id()).agg(F.expr("count_if(next_id = id + 1)")).collect()
     assert sum(count for _, count in per_task) == 39_999
