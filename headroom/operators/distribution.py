@@ -118,4 +118,4 @@ def _grid_point(step: str, low: float, high: float, steps: int) -> str:
 
 
 def _no_rows(like: DataFrame, **types: str) -> DataFrame:
-    return like.limit(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()))
+    return like.where("false").selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()))

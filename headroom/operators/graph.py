@@ -7,14 +7,15 @@ storage, which keeps plans short and lets a lost executor cost no more than one
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.joins import lookup_join, union_all
 from headroom.sources.scratch import materialize
 
+# Around a ring shortcuts could double for ever. They only save passes, so stopping them loses nothing.
+MAX_DOUBLINGS = 40
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Map each ``node`` to ``root``, the smallest node connected to it. Roots themselves have no row.
@@ -32,24 +33,41 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Search breadth-first from all ``sources``, given as ``(node, label)``, at once.
+    """Find for every node the nearest of the ``sources``, which are given as ``(node, label)``.
 
-    Returns ``node``, ``label`` and ``hops`` for every node that is reached. Among sources at the same
-    distance the smallest label wins. Each pass looks only at the memberships of nodes not yet reached.
+    Returns ``node``, ``hops`` and ``label`` for each node that is reached; among sources at the same distance
+    the smallest label wins. Vertices whose best source has improved offer it to their neighbours until none
+    improves. Each pass also lays shortcuts twice as long as the last, so a chain of n takes about log n passes.
     """
+    edges = [materialize(_half_links(memberships), "links")]
+    best = sources.selectExpr("concat('n', node) AS vertex", "0L AS distance", "label", "true AS improved")
+    while not (improved := best.where("improved")).isEmpty():
+        offers = lookup_join(union_all(edges), improved, ["vertex"]).selectExpr(
+            "neighbour AS vertex", "distance + length AS distance", "label", "improved"
+        )
+        contest = best.withColumn("improved", F.lit(False)).unionByName(offers).groupBy("vertex")
+        winners = contest.agg(F.expr("min(struct(distance, label, improved)) AS winner"))
+        best = materialize(winners.select("vertex", "winner.*"), "search")
+        if len(edges) < MAX_DOUBLINGS and not edges[-1].isEmpty():
+            edges.append(materialize(_shortcuts(edges[-1]), "links"))
+    node = f"CAST(substr(vertex, 2) AS {sources.schema['node'].dataType.simpleString()}) AS node"
+    return best.where("startswith(vertex, 'n')").selectExpr(node, "int(distance DIV 2) AS hops", "label")
+
+
+def _half_links(memberships: DataFrame) -> DataFrame:
+    """Return edges of length 1, in both directions, between nodes and the hubs that they share."""
     shared = memberships.groupBy("hub").agg(F.expr("min(node) != max(node) AS shared")).where("shared")
-    linking = lookup_join(memberships, shared, ["hub"], "left_semi")
-    state = materialize(lookup_join(linking, sources, ["node"], "left"), "search")
-    layers = [sources.selectExpr("node", "label", "0 AS hops")]
-    for hops in count(1):
-        waiting = state.where("label IS NULL").drop("label")
-        offers = state.where("label IS NOT NULL").groupBy("hub").agg(F.expr("min(label) AS label"))
-        reached = lookup_join(waiting, offers, ["hub"]).groupBy("node").agg(F.expr("min(label) AS label"))
-        state = materialize(lookup_join(waiting, reached, ["node"], "left"), "search")
-        layer = state.where("label IS NOT NULL").selectExpr("node", "label", f"{hops} AS hops")
-        if layer.isEmpty():
-            return union_all(layers).distinct()
-        layers.append(layer)
+    pairs = lookup_join(memberships, shared, ["hub"]).selectExpr("concat('n', node) AS a", "concat('h', hub) AS b")
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)", "1L AS length")
+
+
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """Bridge every vertex that has exactly two of these equally long edges. Distances stay as they are."""
+    around = edges.groupBy("vertex", "length").agg(
+        F.expr("min(neighbour) AS a"), F.expr("max(neighbour) AS b"), F.expr("count(*) AS degree")
+    )
+    bridged = around.where("degree = 2 AND a != b")
+    return bridged.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)", "2 * length AS length")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -47,11 +47,13 @@ def allow_skew_splitting(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_SKEWED_JOINS, "true")
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 12
+) -> list[Result]:
     """Run one Spark action per item at the same time, each under the caller's job group and tags."""
     items = list(items)
     if len(items) <= 1:
         return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

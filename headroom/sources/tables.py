@@ -24,6 +24,9 @@ from headroom.sources.files import SharedPath
 
 logger = logging.getLogger(__name__)
 
+# How many small writes may pile up before they are merged, so that a stream does not slow its readers down.
+FOLD_EVERY = 16
+
 
 class Versions:
     """The numbered records of a stored table or model. The highest number is in force."""
@@ -74,7 +77,10 @@ class StoredTable:
     def read(self) -> DataFrame:
         """Return the rows as of now; later writes do not affect the returned DataFrame."""
         version = self._current()
-        return self._scan(version, version["folders"])
+        rows = self._scan(version, version["folders"])
+        if "upserted_by" not in version:
+            return rows
+        return _newest_writes(rows, self._scan(version, version["folders"][1:]), version["upserted_by"])
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the table's whole content."""
@@ -85,7 +91,7 @@ class StoredTable:
         return [f"{self.path}/{folder}" for folder in self._current()["folders"]]
 
     def unused_folders(self) -> list[str]:
-        """List the folders of replaced versions and unfinished writes, for a retention job to expire."""
+        """List the folders of replaced versions and unfinished writes, to expire while no job writes the table."""
         used = {folder.split("/")[1] for folder in self._versions.latest().get("folders", [])}
         written = SharedPath(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in written if name not in used]
@@ -105,17 +111,21 @@ class StoredTable:
         rows.write.options(**self._options).parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         return folder
 
-    def _publish(self, previous: dict[str, Any], rows: DataFrame, folders: list[str], note: dict) -> None:
-        self._versions.publish(previous, folders=folders, note=note, schema=rows.schema.jsonValue())
+    def _publish(self, previous: dict[str, Any], rows: DataFrame, folders: list[str], note: dict, **more: Any) -> None:
+        self._versions.publish(previous, folders=folders, note=note, schema=rows.schema.jsonValue(), **more)
 
 
 class LogTable(StoredTable):
-    """A table that only grows."""
+    """A table that only grows. Its folders are merged, `FOLD_EVERY` at a time, and then never rewritten."""
 
     def append(self, rows: DataFrame, **note: Any) -> None:
         """Add rows to the table, creating it if need be."""
         version = self._versions.latest()
-        self._publish(version, rows, [*version.get("folders", []), self._write(rows)], note)
+        folders, merged = version.get("folders", []), version.get("merged", 0)
+        if len(folders) - merged + 1 >= FOLD_EVERY:
+            rows = self._scan(version, folders[merged:]).unionByName(rows).hint("rebalance")
+            folders, merged = folders[:merged], merged + 1
+        self._publish(version, rows, [*folders, self._write(rows)], note, merged=merged)
 
 
 class MonthlyTable(StoredTable):
@@ -163,25 +173,13 @@ class MonthlyTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table whose changes are scattered over all keys, so that an upsert writes only the changes.
 
-    A key may have several rows; an upsert replaces them together. Reading lets the newest write of each
-    key win, and once ``max_changes`` upserts have piled up they are folded into one folder again.
+    A key is never null and may have several rows, which an upsert replaces together. Reading lets the newest
+    write of each key win, and after `FOLD_EVERY` upserts the table is folded into one folder again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
         super().__init__(spark, path)
         self.key = list(key)
-        self.max_changes = max_changes
-
-    def read(self) -> DataFrame:
-        """Return the rows as of now; later writes do not affect the returned DataFrame."""
-        version = self._current()
-        rows = self._scan(version, version["folders"])
-        if "_write_no" not in rows.columns:
-            return rows
-        changes = self._scan(version, version["folders"][1:])
-        newest = changes.groupBy(*self.key).agg(F.expr("max(_write_no) AS _newest"))
-        current = lookup_join(rows, newest, self.key, "left").where("_write_no <=> _newest")
-        return current.where("_removed IS NOT TRUE").drop("_write_no", "_newest", "_removed")
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, **note: Any) -> None:
         """Replace the rows of every key in ``rows``, and delete the other keys listed in ``removed``."""
@@ -194,8 +192,8 @@ class KeyedTable(StoredTable):
         if removed is not None:
             markers = removed.selectExpr(*self.key, write_no, "true AS _removed")
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._publish(version, changes, [*version["folders"], self._write(changes)], note)
-        if len(version["folders"]) >= self.max_changes:
+        self._publish(version, changes, [*version["folders"], self._write(changes)], note, upserted_by=self.key)
+        if len(version["folders"]) >= FOLD_EVERY:
             self.replace(self.read(), **note)
 
 
@@ -204,3 +202,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
+
+
+def _newest_writes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the rows of each key's last upsert, or its original rows, which have no ``_write_no``."""
+    newest = changes.groupBy(*key).agg(F.expr("max(_write_no) AS _newest"))
+    current = lookup_join(rows, newest, key, "left").where("_write_no <=> _newest AND _removed IS NOT TRUE")
+    return current.selectExpr(*(name for name in rows.columns if name not in ("_write_no", "_removed")))

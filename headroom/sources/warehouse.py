@@ -35,6 +35,9 @@ SPLIT_COLUMNS = {
     "plan_tracker": "line_no",
 }
 
+# Together with the connections per relation this bounds the load on the warehouse.
+RELATIONS_AT_ONCE = 4
+
 
 class Warehouse(Protocol):
     """Whatever offers the source tables by name and runs SQL over them."""
@@ -131,7 +134,7 @@ def extract(
             F.expr(f"bigint(pmod(coalesce(sum(CAST(xxhash64(*) AS DECIMAL(20,0))), 0), {2**62})) AS checksum"),
         )
 
-    return union_all(in_parallel(warehouse.spark, pull, names))
+    return union_all(in_parallel(warehouse.spark, pull, names, at_once=RELATIONS_AT_ONCE))
 
 
 def warehouse_extract(

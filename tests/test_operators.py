@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from headroom.operators import joins
+from headroom.operators import graph, joins
 from headroom.operators.distribution import density_curve, exact_median, histogram
 from headroom.operators.frames import as_text, literal_rows
 from headroom.operators.graph import connected_components, nearest_sources
@@ -19,6 +19,7 @@ from headroom.operators.neighbours import History, link_neighbours, link_ties
 from headroom.operators.point_in_time import value_at
 from headroom.operators.ranking import head_and_tail, number_rows
 from headroom.operators.spans import clip_spans, expand_days, number_runs, stack_spans
+from headroom.sources.scratch import materialize
 from tests.support import assert_same_rows, at, frame, on, rows_of
 
 TICK, DAY = timedelta(microseconds=1), timedelta(days=1)
@@ -180,6 +181,18 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring(spark, draw):
     assert_same_rows(roots, [(n, min(group)) for group in (chain, hub, ring) for n in group if n != min(group)])
 
 
+def test_a_long_chain_is_searched_in_few_passes(spark, draw, monkeypatch):
+    chain, passes = draw.sample(range(10_000), 1001), []
+    monkeypatch.setattr(graph, "materialize", lambda rows, label: passes.append(label) or materialize(rows, label))
+    memberships = [(node, place + step) for place, node in enumerate(chain) for step in (0, 1)]
+    found = nearest_sources(
+        frame(spark, "node int, hub int", memberships),
+        frame(spark, "node int, label string", [(chain[0], "start"), (chain[-1], "end")]),
+    )
+    assert_same_rows(found, [(n, *min((place, "start"), (1000 - place, "end"))) for place, n in enumerate(chain)])
+    assert passes.count("search") <= 12
+
+
 def test_nearest_sources_equal_a_search_in_python(spark, draw):
     memberships = [(draw.randrange(60), draw.randrange(45)) for _ in range(110)]
     best = {node: (0, label) for node, label in ((3, 9), (17, 2), (40, 5), (99, 1))}

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from headroom.sources import tables
 from headroom.sources.scratch import scratch_folder, staged
 from headroom.sources.tables import KeyedTable, LogTable, MonthlyTable, StoredTable, Versions
 from tests.support import assert_same_rows, frame, on, rows_of
@@ -55,8 +56,20 @@ def test_a_log_keeps_only_completed_appends(spark, tmp_path):
     assert rows_of(log.read()) == [(0,), (0,), (1,)]
 
 
-def test_upserts_replace_and_delete_whole_keys_across_a_compaction(spark, tmp_path):
-    table, model = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3), {}
+def test_a_log_merges_its_small_folders_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 3)
+    log, folders = LogTable(spark, str(tmp_path)), []
+    for number in range(7):
+        log.append(spark.range(number, number + 1))
+        folders.append(log.folders())
+    assert [len(step) for step in folders] == [1, 2, 1, 2, 3, 2, 3]
+    assert folders[-1][0] == folders[2][0]
+    assert rows_of(log.read()) == [(number,) for number in range(7)]
+
+
+def test_upserts_replace_and_delete_whole_keys_across_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 3)
+    table, reader, model = KeyedTable(spark, str(tmp_path), ["key"]), StoredTable(spark, str(tmp_path)), {}
     steps = [
         ({"a": [1, 1], "b": [2], "c": [3]}, ""),
         ({"a": [4]}, "ab"),
@@ -70,7 +83,7 @@ def test_upserts_replace_and_delete_whole_keys_across_a_compaction(spark, tmp_pa
             removed=frame(spark, "key string", [(key,) for key in removed]),
         )
         model = {key: values for key, values in model.items() if key not in removed} | rows
-        assert_same_rows(table.read(), [(key, value) for key in model for value in model[key]])
+        assert_same_rows(reader.read(), [(key, value) for key in model for value in model[key]])
     assert len(table.folders()) == 2
 
 
