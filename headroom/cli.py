@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -99,7 +100,12 @@ def _parser() -> ArgumentParser:
         return subparser
 
     extract = command("extract", _extract)
-    extract.add_argument("warehouse", help="a jdbc: URL, or a folder of unloaded Parquet tables")
+    extract.add_argument(
+        "--warehouse",
+        default=os.environ.get("WAREHOUSE_URL"),
+        required="WAREHOUSE_URL" not in os.environ,
+        help="a jdbc: URL, or a folder of unloaded Parquet tables (default: $WAREHOUSE_URL)",
+    )
     extract.add_argument("--into", help="the folder to create (default: the configured sources)")
     extract.add_argument("--table", action="append", choices=SCHEMAS, help="a table to pull (default: all)")
     extract.add_argument("--sql", action="append", default=[], metavar="FILE", help="a query to pull")

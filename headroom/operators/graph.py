@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.joins import lookup_join, union_all
+from headroom.session import in_parallel
 from headroom.sources.scratch import materialize
 
 # Around a ring shortcuts could double for ever. They only save passes, so stopping them loses nothing.
-MAX_DOUBLINGS = 40
+MAX_DOUBLINGS = 32
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -41,15 +42,12 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     edges = [materialize(_half_links(memberships), "links")]
     best = sources.selectExpr("concat('n', node) AS vertex", "0L AS distance", "label", "true AS improved")
-    while not (improved := best.where("improved")).isEmpty():
-        offers = lookup_join(union_all(edges), improved, ["vertex"]).selectExpr(
-            "neighbour AS vertex", "distance + length AS distance", "label", "improved"
-        )
-        contest = best.withColumn("improved", F.lit(False)).unionByName(offers).groupBy("vertex")
-        winners = contest.agg(F.expr("min(struct(distance, label, improved)) AS winner"))
-        best = materialize(winners.select("vertex", "winner.*"), "search")
-        if len(edges) < MAX_DOUBLINGS and not edges[-1].isEmpty():
-            edges.append(materialize(_shortcuts(edges[-1]), "links"))
+    while not best.where("improved").isEmpty():
+        steps = [_spread(best, union_all(edges))]
+        if len(edges) < MAX_DOUBLINGS:
+            steps.append(_shortcuts(edges[-1]))
+        best, *longer = in_parallel(best.sparkSession, lambda rows: materialize(rows, "search"), steps)
+        edges += longer
     node = f"CAST(substr(vertex, 2) AS {sources.schema['node'].dataType.simpleString()}) AS node"
     return best.where("startswith(vertex, 'n')").selectExpr(node, "int(distance DIV 2) AS hops", "label")
 
@@ -61,6 +59,20 @@ def _half_links(memberships: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)", "1L AS length")
 
 
+def _spread(best: DataFrame, edges: DataFrame) -> DataFrame:
+    """Offer the improved vertices' sources along the edges. An offer that is only as good changes nothing."""
+    offers = lookup_join(edges, best.where("improved"), ["vertex"]).selectExpr(
+        "neighbour AS vertex", "distance + length AS distance", "label", "improved"
+    )
+    return (
+        best.selectExpr("vertex", "distance", "label", "false AS improved")
+        .unionByName(offers)
+        .groupBy("vertex")
+        .agg(F.expr("min(struct(distance, label, improved)) AS winner"))
+        .select("vertex", "winner.*")
+    )
+
+
 def _shortcuts(edges: DataFrame) -> DataFrame:
     """Bridge every vertex that has exactly two of these equally long edges. Distances stay as they are."""
     around = edges.groupBy("vertex", "length").agg(

@@ -50,24 +50,26 @@ def link_neighbours(rows: DataFrame, history: History) -> DataFrame:
 
 def _link(rows: DataFrame, history: History, slice_by: Sequence[str]) -> DataFrame:
     """Fill in the neighbours that are still unknown from the unsettled rows of the same slice."""
+    # For each column to fill: the window function that finds it, its value, and what is known of it so far.
     links = {
-        f"{side}_{value}": (function, value)
+        name: (function, value, name if name in rows.columns else "NULL")
         for value in history.values
-        for side, function in (("previous", "lag"), ("next", "lead"))
+        for name, function in ((f"previous_{value}", "lag"), (f"next_{value}", "lead"))
+    }
+    order = f"{history.time}, {history.tie}" if history.tie else history.time
+    unsettled = " OR ".join(f"({value} IS NOT NULL AND {known} IS NULL)" for _, value, known in links.values())
+    slices = {
+        "_settled_apart": f"IF({unsettled}, NULL, xxhash64({order}))",
+        **{f"_slice{number}": expression for number, expression in enumerate(slice_by)},
     }
-    known = {name: name if name in rows.columns else "NULL" for name in links}
-    unsettled = " OR ".join(f"({v} IS NOT NULL AND {known[n]} IS NULL)" for n, (_, v) in links.items())
-    order = ", ".join(filter(None, (history.time, history.tie)))
-    slicing = [f"IF({unsettled}, NULL, xxhash64({order}))", *slice_by]
-    slices = {f"_slice{number}": expression for number, expression in enumerate(slicing)}
     window = f"OVER (PARTITION BY {', '.join([*history.keys, *slices])} ORDER BY {order})"
-    # Rows that are already partitioned by the key would satisfy the window, and stay together.
-    sliced = rows.selectExpr("*", *(f"{expression} AS {name}" for name, expression in slices.items()))
-    return sliced.repartition(*history.keys, *slices).selectExpr(
-        *(name for name in rows.columns if name not in links),
-        *(
-            f"IF({value} IS NULL, NULL, coalesce({known[name]}, {function}({value}) IGNORE NULLS {window}))"
-            f" AS {name}"
-            for name, (function, value) in links.items()
-        ),
+    filled = (
+        f"IF({value} IS NULL, NULL, coalesce({known}, {function}({value}) IGNORE NULLS {window})) AS {name}"
+        for name, (function, value, known) in links.items()
+    )
+    return (
+        rows.selectExpr("*", *(f"{expression} AS {name}" for name, expression in slices.items()))
+        # Without this, rows that are already partitioned by the key would satisfy the window and stay together.
+        .repartition(*history.keys, *slices)
+        .selectExpr(*(name for name in rows.columns if name not in links), *filled)
     )

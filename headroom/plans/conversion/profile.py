@@ -49,8 +49,14 @@ def count_hits(dataset: DataFrame, checks: Mapping[str, str] = CHECKS) -> DataFr
 def sample_hits(dataset: DataFrame, count: int, checks: Mapping[str, str] = CHECKS) -> DataFrame:
     """Return each check's first and last ``count`` hits by user, with their place among all its hits."""
     return head_and_tail(check_hits(dataset, checks), ["check_name"], "user_id", count, "hit_no").selectExpr(
-        *("check_name", "user_id", "bigint(hit_no) AS hit_no", "product"),
-        *("limit_amount", "balance", "ead", "conversion_factor"),
+        "check_name",
+        "user_id",
+        "bigint(hit_no) AS hit_no",
+        "product",
+        "limit_amount",
+        "balance",
+        "ead",
+        "conversion_factor",
     )
 
 

@@ -173,8 +173,14 @@ class ConversionStudy:
         chosen = self._in_euros(keep_first(candidates, ["user_id"], _RANKING))
         chosen = chosen.selectExpr("user_id", "conversion_factor AS chosen_factor")
         return lookup_join(self._in_euros(ranked, "rn"), chosen, ["user_id"]).selectExpr(
-            *("user_id", "int(rn) AS rn", "product", "rp_creation_date"),
-            *("limit_amount", "ead", "conversion_factor", "chosen_factor"),
+            "user_id",
+            "int(rn) AS rn",
+            "product",
+            "rp_creation_date",
+            "limit_amount",
+            "ead",
+            "conversion_factor",
+            "chosen_factor",
         )
 
     def attrition(self) -> DataFrame:
@@ -220,7 +226,10 @@ class ConversionStudy:
     def _in_euros(self, candidates: DataFrame, *extra: str) -> DataFrame:
         factor = conversion_factor("limit_cents", "balance_cents", "ead_cents", self.policy.near_limit_share)
         return candidates.withColumn("conversion_factor", factor).selectExpr(
-            *(*_DEFAULT, "reference_date", "rp_creation_date", "product"),
+            *_DEFAULT,
+            "reference_date",
+            "rp_creation_date",
+            "product",
             "limit_cents / 100 AS limit_amount",
             "balance_cents / 100 AS balance",
             "ead_cents / 100 AS ead",

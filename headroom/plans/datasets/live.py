@@ -81,7 +81,12 @@ def stability_index(training: DataFrame, live: DataFrame) -> DataFrame:
         both.selectExpr(f"array({bands}) AS bands")
         .selectExpr("explode(bands) AS b", f"aggregate(bands, 0D, (psi, b) -> psi + {term}) AS psi")
         .selectExpr(
-            *("b.band", "b.training_count", "b.inference_count", "b.training_share", "b.inference_share"),
-            *(f"{term} AS psi_term", "psi"),
+            "b.band",
+            "b.training_count",
+            "b.inference_count",
+            "b.training_share",
+            "b.inference_share",
+            f"{term} AS psi_term",
+            "psi",
         )
     )

@@ -13,7 +13,13 @@ from headroom.sources.tables import KeyedTable
 
 DEFAULT_TABLES = (
     *LIMIT_TABLES,
-    *("collection_log", "code_book", "insolvency", "arrears", "loan_history", "ledger_txn", "bureau_log"),
+    "collection_log",
+    "code_book",
+    "insolvency",
+    "arrears",
+    "loan_history",
+    "ledger_txn",
+    "bureau_log",
 )
 
 # The trigger dates in order of priority: of two on the default day, the earlier here is the reason.

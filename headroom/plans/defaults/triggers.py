@@ -17,8 +17,8 @@ from headroom.config import Policy
 from headroom.operators.joins import union_all
 from headroom.plans.arrears.periods import arrears_periods
 from headroom.plans.bureau.evidence import double_evidence_days, worst_rating_days
-from headroom.plans.collections import dunning
 from headroom.plans.defaults.write_offs import overdraft_bookings, written_off_loans
+from headroom.plans.dunning.actions import STAGES, stage_events
 from headroom.sources.catalog import Sources
 
 # The message that tells a user that their instalment loan has been cancelled.
@@ -60,13 +60,8 @@ def trigger_dates(triggers: Sequence[Trigger], borrowers: DataFrame, policy: Pol
 
 def dunning_stages(sources: Sources) -> Trigger:
     """The second reminder, the downgrade and the closure, in any of three dunning systems."""
-    statuses = sources["collection_log"].where("feed = 'status'")
-    actions = dunning.first_generation_actions(sources).unionByName(dunning.second_generation_actions(sources))
-    staged = statuses.select("user_id", "created", dunning.stage_of("status", dunning.STAGE_STATUSES)).union(
-        actions.select("user_id", "created_at", dunning.stage_of("action_name", dunning.STAGE_ACTIONS))
-    )
-    rows = _events(staged.where("stage IS NOT NULL"), signal="stage", day="date(created)")
-    return Trigger(rows, {stage: _first(stage) for stage in dunning.STAGE_ACTIONS})
+    rows = _events(stage_events(sources), signal="stage", day="date(created)")
+    return Trigger(rows, {stage: _first(stage) for stage in STAGES})
 
 
 def write_off(sources: Sources, policy: Policy) -> Trigger:

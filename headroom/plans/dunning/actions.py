@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from headroom.functions.dates import month_start
 from headroom.sources.catalog import Sources
 
-REMINDER, DOWNGRADE, CLOSURE = "dunning_second_reminder_date", "dunning_downgrade_date", "dunning_closure_date"
+# The stages, each named after the column that holds the day on which a user first reached it.
+REMINDER = "dunning_second_reminder_date"
+DOWNGRADE = "dunning_downgrade_date"
+CLOSURE = "dunning_closure_date"
+STAGES = (REMINDER, DOWNGRADE, CLOSURE)
 
 # The names under which the status feed and the action logs record each stage.
 STAGE_STATUSES = {
@@ -72,6 +76,17 @@ def unify_actions(sources: Sources) -> DataFrame:
     return first_generation_actions(sources).unionByName(second_generation_actions(sources).distinct())
 
 
+def stage_events(sources: Sources) -> DataFrame:
+    """Return ``user_id``, ``created`` and ``stage`` of every status and action that marks a stage."""
+    statuses = sources["collection_log"].where("feed = 'status'")
+    actions = first_generation_actions(sources).unionByName(second_generation_actions(sources))
+    return (
+        statuses.select("user_id", "created", stage_of("status", STAGE_STATUSES))
+        .union(actions.select("user_id", "created_at", stage_of("action_name", STAGE_ACTIONS)))
+        .where("stage IS NOT NULL")
+    )
+
+
 def funnel(actions: DataFrame) -> DataFrame:
     """Count the processes that start in each month, and how many of them reach each stage."""
     processes = (
@@ -80,7 +95,7 @@ def funnel(actions: DataFrame) -> DataFrame:
         .groupBy("user_id", "dunning_process_id")
         .agg(
             F.expr("min(date(created_at)) AS started"),
-            *(F.expr(f"min(IF(stage = '{s}', date(created_at), NULL)) AS {s}") for s in STAGE_ACTIONS),
+            *(F.expr(f"min(IF(stage = '{s}', date(created_at), NULL)) AS {s}") for s in STAGES),
         )
     )
     return processes.groupBy(month_start("started")).agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.plans.collections.dunning import funnel, unify_actions
+from headroom.plans.dunning.actions import funnel, unify_actions
 from headroom.sources.catalog import Sources
 
 

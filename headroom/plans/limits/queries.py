@@ -29,8 +29,14 @@ def limit_changes_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame
     """List every limit change once for each account of its user."""
     sources = Sources(spark, data_dir)
     return per_instrument(unify_history(sources), sources["bank_users"]).selectExpr(
-        *("user_id", "instrument_id", "origin", "seq"),
-        *("rev_timestamp", "end_timestamp", "enabled", "max_amount_cents"),
+        "user_id",
+        "instrument_id",
+        "origin",
+        "seq",
+        "rev_timestamp",
+        "end_timestamp",
+        "enabled",
+        "max_amount_cents",
     )
 
 

@@ -48,8 +48,16 @@ def limit_timeline(sources: Sources, users: DataFrame | None = None) -> DataFram
     return (
         link_neighbours(changes, _HISTORY)
         .selectExpr(
-            *("user_id", *carry, "origin", "seq", "rev_timestamp", f"{end} AS end_timestamp", "enabled"),
-            *(*AMOUNTS, "limit_cents", "previous_limit_cents"),
+            "user_id",
+            *carry,
+            "origin",
+            "seq",
+            "rev_timestamp",
+            f"{end} AS end_timestamp",
+            "enabled",
+            *AMOUNTS,
+            "limit_cents",
+            "previous_limit_cents",
         )
         .where("limit_cents IS NOT NULL AND end_timestamp >= rev_timestamp")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.spans import number_runs
-from headroom.plans.collections.dunning import account_owners
+from headroom.plans.dunning.actions import account_owners
 from headroom.sources.catalog import Sources
 from headroom.sources.scratch import staged
 from headroom.sources.tables import KeyedTable

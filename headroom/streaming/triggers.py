@@ -11,7 +11,7 @@ from headroom.plans.bureau.evidence import double_evidence_days
 from headroom.plans.defaults.triggers import Trigger, dunning_stages, on_days, trigger_dates
 from headroom.plans.limits.history import find_borrowers
 from headroom.sources.catalog import Sources
-from headroom.sources.scratch import materialize
+from headroom.sources.scratch import materialize, staged
 from headroom.sources.tables import KeyedTable
 from headroom.streaming.job import StreamJob
 
@@ -64,6 +64,11 @@ class BureauTrigger(TriggerDates):
         """Remember either half of the evidence in the state store until the other arrives."""
         return double_evidence_days(stream)
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the few completed days out first: Spark cannot tell the size of what leaves the state store."""
+        with staged(self.spark, batch, "evidence") as days:
+            super().apply(days, batch_id)
+
     def trigger(self, batch: DataFrame) -> Trigger:
         """Return the days whose evidence the batch completed."""
         return on_days(batch, "bureau1_date")

@@ -24,8 +24,10 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            # On tables this small, compiling quickly matters more than compiling well.
             "spark.driver.extraJavaOptions": (
-                f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={home / 'derby.log'}"
+                "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+                f" -Dderby.stream.error.file={home / 'derby.log'}"
             ),
         },
     )

@@ -17,10 +17,10 @@ OPEN_END = datetime(2100, 1, 1)
 DAYS = [
     datetime.fromisoformat(day)
     for day in (
-        *("2016-10-03", "2016-10-04", "2016-12-31", "2017-01-01", "2019-11-30", "2020-02-29", "2020-11-28"),
-        *("2020-11-29", "2021-11-29", "2022-06-30", "2022-07-30", "2023-06-29", "2023-06-30", "2023-10-04"),
-        *("2024-06-29", "2024-09-30", "2024-10-01", "2024-10-03", "2024-10-04", "2025-07-05", "2025-07-06"),
-        *("2025-09-03", "2025-10-02", "2025-10-03", "2025-10-04", "2025-12-31", "2026-01-01"),
+        "2016-10-03", "2016-10-04", "2016-12-31", "2017-01-01", "2019-11-30", "2020-02-29", "2020-11-28",
+        "2020-11-29", "2021-11-29", "2022-06-30", "2022-07-30", "2023-06-29", "2023-06-30", "2023-10-04",
+        "2024-06-29", "2024-09-30", "2024-10-01", "2024-10-03", "2024-10-04", "2025-07-05", "2025-07-06",
+        "2025-09-03", "2025-10-02", "2025-10-03", "2025-10-04", "2025-12-31", "2026-01-01",
     )
 ]
 
@@ -134,8 +134,8 @@ class OddBook:
         ]
         closure = self.maybe((self.flag(), self.flag(), self.flag(), self.maybe("AML"), self.maybe(date(2022, 1, 2))))
         return (
-            *(user, self.sign_up(number), self.maybe(accounts + accounts[: self.pick(0, 0, 1)]), self.flag()),
-            *(self.pick(None, self.time()), closure, self.pick(True, *[False, None] * 6), self.flag(), self.money()),
+            user, self.sign_up(number), self.maybe(accounts + accounts[: self.pick(0, 0, 1)]), self.flag(),
+            self.pick(None, self.time()), closure, self.pick(True, *[False, None] * 6), self.flag(), self.money(),
         )
 
     def limit_change(self, seq: int) -> tuple:
@@ -175,9 +175,9 @@ class OddBook:
 
     def booking(self, txn_id: int) -> tuple:
         return (
-            *(txn_id, self.pick("loan", "overdraft"), self.maybe(self.loan_key()), self.user()),
-            *(self.pick("WRITE_OFF", "WRITE_OFF", "RECOVERY", None), self.pick("AML", "DUNNING", "FRAUD", None)),
-            *(self.pick(None, None, "undone"), self.time(), self.money()),
+            txn_id, self.pick("loan", "overdraft"), self.maybe(self.loan_key()), self.user(),
+            self.pick("WRITE_OFF", "WRITE_OFF", "RECOVERY", None), self.pick("AML", "DUNNING", "FRAUD", None),
+            self.pick(None, None, "undone"), self.time(), self.money(),
         )
 
     def bureau_answer(self, log_id: int) -> tuple:

@@ -46,8 +46,11 @@ def test_a_refresh_redoes_a_half_written_stage_and_skips_complete_ones(spark, od
     snapshot_folders = collector().snapshot.folders()
 
     assert dict(rows_of(refresh(collector()).select("stage", "run_no"))) == {
-        **{"plan_tracker_ingest": 1, "default_snapshot": 1, "conversion_dataset": 1},
-        **{"limit_intervals": 2, "training_set_inner": 2},
+        "plan_tracker_ingest": 1,
+        "default_snapshot": 1,
+        "conversion_dataset": 1,
+        "limit_intervals": 2,
+        "training_set_inner": 2,
     }
     assert collector().snapshot.folders() == snapshot_folders
     assert_same_table(collector().merged_table("training").read().toArrow(), expected(odd_dir, "training_set_inner"))

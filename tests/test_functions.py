@@ -35,9 +35,9 @@ def test_conversion_factor_branches(spark):
 
 def test_utilization_bands_are_exact_at_their_edges(spark):
     cases = [
-        *((-0.01, 100.0, 1), (0.0, 100.0, 1), (0.01, 100.0, 2), (24.99, 100.0, 2), (25.0, 100.0, 3)),
-        *((50.0, 100.0, 4), (75.0, 100.0, 5), (95.18, 100.2, 5), (95.19, 100.2, 6), (1.33, 1.4, 6)),
-        *((-30.0, -100.0, 3), (30.0, -100.0, 1)),
+        (-0.01, 100.0, 1), (0.0, 100.0, 1), (0.01, 100.0, 2), (24.99, 100.0, 2), (25.0, 100.0, 3),
+        (50.0, 100.0, 4), (75.0, 100.0, 5), (95.18, 100.2, 5), (95.19, 100.2, 6), (1.33, 1.4, 6),
+        (-30.0, -100.0, 3), (30.0, -100.0, 1),
     ]
     check(spark, "b double, l double", utilization_band("b", "l"), cases)
 
@@ -64,8 +64,8 @@ def test_day_first_dates(spark):
         ("31-12-2021 23:59:59", at("2021-12-31 23:59:59")),
     ]
     bad = [
-        *("29/02/2021", "1/13/2021", "0/1/2021", "1/1/21", "1/1/0000", "2021-01-01", "", None, "١/١/٢٠٢١"),
-        *("1/1/2021 24:00", "1/1/2021 1:60", "1/1/2021 1:00:60", "1/1/2021 1:5", "1/1/2021  1:05", "1/1/2021\n"),
+        "29/02/2021", "1/13/2021", "0/1/2021", "1/1/21", "1/1/0000", "2021-01-01", "", None, "١/١/٢٠٢١",
+        "1/1/2021 24:00", "1/1/2021 1:60", "1/1/2021 1:00:60", "1/1/2021 1:5", "1/1/2021  1:05", "1/1/2021\n",
     ]
     check(spark, "text string", parse_day_first("text"), [*good, *((text, None) for text in bad)])
 
@@ -85,9 +85,9 @@ def test_csv_records(spark):
 def test_only_one_complete_object_is_a_json_object(spark):
     good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"a": 1e999}', '{"_corrupt_record": "x"}']
     bad = [
-        *(None, "", " ", "null", "7", '"{}"', "[]", "[{}]", '{"a": 1', '{"a": 1,}', '{"a": [1}', '{"a" 1}'),
-        *("{} x", "{}{}", "{},{}", "{}]", "{}}", '{},"a":1', "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}'),
-        *('{"a": "\n"}', '{"a": "\\x"}', '{"a": {"b": tru}}', '{"a": 1 /* note */}'),
+        None, "", " ", "null", "7", '"{}"', "[]", "[{}]", '{"a": 1', '{"a": 1,}', '{"a": [1}', '{"a" 1}',
+        "{} x", "{}{}", "{},{}", "{}]", "{}}", '{},"a":1', "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}',
+        '{"a": "\n"}', '{"a": "\\x"}', '{"a": {"b": tru}}', '{"a": 1 /* note */}',
     ]
     check(spark, "text string", is_json_object("text"), [*((t, True) for t in good), *((t, False) for t in bad)])
 

@@ -6,6 +6,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,6 @@ from headroom.operators.neighbours import History, link_neighbours, link_ties
 from headroom.operators.point_in_time import value_at
 from headroom.operators.ranking import head_and_tail, number_rows
 from headroom.operators.spans import clip_spans, expand_days, number_runs, stack_spans
-from headroom.sources.scratch import materialize
 from tests.support import assert_same_rows, at, frame, on, rows_of
 
 TICK, DAY = timedelta(microseconds=1), timedelta(days=1)
@@ -63,7 +63,7 @@ def test_value_at_any_time_of_day_and_outside_the_usual_range(spark, draw):
     found = value_at(
         frame(spark, "key string, moment timestamp_ntz", probes),
         frame(spark, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, value double", intervals),
-        *("key", "moment", "value", (on("2020-01-01"), on("2020-12-31"))),
+        "key", "moment", "value", (on("2020-01-01"), on("2020-12-31")),
     )
 
     def covering(key, moment):
@@ -108,7 +108,7 @@ def test_merge_agrees_with_pandas(spark, how):
     right = pd.DataFrame({"id": ["a", "c"], "both": ["4", "5"]})
     merged = joins.merge_frames(
         [frame(spark, ", ".join(f"`{c}` string" for c in side), side.to_dict("records")) for side in (left, right)],
-        *("id", how),
+        "id", how,
     )
     wanted = left.merge(right, on="id", how=how)
     assert merged.columns == list(wanted)
@@ -182,15 +182,15 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring(spark, draw):
 
 
 def test_a_long_chain_is_searched_in_few_passes(spark, draw, monkeypatch):
-    chain, passes = draw.sample(range(10_000), 1001), []
-    monkeypatch.setattr(graph, "materialize", lambda rows, label: passes.append(label) or materialize(rows, label))
+    chain, one_pass = draw.sample(range(10_000), 1001), Mock(wraps=graph._spread)
+    monkeypatch.setattr(graph, "_spread", one_pass)
     memberships = [(node, place + step) for place, node in enumerate(chain) for step in (0, 1)]
     found = nearest_sources(
         frame(spark, "node int, hub int", memberships),
         frame(spark, "node int, label string", [(chain[0], "start"), (chain[-1], "end")]),
     )
     assert_same_rows(found, [(n, *min((place, "start"), (1000 - place, "end"))) for place, n in enumerate(chain)])
-    assert passes.count("search") <= 12
+    assert one_pass.call_count <= 12
 
 
 def test_nearest_sources_equal_a_search_in_python(spark, draw):

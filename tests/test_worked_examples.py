@@ -114,7 +114,7 @@ def test_a_recovery_takes_a_user_out_of_the_stored_defaults(spark, book, tmp_pat
 
     assert changes() == {"raised": "same", "on_plan": "same", "recovered": "delete", "frozen": "insert"}
     assert rows_of(KeyedTable(spark, str(tmp_path), ["user_id"]).read().select("user_id")) == [
-        *(("frozen",), ("on_plan",), ("raised",))
+        ("frozen",), ("on_plan",), ("raised",)
     ]
     assert changes() == {"raised": "same", "on_plan": "same", "frozen": "same"}
 
