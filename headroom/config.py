@@ -24,7 +24,7 @@ class Policy:
         near_limit_share: An overdraft is near its limit when at most this share of it is undrawn.
         primary_scale: The factor applied to the primary system's amounts in the interval history.
         calendar_start: The first day of every daily series.
-        calendar_end: The last day of every daily series; open periods end here.
+        calendar_end: The day to which daily series and open periods run at least.
     """
 
     as_of: date = date(2024, 9, 30)
@@ -63,6 +63,11 @@ class Policy:
         day = min(self.as_of.day, calendar.monthrange(year, month)[1])
         return date(year, month, day) + timedelta(days=self.grace_days)
 
+    @property
+    def last_day(self) -> date:
+        """The calendar's end, or the cutoff if that is later, so that a new as-of date loses no defaults."""
+        return max(self.calendar_end, self.cutoff)
+
 
 DEFAULT_POLICY = Policy()
 

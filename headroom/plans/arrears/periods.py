@@ -18,7 +18,7 @@ def arrears_periods(arrears: DataFrame, policy: Policy) -> DataFrame:
         F.expr("date(start_in_arrears) AS first_day"),
         last_day_until("end_in_arrears").alias("last_day"),
     )
-    return clip_spans(spans, policy.calendar_start, policy.calendar_end)
+    return clip_spans(spans, policy.calendar_start, policy.last_day)
 
 
 def daily_series(periods: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def monthly_rolls(periods: DataFrame, borrowers: DataFrame, policy: Policy) -> D
     Nearly everyone is current nearly always, so no row per user and month is built. All borrowers are
     first counted as staying current, by cohort, and only the months in arrears then correct that count.
     """
-    last_month = _month_no(f"DATE '{policy.calendar_end}' + 1") + " - 2"
+    last_month = _month_no(f"DATE '{policy.last_day}' + 1") + " - 2"
     cohorts = borrowers.selectExpr("user_id", f"{_month_no('creation_date')} AS cohort")
     first_month = f"""greatest(cohort, {_month_no(f"DATE '{policy.calendar_start}'")})"""
     everyone = (

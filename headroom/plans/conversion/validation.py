@@ -90,7 +90,7 @@ def runoff(dataset: DataFrame, plan_spans: DataFrame, policy: Policy, offsets: S
     observed = (
         dataset.where(f"product IN {LOAN_BACKED_PLANS} AND ead > 0")
         .selectExpr("user_id", "product", "default_date", "ead", f"{_each(offsets)} AS days_after")
-        .where(f"default_date + days_after <= DATE '{policy.calendar_end}'")
+        .where(f"default_date + days_after <= DATE '{policy.last_day}'")
     )
     debts = debt_on(plan_spans, observed, "default_date + days_after").selectExpr(
         "user_id", "days_after", "debt", "debt IS NULL AS unknown"

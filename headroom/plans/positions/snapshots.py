@@ -20,7 +20,7 @@ HLL_PRECISION = 14
 def with_booked_limit(daily_overdraft: DataFrame, booked: DataFrame, policy: Policy) -> DataFrame:
     """Add to each day's snapshot the ``limit_cents`` of the limit history at that instant, or null."""
     snapshots = daily_overdraft.where("timeframe = 'day'")
-    calendar = (policy.calendar_start, policy.calendar_end)
+    calendar = (policy.calendar_start, policy.last_day)
     return value_at(snapshots, booked, "user_id", "end_time", "limit_cents", calendar)
 
 

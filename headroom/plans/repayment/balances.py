@@ -28,7 +28,7 @@ def revision_spans(revisions: DataFrame, policy: Policy) -> DataFrame:
         F.expr("date(end_timestamp) AS last_day"),
         F.expr(f"{' + '.join(BALANCE_PARTS)} AS debt"),
     )
-    return clip_spans(spans, policy.calendar_start, policy.calendar_end)
+    return clip_spans(spans, policy.calendar_start, policy.last_day)
 
 
 def daily_debt(spans: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import pytest
 
+from headroom import Policy
 from headroom.plans.conversion.queries import dataset_attrition
 from headroom.plans.datasets.queries import conversion_dataset, inference_dataset, user_lookup
-from headroom.plans.defaults.queries import default_snapshot, default_snapshot_upsert
+from headroom.plans.defaults.queries import default_snapshot, default_snapshot_upsert, first_dpd_90
 from headroom.plans.limits.queries import limit_intervals
 from headroom.plans.repayment.balances import BALANCE_PARTS
 from headroom.sources.tables import KeyedTable, StoredTable
@@ -108,6 +109,13 @@ def test_a_bureau_date_decides_only_without_an_internal_one(spark, book, tmp_pat
     ]
 
 
+def test_an_as_of_date_beyond_the_calendar_still_finds_defaults(spark, tmp_path):
+    folder = write_tables(
+        tmp_path, limit_history=[change(1, "late", "2026-01-01", 100)], arrears=[("late", at("2027-01-01"), OPEN_END)]
+    )
+    assert rows_of(first_dpd_90(spark, folder, Policy(as_of=on("2026-09-30")))) == [("late", on("2027-03-31"))]
+
+
 def test_a_recovery_takes_a_user_out_of_the_stored_defaults(spark, book, tmp_path):
     def changes():
         return dict(rows_of(default_snapshot_upsert(spark, book, target=str(tmp_path))["user_id", "change_type"]))
