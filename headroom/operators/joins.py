@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 MERGE_KINDS = ("inner", "left", "right", "outer")
 
-# 16 MB of bits, which still turn away nine in ten rows when 25 million keys are wanted.
+# 16 MB of bits, which still turn away about nine in ten other rows when 25 million keys are wanted.
 FILTER_WORDS = 2**21
 
 
@@ -28,18 +28,18 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
-def sparse_join(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join in which few of very many facts match, so that the others are best dropped unshuffled.
+def likely_matches(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keep every fact whose key is in ``wanted`` and few others, without shuffling the facts.
 
-    ``wanted`` grows with the data and cannot be broadcast, but a Bloom filter of its keys can: it has at
-    most `FILTER_WORDS` rows of 64 bits. A fuller filter lets more rows through, and never loses a match.
+    ``wanted`` grows with the data and cannot be broadcast, but a Bloom filter of its keys can: it has at most
+    `FILTER_WORDS` rows of 64 bits. A fuller filter lets more rows through, so an exact join must follow.
+    The key columns must have the same types on both sides.
     """
     key_hash = f"xxhash64({', '.join(on)})"
     word = f"pmod(shiftright({key_hash}, 12), {FILTER_WORDS})"
     bits = f"(shiftleft(1L, int({key_hash} & 63)) | shiftleft(1L, int(shiftright({key_hash}, 6) & 63)))"
     bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    likely = facts.join(F.broadcast(bloom), F.expr(f"{word} = _word AND {bits} & ~_bits = 0"), "left_semi")
-    return likely.join(wanted, list(on))
+    return facts.join(F.broadcast(bloom), F.expr(f"{word} = _word AND {bits} & ~_bits = 0"), "left_semi")
 
 
 def left_join_many(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:

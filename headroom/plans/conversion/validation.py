@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from headroom.config import Policy
 from headroom.functions.credit import FACTOR_CAP, conversion_factor, near_limit, utilization_band
 from headroom.functions.money import cents, total_euros
-from headroom.plans.positions.daily import day_rows, positions_on, usable_positions, winning_rows
+from headroom.plans.positions.daily import positions_between, positions_on, usable_positions
 from headroom.plans.repayment.agreements import LOAN_BACKED_PLANS
 from headroom.plans.repayment.balances import debt_on
 
@@ -18,15 +18,10 @@ from headroom.plans.repayment.balances import debt_on
 def drawdown_before_default(daily_overdraft: DataFrame, defaults: DataFrame, policy: Policy) -> DataFrame:
     """Give the pooled utilization on each day of the look-back period, by default reason."""
     is_near = near_limit("max_amount_cents", "balance_cents", policy.near_limit_share)
-    in_period = (
-        day_rows(daily_overdraft)
-        .join(defaults, "user_id")
-        .selectExpr("*", "datediff(default_date, position_date) AS days_before")
-        .where(f"days_before BETWEEN 0 AND {policy.lookback_days:d}")
-    )
+    lookback_start = f"default_date - {policy.lookback_days:d}"
     return (
-        usable_positions(winning_rows(in_period))
-        .groupBy("default_reason", "days_before")
+        usable_positions(positions_between(daily_overdraft, defaults, lookback_start, "default_date"))
+        .groupBy("default_reason", F.expr("datediff(default_date, position_date) AS days_before"))
         .agg(
             F.expr("count(*) AS user_count"),
             F.expr("sum(balance_cents) / sum(max_amount_cents) AS utilization"),

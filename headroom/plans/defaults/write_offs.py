@@ -22,16 +22,20 @@ def overdraft_bookings(ledger_txn: DataFrame) -> DataFrame:
 
 def net_overdraft_write_offs(ledger_txn: DataFrame, borrowers: DataFrame, policy: Policy) -> DataFrame:
     """Return the borrowers whose write-offs exceed their recoveries, with the last booking of either kind."""
+    days = overdraft_bookings(ledger_txn).groupBy("user_id", "day").agg(
+        F.expr("bool_or(closure_type = 'AML') AS for_aml"),
+        F.expr("bool_or(closure_type = 'DUNNING') AS for_dunning"),
+        F.expr("max(entry_date) AS last_entry"),
+        F.expr("sum(eur_value) AS amount"),
+    )
     return (
-        lookup_join(overdraft_bookings(ledger_txn), borrowers, ["user_id"])
+        days.join(borrowers, "user_id")
         .where(f"day BETWEEN date(creation_date) AND DATE '{policy.cutoff}'")
         .groupBy("user_id")
         .agg(
-            F.expr("""CASE WHEN bool_or(closure_type = 'AML') THEN 'AML'
-                           WHEN bool_or(closure_type = 'DUNNING') THEN 'DUNNING'
-                           ELSE 'OTHER' END AS closure_type"""),
-            F.expr("max(entry_date) AS write_off_dt"),
-            F.expr("CAST(-sum(eur_value) AS DECIMAL(18,2)) AS net_value"),
+            F.expr("IF(bool_or(for_aml), 'AML', IF(bool_or(for_dunning), 'DUNNING', 'OTHER')) AS closure_type"),
+            F.expr("max(last_entry) AS write_off_dt"),
+            F.expr("CAST(-sum(amount) AS DECIMAL(18,2)) AS net_value"),
         )
         .where("net_value < 0")
     )

@@ -6,6 +6,8 @@ A user's first primary row is their cut-over; only legacy rows from before it co
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def primary_changes(limit_history: DataFrame) -> DataFrame:
     )
 
 
-def legacy_before_cut_over(sources: Sources, primary: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def legacy_before_cut_over(sources: Sources, primary: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Return the legacy rows that count for the users of ``primary``, in the same layout.
 
     The legacy system knows a user only by the instant of their sign-up. ``carry`` names further columns

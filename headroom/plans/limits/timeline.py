@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from headroom.functions.dates import OPEN_END, TICK
+from headroom.operators.joins import lookup_join
 from headroom.operators.neighbours import History, link_neighbours, link_ties
 from headroom.operators.ranking import keep_first
 from headroom.plans.limits.history import (
@@ -37,9 +38,11 @@ def limit_timeline(sources: Sources, users: DataFrame | None = None) -> DataFram
     ``users``, one row each, narrows the work to those users; its other columns are carried along.
     """
     sources.require(*LIMIT_TABLES)
-    primary, carry = primary_changes(sources["limit_history"]), ()
+    primary = primary_changes(sources["limit_history"])
+    carry = []
     if users is not None:
-        primary, carry = primary.join(users, "user_id"), tuple(c for c in users.columns if c != "user_id")
+        primary = lookup_join(primary, users, ["user_id"])
+        carry = [column for column in users.columns if column != "user_id"]
     limit = f"IF({_TAKES_EFFECT}, {LIMIT_IN_FORCE}, NULL) AS limit_cents"
     legacy = link_ties(legacy_before_cut_over(sources, primary, carry).selectExpr("*", limit), _HISTORY)
     changes = legacy.unionByName(_last_per_instant(primary).selectExpr("*", limit), allowMissingColumns=True)

@@ -6,10 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.operators.joins import sparse_join
+from headroom.operators.joins import likely_matches
 from headroom.operators.ranking import keep_first
 from headroom.sources.tables import MonthlyTable
 
+KEY = ["user_id", "position_date"]
+
 # Of several rows for a day the latest load wins; the amounts only make the choice repeatable.
 _PRECEDENCE = "loaded_at DESC, outstanding_balance_eur DESC, max_amount_cents DESC, od_enabled_flag DESC"
 
@@ -36,7 +38,7 @@ def day_rows(daily_overdraft: DataFrame) -> DataFrame:
 
 def winning_rows(rows: DataFrame) -> DataFrame:
     """Keep the one of several `day_rows` that stands for a user and day."""
-    return keep_first(rows, ["user_id", "position_date"], _PRECEDENCE)
+    return keep_first(rows, KEY, _PRECEDENCE)
 
 
 def all_positions(daily_overdraft: DataFrame) -> DataFrame:
@@ -49,7 +51,15 @@ def positions_on(daily_overdraft: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The snapshots are narrowed to those days first, so the rest of the largest table is never shuffled.
     """
-    return winning_rows(sparse_join(day_rows(daily_overdraft), wanted, ["user_id", "position_date"]))
+    return winning_rows(likely_matches(day_rows(daily_overdraft), wanted, KEY)).join(wanted, KEY)
+
+
+def positions_between(daily_overdraft: DataFrame, wanted: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Return the positions in one period per ``user_id`` of ``wanted``, with its other columns."""
+    months = f"explode(sequence(trunc({first_day}, 'MM'), {last_day}, INTERVAL 1 MONTH)) AS month"
+    rows = day_rows(daily_overdraft).selectExpr("*", "trunc(position_date, 'MM') AS month")
+    near = likely_matches(rows, wanted.selectExpr("user_id", months), ["user_id", "month"]).drop("month")
+    return winning_rows(near).join(wanted, "user_id").where(f"position_date BETWEEN {first_day} AND {last_day}")
 
 
 def usable_positions(positions: DataFrame) -> DataFrame:

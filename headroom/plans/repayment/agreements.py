@@ -40,13 +40,15 @@ def plan_records(sources: Sources, tracker: DataFrame) -> DataFrame:
     )
     current_keys = "zip_with(accounts.is_current, accounts.client_key, (current, key) -> IF(current, key, NULL))"
     holders = sources["bank_users"].selectExpr(
-        "user_id AS holder", f"explode(array_distinct({current_keys})) AS account_holder_key"
+        "user_id", f"explode(array_distinct({current_keys})) AS account_holder_key"
     )
     loans = (
         plan_loans(sources)
         .where(f"end_timestamp = {OPEN_END}")
+        .select("account_holder_key", "creation_date")
+        .distinct()
         .join(holders, "account_holder_key")
-        .selectExpr("holder AS user_id", "'RP_2' AS product", "creation_date")
+        .selectExpr("user_id", "'RP_2' AS product", "creation_date")
     )
     return manual.unionByName(system).unionByName(loans).where("user_id IS NOT NULL")
 

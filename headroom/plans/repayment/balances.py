@@ -47,8 +47,9 @@ def debt_on(spans: DataFrame, wanted: DataFrame, day: str) -> DataFrame:
 
     A row whose day has no revision at all is left out.
     """
+    totals = spans.groupBy("user_id", "first_day", "last_day").agg(F.expr("sum(debt) AS debt"))
     return (
-        lookup_join(spans, wanted, ["user_id"])
+        lookup_join(totals, wanted, ["user_id"])
         .where(f"{day} BETWEEN first_day AND last_day")
         .groupBy(*wanted.columns)
         .agg(F.expr("CAST(sum(debt) AS DECIMAL(18,2)) AS debt"))

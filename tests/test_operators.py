@@ -124,10 +124,15 @@ def test_merge_refuses_bad_requests_and_leaves_null_keys_unmatched(spark):
 
 
 @pytest.mark.parametrize("words", [1, 8, joins.FILTER_WORDS])
-def test_sparse_join_is_exact_however_full_its_filter(spark, monkeypatch, words):
+def test_no_match_is_lost_however_full_the_bloom_filter(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "FILTER_WORDS", words)
-    joined = joins.sparse_join(spark.range(5000), spark.range(-70, 9000, 7), ["id"])
-    assert_same_rows(joined, [(number,) for number in range(0, 5000, 7)])
+    kept = joins.likely_matches(spark.range(5000), spark.range(-70, 9000, 7), ["id"])
+    assert_same_rows(kept.where("id % 7 = 0"), [(number,) for number in range(0, 5000, 7)])
+
+
+def test_the_bloom_filter_still_thins_at_twelve_keys_a_word(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1000)
+    assert joins.likely_matches(spark.range(-20_000, 0), spark.range(12_000), ["id"]).count() < 20_000 / 8
 
 
 def test_left_join_many_keeps_childless_parents(spark):

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from headroom import Policy, Sources
-from headroom.operators.joins import lookup_join, sparse_join
+from headroom.operators.joins import lookup_join
 from headroom.operators.neighbours import History, link_neighbours, link_ties
 from headroom.plans.defaults.queries import first_dpd_90
 from headroom.plans.defaults.snapshot import build_snapshot
-from headroom.plans.positions.daily import all_positions
+from headroom.plans.positions.daily import all_positions, positions_on
 from tests.support import plan_of, settings_of
 
 # With these, a few thousand rows are planned as a large table would be.
@@ -48,9 +48,11 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(large):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_sparse_join_drops_rows_before_they_are_shuffled(large):
-    tree = plan_of(sparse_join(large.range(1000), large.range(5), ["id"]))
-    assert re.search(r"Exchange \(\d+\)\n[ :+-]*BroadcastHashJoin LeftSemi", tree)
+def test_unwanted_days_are_dropped_before_they_are_shuffled(large, odd_dir):
+    wanted = large.range(5).selectExpr("string(id) AS user_id", "date_from_unix_date(id) AS position_date")
+    tree = plan_of(positions_on(Sources(large, odd_dir)["daily_overdraft"], wanted))
+    steps = [step for step in re.findall(r"([A-Z][\w ]+) \(\d+\)$", tree, re.MULTILINE) if step != "Project"]
+    assert "Exchange, WindowGroupLimit, Sort, BroadcastHashJoin LeftSemi BuildRight, Filter, Scan" in ", ".join(steps)
 
 
 def test_restated_snapshots_are_thinned_before_they_are_shuffled(spark, odd_dir):
