@@ -85,11 +85,9 @@ class ConversionStudy:
         It is the latest of the start of the look-back period, the first enabled limit and the last
         increase, so that the limit observed is the one on which the user went on to default.
         """
-        return (
-            limit_milestones(self.timeline, self.policy)
-            .where("creation_date IS NOT NULL")
-            .selectExpr(*_DEFAULT, "greatest(lookback_start, creation_date, increase_date) AS reference_date")
-        )
+        enabled = limit_milestones(self.timeline, self.policy).where("creation_date IS NOT NULL")
+        reference_date = "greatest(lookback_start, creation_date, increase_date) AS reference_date"
+        return materialize(enabled.selectExpr(*_DEFAULT, reference_date), "references")
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -109,7 +107,7 @@ class ConversionStudy:
             )
         )
         plan_spans = revision_spans(plan_loans(self.sources), self.policy)
-        plan_debt = debt_on(plan_spans, self.defaults.drop("default_reason"), "default_date")
+        plan_debt = debt_on(plan_spans, self.references.select("user_id", "default_date"), "default_date")
         return (
             self.references.join(positions, "user_id", "left")
             .join(plan_debt.drop("default_date"), "user_id", "left")
