@@ -11,13 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.config import load_settings
+from headroom.errors import InputError
 from headroom.operators.joins import MERGE_KINDS
-from headroom.plans.datasets.collector import Collector, RequestError
+from headroom.plans.datasets.collector import Collector
 from headroom.plans.datasets.queries import user_lookup
 from headroom.plans.datasets.refresh import refresh
 from headroom.registry import entry_points
 from headroom.session import build_session
-from headroom.sources.schemas import SCHEMAS, SchemaError
+from headroom.sources.schemas import SCHEMAS
 from headroom.sources.tables import store
 from headroom.sources.warehouse import warehouse_extract
 
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         settings = load_settings(arguments.config)
         arguments.run(Collector(spark or build_session(), settings), arguments).show(arguments.show, truncate=40)
-    except (FileNotFoundError, RequestError, SchemaError) as error:
+    except (FileNotFoundError, InputError) as error:
         print(f"headroom: {error}", file=sys.stderr)
         return 2
     return 0

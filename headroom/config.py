@@ -9,6 +9,8 @@ from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from pathlib import Path
 
+from headroom.errors import InputError
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -41,16 +43,16 @@ class Policy:
     def __post_init__(self) -> None:
         for name in ("as_of", "notices_from", "calendar_start", "calendar_end"):
             if type(getattr(self, name)) is not date:
-                raise TypeError(f"{name} must be a date, got {getattr(self, name)!r}")
+                raise InputError(f"{name} must be a date, got {getattr(self, name)!r}")
         for name in ("outcome_years", "grace_days", "lookback_days"):
             if getattr(self, name) < 0:
-                raise ValueError(f"{name} must not be negative")
+                raise InputError(f"{name} must not be negative")
         if self.dpd_threshold < 1:
-            raise ValueError("dpd_threshold must be at least 1")
+            raise InputError("dpd_threshold must be at least 1")
         if not 0 <= self.near_limit_share <= 1:
-            raise ValueError("near_limit_share must lie between 0 and 1")
+            raise InputError("near_limit_share must lie between 0 and 1")
         if self.calendar_end < self.calendar_start:
-            raise ValueError("calendar_end must not be before calendar_start")
+            raise InputError("calendar_end must not be before calendar_start")
 
     def but(self, **changes: object) -> Policy:
         """Return this policy with the given parameters changed; one that is None stays as it is."""
@@ -121,11 +123,11 @@ class Settings:
 
 def load_settings(path: str | Path) -> Settings:
     """Read settings from a TOML file. A misspelt key is an error rather than a silent default."""
-    values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    values["policy"] = Policy(**values.get("policy", {}))
-    if "modes" in values:
-        values["modes"] = {
-            name: Mode(**{**mode, "queries": tuple(mode["queries"])})
-            for name, mode in values["modes"].items()
-        }
-    return Settings(**values)
+    try:
+        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        values["policy"] = Policy(**values.get("policy", {}))
+        for name, mode in values.get("modes", {}).items():
+            values["modes"][name] = Mode(**{**mode, "queries": tuple(mode.get("queries", ()))})
+        return Settings(**values)
+    except (tomllib.TOMLDecodeError, TypeError) as error:
+        raise InputError(f"{path}: {error}") from error

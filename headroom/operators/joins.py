@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headroom.errors import InputError
+
 MERGE_KINDS = ("inner", "left", "right", "outer")
 
 # 16 MB of bits, which still turn away about nine in ten other rows when 25 million keys are wanted.
@@ -79,7 +81,7 @@ def merge_frames(
         )
         merged = left.join(right, keys, how)
         if len(set(merged.columns)) < len(merged.columns):
-            raise ValueError(f"suffixes {suffixes} leave repeated column names: {merged.columns}")
+            raise InputError(f"suffixes {suffixes} leave repeated column names: {merged.columns}")
         return merged
 
     return reduce(merge, frames)
@@ -88,6 +90,6 @@ def merge_frames(
 def check_merge(inputs: Sequence[object], how: str) -> None:
     """Refuse a merge of nothing, or of an unknown kind."""
     if not inputs:
-        raise ValueError("there is nothing to merge: the query set is empty")
+        raise InputError("there is nothing to merge: the query set is empty")
     if how not in MERGE_KINDS:
-        raise ValueError(f"unknown merge kind {how!r}; choose one of {', '.join(MERGE_KINDS)}")
+        raise InputError(f"unknown merge kind {how!r}; choose one of {', '.join(MERGE_KINDS)}")

@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.config import Mode, Settings
+from headroom.errors import UnknownModeError, UnknownQueryError
 from headroom.operators.joins import check_merge, merge_frames
 from headroom.plans.conversion.study import CONVERSION_TABLES, ConversionStudy
 from headroom.plans.datasets.live import LIVE_TABLES, live_overdrafts
@@ -23,30 +24,12 @@ from headroom.sources.tables import StoredTable
 MERGED = "merged_data"
 
 
-class RequestError(ValueError):
-    """A request for a query was refused; ``outcome`` says why in a word."""
-
-    outcome: str
-
-
-class UnknownModeError(RequestError):
-    """The settings have no such mode."""
-
-    outcome = "unknown_mode"
-
-
-class UnknownQueryError(RequestError):
-    """The mode does not offer such a query."""
-
-    outcome = "unknown_query"
-
-
 class Collector:
     """The stored tables and the named queries of one deployment.
 
     Datasets take their defaults from the stored snapshot and their manual plans from the published tracker.
-    Either is built first if it is missing, and the snapshot also if the policy or the folder of sources is
-    another one. After the sources change in place, rebuild them or run a refresh.
+    Either is built first if it is missing or was built under other settings. After the sources change in place,
+    rebuild them or run a refresh.
     """
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
@@ -57,7 +40,8 @@ class Collector:
         self.snapshot = self._table("default_snapshot")
         self.tracker = self._table("plan_tracker/published")
         self.quarantine = self._table("plan_tracker/quarantine")
-        self._basis = repr((settings.sources, settings.policy))
+        self._snapshot_basis = repr((settings.sources, settings.policy))
+        self._tracker_basis = repr((settings.sources, settings.tracker_sheet))
         self._snapshot_lock, self._tracker_lock = Lock(), Lock()
         self._built_in: dict[str, Callable[[], DataFrame]] = {
             "conversion_dataset": self.conversion_dataset,
@@ -67,13 +51,13 @@ class Collector:
 
     def rebuild_snapshot(self, **note: object) -> None:
         """Replace the stored default snapshot."""
-        self.snapshot.replace(build_snapshot(self.sources, self.policy), basis=self._basis, **note)
+        self.snapshot.replace(build_snapshot(self.sources, self.policy), basis=self._snapshot_basis, **note)
 
     def ingest_tracker(self, sheet: str | None = None, **note: object) -> None:
         """Replace the published manual plans, from a CSV file if one is named and else from the sources."""
         sheet = sheet or self.settings.tracker_sheet
         records = read_sheet(self.spark, sheet) if sheet else self.sources["plan_tracker"]
-        publish_tracker(parse_tracker(records), self.tracker, self.quarantine, **note)
+        publish_tracker(parse_tracker(records), self.tracker, self.quarantine, basis=self._tracker_basis, **note)
 
     def conversion_dataset(self) -> DataFrame:
         """Return the modelling dataset of defaulted users."""
@@ -153,12 +137,12 @@ class Collector:
 
     def _defaults(self) -> DataFrame:
         with self._snapshot_lock:
-            if self.snapshot.note().get("basis") != self._basis:
+            if self.snapshot.note().get("basis") != self._snapshot_basis:
                 self.rebuild_snapshot()
         return self.snapshot.read().select("user_id", "default_date", "default_reason").distinct()
 
     def _manual_plans(self) -> DataFrame:
         with self._tracker_lock:
-            if not self.tracker.exists():
+            if self.tracker.note().get("basis") != self._tracker_basis:
                 self.ingest_tracker()
         return self.tracker.read()

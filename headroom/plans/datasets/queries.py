@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.config import DEFAULT_POLICY, Policy, Settings
+from headroom.errors import UnknownModeError, UnknownQueryError
 from headroom.operators.joins import merge_frames, union_all
 from headroom.plans.conversion.study import CONVERSION_TABLES, ConversionStudy
-from headroom.plans.datasets.collector import Collector, RequestError
+from headroom.plans.datasets.collector import Collector
 from headroom.plans.datasets.live import LIVE_TABLES, default_rates, live_overdrafts, stability_index
 from headroom.plans.datasets.refresh import refresh
 from headroom.plans.defaults.snapshot import find_defaults
@@ -158,10 +159,10 @@ def _answer(collector: Collector, mode: str, name: str) -> DataFrame:
         answer = collector.run_query(mode, name).selectExpr(
             "'ok' AS outcome", "count(*) AS row_count", "count(DISTINCT user_id) AS user_count"
         )
-    except RequestError as refusal:
+    except (UnknownModeError, UnknownQueryError) as refusal:
         answer = collector.spark.sql(
             "SELECT :outcome AS outcome, bigint(NULL) AS row_count, bigint(NULL) AS user_count",
-            {"outcome": refusal.outcome},
+            {"outcome": "unknown_mode" if isinstance(refusal, UnknownModeError) else "unknown_query"},
         )
     return answer.select(F.lit(mode).alias("run_mode"), F.lit(name).alias("query_name"), "*")
 

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from headroom.errors import InputError
 from headroom.operators.joins import union_all
 from headroom.plans.datasets.collector import Collector
 from headroom.sources.tables import StoredTable
@@ -36,7 +37,7 @@ def refresh(collector: Collector, stop_after: str | None = None, restart: bool =
     stages = _stages(collector)
     names = [stage.name for stage in stages]
     if stop_after is not None and stop_after not in names:
-        raise ValueError(f"the stages are {names}, not {stop_after!r}")
+        raise InputError(f"the stages are {names}, not {stop_after!r}")
 
     settings = repr(collector.settings)
     done = _completed(stages, settings)

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.session import allow_skew_splitting, in_parallel
+from headroom.sources.files import SharedPath
 from headroom.sources.schemas import SCHEMAS, check_schema
 
 
@@ -26,6 +27,8 @@ class Sources:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             path = self.path(name)
+            if not SharedPath(self.spark, path).exists():
+                raise FileNotFoundError(f"there is no source table at {path}")
             table = self.spark.read.schema(SCHEMAS[name]).parquet(path)
             check_schema(name, self.spark.read.parquet(path).schema, table.schema)
             self._tables[name] = table

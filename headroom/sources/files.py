@@ -16,13 +16,13 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def is_folder(self) -> bool:
-        """Tell whether the path exists and is a folder."""
-        return self._fs.isDirectory(self._path)
+    def exists(self) -> bool:
+        """Tell whether there is a file or folder at the path."""
+        return self._fs.exists(self._path)
 
     def names(self) -> list[str]:
         """List the entries of a folder in order; a missing folder has none."""
-        if not self.is_folder():
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
@@ -51,7 +51,7 @@ class SharedPath:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
+        if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self.path} was written by another job")
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from headroom.errors import SchemaError
+
 SCHEMAS = {
     "bank_users": """
         user_id string, user_created timestamp_ntz,
@@ -47,10 +49,6 @@ SCHEMAS = {
 }
 
 
-class SchemaError(ValueError):
-    """A source lacks a declared column or holds it in another type."""
-
-
 def check_schema(table: str, found: StructType, declared: StructType) -> None:
     """Raise `SchemaError`, naming every missing or mistyped column. Extra columns and fields are fine.
 

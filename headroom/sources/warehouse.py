@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from headroom.errors import InputError
 from headroom.operators.joins import union_all
 from headroom.session import in_parallel
 from headroom.sources.catalog import Sources
@@ -61,7 +62,7 @@ class JdbcWarehouse:
     ) -> None:
         missing = [name for name in ("WAREHOUSE_USER", "WAREHOUSE_PASSWORD") if name not in environment]
         if missing:
-            raise KeyError(f"the environment lacks {' and '.join(missing)}")
+            raise InputError(f"the environment lacks {' and '.join(missing)}")
         self.spark = spark
         self.url = url
         self.connections = connections

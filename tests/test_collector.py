@@ -7,7 +7,8 @@ import pytest
 from headroom import Settings
 from headroom.cli import main
 from headroom.config import Mode
-from headroom.plans.datasets.collector import Collector, UnknownModeError, UnknownQueryError
+from headroom.errors import UnknownModeError, UnknownQueryError
+from headroom.plans.datasets.collector import Collector
 from headroom.plans.datasets.refresh import refresh
 from headroom.sources.tables import StoredTable, Versions
 from tests.support import assert_same_table, expected, rows_of
@@ -68,6 +69,10 @@ def command(spark, odd_dir, tmp_path):
     (tmp_path / "settings.toml").write_text(f"""
         sources = "{odd_dir}"
         output = "{tmp_path}/out"
+        [modes.training]
+        queries = ["limit_intervals"]
+        raw = "training/raw"
+        processed = "training/processed"
         [modes.codes]
         queries = ["kinds", "named"]
         raw = "raw"
@@ -95,6 +100,7 @@ def test_any_job_can_be_listed_and_run(spark, command, odd_dir, tmp_path, capsys
     assert_same_table(stored.toArrow(), expected(odd_dir, "arrears_spells"))
 
 
-def test_a_refused_request_ends_with_a_message(command, capsys):
-    assert command("query", "scoring", "kinds") == 2
+@pytest.mark.parametrize("words", [("query", "scoring", "kinds"), ("refresh", "--stop-after", "scoring")])
+def test_a_refused_request_ends_with_a_message(command, capsys, words):
+    assert command(*words) == 2
     assert "not 'scoring'" in capsys.readouterr().err

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from headroom import Policy, Settings, load_settings
+from headroom.errors import InputError
 from tests.support import on
 
 
@@ -19,7 +20,7 @@ def test_the_cutoff_is_a_year_and_three_days_after_the_as_of_date():
     "values", [{"as_of": "2024-09-30"}, {"lookback_days": -1}, {"dpd_threshold": 0}, {"near_limit_share": 5}]
 )
 def test_senseless_policies_are_refused(values):
-    with pytest.raises((TypeError, ValueError), match=next(iter(values))):
+    with pytest.raises(InputError, match=next(iter(values))):
         Policy(**values)
 
 
@@ -35,7 +36,7 @@ def test_the_example_file_states_the_defaults():
 def test_a_misspelt_key_is_an_error(tmp_path):
     file = tmp_path / "settings.toml"
     file.write_text('sources = "a"\noutput = "b"\n[policy]\nlook_back_days = 1\n')
-    with pytest.raises(TypeError, match="look_back_days"):
+    with pytest.raises(InputError, match="look_back_days"):
         load_settings(file)
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import json
+import random
 from decimal import Decimal
+from io import StringIO
 
 from headroom.functions.credit import conversion_factor, utilization_band
 from headroom.functions.dates import first_day_from, last_day_until, parse_day_first
@@ -92,6 +96,52 @@ def test_only_one_complete_object_is_a_json_object(spark):
     check(spark, "text string", is_json_object("text"), [*((t, True) for t in good), *((t, False) for t in bad)])
 
 
+def damaged(texts: list[str], marks: str, count: int) -> list[str]:
+    """Return distinct copies of the texts with up to two characters dropped, replaced or added."""
+    draw, found = random.Random(5), set()
+    while len(found) < count:
+        text = draw.choice(texts)
+        for _ in range(draw.randint(0, 2)):
+            place = draw.randint(0, len(text))
+            text = text[:place] + draw.choice(["", *marks]) + text[place + draw.randint(0, 1) :]
+        found.add(text)
+    return sorted(found)
+
+
+def test_damaged_features_are_read_as_python_reads_them(spark):
+    def typed(value, kind):
+        return value if type(value) is kind else None
+
+    def by_python(text):
+        try:
+            record = json.loads(text)
+        except ValueError:
+            record = None
+        if not isinstance(record, dict):
+            return False, None, None, None
+        entries, claim = typed(record.get("entries"), list), typed(record.get("claim"), dict) or {}
+        count = None if entries is None else len(entries)
+        return True, typed(claim.get("cents"), int), count, typed(record.get("nachmeldegrund"), str)
+
+    whole = [
+        '{"claim":{"cents":120},"entries":[{"no":1},[],2],"nachmeldegrund":"a\\nb"}',
+        '{"nachmeldegrund":{"a":[true]},"entries":{},"claim":[{"cents":1}]}',
+    ]
+    texts = damaged(whole, '{}[],:"\\ 0.-e\n', 3000)
+    log = frame(spark, "bureau_log", [dict(log_id=n, kind="feature", feature_json=j) for n, j in enumerate(texts)])
+    found = feature_fields(log).select("log_id", "readable", "claim_cents", "entry_count", "follow_up")
+    assert_same_rows(found, [(number, *by_python(text)) for number, text in enumerate(texts)])
+
+
+def test_whatever_python_writes_as_csv_is_read_back(spark):
+    fields = damaged(["", "ab", "ü,\n"], '",\r\n \\', 150)
+    cases = []
+    for row in zip(fields, reversed(fields), fields[75:] + fields[:75]):
+        csv.writer(text := StringIO()).writerow(row)
+        cases.append((text.getvalue().removesuffix("\r\n"), [field or None for field in row]))
+    check(spark, "text string", csv_fields("text", 3), cases)
+
+
 def test_a_mistyped_feature_field_spoils_no_other(spark):
     records = {
         '{"claim": [{"cents": 1}], "entries": [1, {"a": 1, "a": 2}], "nachmeldegrund": ""}': (None, None, 2, ""),

@@ -9,10 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from headroom import Sources
+from headroom.errors import InputError, SchemaError
 from headroom.plans.quality.queries import source_validation
 from headroom.plans.repayment.queries import plan_tracker_ingest
-from headroom.sources.deliveries import split_by_arrival
-from headroom.sources.schemas import SCHEMAS, SchemaError
+from headroom.sources.deliveries import replay_as_stream, split_by_arrival
+from headroom.sources.schemas import SCHEMAS
 from headroom.sources.tables import StoredTable
 from headroom.sources.warehouse import JdbcWarehouse, extract, warehouse_extract
 from tests.support import arrow_table, assert_same_rows, at, frame, rows_of, write_tables
@@ -27,6 +28,11 @@ def test_every_missing_or_mistyped_column_is_named(spark, tmp_path):
         Sources(spark, str(tmp_path)).require("arrears")
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="arrears.parquet"):
+        Sources(spark, str(tmp_path)).require("arrears", "code_book")
+
+
 def test_nested_fields_are_checked_and_extra_ones_ignored(spark, tmp_path):
     declared, file = SCHEMAS["insolvency"], tmp_path / "insolvency.parquet"
     pq.write_table(arrow_table("extra int, " + declared.replace("struct<", "struct<note: string, "), []), file)
@@ -81,6 +87,12 @@ def test_deliveries_hold_every_row_once_and_in_order(spark, numbers):
     assert [number for part in parts for (number,) in sorted(rows_of(part))] == numbers
 
 
+def test_a_replay_is_not_resumed_on_another_extract(spark, odd_dir, tmp_path):
+    replay_as_stream(Sources(spark, odd_dir), "arrears", f"{tmp_path}/landing")
+    with pytest.raises(InputError, match="new folder"):
+        replay_as_stream(Sources(spark, write_tables(tmp_path / "other")), "arrears", f"{tmp_path}/landing")
+
+
 def test_an_extract_is_an_exact_copy_and_never_overwrites(spark, odd_dir, tmp_path):
     query = tmp_path / "feeds.sql"
     query.write_text("SELECT DISTINCT feed FROM collection_log")
@@ -124,5 +136,5 @@ def test_tables_and_queries_survive_a_trip_through_jdbc(spark, odd_dir, tmp_path
 
 
 def test_a_missing_login_is_reported_before_connecting(spark):
-    with pytest.raises(KeyError, match="WAREHOUSE_PASSWORD"):
+    with pytest.raises(InputError, match="WAREHOUSE_PASSWORD"):
         JdbcWarehouse(spark, "jdbc:derby:memory:unused", environment={"WAREHOUSE_USER": "app"})
