@@ -38,7 +38,7 @@ def utilization_band(balance_eur: str, limit_eur: str) -> Column:
     drawn = f"bigint(round({balance_eur} * 100) * sign({limit_eur}))"
     limit = f"bigint(round(abs({limit_eur}) * 100))"
     bands = " ".join(
-        f"WHEN 100 * {drawn} < {percent} * {limit} THEN {band}"
+        f"WHEN 100BD * {drawn} < {percent}BD * {limit} THEN {band}"
         for band, percent in enumerate(BAND_EDGES_PERCENT, start=2)
     )
     return F.expr(f"CASE WHEN {drawn} <= 0 THEN 1 {bands} ELSE {TOP_BAND} END")

@@ -12,22 +12,34 @@ from headroom.sources.catalog import Sources
 
 
 def days_past_due(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Turn every recorded period in arrears into a daily series of days past due."""
+    """Turn every recorded period in arrears into a daily series of days past due.
+
+    One row per record and calendar day. Overlapping records each keep their own series.
+    """
     return daily_series(arrears_periods(Sources(spark, data_dir)["arrears"], policy))
 
 
 def arrears_spells(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """List each user's unbroken spells in arrears and the clear days until they relapse."""
+    """List each user's unbroken spells in arrears and the clear days until they relapse.
+
+    The source records one spell in several overlapping versions; here each day counts once.
+    """
     return merge_spells(arrears_periods(Sources(spark, data_dir)["arrears"], policy))
 
 
 def roll_rates(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Report the share of borrowers who move between delinquency buckets each month."""
+    """Report the share of borrowers who move between delinquency buckets each month.
+
+    One row per month end and pair of buckets. Closed and defaulted borrowers stay in the population.
+    """
     sources = Sources(spark, data_dir)
     sources.require("arrears", *LIMIT_TABLES)
     return monthly_rolls(arrears_periods(sources["arrears"], policy), find_borrowers(sources), policy)
 
 
 def delinquency_projection(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Project the chance of reaching 90 days past due within three years from the observed roll rates."""
+    """Project the chance of reaching 90 days past due within three years from the observed roll rates.
+
+    One row per starting bucket and number of months, taking the months as independent.
+    """
     return project_defaults(roll_rates(spark, data_dir, policy))

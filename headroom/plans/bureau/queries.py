@@ -10,10 +10,16 @@ from headroom.sources.catalog import Sources
 
 
 def bureau_feature_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the bureau's JSON feature records into typed columns, flagging those that cannot be read."""
+    """Turn the bureau's JSON feature records into typed columns, flagging those that cannot be read.
+
+    One row per record, however often it was delivered.
+    """
     return feature_fields(Sources(spark, data_dir)["bureau_log"])
 
 
 def rating_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report, per bureau, how often one rating is followed by another."""
+    """Report, per bureau, how often one rating is followed by another.
+
+    One row per bureau and pair of ratings; an unchanged rating is a transition too.
+    """
     return transition_matrix(Sources(spark, data_dir)["bureau_log"])

@@ -21,26 +21,39 @@ from headroom.sources.scratch import materialize
 
 
 def last_limit_increase(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Tell when each defaulted user's limit was last raised within the look-back period."""
+    """Tell when each defaulted user's limit was last raised within the look-back period.
+
+    Measured from before an increase, the factor would count the new limit as a drawing on the old one.
+    """
     sources = Sources(spark, data_dir)
     milestones = limit_milestones(limit_timeline(sources, stored_defaults(sources, policy)), policy)
     return milestones.where("increase_date IS NOT NULL").select("user_id", "increase_date")
 
 
 def reference_dates(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Give the moment at which each defaulted user is observed, and the products held at default."""
+    """Give the moment at which each defaulted user is observed, and the products held at default.
+
+    One row per user and plan. A plan that began after the default leaves a plain overdraft.
+    """
     return _study(spark, data_dir, policy).products()
 
 
 def limits_at_reference(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Give each defaulted user's limit and balance at their reference date."""
+    """Give each defaulted user's limit and balance at their reference date.
+
+    One row per interval that covers the date: usually one, two where intervals meet, and none in a gap.
+    """
     amounts = ("limit_cents / 100 AS limit_amount", "balance_cents / 100 AS balance")
     limits = _study(spark, data_dir, policy).limits
     return limits.selectExpr("user_id", "reference_date", "rev_timestamp", *amounts).distinct()
 
 
 def exposure_at_default(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Give what each defaulted user owed on the default day, for every product that they held."""
+    """Give what each defaulted user owed on the default day, for every product that they held.
+
+    An overdraft's debt may come from the day before, a loan-backed plan's only from the day itself. Unknown debt is
+    0.
+    """
     return _study(spark, data_dir, policy).exposures()
 
 
@@ -50,7 +63,10 @@ def dataset_attrition(spark: SparkSession, data_dir: str, policy: Policy = DEFAU
 
 
 def repeated_users(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Show the rows that keeping one per user discards, next to the factor that was kept."""
+    """Show the rows that keeping one per user discards, next to the factor that was kept.
+
+    A large difference marks a user for whom analysts may want to set a preferred limit.
+    """
     return _study(spark, data_dir, policy).runners_up()
 
 
@@ -61,12 +77,18 @@ def time_to_default(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT
 
 
 def time_to_default_buckets(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Report how long before their default the dataset's users are observed."""
+    """Report how long before their default the dataset's users are observed.
+
+    Users who are observed only days before their default had little time to draw, which lowers the factors.
+    """
     return profile.count_time_buckets(_study(spark, data_dir, policy).dataset())
 
 
 def anomaly_checks(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Count the dataset's rows that trip each plausibility check."""
+    """Count the dataset's rows that trip each plausibility check.
+
+    One row per check in `profile.CHECKS`; zero limits and repeated users must never occur.
+    """
     return profile.count_hits(_study(spark, data_dir, policy).dataset())
 
 
@@ -99,7 +121,10 @@ def factor_density(
 
 
 def factor_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Report conversion factors and exposure by product and default reason, with subtotals."""
+    """Report conversion factors and exposure by product and default reason, with subtotals.
+
+    ``ALL`` stands for a column that a row is not grouped by. Medians and totals are exact.
+    """
     return profile.summarize_factors(materialize(_study(spark, data_dir, policy).dataset(), "dataset"))
 
 
@@ -116,7 +141,10 @@ def approx_factor_quantiles(
 def utilization_before_default(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Report how users draw down their limits day by day as their default approaches."""
+    """Report how users draw down their limits day by day as their default approaches.
+
+    One row per default reason and number of days before the default.
+    """
     sources = Sources(spark, data_dir)
     return validation.drawdown_before_default(sources["daily_overdraft"], stored_defaults(sources, policy), policy)
 
@@ -127,7 +155,10 @@ def factor_by_horizon(
     policy: Policy = DEFAULT_POLICY,
     horizons: Sequence[int] = (30, 90, 180, 270, 365),
 ) -> DataFrame:
-    """Give each user's conversion factor at fixed horizons, to show how much the reference date matters."""
+    """Give each user's conversion factor at fixed horizons, to show how much the reference date matters.
+
+    One row per user and horizon at which they have a usable position.
+    """
     study = _study(spark, data_dir, policy)
     dataset = materialize(study.dataset().select("user_id", "default_date", "ead"), "dataset")
     return validation.factors_at_horizons(dataset, study.sources["daily_overdraft"], policy, horizons)
@@ -149,14 +180,20 @@ def plan_runoff(
     policy: Policy = DEFAULT_POLICY,
     offsets: Sequence[int] = (30, 90, 180, 365),
 ) -> DataFrame:
-    """Report how fast the exposure on repayment plans is paid down after the default."""
+    """Report how fast the exposure on repayment plans is paid down after the default.
+
+    One row per kind of loan-backed plan and number of days after the default.
+    """
     study = _study(spark, data_dir, policy)
     plan_spans = revision_spans(plan_loans(study.sources), policy)
     return validation.runoff(materialize(study.dataset(), "dataset"), plan_spans, policy, offsets)
 
 
 def pooled_factor_backtest(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Report how well the pooled factors of earlier years would have predicted each year's."""
+    """Report how well the pooled factors of earlier years would have predicted each year's.
+
+    One row per utilization band and year of default.
+    """
     return validation.backtest_pooled_factors(_study(spark, data_dir, policy).dataset())
 
 

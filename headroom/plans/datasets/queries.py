@@ -139,12 +139,18 @@ def dataset_outer_merge(spark: SparkSession, data_dir: str, policy: Policy = DEF
 
 
 def population_stability(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Measure how far the live portfolio's utilization has drifted from the modelling dataset's."""
+    """Measure how far the live portfolio's utilization has drifted from the modelling dataset's.
+
+    One row per utilization band. Factors learnt on one population carry over poorly to a very different one.
+    """
     return stability_index(*_training_and_live(spark, data_dir, policy))
 
 
 def default_rate_by_rating(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Report how many of the overdrafts that were live at the as-of date defaulted, by bureau rating."""
+    """Report how many of the overdrafts that were live at the as-of date defaulted, by bureau rating.
+
+    Users without a rating form the group ``UNRATED``.
+    """
     sources = Sources(spark, data_dir)
     sources.require(*LIVE_TABLES)
     return default_rates(live_overdrafts(sources, find_defaults(sources, policy), policy))

@@ -63,25 +63,37 @@ def default_snapshot_upsert(
 
 
 def dunning_dates(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Tell when each borrower first got the second reminder, was downgraded and was closed."""
+    """Tell when each borrower first got the second reminder, was downgraded and was closed.
+
+    One row per borrower who reached any stage between their origination and the cutoff.
+    """
     sources, borrowers = _open(spark, data_dir, "collection_log", "code_book")
     return triggers.trigger_dates([triggers.dunning_stages(sources)], borrowers, policy)
 
 
 def first_insolvency(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Tell when the first insolvency case against each borrower began."""
+    """Tell when the first insolvency case against each borrower began.
+
+    Only cases in which the borrower is a respondent, between their origination and the cutoff, count.
+    """
     sources, borrowers = _open(spark, data_dir, "insolvency")
     return triggers.trigger_dates([triggers.insolvency_case(sources, policy)], borrowers, policy)
 
 
 def first_write_off(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Tell when each borrower first had an overdraft or a loan written off."""
+    """Tell when each borrower first had an overdraft or a loan written off.
+
+    A write-off is dated by its last booking. It catches defaults that no other trigger recorded.
+    """
     sources, borrowers = _open(spark, data_dir, *LOAN_TABLES)
     return triggers.trigger_dates([triggers.write_off(sources, policy)], borrowers, policy)
 
 
 def first_dpd_90(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Tell when each borrower first reached the policy's days past due, 90 by default."""
+    """Tell when each borrower first reached the policy's days past due, 90 by default.
+
+    Each recorded period counts by itself, and must reach the threshold between origination and the cutoff.
+    """
     sources, borrowers = _open(spark, data_dir, "arrears")
     return triggers.trigger_dates([triggers.past_due(sources, policy)], borrowers, policy)
 
@@ -93,7 +105,10 @@ def first_notice(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_PO
 
 
 def bureau_double_trigger(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Tell when the first bureau first reported a bad rating and a hard negative feature on one day."""
+    """Tell when the first bureau first reported a bad rating and a hard negative feature on one day.
+
+    Asking for both keeps a single wrong entry from putting a borrower in default. Withdrawn features do not count.
+    """
     sources, borrowers = _open(spark, data_dir, "bureau_log")
     return triggers.trigger_dates([triggers.double_bureau_evidence(sources)], borrowers, policy)
 
@@ -111,18 +126,27 @@ def overdraft_write_offs(spark: SparkSession, data_dir: str, policy: Policy = DE
 
 
 def credit_write_offs(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """List the borrowers' written-off loans with their product and the closure of the main account."""
+    """List the borrowers' written-off loans with their product and the closure of the main account.
+
+    One row per borrower, loan and product. A loan belongs to everyone who has its holder's client key.
+    """
     sources, borrowers = _open(spark, data_dir, *LOAN_TABLES)
     return borrowers_written_off_loans(sources, borrowers, policy)
 
 
 def default_reason_counts(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Report the number of defaults per month and reason."""
+    """Report the number of defaults per month and reason.
+
+    A user counts once, however many instruments they have.
+    """
     return reports.monthly_reasons(find_defaults(Sources(spark, data_dir), policy))
 
 
 def trigger_overlap(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Report which triggers fire for the same users, and which of two tends to fire first."""
+    """Report which triggers fire for the same users, and which of two tends to fire first.
+
+    One row for each of the 36 pairs. A trigger that never comes first adds little to the definition of default.
+    """
     return reports.overlap(find_defaults(Sources(spark, data_dir), policy))
 
 
@@ -132,12 +156,18 @@ def dpd_threshold_sensitivity(
     policy: Policy = DEFAULT_POLICY,
     thresholds: Sequence[int] = (30, 60, 90, 180),
 ) -> DataFrame:
-    """Report who would be added, removed or dated differently under other days-past-due thresholds."""
+    """Report who would be added, removed or dated differently under other days-past-due thresholds.
+
+    One row per threshold, compared with the policy's own.
+    """
     return reports.threshold_sensitivity(Sources(spark, data_dir), policy, thresholds)
 
 
 def vintage_default_curves(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Report how the default rate of each origination month builds up with age."""
+    """Report how the default rate of each origination month builds up with age.
+
+    One row per cohort and month of age up to the cutoff, so that cohorts can be compared at the same age.
+    """
     sources = Sources(spark, data_dir)
     defaults = find_defaults(sources, policy)
     return reports.vintage_curves(find_borrowers(sources), defaults, policy)

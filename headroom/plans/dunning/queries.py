@@ -9,10 +9,16 @@ from headroom.sources.catalog import Sources
 
 
 def action_log_unified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dunning actions of both log generations by user, under common names."""
+    """List the dunning actions of both log generations by user, under common names.
+
+    Rows whose code or account is unknown are left out.
+    """
     return unify_actions(Sources(spark, data_dir))
 
 
 def dunning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how far each month's dunning processes escalate, and how fast they end in closure."""
+    """Report how far each month's dunning processes escalate, and how fast they end in closure.
+
+    One row per month in which processes start. A process may span both log generations and may skip stages.
+    """
     return funnel(unify_actions(Sources(spark, data_dir)))

@@ -21,12 +21,18 @@ from headroom.sources.scratch import scratch_folder
 
 
 def unified_limit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the limit logs of the two systems into one, switching at each user's own cut-over."""
+    """Join the limit logs of the two systems into one, switching at each user's own cut-over.
+
+    One row per kept source row and user, with its ``origin``. Users who never reached the primary system have none.
+    """
     return unify_history(Sources(spark, data_dir))
 
 
 def limit_changes_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every limit change once for each account of its user."""
+    """List every limit change once for each account of its user.
+
+    An overdraft lives on a current account, so ``instrument_id`` is null for every other kind.
+    """
     sources = Sources(spark, data_dir)
     return per_instrument(unify_history(sources), sources["bank_users"]).selectExpr(
         "user_id",
@@ -41,7 +47,10 @@ def limit_changes_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def originations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell when each overdraft was first enabled, per user and instrument."""
+    """Tell when each overdraft was first enabled, per user and instrument.
+
+    Default triggers count only from this day on.
+    """
     borrowers = find_borrowers(Sources(spark, data_dir))
     return per_origination(borrowers).select("user_id", "instrument_id", "creation_date")
 
@@ -58,7 +67,10 @@ def limit_intervals(
 
 
 def enabled_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the limit in force, in euros, as validity intervals per user and instrument."""
+    """Give the limit in force, in euros, as validity intervals per user and instrument.
+
+    A disabled or unknown limit is 0. Both ends of an interval are inclusive.
+    """
     sources = Sources(spark, data_dir)
     return instrument_limits(limit_timeline(sources), sources["bank_users"])
 
@@ -66,7 +78,10 @@ def enabled_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_intervals_upsert(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, folder: str | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """Build the stored interval history delivery by delivery, as the nightly job keeps it."""
+    """Build the stored interval history delivery by delivery, as the nightly job keeps it.
+
+    After each delivery the table in ``folder`` equals `limit_intervals` over the changes delivered so far.
+    """
     sources = Sources(spark, data_dir)
     sources.require(*LIMIT_TABLES)
     stored = IntervalStore(sources, folder or scratch_folder(spark, "intervals"), policy.primary_scale)
@@ -76,15 +91,24 @@ def limit_intervals_upsert(
 
 
 def migration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per user which rows the move between the systems kept, and whether the amount jumped."""
+    """Show per user which rows the move between the systems kept, and whether the amount jumped.
+
+    One row per user with rows in either system. Those without a cut-over are missing from every other job.
+    """
     return audit_migration(Sources(spark, data_dir))
 
 
 def limit_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in limit histories, where a lookup by time would find no limit."""
+    """List the holes in limit histories, where a lookup by time would find no limit.
+
+    One row per gap, with its first and last microsecond. A reference date in a gap drops its user from the dataset.
+    """
     return coverage_gaps(limit_timeline(Sources(spark, data_dir)))
 
 
 def limit_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many limits were opened, raised, cut and withdrawn each month, and by how much."""
+    """Report how many limits were opened, raised, cut and withdrawn each month, and by how much.
+
+    One row per month and kind of change; rows that leave the limit as it was are not counted.
+    """
     return monthly_changes(limit_timeline(Sources(spark, data_dir)))

@@ -12,7 +12,7 @@ from headroom.plans.datasets.live import LIVE_TABLES, live_overdrafts
 from headroom.plans.defaults.snapshot import find_defaults
 from headroom.plans.models import exposure, factor, probability, segments
 from headroom.plans.models.store import ModelStore
-from headroom.plans.positions.daily import all_positions
+from headroom.plans.positions.daily import load_positions
 from headroom.sources.catalog import Sources
 from headroom.sources.scratch import materialize, scratch_folder
 from headroom.sources.tables import store
@@ -27,7 +27,10 @@ def factor_regression(
     folder: str | None = None,
     test_from: date = TEST_FROM,
 ) -> DataFrame:
-    """Fit a linear model of the conversion factor on earlier defaults, and score all of them."""
+    """Fit a linear model of the conversion factor on earlier defaults, and score all of them.
+
+    One row per user of the dataset; those who default from ``test_from`` on are held out.
+    """
     rows, model = _factor_examples(spark, data_dir, policy, test_from), _model_store(spark, folder)
     factor.fit_linear(rows, model)
     return factor.predict(rows, model)
@@ -40,7 +43,10 @@ def factor_nonlinear_model(
     folder: str | None = None,
     test_from: date = TEST_FROM,
 ) -> DataFrame:
-    """Fit a challenger that can follow the factor's jump near the limit, and score all defaults."""
+    """Fit a challenger that can follow the factor's jump near the limit, and score all defaults.
+
+    Rows, features and the held-out period are those of `factor_regression`.
+    """
     rows, model = _factor_examples(spark, data_dir, policy, test_from), _model_store(spark, folder)
     factor.fit_challenger(rows, model)
     return factor.predict(rows, model)
@@ -70,10 +76,15 @@ def default_probability(
     return probability.predict(rows, model)
 
 
-def usage_segments(spark: SparkSession, data_dir: str, folder: str | None = None, count: int = 5) -> DataFrame:
-    """Sort users into segments, from light to heavy use of their overdraft."""
-    positions = all_positions(Sources(spark, data_dir)["daily_overdraft"])
-    users, model = materialize(segments.usage_features(positions), "usage"), _model_store(spark, folder)
+def usage_segments(
+    spark: SparkSession, data_dir: str, folder: str | None = None, count: int = 5, positions: str | None = None
+) -> DataFrame:
+    """Sort users into segments, from light to heavy use of their overdraft.
+
+    One row per user who has a usable position.
+    """
+    users = materialize(segments.usage_features(load_positions(spark, data_dir, positions)), "usage")
+    model = _model_store(spark, folder)
     segments.fit(users, count, model)
     return segments.assign(users, model)
 

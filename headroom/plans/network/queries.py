@@ -11,11 +11,17 @@ from headroom.sources.catalog import Sources
 
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the users whom any chain of shared client keys or joint insolvency cases connects."""
+    """Group the users whom any chain of shared client keys or joint insolvency cases connects.
+
+    One row per user; someone without links is a group of one.
+    """
     return group_users(Sources(spark, data_dir))
 
 
 def default_contagion(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Tell, for each user who is connected to a defaulted one, how many links away the nearest is."""
+    """Tell, for each user who is connected to a defaulted one, how many links away the nearest is.
+
+    Defaulted users are their own nearest default, at 0 hops.
+    """
     sources = Sources(spark, data_dir)
     return nearest_defaults(sources, stored_defaults(sources, policy))

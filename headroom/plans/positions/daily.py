@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headroom.operators.joins import likely_matches
 from headroom.operators.ranking import keep_first
+from headroom.sources.catalog import Sources
 from headroom.sources.tables import MonthlyTable
 
 KEY = ["user_id", "position_date"]
@@ -46,6 +47,11 @@ def all_positions(daily_overdraft: DataFrame) -> DataFrame:
     return winning_rows(day_rows(daily_overdraft))
 
 
+def load_positions(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """Read the `PositionTable` at ``stored``, which saves shuffling the snapshots, or else derive them."""
+    return PositionTable(spark, stored).read() if stored else all_positions(Sources(spark, data_dir)["daily_overdraft"])
+
+
 def positions_on(daily_overdraft: DataFrame, wanted: DataFrame) -> DataFrame:
     """Return the positions for distinct ``user_id`` and ``position_date``, with the other ``wanted`` columns.
 

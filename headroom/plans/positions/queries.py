@@ -1,4 +1,4 @@
-"""Entry points for daily positions."""
+"""Entry points for daily positions. ``positions`` may name the table that `daily_positions` keeps."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from headroom.config import DEFAULT_POLICY, Policy
 from headroom.plans.limits.history import LIMIT_TABLES
 from headroom.plans.limits.timeline import booked_limits, limit_timeline
 from headroom.plans.positions import snapshots, usage
-from headroom.plans.positions.daily import PositionTable, all_positions
+from headroom.plans.positions.daily import PositionTable, load_positions
 from headroom.sources.catalog import Sources
 from headroom.sources.deliveries import split_by_arrival
 from headroom.sources.scratch import scratch_folder
@@ -19,30 +19,42 @@ from headroom.sources.scratch import scratch_folder
 def daily_positions(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Upsert the snapshots, in the order of their loads, into a table of one position per user and day."""
+    """Upsert the snapshots, in the order of their loads, into a table of one position per user and day.
+
+    The latest load wins, so late, restated and repeated rows all end in the same table at ``target``.
+    """
     table = PositionTable(spark, target or scratch_folder(spark, "positions"))
     for load in split_by_arrival(_snapshots(spark, data_dir), "loaded_at", deliveries):
         table.apply(load)
     return table.read()
 
 
-def portfolio_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_exposure(spark: SparkSession, data_dir: str, positions: str | None = None) -> DataFrame:
     """Report how much of the overdraft book is granted, drawn, undrawn and over the limit on each day."""
-    return usage.exposure_by_day(all_positions(_snapshots(spark, data_dir)))
+    return usage.exposure_by_day(load_positions(spark, data_dir, positions))
+
+
+def over_limit_spells(spark: SparkSession, data_dir: str, positions: str | None = None) -> DataFrame:
+    """List the runs of days on which a user stayed above their limit.
 
+    One row per run, with its greatest excess. A day without a position ends a run.
+    """
+    return usage.spells_over_limit(load_positions(spark, data_dir, positions))
 
-def over_limit_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the runs of days on which a user stayed above their limit."""
-    return usage.spells_over_limit(all_positions(_snapshots(spark, data_dir)))
 
+def rolling_utilization(spark: SparkSession, data_dir: str, positions: str | None = None) -> DataFrame:
+    """Give each user's utilization by day, and over the last 30 and 90 days.
 
-def rolling_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user's utilization by day, and over the last 30 and 90 days."""
-    return usage.trailing_utilization(all_positions(_snapshots(spark, data_dir)))
+    A span's utilization is its summed balances over its summed limits; days without a usable position add nothing.
+    """
+    return usage.trailing_utilization(load_positions(spark, data_dir, positions))
 
 
 def daily_limit_reconciliation(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Check the limit on every daily snapshot against the limit history, per user and month."""
+    """Check the limit on every daily snapshot against the limit history, per user and month.
+
+    The dataset takes its limits from the history and its balances from the snapshots, so the two should agree.
+    """
     sources = Sources(spark, data_dir)
     sources.require("daily_overdraft", *LIMIT_TABLES)
     booked = booked_limits(limit_timeline(sources))
@@ -52,12 +64,18 @@ def daily_limit_reconciliation(spark: SparkSession, data_dir: str, policy: Polic
 def approx_utilization_quantiles(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (10, 50, 90, 99)
 ) -> DataFrame:
-    """Estimate the percentiles of utilization in each month."""
+    """Estimate the percentiles of utilization in each month.
+
+    All raw snapshots count, and an estimate's rank is off by at most 0.1% of them.
+    """
     return snapshots.utilization_percentiles(_snapshots(spark, data_dir), percentiles)
 
 
 def approx_drawn_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many users were in debt in each month, and in the year that ends with it."""
+    """Estimate how many users were in debt in each month, and in the year that ends with it.
+
+    The standard error is below 1%.
+    """
     return snapshots.drawn_user_counts(_snapshots(spark, data_dir))
 
 

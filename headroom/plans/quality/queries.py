@@ -27,10 +27,16 @@ def source_validation(spark: SparkSession, data_dir: str, quarantine: str | None
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the users, accounts, clients, loans and loan names that are referred to but unknown."""
+    """List the users, accounts, clients, loans and loan names that are referred to but unknown.
+
+    One row per table, column and key. Joins on these keys lose the rows without a word.
+    """
     return find_orphans(Sources(spark, data_dir))
 
 
 def heavy_users(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """Find pooled and technical users by the outsized share of a log that they hold."""
+    """Find pooled and technical users by the outsized share of a log that they hold.
+
+    One row per log and user with at least ``share`` of its rows.
+    """
     return find_heavy_users(Sources(spark, data_dir), share)

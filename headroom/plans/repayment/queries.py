@@ -32,12 +32,18 @@ def plan_tracker_ingest(
 
 
 def repayment_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every user's repayment plans from the tracker, the collections system and the loan book."""
+    """List every user's repayment plans from the tracker, the collections system and the loan book.
+
+    One row per user, kind of plan and date.
+    """
     return _distinct_plans(Sources(spark, data_dir))
 
 
 def product_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag each overdraft with its user's repayment plans, or as a plain overdraft if there are none."""
+    """Tag each overdraft with its user's repayment plans, or as a plain overdraft if there are none.
+
+    One row per user, instrument and plan. The product decides where the exposure at default is looked up.
+    """
     sources = Sources(spark, data_dir)
     sources.require(*LIMIT_TABLES, *PLAN_TABLES, "plan_tracker")
     overdrafts = (
@@ -50,7 +56,10 @@ def product_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_balances(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Give each user's debt on repayment-plan loans for every day."""
+    """Give each user's debt on repayment-plan loans for every day.
+
+    The debt is principal, interest, fees and penalties. Repeated revisions each count; see `doubled_loan_revisions`.
+    """
     return daily_debt(revision_spans(plan_loans(Sources(spark, data_dir)), policy))
 
 

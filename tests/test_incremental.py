@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from headroom import Policy, Sources
 from headroom.plans.limits.incremental import IntervalStore
 from headroom.plans.positions.daily import PositionTable
+from headroom.plans.positions.queries import portfolio_exposure
 from headroom.sources.deliveries import read_landing
 from headroom.streaming.contacts import ContactEpisodes
 from headroom.streaming.limits import CurrentLimits, LimitIncreases
@@ -83,6 +84,8 @@ def test_positions_ignore_the_order_and_repetition_of_loads(spark, odd_dir, tmp_
     for load in (new, old, old):
         table.apply(load)
     assert_same_table(table.read().toArrow(), expected(odd_dir, "daily_positions"))
+    from_stored = portfolio_exposure(spark, "unused", positions=table.path)
+    assert_same_table(from_stored.toArrow(), expected(odd_dir, "portfolio_exposure"))
 
 
 def test_a_back_dated_change_moves_the_cut_over_and_leaves_other_users_alone(spark, tmp_path):
