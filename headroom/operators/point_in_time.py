@@ -1,9 +1,12 @@
-"""The point-in-time join: which of a key's intervals covers an instant."""
+"""The point-in-time join: which of a key's intervals covers an instant.
 
-from __future__ import annotations
+Joining on the key alone would compare each probe of a hot key with all of its intervals. Instead time is cut into
+cells that become part of the join key. Intervals that include the end of some day are filed under cells of
+`CELL_DAYS` days, where only about that many of them fit. All others lie within one day and are filed by the minute;
+probes at the end of a day, the usual kind, need not look there at all.
+"""
 
-from collections.abc import Callable
-from datetime import date
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,45 +15,48 @@ from headroom.functions.dates import TICK
 
 CELL_DAYS = 64
 
+_OVERNIGHT = f"date(valid_to + {TICK}) > date(valid_from)"
 
-def value_at(
-    probes: DataFrame, intervals: DataFrame, key: str, instant: str, value: str, usual: tuple[date, date]
-) -> DataFrame:
-    """Add to every probe the ``value`` of its key's interval that covers ``instant``, or null.
-
-    ``intervals`` has the key, the value and the inclusive ends ``valid_from`` and ``valid_to``; those
-    of one key must not overlap.
 
-    Joining on the key alone would compare each probe of a hot key with all its intervals. Instead time
-    is cut into cells that become part of the join key. Intervals that include the end of some day are
-    filed under cells of `CELL_DAYS` days, where only about that many of them fit. All others lie within
-    one day and are filed by the minute; end-of-day probes, the usual kind, need not look there at all.
+def value_at(probes: DataFrame, intervals: DataFrame, key: str, instant: str, value: str) -> DataFrame:
+    """Add to every probe the ``value`` of its key's interval that covers ``instant``, or null.
 
-    ``usual`` is the range of days in which probes are expected. It keeps open intervals from filling
-    decades of cells. Probes outside it share the outermost cells and are still answered exactly.
+    ``intervals`` has the key, the value and the inclusive ends ``valid_from`` and ``valid_to``; those of one key
+    must not overlap. A first pass over the instants finds the few cells that are probed at all, so that an open
+    interval is not filed under decades of cells and a night's delivery meets only the intervals of its weeks.
     """
-    first, last = (f"DATE '{day}'" for day in usual)
+    ends_a_day = f"date({instant} + {TICK}) > date({instant})"
+    probed = probes.where(f"{instant} IS NOT NULL").selectExpr(_days_cell(instant), ends_a_day).distinct().collect()
 
-    def days_cell(time: str) -> str:
-        return f"datediff(least(greatest(date({time}), {first}), {last}), {first}) DIV {CELL_DAYS}"
+    def look_up(rows: DataFrame, among: DataFrame, cells: str, cell: str, found: str) -> DataFrame:
+        filed = among.selectExpr(
+            f"{key} AS _key", "valid_from", "valid_to", f"{value} AS {found}", f"explode({cells}) AS _cell"
+        )
+        covers = F.expr(f"{key} = _key AND _probed = _cell AND {instant} BETWEEN valid_from AND valid_to")
+        return rows.selectExpr("*", f"{cell} AS _probed").join(filed, covers, "left").selectExpr(*rows.columns, found)
+
+    def overnight(rows: DataFrame, found: str) -> DataFrame:
+        probed_cells = f"CAST(array({', '.join(str(cell) for cell in sorted(dict(probed)))}) AS ARRAY<BIGINT>)"
+        cells = f"filter({probed_cells}, cell -> cell BETWEEN _first AND _last)"
+        among = intervals.where(_OVERNIGHT).selectExpr(
+            "*", f"{_days_cell('valid_from')} AS _first", f"{_days_cell('valid_to')} AS _last"
+        )
+        return look_up(rows, among, cells, _days_cell(instant), found)
 
-    def minute_cell(time: str) -> str:
-        return f"(bigint(unix_date(date({time}))) * 24 + hour({time})) * 60 + minute({time})"
+    if all(at_day_end for _, at_day_end in probed):
+        return overnight(probes, value)
 
-    def look_up(rows: DataFrame, among: str, cell: Callable[[str], str], found: str) -> DataFrame:
-        cells = f"explode(sequence({cell('valid_from')}, {cell('valid_to')})) AS _cell"
-        filed = intervals.where(among).selectExpr(
-            f"{key} AS _key", "valid_from AS _from", "valid_to AS _to", f"{value} AS {found}", cells
-        )
-        covers = F.expr(f"{key} = _key AND _probed = _cell AND {instant} BETWEEN _from AND _to")
-        probed = rows.selectExpr("*", f"{cell(instant)} AS _probed")
-        return probed.join(filed, covers, "left").selectExpr(*rows.columns, found)
-
-    overnight = f"date(valid_to + {TICK}) > date(valid_from)"
-    ends_a_day = f"(date({instant} + {TICK}) > date({instant}))"
-    at_day_end = look_up(probes.where(ends_a_day), overnight, days_cell, value)
-    during_day = look_up(probes.where(f"{ends_a_day} IS NOT TRUE"), overnight, days_cell, "_overnight")
-    during_day = look_up(during_day, f"NOT ({overnight})", minute_cell, "_intraday")
-    return at_day_end.unionByName(
+    minutes = f"sequence({_minute_cell('valid_from')}, {_minute_cell('valid_to')})"
+    during_day = overnight(probes.where(f"({ends_a_day}) IS NOT TRUE"), "_overnight")
+    during_day = look_up(during_day, intervals.where(f"NOT {_OVERNIGHT}"), minutes, _minute_cell(instant), "_intraday")
+    return overnight(probes.where(ends_a_day), value).unionByName(
         during_day.selectExpr(*probes.columns, f"coalesce(_overnight, _intraday) AS {value}")
     )
+
+
+def _days_cell(time: str) -> str:
+    return f"floor(unix_date(date({time})) / {CELL_DAYS})"
+
+
+def _minute_cell(time: str) -> str:
+    return f"(bigint(unix_date(date({time}))) * 24 + hour({time})) * 60 + minute({time})"

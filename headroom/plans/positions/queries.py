@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import DEFAULT_POLICY, Policy
 from headroom.plans.limits.history import LIMIT_TABLES
 from headroom.plans.limits.timeline import booked_limits, limit_timeline
 from headroom.plans.positions import snapshots, usage
@@ -50,7 +49,7 @@ def rolling_utilization(spark: SparkSession, data_dir: str, positions: str | Non
     return usage.trailing_utilization(load_positions(spark, data_dir, positions))
 
 
-def daily_limit_reconciliation(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def daily_limit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the limit on every daily snapshot against the limit history, per user and month.
 
     The dataset takes its limits from the history and its balances from the snapshots, so the two should agree.
@@ -58,7 +57,7 @@ def daily_limit_reconciliation(spark: SparkSession, data_dir: str, policy: Polic
     sources = Sources(spark, data_dir)
     sources.require("daily_overdraft", *LIMIT_TABLES)
     booked = booked_limits(limit_timeline(sources))
-    return snapshots.reconcile_limits(snapshots.with_booked_limit(sources["daily_overdraft"], booked, policy))
+    return snapshots.reconcile_limits(snapshots.with_booked_limit(sources["daily_overdraft"], booked))
 
 
 def approx_utilization_quantiles(

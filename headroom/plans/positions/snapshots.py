@@ -1,4 +1,4 @@
-"""Jobs on the raw daily snapshots, repeats and restatements included, in one pass over the table."""
+"""Jobs on the raw daily snapshots, repeats and restatements included."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.config import Policy
 from headroom.functions.dates import month_start
 from headroom.operators.distribution import approximate_percentiles
 from headroom.operators.point_in_time import value_at
@@ -17,11 +16,9 @@ from headroom.plans.positions.daily import BALANCE_CENTS, GRANTED_CENTS, USABLE
 HLL_PRECISION = 14
 
 
-def with_booked_limit(daily_overdraft: DataFrame, booked: DataFrame, policy: Policy) -> DataFrame:
+def with_booked_limit(daily_overdraft: DataFrame, booked: DataFrame) -> DataFrame:
     """Add to each day's snapshot the ``limit_cents`` of the limit history at that instant, or null."""
-    snapshots = daily_overdraft.where("timeframe = 'day'")
-    calendar = (policy.calendar_start, policy.last_day)
-    return value_at(snapshots, booked, "user_id", "end_time", "limit_cents", calendar)
+    return value_at(daily_overdraft.where("timeframe = 'day'"), booked, "user_id", "end_time", "limit_cents")
 
 
 def reconcile_limits(snapshots: DataFrame) -> DataFrame:

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from headroom.operators.joins import union_all
 from headroom.sources.catalog import Sources
 
-# For each table, its referring columns and the kind of thing that each refers to.
-FOREIGN_KEYS = {
-    "limit_history": {"user_id": "user"},
-    "daily_overdraft": {"user_id": "user"},
-    "collection_log": {"user_id": "user", "account_id": "account"},
-    "arrears": {"user_id": "user"},
-    "loan_history": {"user_id": "user", "account_holder_key": "client", "loan_name": "loan_name"},
-    "ledger_txn": {"user_id": "user", "parent_account_key": "loan"},
-    "bureau_log": {"user_id": "user"},
-}
+# Each referring table and column, and the kind of thing that it refers to.
+FOREIGN_KEYS = (
+    ("limit_history", "user_id", "user"),
+    ("daily_overdraft", "user_id", "user"),
+    ("collection_log", "user_id", "user"),
+    ("collection_log", "account_id", "account"),
+    ("arrears", "user_id", "user"),
+    ("loan_history", "user_id", "user"),
+    ("loan_history", "account_holder_key", "client"),
+    ("loan_history", "loan_name", "loan_name"),
+    ("ledger_txn", "user_id", "user"),
+    ("ledger_txn", "parent_account_key", "loan"),
+    ("bureau_log", "user_id", "user"),
+)
 
 USER_LOGS = ("daily_overdraft", "limit_history", "collection_log", "bureau_log", "arrears")
 
@@ -27,19 +31,20 @@ USER_LOGS = ("daily_overdraft", "limit_history", "collection_log", "bureau_log",
 def find_orphans(sources: Sources) -> DataFrame:
     """Return every key value that refers to nothing, with its table, column and number of rows.
 
-    Each table is read once and shrinks to its distinct keys before the one join.
+    Every column shrinks to its distinct keys before the one join. Until then a row carries only the number of
+    its foreign key, which is cheaper to group by than three names.
     """
-    sources.require("bank_users", "code_book", *FOREIGN_KEYS)
-    referring = []
-    for table, columns in FOREIGN_KEYS.items():
-        keys = ", ".join(f"'{column}', '{kind}', {column}" for column, kind in columns.items())
-        unpivot = f"stack({len(columns)}, {keys}) AS (column_name, kind, key_value)"
-        referring.append(sources[table].selectExpr(f"'{table}' AS table_name", unpivot))
+    sources.require("bank_users", "code_book", *(table for table, _, _ in FOREIGN_KEYS))
+    values = union_all(
+        sources[table].selectExpr(f"{number} AS number", f"{column} AS key_value")
+        for number, (table, column, _) in enumerate(FOREIGN_KEYS)
+    )
+    tables, columns, kinds = (f"array{names}[number]" for names in zip(*FOREIGN_KEYS))
     return (
-        union_all(referring)
-        .where("key_value IS NOT NULL")
-        .groupBy("table_name", "column_name", "kind", "key_value")
+        values.where("key_value IS NOT NULL")
+        .groupBy("number", "key_value")
         .agg(F.expr("count(*) AS row_count"))
+        .selectExpr("*", f"{tables} AS table_name", f"{columns} AS column_name", f"{kinds} AS kind")
         .join(_known_keys(sources), ["kind", "key_value"], "left_anti")
         .select("table_name", "column_name", "key_value", "row_count")
     )

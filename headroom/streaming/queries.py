@@ -50,12 +50,10 @@ def stream_daily_exposure(spark: SparkSession, data_dir: str, folder: str | None
     return _backfill(DailyExposure(spark, _folder(spark, folder)), Sources(spark, data_dir), "daily_overdraft")
 
 
-def stream_limit_breaches(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, folder: str | None = None
-) -> DataFrame:
+def stream_limit_breaches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raise an alert, once per user and day, when a balance arrives that is above the booked limit."""
     sources = Sources(spark, data_dir)
-    return _backfill(LimitBreaches(sources, _folder(spark, folder), policy), sources, "daily_overdraft")
+    return _backfill(LimitBreaches(sources, _folder(spark, folder)), sources, "daily_overdraft")
 
 
 def stream_contact_episodes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

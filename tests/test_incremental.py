@@ -27,7 +27,7 @@ JOBS = {
     "stream_current_limits": ("limit_history", lambda sources, folder: CurrentLimits(sources.spark, folder)),
     "stream_limit_increases": ("limit_history", lambda sources, folder: LimitIncreases(sources.spark, folder)),
     "stream_daily_exposure": ("daily_overdraft", lambda sources, folder: DailyExposure(sources.spark, folder)),
-    "stream_limit_breaches": ("daily_overdraft", lambda sources, folder: LimitBreaches(sources, folder, Policy())),
+    "stream_limit_breaches": ("daily_overdraft", LimitBreaches),
     "stream_contact_episodes": ("collection_log", ContactEpisodes),
 }
 

@@ -49,10 +49,10 @@ def test_neighbours_cross_ties_days_and_nulls(spark, draw):
     assert_same_rows(linked, [(*row, *around(row, 2), *around(row, 3)) for row in rows])
 
 
-def test_value_at_any_time_of_day_and_outside_the_usual_range(spark, draw):
+def test_value_at_any_time_of_day_and_in_far_years(spark, draw):
     moments = sorted(
         at("2019-12-30") + days * DAY + offset
-        for days in (-900, 0, 1, 2, 65, 66, 200, 3000)
+        for days in (-20_000, -900, 0, 1, 2, 65, 66, 200, 3000)
         for offset in (0 * TICK, TICK, timedelta(minutes=1), timedelta(hours=12), DAY - 2 * TICK, DAY - TICK)
     )
     intervals = []
@@ -63,7 +63,7 @@ def test_value_at_any_time_of_day_and_outside_the_usual_range(spark, draw):
     found = value_at(
         frame(spark, "key string, moment timestamp_ntz", probes),
         frame(spark, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, value double", intervals),
-        "key", "moment", "value", (on("2020-01-01"), on("2020-12-31")),
+        "key", "moment", "value",
     )
 
     def covering(key, moment):
