@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import os
 import sys
 from argparse import ArgumentParser, Namespace
@@ -32,6 +33,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if arguments.command == "list":
         print("\n".join(f"{name:30}{job.__doc__.splitlines()[0]}" for name, job in entry_points().items()))
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("headroom").setLevel(logging.INFO)
     try:
         settings = load_settings(arguments.config)
         arguments.run(Collector(spark or build_session(), settings), arguments).show(arguments.show, truncate=40)

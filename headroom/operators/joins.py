@@ -44,14 +44,17 @@ def likely_matches(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> Da
     return facts.join(F.broadcast(bloom), F.expr(f"{word} = _word AND {bits} & ~_bits = 0"), "left_semi")
 
 
-def left_join_many(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join where the right side may pile up on one key.
+def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join of any of the `MERGE_KINDS` in which either side may pile up on one key.
 
-    Spark cannot split the right side of a left join, so the matches come from an inner join and the
-    childless parents are added afterwards.
+    Spark cannot split the side of an outer join that may be missing. So the matches come from an inner join, and
+    the rows without a partner are added afterwards.
     """
-    childless = parents.join(children.select(*on).distinct(), list(on), "left_anti")
-    return lookup_join(children, parents, on).unionByName(childless, allowMissingColumns=True)
+    parts = [lookup_join(left, right, on)]
+    for kind, kept, other in (("left", left, right), ("right", right, left)):
+        if how in (kind, "outer"):
+            parts.append(lookup_join(kept, other.select(*on).distinct(), on, "left_anti"))
+    return union_all(parts)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -64,11 +67,12 @@ def merge_frames(
     on: str | Sequence[str],
     how: str = "inner",
     suffixes: tuple[str, str] = ("_x", "_y"),
+    hot_keys: bool = False,
 ) -> DataFrame:
     """Merge frames from left to right on shared key columns.
 
-    The keys appear once, and other columns that both sides have get the suffixes. As in SQL, a null key
-    matches nothing.
+    The keys appear once, and other columns that both sides have get the suffixes. As in SQL, a null key matches
+    nothing. ``hot_keys`` selects `splittable_join`, which may read the frames more than once.
     """
     check_merge(frames, how)
     keys = [on] if isinstance(on, str) else list(on)
@@ -79,7 +83,7 @@ def merge_frames(
             side.withColumnsRenamed({name: name + suffix for name in clashing})
             for side, suffix in zip((left, right), suffixes)
         )
-        merged = left.join(right, keys, how)
+        merged = splittable_join(left, right, keys, how) if hot_keys else left.join(right, keys, how)
         if len(set(merged.columns)) < len(merged.columns):
             raise InputError(f"suffixes {suffixes} leave repeated column names: {merged.columns}")
         return merged

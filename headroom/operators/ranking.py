@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int, place: str) -> DataFrame:
     """Keep the first ``count`` rows of each group in the SQL ``order``, numbered in the column ``place``.
 
-    Spark applies the limit in every task before the shuffle, so a hot group sends only ``count`` rows
-    from each.
+    For a ``count`` up to 1000 Spark applies the limit in every task before the shuffle, so a hot group sends
+    only that many rows from each.
     """
     numbered = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {place}"
     return rows.selectExpr("*", numbered).where(f"{place} <= {count}")

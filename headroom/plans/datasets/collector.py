@@ -99,8 +99,8 @@ class Collector:
         self, mode: str, names: Sequence[str], on: str | Sequence[str], how: str, **note: object
     ) -> DataFrame:
         """Merge stored raw results in the given order into the mode's processed folder."""
-        table = self.merged_table(mode)
-        table.replace(merge_frames([self.raw_table(mode, name).read() for name in names], on, how), **note)
+        results, table = [self.raw_table(mode, name).read() for name in names], self.merged_table(mode)
+        table.replace(merge_frames(results, on, how, hot_keys=True), **note)
         return table.read()
 
     def collect(
@@ -137,12 +137,17 @@ class Collector:
 
     def _defaults(self) -> DataFrame:
         with self._snapshot_lock:
-            if self.snapshot.note().get("basis") != self._snapshot_basis:
+            if _needs_building(self.snapshot, self._snapshot_basis):
                 self.rebuild_snapshot()
         return self.snapshot.read().select("user_id", "default_date", "default_reason").distinct()
 
     def _manual_plans(self) -> DataFrame:
         with self._tracker_lock:
-            if self.tracker.note().get("basis") != self._tracker_basis:
+            if _needs_building(self.tracker, self._tracker_basis):
                 self.ingest_tracker()
         return self.tracker.read()
+
+
+def _needs_building(table: StoredTable, basis: str) -> bool:
+    """A table without a basis was put there on purpose, by its own entry point, and is used as it is."""
+    return not table.exists() or table.note().get("basis", basis) != basis

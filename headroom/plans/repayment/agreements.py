@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.functions.dates import OPEN_END
-from headroom.operators.joins import left_join_many
+from headroom.operators.joins import splittable_join
 from headroom.sources.catalog import Sources
 
 PLAN_TABLES = ("bank_users", "collection_log", "code_book", "loan_history")
@@ -56,6 +56,6 @@ def plan_records(sources: Sources, tracker: DataFrame) -> DataFrame:
 def tag_products(overdrafts: DataFrame, plans: DataFrame) -> DataFrame:
     """Repeat each overdraft for its user's plans, as ``product`` and ``rp_creation_date``, or tag it plain."""
     plans = plans.withColumnRenamed("creation_date", "rp_creation_date")
-    return left_join_many(overdrafts, plans, ["user_id"]).selectExpr(
+    return splittable_join(overdrafts, plans, ["user_id"], "left").selectExpr(
         *overdrafts.columns, f"coalesce(product, '{PLAIN_OVERDRAFT}') AS product", "rp_creation_date"
     )

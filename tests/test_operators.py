@@ -102,14 +102,13 @@ def test_head_and_tail_never_repeat_a_row(spark):
     assert_same_rows(ends, [(size, place, place) for size, place in rows if place <= 3 or place > size - 3])
 
 
+@pytest.mark.parametrize("hot_keys", [False, True])
 @pytest.mark.parametrize("how", joins.MERGE_KINDS)
-def test_merge_agrees_with_pandas(spark, how):
+def test_merge_agrees_with_pandas(spark, how, hot_keys):
     left = pd.DataFrame({"id": ["a", "a", "b"], "both": ["1", "2", "3"], "mine": ["x", None, "z"]})
     right = pd.DataFrame({"id": ["a", "c"], "both": ["4", "5"]})
-    merged = joins.merge_frames(
-        [frame(spark, ", ".join(f"`{c}` string" for c in side), side.to_dict("records")) for side in (left, right)],
-        "id", how,
-    )
+    sides = [frame(spark, ", ".join(f"`{c}` string" for c in side), side.to_dict("records")) for side in (left, right)]
+    merged = joins.merge_frames(sides, "id", how, hot_keys=hot_keys)
     wanted = left.merge(right, on="id", how=how)
     assert merged.columns == list(wanted)
     assert_same_rows(merged, wanted.where(wanted.notna(), None).values.tolist())
@@ -135,10 +134,10 @@ def test_the_bloom_filter_still_thins_at_twelve_keys_a_word(spark, monkeypatch):
     assert joins.likely_matches(spark.range(-20_000, 0), spark.range(12_000), ["id"]).count() < 20_000 / 8
 
 
-def test_left_join_many_keeps_childless_parents(spark):
+def test_a_splittable_join_keeps_unmatched_and_null_keys(spark):
     parents = frame(spark, "id int, name string", [(1, "a"), (2, "b"), (None, "c")])
     children = frame(spark, "id int, age int", [(1, 5), (1, 5), (3, 6), (None, 7)])
-    joined = joins.left_join_many(parents, children, ["id"]).select("id", "name", "age")
+    joined = joins.splittable_join(parents, children, ["id"], "left").select("id", "name", "age")
     assert_same_rows(joined, [(1, "a", 5), (1, "a", 5), (2, "b", None), (None, "c", None)])
 
 

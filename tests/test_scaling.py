@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headroom import Policy, Sources
-from headroom.operators.joins import lookup_join
+from headroom.operators.joins import MERGE_KINDS, lookup_join, merge_frames
 from headroom.operators.neighbours import History, link_neighbours, link_ties
 from headroom.plans.defaults.queries import first_dpd_90
 from headroom.plans.defaults.snapshot import build_snapshot
@@ -48,6 +48,14 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(large):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", MERGE_KINDS)
+def test_every_kind_of_merge_splits_a_hot_key(large, how):
+    many = large.range(0, 40_000, 1, 8).selectExpr("IF(id % 3 > 0, 0, id) AS id", "xxhash64(id) AS value")
+    merged = merge_frames([large.range(100), many], "id", how, hot_keys=True).agg(F.max("value"))
+    merged.collect()
+    assert "(skew=true) Inner" in plan_of(merged)
+
+
 def test_unwanted_days_are_dropped_before_they_are_shuffled(large, odd_dir):
     wanted = large.range(5).selectExpr("string(id) AS user_id", "date_from_unix_date(id) AS position_date")
     tree = plan_of(positions_on(Sources(large, odd_dir)["daily_overdraft"], wanted))

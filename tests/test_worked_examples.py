@@ -12,6 +12,7 @@ from headroom.plans.datasets.queries import conversion_dataset, inference_datase
 from headroom.plans.defaults.queries import default_snapshot, default_snapshot_upsert, first_dpd_90
 from headroom.plans.limits.queries import limit_intervals
 from headroom.plans.repayment.balances import BALANCE_PARTS
+from headroom.plans.repayment.queries import plan_tracker_ingest
 from headroom.sources.tables import KeyedTable, StoredTable
 from tests.support import assert_same_rows, at, on, rows_of, write_tables
 
@@ -142,6 +143,14 @@ def test_conversion_factors_follow_the_parameters(spark, book, tmp_path):
     )
 
 
+def test_the_dataset_takes_the_stored_snapshot_and_the_published_sheet(spark, book, tmp_path):
+    (tmp_path / "sheet.csv").write_text("header\n0,Running,recovered,,1.3.2024\n")
+    plan_tracker_ingest(spark, sheet=f"{tmp_path}/sheet.csv", folder=f"{tmp_path}/plan_tracker")
+    default_snapshot(spark, book, as_of=on("2023-09-30"), target=f"{tmp_path}/default_snapshot")
+    products = dict(rows_of(conversion_dataset(spark, book, output=str(tmp_path)).select("user_id", "product")))
+    assert products == {"raised": "OD", "on_plan": "RP_1", "recovered": "RP_0"}
+
+
 def test_attrition_explains_the_missing_user(spark, book):
     outcomes = dict(rows_of(dataset_attrition(spark, book).select("user_id", "outcome")))
     assert outcomes == {"raised": "kept", "on_plan": "kept", "frozen": "zero_limit"}
