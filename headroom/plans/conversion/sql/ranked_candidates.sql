@@ -10,7 +10,7 @@ WITH eligible AS (
       AND NOT reference_date > ifnull(rp_creation_date, TIMESTAMP '2100-01-01')
 )
 SELECT user_id, default_date, default_reason, reference_date, rp_creation_date, product, limit_amount, balance, ead,
-       balance / limit_amount AS avg_utilization_0m,
+       b / l AS avg_utilization_0m,
        CASE WHEN e <= b THEN 0
             WHEN l = b OR 20 * (l - b) <= l THEN e / l
             ELSE (e - b) / (l - b) END AS conversion_factor,

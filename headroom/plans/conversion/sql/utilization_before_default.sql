@@ -1,6 +1,6 @@
 -- uses: defaulted_users, usable_positions
 SELECT default_reason, (default_date - position_date)::INT AS days_before, count(*) AS user_count,
-       sum(owed)::DOUBLE / sum(granted)::DOUBLE AS utilization,
+       sum(owed) / sum(granted) AS utilization,
        count(*) FILTER (owed >= 0.95 * granted) AS near_limit_count
 FROM usable_positions
 JOIN defaulted_users USING (user_id)

@@ -11,7 +11,8 @@ WITH in_force AS (
     GROUP BY ALL
 )
 SELECT user_id, if(booked = 0, max_amount_cents / 100, booked) AS limit_amount,
-       ifnull(outstanding_balance_eur, 0)::DOUBLE AS balance, balance / limit_amount AS avg_utilization_0m,
+       ifnull(outstanding_balance_eur, 0)::DOUBLE AS balance,
+       round(balance * 100) / round(limit_amount * 100) AS avg_utilization_0m,
        (DATE '2024-09-30' - creation_date::DATE)::INT AS days_on_book, rating
 FROM in_force
 LEFT JOIN (SELECT * FROM daily_positions WHERE position_date = '2024-09-30' AND od_enabled_flag = 1) USING (user_id)
