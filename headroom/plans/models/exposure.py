@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from headroom.functions.credit import FACTOR_CAP, TOP_BAND, utilization_band
 from headroom.plans.models.store import ModelStore
@@ -36,3 +37,18 @@ def forecast_exposure(live: DataFrame, store: ModelStore) -> DataFrame:
                  WHEN band = {TOP_BAND} THEN greatest(balance, pooled_factor * limit_amount)
                  ELSE balance + pooled_factor * (limit_amount - balance) END AS forecast_ead""",
     )
+
+
+def forecast_errors(forecasts: DataFrame, dataset: DataFrame) -> DataFrame:
+    """Compare, per band, the forecasts of the users who went on to default with what they then owed."""
+    return (
+        forecasts.join(dataset.select("user_id", "ead"), "user_id")
+        .groupBy("band")
+        .agg(
+            F.expr("count(*) AS user_count"),
+            F.expr("avg(balance) AS mean_balance"),
+            F.expr("avg(forecast_ead) AS mean_forecast"),
+            F.expr("avg(ead) AS mean_ead"),
+            F.expr("avg(abs(forecast_ead - ead)) AS mean_absolute_error"),
+        )
+    )

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from headroom.functions.credit import FACTOR_CAP, UTILIZATION_CAP, clipped
 from headroom.operators.regression import LinearScore, fit_ridge
@@ -37,6 +38,12 @@ def examples(dataset: DataFrame, test_from: date) -> DataFrame:
     )
 
 
+def fit_mean(rows: DataFrame, store: ModelStore) -> None:
+    """Fit and store the model that predicts the mean for everyone, which any other has to beat."""
+    mean = rows.where("is_train").selectExpr("avg(target)").first()[0]
+    store.save({"linear": None if mean is None else asdict(LinearScore(mean, {}))})
+
+
 def fit_linear(rows: DataFrame, store: ModelStore) -> None:
     """Fit and store the ridge regression."""
     linear = fit_ridge(rows.where("is_train"), list(FEATURES), "target", RIDGE_PENALTY)
@@ -70,7 +77,7 @@ def fit_challenger(rows: DataFrame, store: ModelStore) -> None:
 
 
 def predict(rows: DataFrame, store: ModelStore) -> DataFrame:
-    """Score examples with either stored model. One that had no training rows predicts null."""
+    """Score examples with any stored model. One that had no training rows predicts null."""
     parameters, forest_path = store.load()
     prediction = LinearScore(**parameters["linear"]).sql() if parameters["linear"] else "double(NULL)"
     if forest_path:
@@ -79,5 +86,15 @@ def predict(rows: DataFrame, store: ModelStore) -> DataFrame:
     return rows.selectExpr("user_id", "is_train", "target", f"{prediction} AS prediction")
 
 
+def prediction_errors(predictions: DataFrame) -> DataFrame:
+    """Measure the errors on the training rows and on the held-out ones. A negative bias understates the risk."""
+    return predictions.groupBy("is_train").agg(
+        F.expr("count(*) AS user_count"),
+        F.expr("avg(pow(prediction - target, 2)) AS mean_squared_error"),
+        F.expr("avg(abs(prediction - target)) AS mean_absolute_error"),
+        F.expr("avg(prediction - target) AS bias"),
+    )
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)

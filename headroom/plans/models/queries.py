@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.config import DEFAULT_POLICY, Policy, Settings
+from headroom.operators.joins import union_all
 from headroom.plans.conversion.study import ConversionStudy
 from headroom.plans.datasets.live import LIVE_TABLES, live_overdrafts
 from headroom.plans.defaults.snapshot import find_defaults
@@ -52,6 +53,28 @@ def factor_nonlinear_model(
     return factor.predict(rows, model)
 
 
+def factor_model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    folder: str | None = None,
+    test_from: date = TEST_FROM,
+) -> DataFrame:
+    """Report the errors of the plain mean, the linear model and its challenger, in and out of time.
+
+    One row per model for the training rows, and one for the held-out rows by which to choose between them.
+    """
+    rows = _factor_examples(spark, data_dir, policy, test_from)
+    fits = {"mean": factor.fit_mean, "linear": factor.fit_linear, "challenger": factor.fit_challenger}
+
+    def errors(name: str) -> DataFrame:
+        model = _model_store(spark, folder and f"{folder}/{name}")
+        fits[name](rows, model)
+        return factor.prediction_errors(factor.predict(rows, model)).selectExpr(f"'{name}' AS model", "*")
+
+    return union_all(errors(name) for name in fits)
+
+
 def exposure_forecast(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, folder: str | None = None
 ) -> DataFrame:
@@ -64,6 +87,20 @@ def exposure_forecast(
     return store(forecasts, settings.resolve(f"{settings.modes['inference'].processed}/exposure_forecast"))
 
 
+def exposure_backtest(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, folder: str | None = None
+) -> DataFrame:
+    """Check the exposure forecasts against what the users who defaulted after the as-of date really owed.
+
+    One row per utilization band. None of these defaults went into the factors.
+    """
+    study, model = ConversionStudy.from_sources(Sources(spark, data_dir), policy), _model_store(spark, folder)
+    dataset = materialize(study.dataset(), "dataset")
+    exposure.fit_pooled_factors(dataset, policy.as_of, model)
+    forecasts = exposure.forecast_exposure(live_overdrafts(study.sources, study.defaults, policy), model)
+    return exposure.forecast_errors(forecasts, dataset)
+
+
 def default_probability(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, folder: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Policy and settings."""
+"""Policy, settings, and the documents that describe them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pytest
 
 from headroom import Policy, Settings, load_settings
 from headroom.errors import InputError
+from headroom.registry import entry_points
 from tests.support import on
 
 
@@ -33,6 +34,11 @@ def test_the_example_file_states_the_defaults():
     assert settings == Settings(settings.sources, settings.output)
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in entry_points() if f"`{name}`" not in readme] == []
+
+
 def test_a_misspelt_key_is_an_error(tmp_path):
     file = tmp_path / "settings.toml"
     file.write_text('sources = "a"\noutput = "b"\n[policy]\nlook_back_days = 1\n')

@@ -14,12 +14,13 @@ from headroom.plans.limits.incremental import IntervalStore
 from headroom.plans.positions.daily import PositionTable
 from headroom.plans.positions.queries import portfolio_exposure
 from headroom.sources.deliveries import read_landing
+from headroom.sources.schemas import SCHEMAS
 from headroom.streaming.contacts import ContactEpisodes
 from headroom.streaming.limits import CurrentLimits, LimitIncreases
 from headroom.streaming.positions import DailyExposure, LimitBreaches
 from headroom.streaming.queries import stream_current_limits
 from headroom.streaming.triggers import BureauTrigger, DunningDates
-from tests.support import assert_same_table, at, expected, frame, rows_of, selected, write_tables
+from tests.support import arrow_table, assert_same_table, at, expected, frame, rows_of, selected, write_tables
 
 JOBS = {
     "stream_dunning_dates": ("collection_log", lambda sources, folder: DunningDates(sources, folder, Policy())),
@@ -78,6 +79,35 @@ def test_a_backfill_takes_several_batches_and_only_once(spark, odd_dir, tmp_path
     assert_same_table(limits.toArrow(), expected(odd_dir, "stream_current_limits"))
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    job = CurrentLimits(spark, str(tmp_path))
+    running = job.start(read_landing(spark, "limit_history", str(landing)), processingTime="100 milliseconds")
+    try:
+        for seq, created, limit_in_force in ((1, "2022-01-01", 100), (2, "2021-01-01", 100), (3, "2022-01-01", 300)):
+            change = dict(seq=seq, user_id="a", created=at(created), status="ENABLED", amount_cents=100 * seq)
+            pq.write_table(arrow_table(SCHEMAS["limit_history"], [change]), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(landing / f"{seq}.parquet")
+            running.processAllAvailable()
+            assert rows_of(job.table.read().select("limit_cents")) == [(limit_in_force,)]
+    finally:
+        running.stop()
+
+
+def test_a_late_action_joins_two_episodes_exactly_thirty_days_away(spark, odd_dir, tmp_path):
+    def actions(*times):
+        return frame(spark, "collection_log", [dict(feed="action", user_id="a", created=at(time)) for time in times])
+
+    job, just_too_late = ContactEpisodes(Sources(spark, odd_dir), str(tmp_path)), "2021-04-01 12:00:00.000001"
+    job.apply(actions("2021-01-01 12:00", "2021-03-02 12:00", just_too_late), batch_id=0)
+    assert job.table.read().count() == 3
+    job.apply(actions("2021-01-31 12:00"), batch_id=1)
+    assert rows_of(job.table.read()) == [
+        ("a", at("2021-01-01 12:00"), at("2021-03-02 12:00"), 3),
+        ("a", at(just_too_late), at(just_too_late), 1),
+    ]
+
+
 def test_positions_ignore_the_order_and_repetition_of_loads(spark, odd_dir, tmp_path):
     snapshots, table = Sources(spark, odd_dir)["daily_overdraft"], PositionTable(spark, str(tmp_path))
     old, new = snapshots.where("year(loaded_at) < 2024"), snapshots.where("year(loaded_at) >= 2024")

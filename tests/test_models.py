@@ -55,7 +55,17 @@ def test_the_challenger_beats_the_line_on_earlier_and_on_held_out_defaults(spark
     assert (errors(challenger) < errors(ridge_by_numpy(folder))).tolist() == [True, True]
 
 
-@pytest.mark.parametrize("fit", [factor.fit_linear, factor.fit_challenger])
+def test_the_comparison_measures_each_model_in_and_out_of_time(spark, odd_dir):
+    report = queries.factor_model_comparison(spark, odd_dir).toArrow().to_pandas().set_index(["model", "is_train"])
+    linear = ridge_by_numpy(odd_dir)
+    for name, prediction in (("linear", linear.prediction), ("mean", linear.target[linear.is_train].mean())):
+        for is_train, misses in (prediction - linear.target).groupby(linear.is_train):
+            wanted = [len(misses), (misses**2).mean(), misses.abs().mean(), misses.mean()]
+            assert report.loc[name, is_train].tolist() == pytest.approx(wanted, abs=1e-9)
+    assert report.mean_squared_error["challenger", True] <= report.mean_squared_error["linear", True]
+
+
+@pytest.mark.parametrize("fit", [factor.fit_mean, factor.fit_linear, factor.fit_challenger])
 @pytest.mark.parametrize(("is_train", "prediction"), [(False, None), (True, 0.5)])
 def test_factor_models_with_no_or_one_training_row(spark, model, fit, is_train, prediction):
     ddl = "user_id string, is_train boolean, target double, " + ", ".join(f"{n} double" for n in factor.FEATURES)
