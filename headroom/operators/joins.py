@@ -22,8 +22,9 @@ FILTER_WORDS = 2**21
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may pile up on one key to a lookup with few rows per key.
 
-    Spark splits a hot partition only if both sides come straight from a shuffle, and a lookup that was
-    just aggregated by the key gets none. Joining on the key's hash as well gives it one.
+    Spark splits a hot partition only if both sides come straight from a shuffle and no later step counts on their
+    partitioning. An aggregation by the key before or after the join would prevent that. Joining on the key's hash
+    as well gives the join a partitioning of its own.
     """
     hashed = f"xxhash64({', '.join(on)}) AS _key_hash"
     joined = facts.selectExpr("*", hashed).join(lookup.selectExpr("*", hashed), ["_key_hash", *on], how)

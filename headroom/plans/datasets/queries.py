@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from headroom.config import DEFAULT_POLICY, Policy, Settings
 from headroom.errors import UnknownModeError, UnknownQueryError
-from headroom.operators.joins import merge_frames, union_all
+from headroom.operators.joins import lookup_join, merge_frames, union_all
 from headroom.plans.conversion.study import CONVERSION_TABLES, ConversionStudy
 from headroom.plans.datasets.collector import Collector
 from headroom.plans.datasets.live import LIVE_TABLES, default_rates, live_overdrafts, stability_index
@@ -124,13 +124,14 @@ def user_lookup(
     """
     sources = Sources(spark, data_dir)
     sources.require(*CONVERSION_TABLES)
+    changes = sources["limit_history"]
     if user_ids is None:
-        changes = sources["limit_history"].join(sources["bank_users"].where("is_watched"), "user_id", "left_semi")
+        changes = lookup_join(changes, sources["bank_users"].where("is_watched"), ["user_id"], "left_semi")
     else:
-        changes = sources["limit_history"].where(F.col("user_id").isin(list(user_ids)))
+        changes = changes.where(F.col("user_id").isin(list(user_ids)))
     sources = sources.replacing(limit_history=changes)
     intervals = scaled_intervals(limit_timeline(sources), policy.primary_scale)
-    return merge_frames([intervals, ConversionStudy.from_sources(sources, policy).dataset()], "user_id", "left")
+    return lookup_join(intervals, ConversionStudy.from_sources(sources, policy).dataset(), ["user_id"], "left")
 
 
 def dataset_outer_merge(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -64,7 +64,7 @@ def unify_history(sources: Sources) -> DataFrame:
 def per_instrument(rows: DataFrame, bank_users: DataFrame) -> DataFrame:
     """Repeat each row for every account of its user, adding ``instrument_id`` and ``is_last_instrument``."""
     return (
-        rows.join(bank_users.select("user_id", "accounts"), "user_id", "left")
+        lookup_join(rows, bank_users.select("user_id", "accounts"), ["user_id"], "left")
         .selectExpr(*rows.columns, f"sort_array({INSTRUMENTS}, false) AS instruments")
         .selectExpr(*rows.columns, "posexplode(instruments) AS (places_from_last, instrument_id)")
         .selectExpr(*rows.columns, "instrument_id", "places_from_last = 0 AS is_last_instrument")

@@ -1,4 +1,4 @@
-"""Spark session settings that the jobs count on, and a way to overlap independent actions."""
+"""The Spark settings that suit the jobs, and a way to overlap independent actions."""
 
 from __future__ import annotations
 
@@ -12,11 +12,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
-    SPLIT_SKEWED_JOINS: "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # No stream drops late rows, so state has no expiry and belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,16 +35,6 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def allow_skew_splitting(spark: SparkSession) -> None:
-    """Let Spark split a hot join key even where that costs the next step a shuffle.
-
-    Most joins here feed an aggregation by user, and by default Spark would rather keep that
-    partitioning than split the pooled user. A session that has made its own choice keeps it.
-    """
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
-
-
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 12
 ) -> list[Result]:
