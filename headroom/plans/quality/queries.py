@@ -9,7 +9,7 @@ from headroom.plans.quality.faults import RULES, count_faults, faulty_rows
 from headroom.plans.quality.keys import find_heavy_users, find_orphans
 from headroom.session import in_parallel
 from headroom.sources.catalog import Sources
-from headroom.sources.scratch import scratch_folder
+from headroom.sources.scratch import materialize, scratch_folder
 from headroom.sources.tables import StoredTable
 
 
@@ -18,12 +18,16 @@ def source_validation(spark: SparkSession, data_dir: str, quarantine: str | None
     sources = Sources(spark, data_dir)
     sources.require(*RULES)
     quarantine = quarantine or scratch_folder(spark, "quarantine")
+    report = materialize(union_all(count_faults(name, sources[name], rule) for name, rule in RULES.items()), "faults")
+    bad_rows = dict(report.select("table_name", "bad_rows").collect())
 
-    def check(name: str) -> DataFrame:
-        StoredTable(spark, f"{quarantine}/{name}").replace(faulty_rows(sources[name], RULES[name]))
-        return count_faults(name, sources[name], RULES[name])
+    def set_aside(name: str) -> None:
+        # A clean table is not read a second time, but its earlier quarantine is still emptied.
+        suspects = sources[name] if bad_rows[name] else sources[name].where("false")
+        StoredTable(spark, f"{quarantine}/{name}").replace(faulty_rows(suspects, RULES[name]))
 
-    return union_all(in_parallel(spark, check, RULES))
+    in_parallel(spark, set_aside, RULES)
+    return report
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,7 @@ def test_validation_quarantines_rows_with_all_their_faults(spark, tmp_path):
     source_validation(spark, folder, quarantine=f"{tmp_path}/out")
     kept = StoredTable(spark, f"{tmp_path}/out/arrears").read().select("user_id", "faults")
     assert_same_rows(kept, [(None, ["no_owner", "inverted"]), ("open", ["no_time"])])
+    assert StoredTable(spark, f"{tmp_path}/out/bureau_log").read().isEmpty()
 
 
 @pytest.mark.parametrize("numbers", [[5], [-(2**63), 0, 1, 2**63 - 1], list(range(10))])
