@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from headroom import Policy, Sources
 from headroom.operators.joins import MERGE_KINDS, lookup_join, merge_frames
-from headroom.operators.neighbours import History, link_neighbours, link_ties
+from headroom.operators.neighbours import SPLIT_DAYS, History, link_neighbours, link_ties
 from headroom.plans.defaults.queries import first_dpd_90
 from headroom.plans.defaults.snapshot import build_snapshot
 from headroom.plans.positions.daily import all_positions, positions_on
@@ -30,12 +30,17 @@ def large(spark):
         yield spark
 
 
-@pytest.mark.parametrize("seconds", ["id * 1000", "0"], ids=["spread over time", "all at one instant"])
-def test_the_history_of_one_key_is_shared_out_over_the_tasks(large, seconds):
+@pytest.mark.parametrize(
+    ("seconds", "conf"),
+    [("id * 1000", {}), ("0", {}), ("id / 4", {SPLIT_DAYS: "true"})],
+    ids=["spread over time", "all at one instant", "all on one morning"],
+)
+def test_the_history_of_one_key_is_shared_out_over_the_tasks(large, seconds, conf):
     time = f"TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 0, 0, {seconds}) AS time"
     history = History(["key"], "time", values=["id"], tie="id")
     rows = large.range(40_000).selectExpr("string(id DIV 40000) AS key", time, "id").repartition("key").distinct()
-    linked = link_neighbours(link_ties(rows, history, block=500), history)
+    with settings_of(large, conf):
+        linked = link_neighbours(link_ties(rows, history, block=500), history)
     per_task = linked.groupBy(F.spark_partition_id()).agg(F.expr("count_if(next_id = id + 1)")).collect()
     assert sum(count for _, count in per_task) == 39_999
     assert max(count for _, count in per_task) < 6_000
