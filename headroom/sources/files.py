@@ -16,6 +16,11 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Tell whether there is a file or folder at the path."""
         return self._fs.exists(self._path)
@@ -44,15 +49,25 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        """Create a small UTF-8 file as `publish_bytes` does."""
+        self.publish_bytes(text.encode("utf-8"))
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create a small file so that readers see all of it or nothing. An existing file is an error."""
-        draft = SharedPath(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")._path
-        stream = self._fs.create(draft, False)
+        draft = SharedPath(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(f"{self.path} was written by another job")
+        draft.rename(self.path)
+
+    def rename(self, path: str) -> None:
+        """Give the file or folder a new path, which must be free."""
+        target = SharedPath(self._spark, path)
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{path} was written by another job")
 
 
 class TemporaryFolder(SharedPath):

@@ -41,11 +41,11 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFr
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """Return the session's checkpoint folder. Only a session on a single machine may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="headroom-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
