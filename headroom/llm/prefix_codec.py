@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import struct
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import pairwise, takewhile
 
 import ahocorasick
@@ -27,7 +28,7 @@ class PrefixCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
         self._merge_steps = _Memo(self._record_merges)
         self._may_follow = _Memo(self._stay_apart)
         self._packed_piece = _Memo(self._pack_piece, lambda piece: len(piece) <= LONGEST_REMEMBERED_PIECE)
