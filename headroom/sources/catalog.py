@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.session import in_parallel
-from headroom.sources.files import SharedPath
+from headroom.sources.files import SharedPath, fingerprint
 from headroom.sources.schemas import SCHEMAS, check_schema
 
 
@@ -43,6 +43,11 @@ class Sources:
         """Open several tables at once, so that a job fails on a bad schema before it does any work."""
         in_parallel(self.spark, self.__getitem__, sorted(set(names) - set(self._tables)))
 
+    def fingerprint(self, *names: str) -> int:
+        """Return a number that changes with any file of these tables, to tell whether a stored result is stale."""
+        self.require(*names)
+        return fingerprint(self.spark, *map(self.path, names))
+
     def replacing(self, **tables: DataFrame) -> Sources:
         """Return the same sources with some tables swapped for the given rows."""
         return Sources(self.spark, self.folder, **{**self._tables, **tables})

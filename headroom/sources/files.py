@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -25,16 +25,16 @@ class SharedPath:
         """Tell whether there is a file or folder at the path."""
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Tell whether the path names a file rather than a folder or nothing."""
+        return self._fs.isFile(self._path)
+
     def names(self) -> list[str]:
         """List the entries of a folder in order; a missing folder has none."""
         if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def count_matches(self) -> int:
-        """Count the paths that match this one as a glob pattern."""
-        return len(self._fs.globStatus(self._path) or ())
-
     def last_match(self) -> str | None:
         """Return the last path, in name order, that matches this one as a glob pattern."""
         matches = self._fs.globStatus(self._path)
@@ -82,3 +82,14 @@ class TemporaryFolder(SharedPath):
         """Remove the folder now."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """List the ``path``, ``length`` and ``modified`` time of the data files at or below some paths, opening none."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> int:
+    """Return a number that changes when one of the `data_files` is added, removed or rewritten."""
+    return data_files(spark, *paths).selectExpr("coalesce(bit_xor(xxhash64(*)), 0)").first()[0]

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
+from decimal import Decimal
 from io import StringIO
 from pathlib import Path
 
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from headroom.sources.schemas import SCHEMAS
 from headroom.specification import statement
 
+OPEN_END = datetime(2100, 1, 1)
+
 
 def at(text: str) -> datetime:
     """Return the instant that an ISO date or timestamp names."""
@@ -31,6 +34,26 @@ def on(text: str) -> date:
     return date.fromisoformat(text)
 
 
+def change(seq, user, created, amount_cents, status="ENABLED"):
+    """Return a row of ``limit_history``."""
+    return dict(seq=seq, user_id=user, created=at(created), status=status, amount_cents=amount_cents)
+
+
+def balance(user, day, euros, loaded="2025-01-01", limit_cents=None):
+    """Return a day's row of ``daily_overdraft``."""
+    return user, at(f"{day} 23:59:59.999999"), "day", 1, limit_cents, Decimal(euros), at(loaded)
+
+
+def booking(txn_id, user, entered, euros):
+    """Return an overdraft booking of ``ledger_txn``."""
+    return dict(txn_id=txn_id, book="overdraft", user_id=user, entry_date=at(entered), eur_value=Decimal(euros))
+
+
+def worst_rating(log_id, user, day):
+    """Return a row of ``bureau_log`` with the second bureau's worst rating."""
+    return dict(log_id=log_id, kind="score", user_id=user, requested_on=at(day), provider="BUREAU2", rating="P")
+
+
 def arrow_table(ddl: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Build a table from whole rows, or from dicts that leave out the null columns."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))

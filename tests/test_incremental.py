@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from headroom import Policy, Sources
+from headroom.errors import InputError
 from headroom.plans.limits.incremental import IntervalStore
 from headroom.plans.positions.daily import PositionTable
 from headroom.plans.positions.queries import portfolio_exposure
@@ -20,7 +21,7 @@ from headroom.streaming.limits import CurrentLimits, LimitIncreases
 from headroom.streaming.positions import DailyExposure, LimitBreaches
 from headroom.streaming.queries import stream_current_limits
 from headroom.streaming.triggers import BureauTrigger, DunningDates
-from tests.support import arrow_table, assert_same_table, at, expected, frame, rows_of, selected, write_tables
+from tests.support import arrow_table, assert_same_table, at, change, expected, frame, rows_of, selected, write_tables
 
 JOBS = {
     "stream_dunning_dates": ("collection_log", lambda sources, folder: DunningDates(sources, folder, Policy())),
@@ -33,6 +34,11 @@ JOBS = {
 }
 
 
+def write_changes(file, *changes):
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(SCHEMAS["limit_history"], changes), file)
+
+
 def run_with_a_stop(spark, data_dir, folder, name):
     """Feed a job its table in shuffled thirds, stop it after it wrote the second, and start it anew."""
     table, make_job = JOBS[name]
@@ -79,14 +85,38 @@ def test_a_backfill_takes_several_batches_and_only_once(spark, odd_dir, tmp_path
     assert_same_table(limits.toArrow(), expected(odd_dir, "stream_current_limits"))
 
 
+@pytest.mark.parametrize(
+    ("layout", "sizes"),
+    [("{}.parquet", (1, 2)), ("{}.parquet", (1, 3)), ("{}.parquet", (3, 4)), ("load={}/rows.parquet", (6, 7))],
+    ids=["one file and a second", "from one file to three", "many files", "partition folders"],
+)
+def test_a_resumed_backfill_takes_in_new_files_and_copies_none(spark, tmp_path, layout, sizes):
+    for known, size in zip((0, *sizes), sizes):
+        for seq in range(known, size):
+            file = tmp_path / "limit_history.parquet" / layout.format(seq)
+            write_changes(file, change(seq, f"user {seq}", "2022-01-01", seq), change(-seq - 1, "all", "2022-01-01", 7))
+        limits = stream_current_limits(spark, str(tmp_path), folder=f"{tmp_path}/job")
+        wanted = [("all", 7), *((f"user {seq}", seq) for seq in range(size))]
+        assert rows_of(limits.select("user_id", "limit_cents")) == wanted
+    assert [kept.name for kept in (tmp_path / "job" / "replay").iterdir()] == ["files"]
+
+
+@pytest.mark.parametrize("file", ["limit_history.parquet", "limit_history.parquet/only.parquet"])
+def test_a_backfill_refuses_a_file_that_changed_after_its_replay(spark, tmp_path, file):
+    write_changes(tmp_path / file, change(1, "a", "2022-01-01", 1))
+    stream_current_limits(spark, str(tmp_path), folder=f"{tmp_path}/job")
+    write_changes(tmp_path / file, change(1, "a", "2022-01-01", 1), change(2, "b", "2022-01-01", 2))
+    with pytest.raises(InputError, match="has changed"):
+        stream_current_limits(spark, str(tmp_path), folder=f"{tmp_path}/job")
+
+
 def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
     (landing := tmp_path / "landing").mkdir()
     job = CurrentLimits(spark, str(tmp_path))
     running = job.start(read_landing(spark, "limit_history", str(landing)), processingTime="100 milliseconds")
     try:
         for seq, created, limit_in_force in ((1, "2022-01-01", 100), (2, "2021-01-01", 100), (3, "2022-01-01", 300)):
-            change = dict(seq=seq, user_id="a", created=at(created), status="ENABLED", amount_cents=100 * seq)
-            pq.write_table(arrow_table(SCHEMAS["limit_history"], [change]), tmp_path / "arriving")
+            write_changes(tmp_path / "arriving", change(seq, "a", created, 100 * seq))
             (tmp_path / "arriving").rename(landing / f"{seq}.parquet")
             running.processAllAvailable()
             assert rows_of(job.table.read().select("limit_cents")) == [(limit_in_force,)]
