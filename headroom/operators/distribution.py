@@ -19,47 +19,52 @@ SKETCH_ACCURACY = 10_000
 NEGLIGIBLE_DENSITY = 1e-12
 
 
-def histogram(rows: DataFrame, column: str, bins: int = 30) -> DataFrame:
-    """Count values in bins of equal width between their minimum and maximum, empty bins included.
+def histogram(
+    rows: DataFrame, column: str, bins: int = 30, keys: Sequence[str] = (), edge_tolerance: float = 0.0
+) -> DataFrame:
+    """Count each group's values in bins of equal width between its minimum and maximum, empty bins included.
 
-    A bin includes its lower edge, and the last one its upper edge too. If all values are equal the range
-    is widened by 0.5 on each side. Returns ``bin_no``, ``bin_low``, ``bin_high`` and ``row_count``.
+    A bin includes its lower edge and what is up to ``edge_tolerance`` below it, and the last one its upper edge too.
+    If all values are equal the range is widened by 0.5 on each side. Null is a key like any other.
+    Returns the keys, ``bin_no``, ``bin_low``, ``bin_high`` and ``row_count``.
     """
-    values = rows.selectExpr(f"double({column}) AS value").where("value IS NOT NULL")
-    low, high = values.selectExpr("min(value)", "max(value)").first()
-    if low is None:
-        return _no_rows(rows, bin_no="int", bin_low="double", bin_high="double", row_count="bigint")
-    if low == high:
-        low, high = low - 0.5, high + 0.5
-    bin_no = F.expr(f"int(least(width_bucket(value, {low}D, {high}D, {bins}), {bins})) AS bin_no")
-    edges = rows.sparkSession.range(bins, numPartitions=1).selectExpr(
-        "int(id + 1) AS bin_no",
-        f"{_grid_point('id', low, high, bins)} AS bin_low",
-        f"{_grid_point('id + 1', low, high, bins)} AS bin_high",
+    pad = "IF(min(value) = max(value), 0.5D, 0D)"
+    values = _with_group_figures(rows, column, keys, low=f"min(value) - {pad}", high=f"max(value) + {pad}")
+    bin_no = F.expr(f"int(least(width_bucket(value + {edge_tolerance}D, low, high, {bins}), {bins})) AS bin_no")
+    return (
+        values.groupBy(*keys, "low", "high", bin_no)
+        .count()
+        .groupBy(*keys, "low", "high")
+        .agg(F.expr("map_from_entries(collect_list(struct(bin_no, count))) AS counts"))
+        .selectExpr("*", f"explode(sequence(1, {bins})) AS bin_no")
+        .selectExpr(
+            *keys,
+            "bin_no",
+            f"{_grid_point('bin_no - 1', bins)} AS bin_low",
+            f"{_grid_point('bin_no', bins)} AS bin_high",
+            "coalesce(try_element_at(counts, bin_no), 0) AS row_count",
+        )
+        .orderBy(*keys, "bin_no")
     )
-    counts = values.groupBy(bin_no).agg(F.expr("count(*) AS row_count"))
-    return edges.join(counts, "bin_no", "left").fillna(0, "row_count").orderBy("bin_no")
 
 
-def density_curve(rows: DataFrame, column: str, points: int = 200) -> DataFrame:
-    """Evaluate the Gaussian kernel density at ``points`` equal steps from the minimum to the maximum.
+def density_curve(rows: DataFrame, column: str, points: int = 200, keys: Sequence[str] = ()) -> DataFrame:
+    """Evaluate each group's Gaussian kernel density at ``points`` equal steps from its minimum to its maximum.
 
     The bandwidth follows Scott's rule. Every value counts at every point, summed within each task, so
-    only ``points`` rows per task are shuffled. Fewer than two distinct values give no curve.
+    only ``points`` rows per group and task are shuffled. Fewer than two distinct values give no curve.
     """
-    values = rows.selectExpr(f"double({column}) AS value").where("value IS NOT NULL")
-    size, low, high, spread = values.selectExpr("count(*)", "min(value)", "max(value)", "std(value)").first()
-    if low == high:
-        return _no_rows(rows, point_no="int", x="double", density="double")
-    bandwidth = spread * size ** (-1 / 5)
-    x = _grid_point("point_no - 1", low, high, points - 1)
-    kernel = f"exp(-pow(({x} - value) / {bandwidth}D, 2) / 2) / {bandwidth * math.sqrt(2 * math.pi)}D"
+    scott = "std(value) * pow(count(*), -0.2D)"
+    values = _with_group_figures(rows, column, keys, low="min(value)", high="max(value)", bandwidth=scott)
+    kernel = f"exp(-pow((x - value) / bandwidth, 2) / 2) / (bandwidth * {math.sqrt(2 * math.pi)}D)"
     return (
-        values.selectExpr("value", f"explode(sequence(1, {points})) AS point_no")
-        .groupBy("point_no")
+        values.where("low < high")
+        .selectExpr("*", f"explode(sequence(1, {points})) AS point_no")
+        .selectExpr("*", f"{_grid_point('point_no - 1', points - 1)} AS x")
+        .groupBy(*keys, "point_no", "x")
         .agg(F.expr(f"avg({kernel}) AS density"))
-        .selectExpr("point_no", f"{x} AS x", f"IF(density < {NEGLIGIBLE_DENSITY}D, 0D, density) AS density")
-        .orderBy("point_no")
+        .selectExpr(*keys, "point_no", "x", f"IF(density < {NEGLIGIBLE_DENSITY}D, 0D, density) AS density")
+        .orderBy(*keys, "point_no")
     )
 
 
@@ -113,9 +118,16 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, accuracy: in
     )
 
 
-def _grid_point(step: str, low: float, high: float, steps: int) -> str:
-    return f"IF({step} = {steps}, {high}D, {low}D + ({step}) * {(high - low) / steps}D)"
+def _with_group_figures(rows: DataFrame, column: str, keys: Sequence[str], **figures: str) -> DataFrame:
+    """Return the keys and each non-null ``value``, with some aggregates over the values of its group."""
+    values = rows.selectExpr(*keys, f"double({column}) AS value").where("value IS NOT NULL")
+    aggregates = [F.expr(aggregate).alias(name) for name, aggregate in figures.items()]
+    if not keys:
+        overall = values.agg(*aggregates).first()
+        return values.withColumns({name: F.lit(overall[name]).cast("double") for name in figures})
+    values = values.withColumn("_group", F.struct(*keys))
+    return lookup_join(values, values.groupBy("_group").agg(*aggregates), ["_group"]).drop("_group")
 
 
-def _no_rows(like: DataFrame, **types: str) -> DataFrame:
-    return like.where("false").selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()))
+def _grid_point(step: str, steps: int) -> str:
+    return f"IF({step} = {steps}, high, low + ({step}) * ((high - low) / {steps}))"

@@ -5,7 +5,7 @@ None of them forces a table to be broadcast: Spark chooses that only when its si
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,12 @@ from headroom.errors import InputError
 
 MERGE_KINDS = ("inner", "left", "right", "outer")
 
-# 16 MB of bits, which still turn away about nine in ten other rows when 25 million keys are wanted.
+# 16 MB of bits, some 100 MB as a broadcast table. With 25 million keys they still turn away nine in ten other rows.
 FILTER_WORDS = 2**21
 
+# Up to this many values are written into a filter, where Parquet can use them to skip data.
+MAX_LISTED_VALUES = 1000
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may pile up on one key to a lookup with few rows per key.
@@ -45,6 +48,20 @@ def likely_matches(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> Da
     return facts.join(F.broadcast(bloom), F.expr(f"{word} = _word AND {bits} & ~_bits = 0"), "left_semi")
 
 
+def matcher(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """Return a function that keeps exactly the rows whose ``column`` has one of the ``wanted`` values.
+
+    A short list becomes a filter on the scan. A longer one thins the rows by `likely_matches` and is then joined.
+    """
+    wanted = wanted.select(column).dropna()
+    listed = [value for (value,) in wanted.limit(MAX_LISTED_VALUES + 1).collect()]
+    if len(listed) <= MAX_LISTED_VALUES:
+        is_listed = F.col(column).isin(listed)
+        return lambda rows: rows.where(is_listed)
+    on = [column]
+    return lambda rows: lookup_join(likely_matches(rows, wanted, on), wanted, on, "left_semi").select(*rows.columns)
+
+
 def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join of any of the `MERGE_KINDS` in which either side may pile up on one key.
 
@@ -69,11 +86,13 @@ def merge_frames(
     how: str = "inner",
     suffixes: tuple[str, str] = ("_x", "_y"),
     hot_keys: bool = False,
+    null_keys_match: bool = False,
 ) -> DataFrame:
     """Merge frames from left to right on shared key columns.
 
     The keys appear once, and other columns that both sides have get the suffixes. As in SQL, a null key matches
-    nothing. ``hot_keys`` selects `splittable_join`, which may read the frames more than once.
+    nothing, unless ``null_keys_match`` lets it match null, as in pandas. ``hot_keys`` selects `splittable_join`, which
+    may read the frames more than once.
     """
     check_merge(frames, how)
     keys = [on] if isinstance(on, str) else list(on)
@@ -89,7 +108,11 @@ def merge_frames(
             raise InputError(f"suffixes {suffixes} leave repeated column names: {merged.columns}")
         return merged
 
-    return reduce(merge, frames)
+    if not null_keys_match:
+        return reduce(merge, frames)
+    # Inside a struct, null is equal to null.
+    merged = reduce(merge, (frame.withColumns({key: F.struct(key) for key in keys}) for frame in frames))
+    return merged.withColumns({key: F.col(key)[key] for key in keys})
 
 
 def check_merge(inputs: Sequence[object], how: str) -> None:

@@ -17,10 +17,6 @@ from pyspark.sql import DataFrame
 
 TIE_BLOCK = 4096
 
-# Set this to true in the session if a bulk job gave one key more rows in one day than a task should sort. Days are
-# then cut into minutes first, for the price of one more shuffle.
-SPLIT_DAYS = "spark.headroom.splitDays"
-
 
 @dataclass(frozen=True)
 class History:
@@ -48,11 +44,11 @@ def link_ties(rows: DataFrame, history: History, block: int = TIE_BLOCK) -> Data
 
 
 def link_neighbours(rows: DataFrame, history: History) -> DataFrame:
-    """Give every row its previous and next values: first within each day, then across days."""
+    """Give every row its previous and next values: within each minute, then each day, then across days."""
     day = f"date({history.time})"
-    if rows.sparkSession.conf.get(SPLIT_DAYS, "false").lower() == "true":
-        rows = _link(rows, history, [day, f"hour({history.time})", f"minute({history.time})"])
-    return _link(_link(rows, history, [day]), history, [])
+    for slice_by in ([day, f"hour({history.time}) * 60 + minute({history.time})"], [day], []):
+        rows = _link(rows, history, slice_by)
+    return rows
 
 
 def _link(rows: DataFrame, history: History, slice_by: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.operators.joins import lookup_join
+from headroom.operators.joins import lookup_join, union_all
 from headroom.sources.catalog import Sources
 
 LIMIT_TABLES = ("bank_users", "limit_history", "limit_history_legacy")
@@ -46,8 +46,11 @@ def legacy_before_cut_over(sources: Sources, primary: DataFrame, carry: Sequence
     The legacy system knows a user only by the instant of their sign-up. ``carry`` names further columns
     of ``primary`` that describe the user and should be on the legacy rows too.
     """
-    cut_overs = primary.groupBy("user_id", *carry).agg(F.expr("min(rev_timestamp) AS cut_over"))
-    movers = sources["bank_users"].select("user_id", "user_created").join(cut_overs, "user_id")
+    # A user has one row in bank_users, so it can join their changes in the shuffle that finds the cut-over.
+    sign_ups = sources["bank_users"].select("user_id", "user_created")
+    movers = union_all([primary, sign_ups]).groupBy("user_id").agg(
+        F.expr("min(rev_timestamp) AS cut_over"), *(F.max(name).alias(name) for name in ("user_created", *carry))
+    )
     legacy = sources["limit_history_legacy"].selectExpr(
         "*", "'legacy' AS origin", "potential_max_amount_cents AS potential_amount_cents"
     )

@@ -114,6 +114,37 @@ def test_merge_agrees_with_pandas(spark, how, hot_keys):
     assert_same_rows(merged, wanted.where(wanted.notna(), None).values.tolist())
 
 
+@pytest.mark.parametrize("hot_keys", [False, True])
+@pytest.mark.parametrize("how", joins.MERGE_KINDS)
+def test_null_keys_can_match_as_in_pandas(spark, how, hot_keys):
+    left = pd.DataFrame({"id": ["a", "a", None, "b"], "part": [None, "None", None, "x"], "mine": list("1234")})
+    right = pd.DataFrame({"id": ["a", "a", None, None], "part": [None, "", None, "x"], "yours": list("5678")})
+    sides = [frame(spark, ", ".join(f"`{c}` string" for c in side), side.to_dict("records")) for side in (left, right)]
+    merged = joins.merge_frames(sides, ["id", "part"], how, hot_keys=hot_keys, null_keys_match=True)
+    wanted = left.merge(right, on=["id", "part"], how=how)
+    assert_same_rows(merged, wanted.where(wanted.notna(), None).values.tolist())
+
+
+@pytest.mark.parametrize("listed", [0, joins.MAX_LISTED_VALUES])
+def test_rows_are_matched_alike_by_a_list_and_by_a_join(spark, monkeypatch, listed):
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", listed)
+    rows = frame(spark, "n int, key string", [(1, "a"), (2, "b"), (3, None), (4, "a")])
+    keep = joins.matcher(frame(spark, "key string", [("a",), ("a",), (None,), ("c",)]), "key")
+    assert rows_of(keep(rows)) == [(1, "a"), (4, "a")]
+
+
+def test_each_group_has_the_histogram_and_density_of_numpy(spark, draw):
+    groups = {key: np.array([draw.gauss(size, size) for _ in range(size)]) for key, size in (("a", 50), (None, 9))}
+    rows = frame(spark, "key string, v double", [(key, value) for key in groups for value in groups[key]])
+    bars, curves = histogram(rows, "v", 4, ["key"]).collect(), density_curve(rows, "v", 5, ["key"]).collect()
+    for key, values in groups.items():
+        assert [bar.row_count for bar in bars if bar.key == key] == np.histogram(values, 4)[0].tolist()
+        width = values.std(ddof=1) * len(values) ** -0.2
+        distances = (np.linspace(values.min(), values.max(), 5)[:, None] - values) / width
+        wanted = np.exp(-(distances**2) / 2).mean(axis=1) / (width * np.sqrt(2 * np.pi))
+        assert [point.density for point in curves if point.key == key] == pytest.approx(wanted)
+
+
 def test_merge_refuses_bad_requests_and_leaves_null_keys_unmatched(spark):
     side = frame(spark, "id string, v int", [(None, 1)])
     assert joins.merge_frames([side, side], "id").isEmpty()
