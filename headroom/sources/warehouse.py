@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import re
 from collections.abc import Mapping, Sequence
@@ -21,6 +22,8 @@ from headroom.sources.catalog import Sources
 from headroom.sources.schemas import SCHEMAS
 from headroom.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 # The column by whose ranges each large table is read over several connections.
 SPLIT_COLUMNS = {
     "bank_users": "user_created",
@@ -82,13 +85,17 @@ class JdbcWarehouse:
         ]
         return self._read(name, SPLIT_COLUMNS.get(name)).select(*columns)
 
-    def sql(self, query: str) -> DataFrame:
+    def sql(self, query: str, split_by: str | None = None) -> DataFrame:
         """Have the database run a query in its own dialect.
 
-        A line ``-- split by: <column>`` names a number, date or timestamp by which to read in parallel.
+        ``split_by``, or else a line ``-- split by: <column>``, names a number, date or timestamp by which to read
+        in parallel.
         """
-        split = re.search(r"^-- split by: (\w+)\s*$", query, re.MULTILINE)
-        return self._read(f"(\n{query.strip().rstrip(';')}\n) pulled", split[1] if split else None)
+        if split_by is None and (comment := re.search(r"^-- split by: (\w+)\s*$", query, re.MULTILINE)):
+            split_by = comment[1]
+        if split_by is None:
+            logger.warning("a query names no column to split by, so its whole result passes through one task")
+        return self._read(f"(\n{query.strip().rstrip(';')}\n) pulled", split_by)
 
     def _read(self, relation: str, split_by: str | None) -> DataFrame:
         ranges = self._ranges(relation, f'"{split_by}"') if split_by else None
