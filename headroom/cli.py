@@ -19,8 +19,8 @@ from headroom.plans.datasets.queries import user_lookup
 from headroom.plans.datasets.refresh import refresh
 from headroom.registry import entry_points
 from headroom.session import build_session
+from headroom.sources.outputs import publish
 from headroom.sources.schemas import SCHEMAS
-from headroom.sources.tables import store
 from headroom.sources.warehouse import warehouse_extract
 
 # The parameters by which entry points ask where to keep their tables, models and checkpoints.
@@ -70,7 +70,7 @@ def _query(collector: Collector, arguments: Namespace) -> DataFrame:
 
 def _collect(collector: Collector, arguments: Namespace) -> DataFrame:
     """Run all of a mode's queries and merge their results."""
-    return collector.collect(arguments.mode, arguments.on, arguments.how)
+    return collector.collect(arguments.mode, arguments.on, arguments.how, null_keys_match=arguments.null_keys_match)
 
 
 def _refresh(collector: Collector, arguments: Namespace) -> DataFrame:
@@ -88,7 +88,7 @@ def _run(collector: Collector, arguments: Namespace) -> DataFrame:
     function, folder = entry_points()[arguments.name], collector.settings.resolve(f"jobs/{arguments.name}")
     offered = {"policy": collector.policy, **dict.fromkeys(_FOLDER_PARAMETERS, f"{folder}/kept")}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
-    return store(function(collector.spark, collector.settings.sources, **taken), f"{folder}/result")
+    return publish(function(collector.spark, collector.settings.sources, **taken), f"{folder}/result")
 
 
 def _parser() -> ArgumentParser:
@@ -125,6 +125,7 @@ def _parser() -> ArgumentParser:
     collect.add_argument("--mode", default="training")
     collect.add_argument("--on", nargs="+", default=["user_id"], metavar="COLUMN")
     collect.add_argument("--how", choices=MERGE_KINDS, default="inner")
+    collect.add_argument("--null-keys-match", action="store_true", help="let a null key match other null keys")
 
     resumable = command("refresh", _refresh)
     resumable.add_argument("--restart", action="store_true", help="start afresh even if the last refresh is unfinished")

@@ -12,19 +12,20 @@ from headroom.operators.ranking import keep_first
 from headroom.plans.bureau.evidence import FIRST_BUREAU, SECOND_BUREAU
 
 RATINGS = tuple("ABCDEFGHIJKLMNOP")
+LATEST_FIRST = "requested_on DESC, log_id DESC"
 
 
 def latest_ratings(bureau_log: DataFrame, day: date) -> DataFrame:
     """Return each user's last ``rating`` from any bureau up to the end of ``day``."""
-    known = _rated_scores(bureau_log).where(f"date(requested_on) <= DATE '{day}'")
-    return keep_first(known, ["user_id"], "requested_on DESC, log_id DESC").select("user_id", "rating")
+    known = rated_scores(bureau_log).where(f"date(requested_on) <= DATE '{day}'")
+    return keep_first(known, ["user_id"], LATEST_FIRST).select("user_id", "rating")
 
 
 def transition_matrix(bureau_log: DataFrame) -> DataFrame:
     """Count the moves between a user's consecutive ratings from one bureau, as shares of their start."""
     bureau = f"CASE WHEN {FIRST_BUREAU} THEN 'BUREAU1' WHEN {SECOND_BUREAU} THEN 'BUREAU2' END AS bureau"
     scores = (
-        _rated_scores(bureau_log)
+        rated_scores(bureau_log)
         .selectExpr("user_id", bureau, "requested_on", "log_id", "rating")
         .where("bureau IS NOT NULL")
         .distinct()
@@ -40,6 +41,7 @@ def transition_matrix(bureau_log: DataFrame) -> DataFrame:
     )
 
 
-def _rated_scores(bureau_log: DataFrame) -> DataFrame:
+def rated_scores(bureau_log: DataFrame) -> DataFrame:
+    """Return the scores that have a user, a time and one of the `RATINGS`."""
     dated = "user_id IS NOT NULL AND requested_on IS NOT NULL"
     return bureau_log.where(f"kind = 'score' AND rating IN {RATINGS} AND {dated}")

@@ -7,10 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headroom.functions.credit import FACTOR_CAP
 from headroom.functions.dates import first_day_from
 from headroom.functions.money import cents, total_euros
-from headroom.operators.distribution import approximate_percentiles, exact_median
+from headroom.operators.distribution import approximate_percentiles, density_curve, exact_median, histogram
 from headroom.operators.frames import with_every_group
+from headroom.operators.joins import union_all
 from headroom.operators.ranking import head_and_tail
 
 # What an analyst looks for before trusting the dataset. ``copy_no`` numbers the rows of one user.
@@ -31,6 +33,12 @@ TIME_BUCKETS = {"<=5": 5, "6-90": 90, "91-179": 179, "180-365": 365, ">365": Non
 
 ALL = "ALL"
 
+# The checks that are made for each group of users.
+GROUP_CHECKS = ("high_factor", "loan_plan")
+
+# Factors are ratios of round amounts and often lie exactly on a bin's edge, give or take a rounding error.
+EDGE_TOLERANCE = 1e-9
+
 
 def check_hits(dataset: DataFrame, checks: Mapping[str, str] = CHECKS) -> DataFrame:
     """Repeat each row for every check whose condition it meets, named in ``check_name``."""
@@ -95,6 +103,26 @@ def summarize_factors(dataset: DataFrame) -> DataFrame:
     )
 
 
+def profile_groups(dataset: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give the histogram, the density curve and the `GROUP_CHECKS` for each value of each column. Pass stored rows."""
+    keys = ["group_column", "group_label"]
+    labels = ", ".join(f"'{name}', string(`{name}`)" for name in columns)
+    members = dataset.selectExpr(
+        f"stack({len(columns)}, {labels}) AS ({', '.join(keys)})",
+        "conversion_factor",
+        *(f"{CHECKS[name]} AS {name}" for name in GROUP_CHECKS),
+    )
+    ordinary = members.where(f"conversion_factor <= {FACTOR_CAP}")
+    bars = histogram(ordinary, "conversion_factor", keys=keys, edge_tolerance=EDGE_TOLERANCE)
+    hits = members.groupBy(*keys).agg(*(F.count_if(name).alias(name) for name in GROUP_CHECKS))
+    series = [
+        bars.toDF(*keys, "point_no", "x", "x_end", "user_count").withColumn("series", F.lit("histogram")),
+        density_curve(ordinary, "conversion_factor", keys=keys).withColumn("series", F.lit("density")),
+        hits.unpivot(keys, list(GROUP_CHECKS), "series", "user_count").withColumn("point_no", F.lit(1)),
+    ]
+    return union_all(series).select(*keys, "series", "point_no", "x", "x_end", "user_count", "density")
+
+
 def factor_percentiles(dataset: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     """Estimate percentiles of the factor for each product and for all together."""
     rows = dataset.selectExpr(f"explode(array(product, '{ALL}')) AS product", "conversion_factor")

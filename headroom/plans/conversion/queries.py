@@ -120,6 +120,24 @@ def factor_density(
     return density_curve(_ordinary_factors(spark, data_dir, policy), "conversion_factor", points)
 
 
+def factor_profile_by_group(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    columns: Sequence[str] = ("product", "default_reason"),
+    labels: DataFrame | None = None,
+) -> DataFrame:
+    """Review the factors of every group of users: its histogram, its density curve and two plausibility checks.
+
+    Each of ``columns`` groups the dataset on its own. ``labels`` may add columns to group by, in one row per
+    ``user_id``; users without one form the null group.
+    """
+    dataset = _study(spark, data_dir, policy).dataset()
+    if labels is not None:
+        dataset = dataset.join(labels, "user_id", "left")
+    return profile.profile_groups(materialize(dataset, "dataset"), columns)
+
+
 def factor_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Report conversion factors and exposure by product and default reason, with subtotals.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from headroom.config import Policy
 from headroom.functions.credit import conversion_factor
 from headroom.functions.dates import OPEN_END
-from headroom.operators.joins import lookup_join
+from headroom.operators.joins import lookup_join, union_all
 from headroom.operators.ranking import keep_first, number_rows
 from headroom.plans.defaults.snapshot import DEFAULT_TABLES, stored_defaults
 from headroom.plans.limits.timeline import limit_timeline
@@ -18,11 +18,12 @@ from headroom.plans.positions.daily import BALANCE_CENTS, positions_on
 from headroom.plans.repayment.agreements import (
     LOAN_BACKED_PLANS,
     PLAIN_OVERDRAFT,
+    PLANS,
     plan_loans,
     plan_records,
     tag_products,
 )
-from headroom.plans.repayment.balances import debt_on, revision_spans
+from headroom.plans.repayment.balances import debts_held_on, revision_spans
 from headroom.plans.repayment.tracker import good_rows, parse_tracker
 from headroom.sources.catalog import Sources
 from headroom.sources.scratch import materialize
@@ -91,37 +92,32 @@ class ConversionStudy:
 
     @cached_property
     def observations(self) -> DataFrame:
-        """The `references`, with all that is known of the user at the reference date and at default."""
+        """The `references`, with all that is known of the user at the reference date and at default.
+
+        The facts from all sources are stacked and aggregated by user, which takes one shuffle instead of a join each.
+        """
         days = "explode(array_distinct(array(date(reference_date), default_date, default_date - 1)))"
         wanted = self.references.selectExpr("*", f"{days} AS position_date")
+        plan_spans = revision_spans(plan_loans(self.sources), self.policy)
+        marked = self.sources["bank_users"].where("is_excluded OR preferred_limit IS NOT NULL")
+        facts = [
+            self.references,
+            positions_on(self.sources["daily_overdraft"], wanted).selectExpr("*", f"{BALANCE_CENTS} AS balance"),
+            debts_held_on(plan_spans, self.references, "default_date").select("user_id", "debt"),
+            marked.select("user_id", "is_excluded", "preferred_limit"),
+        ]
         at_reference = "FILTER (WHERE position_date = date(reference_date) AND od_enabled_flag = 1)"
         at_default = "FILTER (WHERE position_date IN (default_date, default_date - 1) AND balance IS NOT NULL)"
-        positions = (
-            positions_on(self.sources["daily_overdraft"], wanted)
-            .selectExpr("*", f"{BALANCE_CENTS} AS balance")
-            .groupBy("user_id")
-            .agg(
-                F.expr(f"max(max_amount_cents) {at_reference} AS reported_limit"),
-                F.expr(f"max(balance) {at_reference} AS balance"),
-                F.expr(f"max_by(balance, position_date) {at_default} AS overdraft_debt"),
-            )
-        )
-        plan_spans = revision_spans(plan_loans(self.sources), self.policy)
-        plan_debt = debt_on(plan_spans, self.references.select("user_id", "default_date"), "default_date")
-        return (
-            self.references.join(positions, "user_id", "left")
-            .join(plan_debt.drop("default_date"), "user_id", "left")
-            .join(self.sources["bank_users"], "user_id", "left")
-            .selectExpr(
-                *self.references.columns,
-                "coalesce(reported_limit, 0) AS reported_limit_cents",
-                "coalesce(balance, 0) AS balance_cents",
-                "coalesce(overdraft_debt, 0) AS overdraft_debt_cents",
-                "coalesce(bigint(debt * 100), 0) AS plan_debt_cents",
-                "bigint(preferred_limit * 100) AS preferred_cents",
-                "is_excluded IS TRUE AS is_excluded",
-            )
+        known = (
+            *(f"max({name}) AS {name}" for name in self.references.columns[1:]),
+            f"coalesce(max(max_amount_cents) {at_reference}, 0) AS reported_limit_cents",
+            f"coalesce(max(balance) {at_reference}, 0) AS balance_cents",
+            f"coalesce(max_by(balance, position_date) {at_default}, 0) AS overdraft_debt_cents",
+            "coalesce(bigint(sum(debt) * 100), 0) AS plan_debt_cents",
+            "bigint(max(preferred_limit) * 100) AS preferred_cents",
+            "bool_or(is_excluded) IS TRUE AS is_excluded",
         )
+        return union_all(facts).groupBy("user_id").agg(*map(F.expr, known)).where("reference_date IS NOT NULL")
 
     @cached_property
     def limits(self) -> DataFrame:
@@ -213,10 +209,19 @@ class ConversionStudy:
         Of each kind these are the first, which tells whether it was held at default, the last, which
         outranks the others, and one without a date.
         """
+        candidates = ", ".join(
+            f"IF(bool_or(product = '{plan}' AND creation_date {test}), struct('{plan}' AS kind, {day} AS day), NULL)"
+            for plan in PLANS
+            for test, day in (
+                ("IS NOT NULL", f"min(creation_date) FILTER (WHERE product = '{plan}')"),
+                ("IS NOT NULL", f"max(creation_date) FILTER (WHERE product = '{plan}')"),
+                ("IS NULL", "CAST(NULL AS TIMESTAMP_NTZ)"),
+            )
+        )
         deciding = (
-            self.plans.groupBy("user_id", "product", F.expr("creation_date IS NULL"))
-            .agg(F.expr("array_distinct(array(min(creation_date), max(creation_date))) AS dates"))
-            .selectExpr("user_id", "product", "explode(dates) AS rp_creation_date")
+            self.plans.groupBy("user_id")
+            .agg(F.expr(f"array_distinct(array_compact(array({candidates}))) AS plans"))
+            .selectExpr("user_id", "inline(plans) AS (product, rp_creation_date)")
         )
         held = observed.join(deciding, "user_id", "left").withColumn("product", F.expr(_PRODUCT_AT_DEFAULT))
         return _with_exposure(held)

@@ -13,11 +13,13 @@ from headroom.errors import UnknownModeError, UnknownQueryError
 from headroom.operators.joins import check_merge, merge_frames
 from headroom.plans.conversion.study import CONVERSION_TABLES, ConversionStudy
 from headroom.plans.datasets.live import LIVE_TABLES, live_overdrafts
-from headroom.plans.defaults.snapshot import build_snapshot
+from headroom.plans.defaults.snapshot import DEFAULT_TABLES, check_snapshot, save_snapshot
 from headroom.plans.limits.timeline import limit_timeline, scaled_intervals
 from headroom.plans.repayment.tracker import parse_tracker, publish_tracker
 from headroom.session import in_parallel
 from headroom.sources.catalog import Sources
+from headroom.sources.files import fingerprint
+from headroom.sources.outputs import ParquetOutput
 from headroom.sources.sheet import read_sheet
 from headroom.sources.tables import StoredTable
 
@@ -28,20 +30,20 @@ class Collector:
     """The stored tables and the named queries of one deployment.
 
     Datasets take their defaults from the stored snapshot and their manual plans from the published tracker.
-    Either is built first if it is missing or was built under other settings. After the sources change in place,
-    rebuild them or run a refresh.
+    Either is built first if it is missing, or if a collector built it under other settings or from other files.
+    One that was put there by its own entry point is never replaced unasked, but a stale snapshot is refused.
+    ``positions`` may name a stored table of daily positions, from which the live portfolio reads a single day.
     """
 
-    def __init__(self, spark: SparkSession, settings: Settings) -> None:
+    def __init__(self, spark: SparkSession, settings: Settings, positions: str | None = None) -> None:
         self.spark = spark
+        self.positions = positions
         self.settings = settings
         self.policy = settings.policy
         self.sources = Sources(spark, settings.sources)
-        self.snapshot = self._table("default_snapshot")
-        self.tracker = self._table("plan_tracker/published")
-        self.quarantine = self._table("plan_tracker/quarantine")
-        self._snapshot_basis = repr((settings.sources, settings.policy))
-        self._tracker_basis = repr((settings.sources, settings.tracker_sheet))
+        self.snapshot = StoredTable(spark, settings.resolve("default_snapshot"))
+        self.tracker = self._output("plan_tracker/published")
+        self.quarantine = self._output("plan_tracker/quarantine")
         self._snapshot_lock, self._tracker_lock = Lock(), Lock()
         self._built_in: dict[str, Callable[[], DataFrame]] = {
             "conversion_dataset": self.conversion_dataset,
@@ -51,13 +53,14 @@ class Collector:
 
     def rebuild_snapshot(self, **note: object) -> None:
         """Replace the stored default snapshot."""
-        self.snapshot.replace(build_snapshot(self.sources, self.policy), basis=self._snapshot_basis, **note)
+        save_snapshot(self.snapshot, self.sources, self.policy, basis=repr(self.policy), **note)
 
     def ingest_tracker(self, sheet: str | None = None, **note: object) -> None:
         """Replace the published manual plans, from a CSV file if one is named and else from the sources."""
-        sheet = sheet or self.settings.tracker_sheet
+        if sheet is None:
+            sheet, note = self.settings.tracker_sheet, {"files": self._tracker_files(), **note}
         records = read_sheet(self.spark, sheet) if sheet else self.sources["plan_tracker"]
-        publish_tracker(parse_tracker(records), self.tracker, self.quarantine, basis=self._tracker_basis, **note)
+        publish_tracker(parse_tracker(records), self.tracker, self.quarantine, **note)
 
     def conversion_dataset(self) -> DataFrame:
         """Return the modelling dataset of defaulted users."""
@@ -72,7 +75,7 @@ class Collector:
     def inference_dataset(self) -> DataFrame:
         """Return the model inputs of every overdraft that is live at the as-of date."""
         self.sources.require(*LIVE_TABLES)
-        return live_overdrafts(self.sources, self._defaults(), self.policy).drop("defaulted")
+        return live_overdrafts(self.sources, self._defaults(), self.policy, self.positions).drop("defaulted")
 
     def find_query(self, mode: str, name: str) -> Callable[[], DataFrame]:
         """Return the function behind a query, or raise if there is none. No data is read."""
@@ -96,11 +99,17 @@ class Collector:
         return table.read()
 
     def store_merge(
-        self, mode: str, names: Sequence[str], on: str | Sequence[str], how: str, **note: object
+        self,
+        mode: str,
+        names: Sequence[str],
+        on: str | Sequence[str],
+        how: str,
+        null_keys_match: bool = False,
+        **note: object,
     ) -> DataFrame:
         """Merge stored raw results in the given order into the mode's processed folder."""
         results, table = [self.raw_table(mode, name).read() for name in names], self.merged_table(mode)
-        table.replace(merge_frames(results, on, how, hot_keys=True), **note)
+        table.replace(merge_frames(results, on, how, hot_keys=True, null_keys_match=null_keys_match), **note)
         return table.read()
 
     def collect(
@@ -109,6 +118,7 @@ class Collector:
         on: str | Sequence[str] = "user_id",
         how: str = "inner",
         names: Sequence[str] | None = None,
+        null_keys_match: bool = False,
     ) -> DataFrame:
         """Store the result of each of a mode's queries, or of ``names``, then merge and store them all."""
         names = self.mode(mode).queries if names is None else names
@@ -116,7 +126,7 @@ class Collector:
         for name in names:
             self.find_query(mode, name)
         in_parallel(self.spark, lambda name: self.store_query(mode, name), dict.fromkeys(names))
-        return self.store_merge(mode, names, on, how)
+        return self.store_merge(mode, names, on, how, null_keys_match)
 
     def mode(self, name: str) -> Mode:
         """Return a mode of the settings."""
@@ -124,30 +134,36 @@ class Collector:
             raise UnknownModeError(f"the modes are {list(self.settings.modes)}, not {name!r}")
         return self.settings.modes[name]
 
-    def raw_table(self, mode: str, name: str) -> StoredTable:
-        """Return the table that keeps one query's result."""
-        return self._table(f"{self.mode(mode).raw}/{name}")
+    def raw_table(self, mode: str, name: str) -> ParquetOutput:
+        """Return the folder that keeps one query's result."""
+        return self._output(f"{self.mode(mode).raw}/{name}")
 
-    def merged_table(self, mode: str) -> StoredTable:
-        """Return the table that keeps a mode's merged dataset."""
-        return self._table(f"{self.mode(mode).processed}/{MERGED}")
+    def merged_table(self, mode: str) -> ParquetOutput:
+        """Return the folder that keeps a mode's merged dataset."""
+        return self._output(f"{self.mode(mode).processed}/{MERGED}")
 
-    def _table(self, path: str) -> StoredTable:
-        return StoredTable(self.spark, self.settings.resolve(path))
+    def _output(self, path: str) -> ParquetOutput:
+        return ParquetOutput(self.spark, self.settings.resolve(path))
 
     def _defaults(self) -> DataFrame:
         with self._snapshot_lock:
-            if _needs_building(self.snapshot, self._snapshot_basis):
+            if not self.snapshot.exists():
                 self.rebuild_snapshot()
+            else:
+                note, files = self.snapshot.note(), self.sources.fingerprint(*DEFAULT_TABLES)
+                if "basis" not in note:
+                    check_snapshot(self.snapshot, files, self.policy)
+                elif (note["basis"], note.get("files")) != (repr(self.policy), files):
+                    self.rebuild_snapshot()
         return self.snapshot.read().select("user_id", "default_date", "default_reason").distinct()
 
     def _manual_plans(self) -> DataFrame:
         with self._tracker_lock:
-            if _needs_building(self.tracker, self._tracker_basis):
+            note = self.tracker.note()
+            if not self.tracker.exists() or ("files" in note and note["files"] != self._tracker_files()):
                 self.ingest_tracker()
         return self.tracker.read()
 
-
-def _needs_building(table: StoredTable, basis: str) -> bool:
-    """A table without a basis was put there on purpose, by its own entry point, and is used as it is."""
-    return not table.exists() or table.note().get("basis", basis) != basis
+    def _tracker_files(self) -> int:
+        sheet = self.settings.tracker_sheet
+        return fingerprint(self.spark, sheet) if sheet else self.sources.fingerprint("plan_tracker")

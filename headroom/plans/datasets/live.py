@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,27 +11,25 @@ from headroom.plans.bureau.ratings import latest_ratings
 from headroom.plans.defaults.snapshot import DEFAULT_TABLES
 from headroom.plans.limits.history import find_borrowers
 from headroom.plans.limits.timeline import closing_limits
-from headroom.plans.positions.daily import BALANCE_CENTS, all_positions
+from headroom.plans.positions.daily import BALANCE_CENTS, positions_of_day
 from headroom.sources.catalog import Sources
 
 LIVE_TABLES = (*DEFAULT_TABLES, "daily_overdraft")
 
 
-def live_overdrafts(sources: Sources, defaults: DataFrame, policy: Policy) -> DataFrame:
+def live_overdrafts(sources: Sources, defaults: DataFrame, policy: Policy, positions: str | None = None) -> DataFrame:
     """Describe every overdraft that is enabled and not in default at the end of the as-of day.
 
     ``defaults`` has one row per user. The last column, ``defaulted``, tells whether the user goes on to
-    default by the cutoff: it is the outcome, and must not be used as an input.
+    default by the cutoff: it is the outcome, and must not be used as an input. ``positions`` may name a stored
+    table of them.
     """
-    day, next_day = policy.as_of, policy.as_of + timedelta(days=1)
-    snapshots = sources["daily_overdraft"].where(
-        f"end_time >= TIMESTAMP_NTZ '{day}' AND end_time < TIMESTAMP_NTZ '{next_day}'"
-    )
+    day = policy.as_of
     limit, balance = "IF(limit_cents = 0, max_amount_cents, limit_cents)", f"coalesce({BALANCE_CENTS}, 0)"
     return (
         closing_limits(sources, day)
         .join(find_borrowers(sources), "user_id")
-        .join(all_positions(snapshots).where("od_enabled_flag = 1"), "user_id", "left")
+        .join(positions_of_day(sources, day, positions).where("od_enabled_flag = 1"), "user_id", "left")
         .join(defaults, "user_id", "left")
         .join(latest_ratings(sources["bureau_log"], day), "user_id", "left")
         .where(f"""enabled = 1 AND {limit} > 0 AND is_excluded IS NOT TRUE

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from headroom.config import DEFAULT_POLICY, Policy, Settings
 from headroom.errors import UnknownModeError, UnknownQueryError
-from headroom.operators.joins import lookup_join, merge_frames, union_all
+from headroom.operators.joins import lookup_join, matcher, merge_frames, union_all
 from headroom.plans.conversion.study import CONVERSION_TABLES, ConversionStudy
+from headroom.plans.datasets.behaviour import behaviour_features
 from headroom.plans.datasets.collector import Collector
 from headroom.plans.datasets.live import LIVE_TABLES, default_rates, live_overdrafts, stability_index
 from headroom.plans.datasets.refresh import refresh
@@ -19,7 +20,8 @@ from headroom.plans.defaults.snapshot import find_defaults
 from headroom.plans.limits.timeline import limit_timeline, scaled_intervals
 from headroom.session import in_parallel
 from headroom.sources.catalog import Sources
-from headroom.sources.scratch import scratch_folder
+from headroom.sources.outputs import publish
+from headroom.sources.scratch import materialize, scratch_folder
 
 # A deployment's smoke test: every query on offer, and one wrong request of each kind.
 SMOKE_REQUESTS = (
@@ -30,6 +32,10 @@ SMOKE_REQUESTS = (
     ("scoring", "limit_intervals"),
 )
 
+# The logs whose rows name their user, and those in which the rows that meet a condition do not.
+_KEYED_BY_USER = ("bank_users", "limit_history", "daily_overdraft", "arrears", "bureau_log")
+_PARTLY_KEYED_BY_USER = {"collection_log": "feed <=> 'action_v2'", "ledger_txn": "book <=> 'loan'"}
+
 
 def conversion_dataset(
     spark: SparkSession,
@@ -56,9 +62,33 @@ def inference_dataset(
     *,
     as_of: date | None = None,
     output: str | None = None,
+    positions: str | None = None,
+) -> DataFrame:
+    """Store the limit, balance, utilization, age and rating of every live overdraft in the inference folder.
+
+    ``positions`` may name the table that ``daily_positions`` keeps, which saves scanning all years of snapshots.
+    """
+    collector = _collector(spark, data_dir, policy.but(as_of=as_of), output, positions)
+    return collector.store_query("inference", "inference_dataset")
+
+
+def risk_drivers(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, *, output: str | None = None
 ) -> DataFrame:
-    """Store the limit, balance, utilization, age and rating of every live overdraft in the inference folder."""
-    return _collector(spark, data_dir, policy.but(as_of=as_of), output).store_query("inference", "inference_dataset")
+    """Store each training and live user's utilization, arrears and dunning over the past year, and their rating.
+
+    Training users are observed on their reference date and live ones on the as-of date. Both sets get the same
+    features from earlier events only, as ``risk_drivers`` in their mode's processed folder.
+    """
+    settings = Settings(data_dir, output or scratch_folder(spark, "features"), policy)
+    training, live = _training_and_live(spark, data_dir, policy)
+    observed = training.selectExpr("'training' AS run_mode", "user_id", "date(reference_date) AS observed_on").union(
+        live.selectExpr("'inference'", "user_id", f"DATE '{policy.as_of}'")
+    )
+    features = behaviour_features(Sources(spark, data_dir), materialize(observed, "observed"), policy)
+    features = materialize(features, "features")
+    folders = {mode: settings.resolve(f"{settings.modes[mode].processed}/risk_drivers") for mode in settings.modes}
+    return union_all(publish(features.where(f"run_mode = '{mode}'"), folder) for mode, folder in folders.items())
 
 
 def training_set_inner(
@@ -120,16 +150,20 @@ def user_lookup(
 ) -> DataFrame:
     """Give the training rows of the listed users, or else of those on the analysts' watch list.
 
-    Every result hangs on a user's primary limit changes, so narrowing those narrows all later steps.
+    The logs are narrowed to those users as they are read. Rows that find their user only through an account or a loan
+    stay for their joins to drop.
     """
     sources = Sources(spark, data_dir)
     sources.require(*CONVERSION_TABLES)
-    changes = sources["limit_history"]
     if user_ids is None:
-        changes = lookup_join(changes, sources["bank_users"].where("is_watched"), ["user_id"], "left_semi")
+        users = sources["bank_users"].where("is_watched")
     else:
-        changes = changes.where(F.col("user_id").isin(list(user_ids)))
-    sources = sources.replacing(limit_history=changes)
+        users = spark.range(1).select(F.explode(F.lit(list(user_ids)).cast("array<string>")).alias("user_id"))
+    theirs = matcher(users, "user_id")
+    narrowed = {name: theirs(sources[name]) for name in _KEYED_BY_USER}
+    for name, indirect in _PARTLY_KEYED_BY_USER.items():
+        narrowed[name] = theirs(sources[name].where(f"NOT {indirect}")).union(sources[name].where(indirect))
+    sources = sources.replacing(**narrowed)
     intervals = scaled_intervals(limit_timeline(sources), policy.primary_scale)
     return lookup_join(intervals, ConversionStudy.from_sources(sources, policy).dataset(), ["user_id"], "left")
 
@@ -157,8 +191,10 @@ def default_rate_by_rating(spark: SparkSession, data_dir: str, policy: Policy =
     return default_rates(live_overdrafts(sources, find_defaults(sources, policy), policy))
 
 
-def _collector(spark: SparkSession, data_dir: str, policy: Policy, output: str | None) -> Collector:
-    return Collector(spark, Settings(data_dir, output or scratch_folder(spark, "datasets"), policy))
+def _collector(
+    spark: SparkSession, data_dir: str, policy: Policy, output: str | None, positions: str | None = None
+) -> Collector:
+    return Collector(spark, Settings(data_dir, output or scratch_folder(spark, "datasets"), policy), positions)
 
 
 def _answer(collector: Collector, mode: str, name: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 
 from headroom.errors import InputError
 from headroom.operators.joins import union_all
+from headroom.plans.conversion.study import CONVERSION_TABLES
 from headroom.plans.datasets.collector import Collector
+from headroom.sources.outputs import ParquetOutput
 from headroom.sources.tables import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -22,12 +24,12 @@ class Stage(NamedTuple):
     """One step of a refresh: its table, and a function that replaces it, keeping its arguments as a note."""
 
     name: str
-    table: StoredTable
+    table: StoredTable | ParquetOutput
     build: Callable[..., object]
 
 
 def refresh(collector: Collector, stop_after: str | None = None, restart: bool = False) -> DataFrame:
-    """Store every stage in order, or finish a refresh of the same settings that stopped part of the way.
+    """Store every stage in order, or finish a refresh of the same settings and files that stopped part of the way.
 
     A stage's completion is recorded in the very write that publishes its table, so a half-written stage does
     not count and is done again. ``restart`` ignores the progress of an unfinished refresh.
@@ -39,7 +41,7 @@ def refresh(collector: Collector, stop_after: str | None = None, restart: bool =
     if stop_after is not None and stop_after not in names:
         raise InputError(f"the stages are {names}, not {stop_after!r}")
 
-    settings = repr(collector.settings)
+    settings = repr((collector.settings, collector.sources.fingerprint(*CONVERSION_TABLES)))
     done = _completed(stages, settings)
     if restart or len(done) == len(stages):
         done = []

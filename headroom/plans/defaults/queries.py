@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from headroom.config import DEFAULT_POLICY, Policy
 from headroom.operators.frames import as_text
 from headroom.plans.defaults import reports, triggers
-from headroom.plans.defaults.snapshot import advance_defaults, build_snapshot, find_defaults
+from headroom.plans.defaults.snapshot import advance_defaults, build_snapshot, find_defaults, save_snapshot
 from headroom.plans.defaults.write_offs import borrowers_written_off_loans, net_overdraft_write_offs
 from headroom.plans.limits.history import LIMIT_TABLES, find_borrowers
 from headroom.sources.catalog import Sources
+from headroom.sources.outputs import publish
 from headroom.sources.scratch import scratch_folder
-from headroom.sources.tables import KeyedTable, store
+from headroom.sources.tables import KeyedTable, StoredTable
 
 LOAN_TABLES = ("code_book", "loan_history", "ledger_txn")
 
@@ -32,16 +33,17 @@ def default_snapshot(
 
     ``as_of`` overrides the policy's date. The table at ``target`` stays readable until the new one is complete.
     """
-    snapshot = build_snapshot(Sources(spark, data_dir), policy.but(as_of=as_of))
-    return store(snapshot, target or scratch_folder(spark, "snapshot"))
+    table = StoredTable(spark, target or scratch_folder(spark, "snapshot"))
+    save_snapshot(table, Sources(spark, data_dir), policy.but(as_of=as_of))
+    return table.read()
 
 
 def default_snapshot_as_text(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, target: str | None = None
 ) -> DataFrame:
-    """Export the default snapshot with text in every column, as its readers in the warehouse expect it."""
+    """Export the default snapshot as Parquet with text in every column, as its readers in the warehouse expect it."""
     snapshot = build_snapshot(Sources(spark, data_dir), policy)
-    return store(as_text(snapshot), target or scratch_folder(spark, "export"))
+    return publish(as_text(snapshot), target or f"{scratch_folder(spark, 'export')}/default_snapshot")
 
 
 def default_snapshot_upsert(

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from headroom.config import Policy
+from headroom.errors import InputError
 from headroom.plans.defaults import triggers
 from headroom.plans.limits.history import INSTRUMENTS, LIMIT_TABLES, find_borrowers
 from headroom.sources.catalog import Sources
 from headroom.sources.scratch import materialize
-from headroom.sources.tables import KeyedTable
+from headroom.sources.tables import KeyedTable, StoredTable
 
 DEFAULT_TABLES = (
     *LIMIT_TABLES,
@@ -85,6 +86,21 @@ def build_snapshot(sources: Sources, policy: Policy) -> DataFrame:
     return with_default(repeated)
 
 
+def save_snapshot(table: StoredTable, sources: Sources, policy: Policy, **note: object) -> None:
+    """Replace a stored snapshot, recording how far it reaches and from which files it was built."""
+    files = sources.fingerprint(*DEFAULT_TABLES)
+    table.replace(build_snapshot(sources, policy), cutoff=str(policy.cutoff), files=files, **note)
+
+
+def check_snapshot(table: StoredTable, files: int, policy: Policy) -> None:
+    """Refuse a stored snapshot that ends before the as-of date or was not built from these source files."""
+    note = table.note()
+    if note.get("cutoff", "") < str(policy.as_of):
+        raise InputError(f"{table.path} ends on {note.get('cutoff')}, before {policy.as_of}; rebuild it")
+    if note["files"] != files:
+        raise InputError(f"the source files have changed since {table.path} was built; rebuild it")
+
+
 def advance_defaults(table: KeyedTable, defaults: DataFrame) -> DataFrame:
     """Bring a table with one row per user in line with ``defaults``, and report each user's change.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.config import DEFAULT_POLICY, Policy
+from headroom.operators.joins import merge_frames
 from headroom.plans.limits.audits import audit_migration, coverage_gaps, monthly_changes
 from headroom.plans.limits.history import (
     LIMIT_TABLES,
@@ -14,7 +15,7 @@ from headroom.plans.limits.history import (
     unify_history,
 )
 from headroom.plans.limits.incremental import IntervalStore
-from headroom.plans.limits.timeline import instrument_limits, limit_timeline, scaled_intervals
+from headroom.plans.limits.timeline import instrument_limits, limit_timeline, opened_overdrafts, scaled_intervals
 from headroom.sources.catalog import Sources
 from headroom.sources.deliveries import split_by_arrival
 from headroom.sources.scratch import scratch_folder
@@ -106,6 +107,23 @@ def limit_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_gaps(limit_timeline(Sources(spark, data_dir)))
 
 
+def origination_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the default snapshot and the modelling dataset disagree on when an overdraft was opened.
+
+    The snapshot counts every enabling change, the dataset only those that took effect. One row per user and
+    instrument, an unknown instrument included, with the ``outcome`` same, later or snapshot_only.
+    """
+    sources, key = Sources(spark, data_dir), ["user_id", "instrument_id"]
+    sides = [per_origination(find_borrowers(sources)).select(*key, "creation_date"), opened_overdrafts(sources)]
+    return merge_frames(sides, key, "outer", null_keys_match=True).selectExpr(
+        *key,
+        "creation_date_x AS snapshot_creation_date",
+        "creation_date_y AS dataset_creation_date",
+        """CASE WHEN creation_date_y IS NULL THEN 'snapshot_only'
+                WHEN creation_date_y = creation_date_x THEN 'same' ELSE 'later' END AS outcome""",
+    )
+
+
 def limit_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many limits were opened, raised, cut and withdrawn each month, and by how much.
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from headroom.functions.dates import OPEN_END, TICK
 from headroom.operators.joins import lookup_join
@@ -93,6 +94,12 @@ def instrument_limits(timeline: DataFrame, bank_users: DataFrame) -> DataFrame:
     )
 
 
+def opened_overdrafts(sources: Sources) -> DataFrame:
+    """Return, as ``creation_date``, the start of the first enabled interval of each user and instrument."""
+    enabled = instrument_limits(limit_timeline(sources), sources["bank_users"]).where("enabled = 1")
+    return enabled.groupBy("user_id", "instrument_id").agg(F.expr("min(rev_timestamp) AS creation_date"))
+
+
 def booked_limits(timeline: DataFrame) -> DataFrame:
     """Return ``limit_cents`` from ``valid_from`` to ``valid_to``, with no instant covered twice.
 

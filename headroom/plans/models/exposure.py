@@ -39,10 +39,15 @@ def forecast_exposure(live: DataFrame, store: ModelStore) -> DataFrame:
     )
 
 
-def forecast_errors(forecasts: DataFrame, dataset: DataFrame) -> DataFrame:
-    """Compare, per band, the forecasts of the users who went on to default with what they then owed."""
+def forecast_errors(forecasts: DataFrame, exposures: DataFrame) -> DataFrame:
+    """Compare, per band, the forecasts of the users who went on to default with what they then owed.
+
+    Of several products held at default the last in the order OD, RP_0, RP_1, RP_2 counts, since that is where the
+    debt has moved.
+    """
+    owed = exposures.groupBy("user_id").agg(F.expr("max_by(ead, product) AS ead"))
     return (
-        forecasts.join(dataset.select("user_id", "ead"), "user_id")
+        forecasts.join(owed, "user_id")
         .groupBy("band")
         .agg(
             F.expr("count(*) AS user_count"),

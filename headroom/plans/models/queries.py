@@ -11,12 +11,12 @@ from headroom.operators.joins import union_all
 from headroom.plans.conversion.study import ConversionStudy
 from headroom.plans.datasets.live import LIVE_TABLES, live_overdrafts
 from headroom.plans.defaults.snapshot import find_defaults
-from headroom.plans.models import exposure, factor, probability, segments
+from headroom.plans.models import exposure, factor, loss, probability, segments
 from headroom.plans.models.store import ModelStore
 from headroom.plans.positions.daily import load_positions
 from headroom.sources.catalog import Sources
+from headroom.sources.outputs import publish
 from headroom.sources.scratch import materialize, scratch_folder
-from headroom.sources.tables import store
 
 TEST_FROM = date(2024, 1, 1)
 
@@ -84,7 +84,7 @@ def exposure_forecast(
     model = ModelStore(spark, settings.resolve("models/pooled_factors"))
     exposure.fit_pooled_factors(study.dataset(), policy.as_of, model)
     forecasts = exposure.forecast_exposure(live_overdrafts(study.sources, study.defaults, policy), model)
-    return store(forecasts, settings.resolve(f"{settings.modes['inference'].processed}/exposure_forecast"))
+    return publish(forecasts, settings.resolve(f"{settings.modes['inference'].processed}/exposure_forecast"))
 
 
 def exposure_backtest(
@@ -92,13 +92,13 @@ def exposure_backtest(
 ) -> DataFrame:
     """Check the exposure forecasts against what the users who defaulted after the as-of date really owed.
 
-    One row per utilization band. None of these defaults went into the factors.
+    One row per utilization band. None of these defaults went into the factors, and they count whether or not the
+    modelling dataset would admit them.
     """
     study, model = ConversionStudy.from_sources(Sources(spark, data_dir), policy), _model_store(spark, folder)
-    dataset = materialize(study.dataset(), "dataset")
-    exposure.fit_pooled_factors(dataset, policy.as_of, model)
+    exposure.fit_pooled_factors(study.dataset(), policy.as_of, model)
     forecasts = exposure.forecast_exposure(live_overdrafts(study.sources, study.defaults, policy), model)
-    return exposure.forecast_errors(forecasts, dataset)
+    return exposure.forecast_errors(forecasts, study.exposures())
 
 
 def default_probability(
@@ -113,6 +113,26 @@ def default_probability(
     return probability.predict(rows, model)
 
 
+def expected_loss(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, folder: str | None = None
+) -> DataFrame:
+    """Give each live overdraft's expected one-year loss, and keep the result in the inference folder.
+
+    It is the product of `default_probability`, `exposure_forecast` and the loss rate of past defaults.
+    """
+    settings = Settings(data_dir, folder or scratch_folder(spark, "loss"), policy)
+    study = ConversionStudy.from_sources(Sources(spark, data_dir), policy)
+    dataset = materialize(study.dataset(), "dataset")
+    live = materialize(live_overdrafts(study.sources, study.defaults, policy), "live")
+    factors, odds = (ModelStore(spark, settings.resolve(f"models/{name}")) for name in ("pooled_factors", "default"))
+    exposure.fit_pooled_factors(dataset, policy.as_of, factors)
+    examples = probability.examples(live)
+    probability.fit(examples, odds)
+    rate = loss.loss_rate(dataset, study.sources["ledger_txn"], policy.as_of)
+    losses = loss.expected_losses(probability.predict(examples, odds), exposure.forecast_exposure(live, factors), rate)
+    return publish(losses, settings.resolve(f"{settings.modes['inference'].processed}/expected_loss"))
+
+
 def usage_segments(
     spark: SparkSession, data_dir: str, folder: str | None = None, count: int = 5, positions: str | None = None
 ) -> DataFrame:

@@ -18,6 +18,7 @@ FEATURES = ("mean_utilization", "peak_utilization", "over_limit_share")
 
 # Centres that move less than this in a step have settled.
 TOLERANCE = 1e-4
+MAX_STEPS = 300
 
 Point = list[float]
 
@@ -60,12 +61,13 @@ def assign(users: DataFrame, store: ModelStore) -> DataFrame:
 
 def _settle(users: DataFrame, centres: list[Point]) -> list[Point]:
     """Take k-means steps until the centres rest; drop unused ones and order the others by their users."""
-    while True:
+    for _ in range(MAX_STEPS):
         mean = F.expr(f"array({', '.join(f'avg({name})' for name in FEATURES)})")
         means = dict(users.groupBy(F.expr(_nearest(centres))).agg(mean).collect())
         if all(math.dist(centres[segment], point) < TOLERANCE for segment, point in means.items()):
             return [centres[segment] for segment in sorted(means, key=means.get)]
         centres = list(means.values())
+    raise ArithmeticError(f"the segments did not settle in {MAX_STEPS} steps")
 
 
 def _farthest(users: DataFrame, centres: Sequence[Point]) -> Point | None:

@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.operators.joins import likely_matches
+from headroom.operators.joins import likely_matches, lookup_join
 from headroom.operators.ranking import keep_first
 from headroom.sources.catalog import Sources
-from headroom.sources.tables import MonthlyTable
+from headroom.sources.tables import DailyTable
 
 KEY = ["user_id", "position_date"]
 
@@ -52,19 +52,27 @@ def load_positions(spark: SparkSession, data_dir: str, stored: str | None = None
     return PositionTable(spark, stored).read() if stored else all_positions(Sources(spark, data_dir)["daily_overdraft"])
 
 
+def positions_of_day(sources: Sources, day: date, stored: str | None = None) -> DataFrame:
+    """Return one day's positions. From the `PositionTable` at ``stored`` that takes no scan of the other months."""
+    if stored:
+        return PositionTable(sources.spark, stored).read_days([day])
+    return winning_rows(day_rows(sources["daily_overdraft"]).where(f"position_date = DATE '{day}'"))
+
+
 def positions_on(daily_overdraft: DataFrame, wanted: DataFrame) -> DataFrame:
     """Return the positions for distinct ``user_id`` and ``position_date``, with the other ``wanted`` columns.
 
-    The snapshots are narrowed to those days first, so the rest of the largest table is never shuffled.
+    A Bloom filter spares most other snapshots the join, and however full it is, none of them reaches the window.
     """
-    return winning_rows(likely_matches(day_rows(daily_overdraft), wanted, KEY)).join(wanted, KEY)
+    return winning_rows(lookup_join(likely_matches(day_rows(daily_overdraft), wanted, KEY), wanted, KEY))
 
 
 def positions_between(daily_overdraft: DataFrame, wanted: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """Return the positions in one period per ``user_id`` of ``wanted``, with its other columns."""
-    months = f"explode(sequence(trunc({first_day}, 'MM'), {last_day}, INTERVAL 1 MONTH)) AS month"
+    """Return the positions in the period of each row of ``wanted``, a few per ``user_id``, with its other columns."""
+    key, month = ["user_id", "month"], f"explode(sequence(trunc({first_day}, 'MM'), {last_day}, INTERVAL 1 MONTH))"
+    months = wanted.selectExpr("user_id", f"{month} AS month")
     rows = day_rows(daily_overdraft).selectExpr("*", "trunc(position_date, 'MM') AS month")
-    near = likely_matches(rows, wanted.selectExpr("user_id", months), ["user_id", "month"]).drop("month")
+    near = lookup_join(likely_matches(rows, months, key), months, key, "left_semi").drop("month")
     return winning_rows(near).join(wanted, "user_id").where(f"position_date BETWEEN {first_day} AND {last_day}")
 
 
@@ -73,7 +81,7 @@ def usable_positions(positions: DataFrame) -> DataFrame:
     return positions.where(USABLE).selectExpr("*", f"{BALANCE_CENTS} AS balance_cents")
 
 
-class PositionTable(MonthlyTable):
+class PositionTable(DailyTable):
     """The stored positions. The result is the same whatever the order, size or repetition of the loads."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:

@@ -9,8 +9,8 @@ from headroom.plans.quality.faults import RULES, count_faults, faulty_rows
 from headroom.plans.quality.keys import find_heavy_users, find_orphans
 from headroom.session import in_parallel
 from headroom.sources.catalog import Sources
+from headroom.sources.outputs import ParquetOutput
 from headroom.sources.scratch import materialize, scratch_folder
-from headroom.sources.tables import StoredTable
 
 
 def source_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def source_validation(spark: SparkSession, data_dir: str, quarantine: str | None
     def set_aside(name: str) -> None:
         # A clean table is not read a second time, but its earlier quarantine is still emptied.
         suspects = sources[name] if bad_rows[name] else sources[name].where("false")
-        StoredTable(spark, f"{quarantine}/{name}").replace(faulty_rows(suspects, RULES[name]))
+        ParquetOutput(spark, f"{quarantine}/{name}").replace(faulty_rows(suspects, RULES[name]))
 
     in_parallel(spark, set_aside, RULES)
     return report

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.functions.dates import OPEN_END
-from headroom.operators.joins import splittable_join
+from headroom.operators.joins import matcher, splittable_join
 from headroom.sources.catalog import Sources
 
 PLAN_TABLES = ("bank_users", "collection_log", "code_book", "loan_history")
 
 PLAIN_OVERDRAFT = "OD"
+PLANS = ("RP_0", "RP_1", "RP_2")
 
 # Under these plans the debt has moved from the overdraft to a loan account.
 LOAN_BACKED_PLANS = ("RP_1", "RP_2")
@@ -20,7 +21,7 @@ LOAN_BACKED_PLANS = ("RP_1", "RP_2")
 def plan_loans(sources: Sources) -> DataFrame:
     """Return the revisions of the loans that are repayment plans."""
     codes = sources["code_book"].where("kind = 'loan' AND product = 'repayment_plans'")
-    return sources["loan_history"].join(codes.selectExpr("code_name AS loan_name"), "loan_name", "left_semi")
+    return matcher(codes.selectExpr("code_name AS loan_name"), "loan_name")(sources["loan_history"])
 
 
 def plan_records(sources: Sources, tracker: DataFrame) -> DataFrame:

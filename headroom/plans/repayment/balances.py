@@ -42,18 +42,18 @@ def daily_debt(spans: DataFrame) -> DataFrame:
     return days.select("user_id", "balance_date", "outstanding_balance_eur")
 
 
+def debts_held_on(spans: DataFrame, wanted: DataFrame, day: str) -> DataFrame:
+    """Repeat the ``wanted`` rows, a few per user, with the ``debt`` of each revision that holds on their ``day``."""
+    return lookup_join(spans, wanted, ["user_id"]).where(f"{day} BETWEEN first_day AND last_day")
+
+
 def debt_on(spans: DataFrame, wanted: DataFrame, day: str) -> DataFrame:
     """Add the user's total ``debt`` on ``day`` to the ``wanted`` rows, a few distinct ones per user.
 
     A row whose day has no revision at all is left out.
     """
-    totals = spans.groupBy("user_id", "first_day", "last_day").agg(F.expr("sum(debt) AS debt"))
-    return (
-        lookup_join(totals, wanted, ["user_id"])
-        .where(f"{day} BETWEEN first_day AND last_day")
-        .groupBy(*wanted.columns)
-        .agg(F.expr("CAST(sum(debt) AS DECIMAL(18,2)) AS debt"))
-    )
+    held = debts_held_on(spans, wanted, day)
+    return held.groupBy(*wanted.columns).agg(F.expr("CAST(sum(debt) AS DECIMAL(18,2)) AS debt"))
 
 
 def doubled_revisions(spans: DataFrame) -> DataFrame:

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headroom.config import DEFAULT_POLICY, Policy
 from headroom.plans.limits.history import LIMIT_TABLES
-from headroom.plans.limits.timeline import instrument_limits, limit_timeline
+from headroom.plans.limits.timeline import opened_overdrafts
 from headroom.plans.repayment.agreements import PLAN_TABLES, plan_loans, plan_records, tag_products
 from headroom.plans.repayment.balances import daily_debt, doubled_revisions, revision_spans
 from headroom.plans.repayment.tracker import good_rows, parse_tracker, publish_tracker
 from headroom.sources.catalog import Sources
+from headroom.sources.outputs import ParquetOutput
 from headroom.sources.scratch import materialize, scratch_folder
 from headroom.sources.sheet import read_sheet
-from headroom.sources.tables import StoredTable
 
 
 def plan_tracker_ingest(
@@ -27,7 +26,7 @@ def plan_tracker_ingest(
     records = read_sheet(spark, sheet) if sheet else Sources(spark, data_dir)["plan_tracker"]
     parsed = materialize(parse_tracker(records), "records")
     folder = folder or scratch_folder(spark, "tracker")
-    publish_tracker(parsed, StoredTable(spark, f"{folder}/published"), StoredTable(spark, f"{folder}/quarantine"))
+    publish_tracker(parsed, ParquetOutput(spark, f"{folder}/published"), ParquetOutput(spark, f"{folder}/quarantine"))
     return parsed.drop("csv_record")
 
 
@@ -46,12 +45,7 @@ def product_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sources = Sources(spark, data_dir)
     sources.require(*LIMIT_TABLES, *PLAN_TABLES, "plan_tracker")
-    overdrafts = (
-        instrument_limits(limit_timeline(sources), sources["bank_users"])
-        .where("enabled = 1")
-        .groupBy("user_id", "instrument_id")
-        .agg(F.expr("min(rev_timestamp) AS creation_date"))
-    )
+    overdrafts = opened_overdrafts(sources)
     return tag_products(overdrafts, _distinct_plans(sources))
 
 

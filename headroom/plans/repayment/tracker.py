@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from headroom.functions.dates import parse_day_first
 from headroom.functions.text import csv_fields
 from headroom.operators.frames import with_costly_column
-from headroom.sources.tables import StoredTable
+from headroom.sources.outputs import ParquetOutput
 
 # The sheet's columns, in order.
 LAYOUT = ("index", "status", "user_id", "reason", "created_at")
@@ -33,7 +33,7 @@ def good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NULL").drop("problem", "csv_record")
 
 
-def publish_tracker(parsed: DataFrame, published: StoredTable, quarantine: StoredTable, **note: object) -> None:
+def publish_tracker(parsed: DataFrame, published: ParquetOutput, quarantine: ParquetOutput, **note: object) -> None:
     """Store the good rows, and the others with their raw record and problem for someone to correct.
 
     The good rows go last, so that a published tracker always has its quarantine.

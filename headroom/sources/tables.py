@@ -1,4 +1,4 @@
-"""Result tables in plain Parquet that change all at once or not at all.
+"""Tables that are upserted, or read while they are replaced, and so must change all at once or not at all.
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a stopped job would leave
 no table. Here every write goes to a new folder under ``<table>/data``, and a small numbered record in
@@ -12,7 +12,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from headroom.operators.joins import lookup_join
 from headroom.sources.files import SharedPath
+from headroom.sources.scratch import staged
 
 logger = logging.getLogger(__name__)
 
@@ -128,8 +129,11 @@ class LogTable(StoredTable):
         self._publish(version, rows, [*folders, self._write(rows)], note, merged=merged)
 
 
-class MonthlyTable(StoredTable):
-    """A large table with one folder per month of a non-null date column, so that a delivery rewrites few."""
+class DailyTable(StoredTable):
+    """A large table that is rewritten by the days of a non-null date column.
+
+    A write has a folder per month, to keep files large. The version names for each day the write that holds it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, date_column: str) -> None:
         super().__init__(spark, path)
@@ -137,37 +141,54 @@ class MonthlyTable(StoredTable):
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the table's whole content."""
-        self._publish(self._versions.latest(), rows, self._write_months(rows), note)
+        self._rewrite({**self._versions.latest(), "days": {}}, rows, self._days_of(rows), note)
 
     def merge(self, delivery: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[date]:
-        """Rewrite the months in which ``delivery`` has rows, and return the days on which it has them.
+        """Rewrite the days on which ``delivery`` has rows, and return them.
 
-        ``resolve`` gets the stored and the delivered rows of those months and picks the ones to keep.
+        ``resolve`` gets the stored and the delivered rows of those days and picks the ones to keep.
         """
         version = self._versions.latest()
-        days = sorted(day for (day,) in delivery.select(self.date_column).distinct().collect())
-        touched = self._folders_of(version, days)
-        rows = resolve(self._scan(version, touched).unionByName(delivery) if touched else delivery)
-        untouched = [folder for folder in version.get("folders", []) if folder not in touched]
-        self._publish(version, rows, [*untouched, *self._write_months(rows)], {})
+        with staged(self.spark, delivery, "delivery") as delivered:
+            days = self._days_of(delivered)
+            self._rewrite(version, resolve(self.read_days(days).unionByName(delivered) if version else delivered), days)
         return days
 
-    def read_days(self, days: Sequence[date]) -> DataFrame:
-        """Return the rows of some days, reading only their months."""
+    def read(self) -> DataFrame:
+        """Return the rows as of now; later writes do not affect the returned DataFrame."""
         version = self._current()
-        listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-        return self._scan(version, self._folders_of(version, days)).where(f"{self.date_column} IN ({listed})")
+        return self._read_placed(version, version["days"])
 
-    @staticmethod
-    def _folders_of(version: dict[str, Any], days: Sequence[date]) -> list[str]:
-        months = tuple({f"month={day.replace(day=1)}" for day in days})
-        return [folder for folder in version.get("folders", []) if folder.endswith(months)]
-
-    def _write_months(self, rows: DataFrame) -> list[str]:
-        by_month = rows.selectExpr("*", f"trunc({self.date_column}, 'MM') AS month").hint("rebalance", "month")
-        folder = self._write(by_month, "month")
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """Return the rows of some days, opening only the folders that hold them."""
+        version = self._current()
+        places = version["days"]
+        return self._read_placed(version, {day: places[day] for day in map(str, days) if day in places})
+
+    def _read_placed(self, version: dict[str, Any], places: dict[str, list]) -> DataFrame:
+        """Read each day from its place, a write number and a folder. That folder may hold outdated other days."""
+        rows = self._scan(version, sorted({folder for _, folder in places.values()}))
+        if not places:
+            return rows.drop("_write_no")
+        first, last = (date.fromisoformat(day) for day in (min(places), max(places)))
+        calendar = (str(first + timedelta(offset)) for offset in range((last - first).days + 1))
+        writes = F.from_json(F.lit(json.dumps([places.get(day, [None])[0] for day in calendar])), "array<int>")
+        in_force = F.col("_write_no") == F.get(writes, F.datediff(self.date_column, F.lit(first)))
+        return rows.where(F.col(self.date_column).between(first, last) & in_force).drop("_write_no")
+
+    def _days_of(self, rows: DataFrame) -> list[date]:
+        return sorted(day for (day,) in rows.select(self.date_column).distinct().collect())
+
+    def _rewrite(self, version: dict[str, Any], rows: DataFrame, days: list[date], note: dict | None = None) -> None:
+        write_no = version.get("number", 0)
+        rows = rows.withColumn("_write_no", F.lit(write_no))
+        by_month = rows.withColumn("month", F.trunc(self.date_column, "MM")).hint("rebalance", "month")
+        folder = self._write(by_month.sortWithinPartitions("month", self.date_column), "month")
         written = SharedPath(self.spark, f"{self.path}/{folder}").names()
-        return [f"{folder}/{name}" for name in written if name.startswith("month=")]
+        months = {str(day): f"month={day.replace(day=1)}" for day in days}
+        places = {day: place for day, place in version.get("days", {}).items() if day not in months}
+        places |= {day: [write_no, f"{folder}/{month}"] for day, month in months.items() if month in written}
+        self._publish(version, rows, sorted({folder for _, folder in places.values()}), note or {}, days=places)
 
 
 class KeyedTable(StoredTable):
@@ -197,13 +218,6 @@ class KeyedTable(StoredTable):
             self.replace(self.read(), **note)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and return what was stored."""
-    table = StoredTable(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()
-
-
 def _newest_writes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the rows of each key's last upsert, or its original rows, which have no ``_write_no``."""
     newest = changes.groupBy(*key).agg(F.expr("max(_write_no) AS _newest"))

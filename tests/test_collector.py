@@ -10,7 +10,8 @@ from headroom.config import Mode
 from headroom.errors import UnknownModeError, UnknownQueryError
 from headroom.plans.datasets.collector import Collector
 from headroom.plans.datasets.refresh import refresh
-from headroom.sources.tables import StoredTable, Versions
+from headroom.sources.files import SharedPath
+from headroom.sources.outputs import ParquetOutput
 from tests.support import assert_same_table, expected, rows_of
 
 
@@ -34,15 +35,15 @@ def test_a_refresh_redoes_a_half_written_stage_and_skips_complete_ones(spark, od
     def collector():
         return Collector(spark, Settings(odd_dir, str(tmp_path)))
 
-    publish = Versions.publish
+    rename = SharedPath.rename
 
-    def stop_before_publishing_intervals(versions, *args, **record):
-        if versions.path.endswith("limit_intervals"):
+    def stop_before_publishing_intervals(draft, path):
+        if path.endswith("limit_intervals"):
             raise InterruptedError
-        publish(versions, *args, **record)
+        rename(draft, path)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Versions, "publish", stop_before_publishing_intervals)
+        patch.setattr(SharedPath, "rename", stop_before_publishing_intervals)
         refresh(collector())
     snapshot_folders = collector().snapshot.folders()
 
@@ -56,9 +57,9 @@ def test_a_refresh_redoes_a_half_written_stage_and_skips_complete_ones(spark, od
     assert collector().snapshot.folders() == snapshot_folders
     assert_same_table(collector().merged_table("training").read().toArrow(), expected(odd_dir, "training_set_inner"))
 
-    tracker_folders = collector().tracker.folders()
+    tracker_files = collector().tracker.read().inputFiles()
     assert rows_of(refresh(collector(), stop_after="plan_tracker_ingest").select("run_no")) == [(1,)]
-    assert collector().tracker.folders() != tracker_folders
+    assert collector().tracker.read().inputFiles() != tracker_files
 
 
 @pytest.fixture
@@ -83,20 +84,20 @@ def command(spark, odd_dir, tmp_path):
 
 
 def test_sql_files_are_collected_and_a_second_run_replaces_the_first(spark, command, tmp_path):
-    merged = StoredTable(spark, f"{tmp_path}/out/processed/merged_data")
+    merged = ParquetOutput(spark, f"{tmp_path}/out/processed/merged_data")
     assert command("collect", "--mode", "codes", "--on", "kind", "--how", "left") == 0
     assert merged.read().columns == ["kind", "n_x", "n_y"]
     assert rows_of(merged.read()) == [("action", 4, None), ("loan", 6, 5)]
     assert command("collect", "--mode", "codes", "--on", "kind") == 0
     assert rows_of(merged.read()) == [("loan", 6, 5)]
-    assert StoredTable(spark, f"{tmp_path}/out/raw/named").read().count() == 4
+    assert spark.read.parquet(f"{tmp_path}/out/raw/named").count() == 4
 
 
 def test_any_job_can_be_listed_and_run(spark, command, odd_dir, tmp_path, capsys):
     assert command("list") == 0
     assert "arrears_spells" in capsys.readouterr().out
     assert command("run", "arrears_spells") == 0
-    stored = StoredTable(spark, f"{tmp_path}/out/jobs/arrears_spells/result").read()
+    stored = spark.read.parquet(f"{tmp_path}/out/jobs/arrears_spells/result")
     assert_same_table(stored.toArrow(), expected(odd_dir, "arrears_spells"))
 
 

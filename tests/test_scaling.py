@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from headroom import Policy, Sources
+from headroom.operators import joins, neighbours
 from headroom.operators.joins import MERGE_KINDS, lookup_join, merge_frames
-from headroom.operators.neighbours import SPLIT_DAYS, History, link_neighbours, link_ties
+from headroom.operators.neighbours import History, link_neighbours, link_ties
+from headroom.plans.conversion.study import ConversionStudy
+from headroom.plans.datasets.live import live_overdrafts
+from headroom.plans.datasets.queries import conversion_dataset, user_lookup
 from headroom.plans.defaults.queries import first_dpd_90
-from headroom.plans.defaults.snapshot import build_snapshot
-from headroom.plans.positions.daily import all_positions, positions_on
-from tests.support import plan_of, settings_of
+from headroom.plans.defaults.snapshot import build_snapshot, find_defaults
+from headroom.plans.limits import incremental
+from headroom.plans.limits.queries import limit_intervals
+from headroom.plans.positions.daily import PositionTable, all_positions, positions_on
+from tests.support import assert_same_table, expected, plan_of, settings_of
 
 # With these, a few thousand rows are planned as a large table would be.
 AS_IF_LARGE = {
@@ -30,20 +37,32 @@ def large(spark):
         yield spark
 
 
+def steps_of(rows) -> str:
+    """Return the names of a plan's steps from the top down, without projections."""
+    steps = re.findall(r"([A-Z][\w ]+) \(\d+\)$", plan_of(rows), re.MULTILINE)
+    return ", ".join(step.strip() for step in steps if step != "Project")
+
+
 @pytest.mark.parametrize(
-    ("seconds", "conf"),
-    [("id * 1000", {}), ("0", {}), ("id / 4", {SPLIT_DAYS: "true"})],
-    ids=["spread over time", "all at one instant", "all on one morning"],
+    "seconds", ["id * 1000", "0", "id / 4"], ids=["spread over time", "all at one instant", "all on one morning"]
 )
-def test_the_history_of_one_key_is_shared_out_over_the_tasks(large, seconds, conf):
+def test_the_history_of_one_key_is_shared_out_over_the_tasks(large, monkeypatch, seconds):
     time = f"TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 0, 0, {seconds}) AS time"
     history = History(["key"], "time", values=["id"], tie="id")
     rows = large.range(40_000).selectExpr("string(id DIV 40000) AS key", time, "id").repartition("key").distinct()
-    with settings_of(large, conf):
-        linked = link_neighbours(link_ties(rows, history, block=500), history)
+    link, passes = neighbours._link, []
+
+    def recorded(*arguments):
+        passes.append(link(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(neighbours, "_link", recorded)
+    linked = link_neighbours(link_ties(rows, history, block=500), history)
     per_task = linked.groupBy(F.spark_partition_id()).agg(F.expr("count_if(next_id = id + 1)")).collect()
     assert sum(count for _, count in per_task) == 39_999
     assert max(count for _, count in per_task) < 6_000
+    for windowed in passes[:-1]:
+        assert max(count for _, count in windowed.groupBy(F.spark_partition_id()).count().collect()) < 9_000
 
 
 def test_a_hot_key_is_split_even_against_an_aggregated_lookup(large):
@@ -61,11 +80,44 @@ def test_every_kind_of_merge_splits_a_hot_key(large, how):
     assert "(skew=true) Inner" in plan_of(merged)
 
 
-def test_unwanted_days_are_dropped_before_they_are_shuffled(large, odd_dir):
-    wanted = large.range(5).selectExpr("string(id) AS user_id", "date_from_unix_date(id) AS position_date")
-    tree = plan_of(positions_on(Sources(large, odd_dir)["daily_overdraft"], wanted))
-    steps = [step for step in re.findall(r"([A-Z][\w ]+) \(\d+\)$", tree, re.MULTILINE) if step != "Project"]
-    assert "Exchange, WindowGroupLimit, Sort, BroadcastHashJoin LeftSemi BuildRight, Filter, Scan" in ", ".join(steps)
+def test_unwanted_days_are_thinned_before_the_join_and_none_reaches_the_window(large, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    wanted = large.range(500).selectExpr("string(id) AS user_id", "date_from_unix_date(id) AS position_date")
+    steps = steps_of(positions_on(Sources(large, odd_dir)["daily_overdraft"], wanted))
+    above, _, below = steps.partition("SortMergeJoin Inner, ")
+    assert above.endswith("Exchange, WindowGroupLimit, Sort, ") and "Window" not in below
+    assert below.startswith("Sort, Exchange, BroadcastHashJoin LeftSemi BuildRight, Filter, Scan")
+
+
+@pytest.mark.parametrize(("query", "most"), [(conversion_dataset, 18), (limit_intervals, 8)])
+def test_the_main_datasets_keep_to_few_shuffles(large, odd_dir, query, most):
+    assert steps_of(query(large, odd_dir)).split(", ").count("Exchange") <= most
+
+
+def test_the_live_portfolio_opens_one_month_of_the_stored_positions(spark, odd_dir, tmp_path):
+    sources = Sources(spark, odd_dir)
+    PositionTable(spark, str(tmp_path)).apply(sources["daily_overdraft"])
+    live = live_overdrafts(sources, find_defaults(sources, Policy()), Policy(), positions=str(tmp_path))
+    opened = " ".join(live.inputFiles())
+    assert set(re.findall(r"month=([\d-]+)", opened)) == {"2024-09-01"} and "daily_overdraft" not in opened
+    assert_same_table(live.drop("defaulted").toArrow(), expected(odd_dir, "inference_dataset"))
+
+
+def test_a_lookup_narrows_each_log_in_its_scan(spark, odd_dir, monkeypatch):
+    from_sources = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(ConversionStudy, "from_sources", from_sources)
+    with pytest.raises(InterruptedError):
+        user_lookup(spark, odd_dir, user_ids=["x", "y"])
+    narrowed = from_sources.call_args.args[0]
+    for name in ("limit_history", "daily_overdraft", "arrears", "bureau_log", "collection_log", "ledger_txn"):
+        assert "In(user_id, [x,y])" in plan_of(narrowed[name])
+
+
+def test_a_delivery_thins_the_change_log_before_it_is_shuffled(large, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "staged", lambda spark, rows, label: rows)
+    affected = incremental.ChangeLog(large, str(tmp_path)).record(Sources(large, odd_dir)["limit_history"])
+    assert "SortMergeJoin Inner, Sort, Exchange, BroadcastHashJoin LeftSemi" in steps_of(affected)
+    assert "Exchange, Filter, Scan" not in steps_of(affected)
 
 
 def test_restated_snapshots_are_thinned_before_they_are_shuffled(spark, odd_dir):

@@ -14,7 +14,6 @@ from headroom.plans.quality.queries import source_validation
 from headroom.plans.repayment.queries import plan_tracker_ingest
 from headroom.sources.deliveries import replay_as_stream, split_by_arrival
 from headroom.sources.schemas import SCHEMAS
-from headroom.sources.tables import StoredTable
 from headroom.sources.warehouse import JdbcWarehouse, extract, warehouse_extract
 from tests.support import arrow_table, assert_same_rows, at, frame, rows_of, write_tables
 
@@ -62,11 +61,11 @@ def test_a_csv_sheet_is_published_and_its_bad_records_quarantined(spark, tmp_pat
     )
     report = plan_tracker_ingest(spark, sheet=str(sheet), folder=str(tmp_path))
     assert report.count() == 4
-    assert rows_of(StoredTable(spark, f"{tmp_path}/published").read()) == [
+    assert rows_of(spark.read.parquet(f"{tmp_path}/published")) == [
         (1, "Running", "a", "two\nlines", at("2021-02-01")),
         (5, None, "d", None, None),
     ]
-    assert rows_of(StoredTable(spark, f"{tmp_path}/quarantine").read()) == [
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine")) == [
         (2, '1,Running,b,"open', "bad_record"),
         (4, '2,Broken,c,"rent, late",31/2/2021', "bad_date"),
     ]
@@ -76,9 +75,9 @@ def test_validation_quarantines_rows_with_all_their_faults(spark, tmp_path):
     early, late = at("2020-01-01"), at("2020-02-01")
     folder = write_tables(tmp_path / "in", arrears=[("fine", early, late), (None, late, early), ("open", early, None)])
     source_validation(spark, folder, quarantine=f"{tmp_path}/out")
-    kept = StoredTable(spark, f"{tmp_path}/out/arrears").read().select("user_id", "faults")
+    kept = spark.read.parquet(f"{tmp_path}/out/arrears").select("user_id", "faults")
     assert_same_rows(kept, [(None, ["no_owner", "inverted"]), ("open", ["no_time"])])
-    assert StoredTable(spark, f"{tmp_path}/out/bureau_log").read().isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/out/bureau_log").isEmpty()
 
 
 @pytest.mark.parametrize("numbers", [[5], [-(2**63), 0, 1, 2**63 - 1], list(range(10))])

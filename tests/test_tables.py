@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from headroom.sources import tables
 from headroom.sources.scratch import scratch_folder, staged
-from headroom.sources.tables import KeyedTable, LogTable, MonthlyTable, StoredTable, Versions
+from headroom.sources.tables import DailyTable, KeyedTable, LogTable, StoredTable, Versions
 from tests.support import assert_same_rows, frame, on, rows_of
 
 
@@ -87,16 +87,23 @@ def test_upserts_replace_and_delete_whole_keys_across_a_compaction(spark, tmp_pa
     assert len(table.folders()) == 2
 
 
-def test_a_delivery_rewrites_only_its_months(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path), "day")
+def test_a_delivery_rewrites_only_its_days(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), "day")
     january, february, leap_day = on("2020-01-31"), on("2020-02-01"), on("2020-02-29")
-    table.replace(frame(spark, "day date", [(january,), (february,)]))
+    table.replace(frame(spark, "day date, n long", [(january, 1), (february, 1), (leap_day, 1)]))
     before = table.folders()
-    touched = table.merge(frame(spark, "day date", [(leap_day,), (february,)]), lambda rows: rows.distinct())
-    assert touched == [february, leap_day]
+
+    def add_one(day):
+        delivery = frame(spark, "day date, n long", [(day, 1)])
+        return table.merge(delivery, lambda rows: rows.groupBy("day").sum("n").toDF("day", "n"))
+
+    assert add_one(leap_day) == [leap_day]
+    (written,) = set(table.folders()) - set(before)
+    assert rows_of(spark.read.parquet(written).select("day")) == [(leap_day,)]
+    assert rows_of(table.read()) == [(january, 1), (february, 1), (leap_day, 2)]
+    assert rows_of(table.read_days([february, on("2020-03-01")])) == [(february, 1)]
+    add_one(february)
     assert set(before) & set(table.folders()) == {before[0]}
-    assert rows_of(table.read()) == [(january,), (february,), (leap_day,)]
-    assert rows_of(table.read_days([leap_day])) == [(leap_day,)]
 
 
 def test_staged_rows_lie_in_the_checkpoint_folder_only_while_needed(spark):

@@ -14,25 +14,18 @@ from headroom.plans.limits.queries import limit_intervals
 from headroom.plans.repayment.balances import BALANCE_PARTS
 from headroom.plans.repayment.queries import plan_tracker_ingest
 from headroom.sources.tables import KeyedTable, StoredTable
-from tests.support import assert_same_rows, at, on, rows_of, write_tables
-
-OPEN_END = at("2100-01-01")
-
-
-def change(seq, user, created, amount_cents, status="ENABLED"):
-    return dict(seq=seq, user_id=user, created=at(created), status=status, amount_cents=amount_cents)
-
-
-def balance(user, day, euros, loaded="2025-01-01"):
-    return user, at(f"{day} 23:59:59.999999"), "day", 1, None, Decimal(euros), at(loaded)
-
-
-def booking(txn_id, user, entered, euros):
-    return dict(txn_id=txn_id, book="overdraft", user_id=user, entry_date=at(entered), eur_value=Decimal(euros))
-
-
-def worst_rating(log_id, user, day):
-    return dict(log_id=log_id, kind="score", user_id=user, requested_on=at(day), provider="BUREAU2", rating="P")
+from tests.support import (
+    OPEN_END,
+    assert_same_rows,
+    at,
+    balance,
+    booking,
+    change,
+    on,
+    rows_of,
+    worst_rating,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -158,7 +151,7 @@ def test_attrition_explains_the_missing_user(spark, book):
 
 def test_the_live_portfolio_follows_the_as_of_date(spark, book, tmp_path):
     inference_dataset(spark, book, as_of=on("2023-01-31"), output=str(tmp_path))
-    assert rows_of(StoredTable(spark, f"{tmp_path}/inference/raw/inference_dataset").read()) == [
+    assert rows_of(spark.read.parquet(f"{tmp_path}/inference/raw/inference_dataset")) == [
         ("cured", 1000.0, 250.0, 0.25, 609, None),
         ("on_plan", 1000.0, 0.0, 0.0, 609, None),
         ("raised", 2000.0, 0.0, 0.0, 1491, "P"),
