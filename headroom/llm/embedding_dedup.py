@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.errors import InputError
+from headroom.llm.components import local_roots, roots_of, with_root
 from headroom.llm.expressions import id_or_stand_in
-from headroom.llm.grouping import deal_to_tiles, roots_of, with_root
+from headroom.llm.grouping import deal_to_tiles
 from headroom.llm.tasks import Columns, as_lists, flatten, map_groups, with_computed
 from headroom.operators.joins import lookup_join
 from headroom.sources.scratch import materialize
@@ -94,7 +95,7 @@ def embedding_components(embeddings: DataFrame, search: CosineSearch = CosineSea
 
     found = materialize(_search(points, search), "links")
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    roots = roots_of(found.where("node != other").select("node", "other").distinct())
+    roots = roots_of(found.select("node", "other"))
     linked = with_root(points.select("digest", "node", "copies").join(degrees, "node", "left"), roots)
     return lookup_join(members.drop("point"), linked, ["digest"], "left").selectExpr(
         "vec_id",
@@ -159,14 +160,5 @@ def _link_tile(threshold: float, tile: pa.Table) -> Columns:
 
     n_links = np.bincount(ends, tile["copies"].to_numpy()[partners], len(tile)).astype(np.int64)
     nodes, linked = tile["node"].to_numpy(), n_links > 0
-    others = nodes[_local_roots(len(tile), ends, partners)]
+    others = nodes[local_roots(len(tile), left[counted], right[counted])]
     return {"node": nodes[linked], "n_links": n_links[linked], "other": others[linked]}
-
-
-def _local_roots(count: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """Return for each row the first row that these symmetric links connect it to."""
-    roots = np.arange(count)
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, ends, roots[partners])
-        roots = roots[roots]
-    return roots

@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headroom.operators.graph import connected_components
-from headroom.operators.joins import lookup_join
-
 
 def join_within(rows: DataFrame, notes: DataFrame, group: str, on: Sequence[str]) -> DataFrame:
     """Left-join ``notes``, at most one per key, to heavy rows in the very shuffle that gathers each ``group``.
@@ -40,13 +37,3 @@ def deal_to_tiles(members: DataFrame) -> DataFrame:
         .withColumn("in_low", own_slice == F.col("low"))
         .drop("partner", "settled", "open_slices", "settled_slices")
     )
-
-
-def roots_of(links: DataFrame) -> DataFrame:
-    """Map each ``node`` of the links ``(node, other)`` to ``root``, the smallest one connected. Roots have no row."""
-    return connected_components(links.selectExpr("explode(array(node, other)) AS node", "other AS hub"))
-
-
-def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add the ``root`` of each row's ``node``, which is the node itself if it has no smaller one."""
-    return lookup_join(rows, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headroom.llm.components import roots_of, with_root
 from headroom.llm.expressions import id_or_stand_in, text_bytes, whole_text
-from headroom.llm.grouping import deal_to_tiles, join_within, roots_of, with_root
+from headroom.llm.grouping import deal_to_tiles, join_within
 from headroom.llm.tasks import Columns, as_columns, as_lists, flatten, map_cogroups, map_groups, map_portions
 from headroom.llm.weighted_sketches import band_keys, consistent_samples, count_shingles, shared_weight
 from headroom.operators.joins import lookup_join
