@@ -28,15 +28,18 @@ from headroom.operators.joins import lookup_join
 from headroom.sources.scratch import materialize
 
 # Weights are whole multiples of this fraction, so that their sums are exact in any order.
-WEIGHT_UNITS = 1024
+WEIGHT_UNITS = 1 << 16
 
 
 @dataclass(frozen=True)
 class NearDedup:
     """What counts as a near copy, and how the search is cut into tasks.
 
-    A shingle weighs its count in the text times ``1 + ln(texts / texts that have it)``, where exact copies are one
-    text. With the default bands, a pair just at the threshold is a candidate with probability 0.9996.
+    A shingle weighs its count in the text times ``1 + ln(texts / texts that have it) / ln(texts + 1)``, where exact
+    copies are one text. Undamped, the IDF would make the common text of a large group of near copies count for so
+    little beside their few differences that the group fell apart.
+
+    With the default bands, a pair just at the threshold is a candidate with probability 0.9996.
     ``block_bytes`` is about the text in one block. A slice of a bucket has about ``slice_texts`` texts or
     ``slice_shingles`` shingles, whichever is less. These three do not change the result.
     """
@@ -147,7 +150,8 @@ def _sketch_block(search: NearDedup, n_texts: int, block: pa.Table, replies: pa.
     for node, (shingles, repeats) in _block_shingles(block, search.shingle_words).items():
         places = known.searchsorted(shingles)
         holders = np.where(known.take(places, mode="clip") == shingles, counts.take(places, mode="clip"), 1)
-        weights = repeats * np.rint(WEIGHT_UNITS * (1 + np.log(n_texts / holders))).astype(np.int64)
+        rarity = 1 + np.log(n_texts / holders) / np.log1p(n_texts)
+        weights = repeats * np.rint(WEIGHT_UNITS * rarity).astype(np.int64)
         is_shared = holders > 1
         total, shared = int(weights.sum()), int(weights[is_shared].sum())
         # No similarity can exceed the part of a text's weight that occurs elsewhere.

@@ -23,9 +23,10 @@ def classes_by_all_pairs(texts: dict[int, str]) -> dict[int, int]:
 
     bags = {text: shingles(text) for text in texts.values()}
     holders = Counter(shingle for bag in bags.values() for shingle in bag)
+    rarity = {shingle: 1 + math.log(len(bags) / count, len(bags) + 1) for shingle, count in holders.items()}
 
     def weight(bag):
-        return sum(count * (1 + math.log(len(bags) / holders[shingle])) for shingle, count in bag.items())
+        return sum(count * rarity[shingle] for shingle, count in bag.items())
 
     def similar(left, right):
         return not left.keys().isdisjoint(right) and weight(left & right) / weight(left | right) >= 0.8
@@ -70,6 +71,13 @@ def test_chains_and_groups_around_the_threshold(spark, search):
     assert all(row.kept == (key == row.class_id) for key, row in rows.items())
 
 
+def test_a_group_of_a_third_of_the_corpus_holds_together(spark):
+    draw = random.Random(1)
+    texts = [reworded(prose(0, 250), draw, 1) for _ in range(300)] + [prose(seed, 50) for seed in range(1, 601)]
+    classes = near_duplicate_classes(documents_of(spark, texts)).orderBy("doc_id").collect()
+    assert [row.class_id for row in classes] == [0] * 300 + list(range(300, 900))
+
+
 def test_one_row_of_each_odd_group_stays(spark):
     long_text = prose(1, 40_000)
     rows = [
