@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headroom.llm.expressions import whole_text
+from headroom.llm.expressions import decodable_text
 from headroom.llm.prefix_codec import PrefixCodec
 from headroom.llm.tasks import Columns, as_lists, with_computed
 from headroom.llm.vocabulary import SPLIT_PATTERN
@@ -71,7 +71,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, outputs: Sequence[str] =
             return _from_tables(shared.value, texts, [codec.table(text) for text in texts], outputs)
         return _from_packed(shared.value, [codec.encode(text) for text in texts], outputs)
 
-    return with_computed(documents, [whole_text()], encode_texts, _schema(outputs))
+    return with_computed(documents, [decodable_text()], encode_texts, _schema(outputs))
 
 
 def reencode(encoded: DataFrame, new_text: Column, tokenizer: Tokenizer) -> DataFrame:
@@ -88,7 +88,7 @@ def reencode(encoded: DataFrame, new_text: Column, tokenizer: Tokenizer) -> Data
         tables = [codec.table(text, old, table) if table else codec.table(text) for text, old, table in versions]
         return {"text": texts, **_from_tables(shared.value, texts, tables, outputs)}
 
-    inputs = [F.coalesce(new_text, F.lit("")), whole_text(), "last_tokens"]
+    inputs = [F.coalesce(new_text, F.lit("")), decodable_text(), "last_tokens"]
     return with_computed(encoded, inputs, update, f"text string, {_schema(outputs)}")
 
 

@@ -11,6 +11,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def decodable_text() -> Column:
+    """The `whole_text` with broken UTF-8, which Spark lets through but Python refuses, as replacement characters."""
+    return F.make_valid_utf8(whole_text())
+
+
 def text_bytes() -> Column:
     """The column ``text`` as UTF-8, with null read as empty."""
     return whole_text().cast("binary")

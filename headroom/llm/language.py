@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.llm.expressions import whole_text
+from headroom.llm.expressions import decodable_text
 from headroom.llm.sampling import labelled_sample
 from headroom.llm.segmentations import Lattice, PieceFinder
 from headroom.llm.tasks import Columns, flatten, map_groups, with_computed
@@ -109,7 +109,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         }
 
     # Each distinct word of a portion is scored once, so larger portions save work.
-    return with_computed(documents, [whole_text()], identify, "lang_pred string, score double", portion_bytes=12 << 20)
+    schema = "lang_pred string, score double"
+    return with_computed(documents, [decodable_text()], identify, schema, portion_bytes=12 << 20)
 
 
 def _words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:

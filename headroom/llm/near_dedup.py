@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.llm.components import roots_of, with_root
-from headroom.llm.expressions import id_or_stand_in, text_bytes, whole_text
+from headroom.llm.expressions import decodable_text, id_or_stand_in, text_bytes, whole_text
 from headroom.llm.grouping import deal_to_tiles, join_within
 from headroom.llm.tasks import Columns, as_columns, as_lists, flatten, map_cogroups, map_groups, map_portions
 from headroom.llm.weighted_sketches import band_keys, consistent_samples, count_shingles, shared_weight
@@ -97,7 +97,7 @@ def _sketch(documents: DataFrame, texts: DataFrame, search: NearDedup) -> DataFr
     n_texts, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(size + 64), 0)").first()
     n_blocks = n_bytes // search.block_bytes + 1
     block = F.pmod(F.xxhash64("node"), F.lit(n_blocks))
-    rows = documents.select(_identity().alias("node"), _digest().alias("digest"), whole_text().alias("text"))
+    rows = documents.select(_identity().alias("node"), _digest().alias("digest"), decodable_text().alias("text"))
     wanted = texts.select("node", "digest", F.lit(True).alias("wanted"))
     dealt = (frame.withColumn("block", block) for frame in (rows, wanted))
     blocks = join_within(*dealt, "block", ["node", "digest"]).where("wanted").select("block", "node", "text")

@@ -93,6 +93,12 @@ def test_appending_to_stored_tables_is_exact(spark, ranks, expected):
         assert rows[key].token_ids == expected(rows[key].text)
 
 
+def test_broken_utf8_is_replaced_rather_than_fatal(spark, ranks):
+    # The text is corrupted on purpose.
+    broken = spark.sql("SELECT string(X'61FF62') AS text")
+    assert encode(broken, Tokenizer(ranks), ["decoded"]).select("decoded").first()[0] == "a\ufffdb".encode()
+
+
 def test_unknown_ids_decode_to_null(spark, ranks):
     lists = [[ranks[b"a"]], None, [-1], [10**6], [None]]
     rows = by_id(decode(spark.createDataFrame(enumerate(lists), "doc_id long, token_ids array<int>"), Tokenizer(ranks)))
