@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_within(rows: DataFrame, notes: DataFrame, group: str, on: Sequence[str]) -> DataFrame:
+def join_within(
+    rows: DataFrame, notes: DataFrame, group: str, on: Sequence[str], n_groups: int | None = None
+) -> DataFrame:
     """Left-join ``notes``, at most one per key, to heavy rows in the very shuffle that gathers each ``group``.
 
     An ordinary join would shuffle the rows by the key, and a second time to gather them. Here the notes travel
-    among the rows and are sorted next to them.
+    among the rows and are sorted next to them. Given ``n_groups``, groups are numbered from 0 and each gets a task.
     """
     same_key = Window.partitionBy(group, *on)
     added = [name for name in notes.columns if name not in (group, *on)]
-    mixed = rows.withColumn("_is_row", F.lit(True)).unionByName(notes, allowMissingColumns=True).repartition(group)
+    mixed = rows.withColumn("_is_row", F.lit(True)).unionByName(notes, allowMissingColumns=True)
+    mixed = mixed.repartitionById(n_groups, group) if n_groups else mixed.repartition(group)
     return mixed.withColumns({name: F.max(name).over(same_key) for name in added}).where("_is_row").drop("_is_row")
 
 

@@ -88,10 +88,10 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = Layout()) -> D
     captures = pages.select(capture.alias("capture"), payload.alias("payload"))
     index = materialize(captures.select("capture", F.length("payload").cast("long").alias("size")), "captures")
 
-    range_number = _range_number(_range_bounds(index, layout.range_bytes))
+    bounds = _range_bounds(index, layout.range_bytes)
     revisits = _revisits(index, layout.min_revisit_bytes)
-    ranged = (rows.withColumn("range", range_number) for rows in (captures, revisits))
-    records = join_within(*ranged, "range", ["capture"]).sortWithinPartitions("range", "capture")
+    ranged = (rows.withColumn("range", _range_number(bounds)) for rows in (captures, revisits))
+    records = join_within(*ranged, "range", ["capture"], len(bounds) + 1).sortWithinPartitions("range", "capture")
 
     draft = SharedPath(spark, f"{folder}/.manifest-{uuid.uuid4().hex}.tmp")
     map_stream(records, lambda rows: _write_ranges(rows, folder, layout), MANIFEST_SCHEMA).write.json(draft.path)
