@@ -18,6 +18,7 @@ from headroom.llm.chain_crf import ChainCrf, fit_chain
 from headroom.llm.expressions import text_bytes
 from headroom.llm.sampling import labelled_sample
 from headroom.llm.tasks import Columns, as_columns, as_lists, flatten, with_computed
+from headroom.operators.joins import lookup_join
 from headroom.sources.scratch import materialize
 
 CONTENT, BOILERPLATE = 0, 1
@@ -150,7 +151,7 @@ def weak_line_labels(
     )
     labelled = F.struct("place", "line", (F.col("label") & (F.col("n_texts") < min_texts)).alias("is_content"))
     in_order = F.array_sort(F.collect_list(labelled))
-    examples = lines.join(spread, "line_hash").groupBy("example").agg(in_order.alias("it"))
+    examples = lookup_join(lines, spread, ["line_hash"]).groupBy("example").agg(in_order.alias("it"))
     return examples.selectExpr("it.line AS lines", "it.is_content")
 
 
