@@ -38,33 +38,9 @@ def limit_timeline(sources: Sources, users: DataFrame | None = None) -> DataFram
 
     ``users``, one row each, narrows the work to those users; its other columns are carried along.
     """
-    sources.require(*LIMIT_TABLES)
-    primary = primary_changes(sources["limit_history"])
-    carry = []
-    if users is not None:
-        primary = lookup_join(primary, users, ["user_id"])
-        carry = [column for column in users.columns if column != "user_id"]
-    limit = f"IF({_TAKES_EFFECT}, {LIMIT_IN_FORCE}, NULL) AS limit_cents"
-    legacy = link_ties(legacy_before_cut_over(sources, primary, carry).selectExpr("*", limit), _HISTORY)
-    changes = legacy.unionByName(_last_per_instant(primary).selectExpr("*", limit), allowMissingColumns=True)
-    end = f"""IF(origin = 'primary', coalesce(next_rev_timestamp - {TICK}, {OPEN_END}),
-                 least(end_timestamp, next_rev_timestamp))"""
-    return (
-        link_neighbours(changes, _HISTORY)
-        .selectExpr(
-            "user_id",
-            *carry,
-            "origin",
-            "seq",
-            "rev_timestamp",
-            f"{end} AS end_timestamp",
-            "enabled",
-            *AMOUNTS,
-            "limit_cents",
-            "previous_limit_cents",
-        )
-        .where("limit_cents IS NOT NULL AND end_timestamp >= rev_timestamp")
-    )
+    linked = _linked_intervals(sources, _HISTORY, users)
+    identity = ("user_id", *_carried(users), "origin", "seq", "rev_timestamp", "end_timestamp")
+    return linked.select(*identity, "enabled", *AMOUNTS, "limit_cents", "previous_limit_cents")
 
 
 def scaled_intervals(timeline: DataFrame, primary_scale: int) -> DataFrame:
@@ -100,14 +76,14 @@ def opened_overdrafts(sources: Sources) -> DataFrame:
     return enabled.groupBy("user_id", "instrument_id").agg(F.expr("min(rev_timestamp) AS creation_date"))
 
 
-def booked_limits(timeline: DataFrame) -> DataFrame:
-    """Return ``limit_cents`` from ``valid_from`` to ``valid_to``, with no instant covered twice.
+def booked_limits(sources: Sources) -> DataFrame:
+    """Return the timeline's ``limit_cents`` from ``valid_from`` to ``valid_to``, with no instant covered twice.
 
     Legacy intervals may share an instant with the next one; the later row wins it.
     """
-    starts = link_neighbours(_last_per_instant(timeline), replace(_HISTORY, values=["rev_timestamp"]))
-    valid_to = f"least(end_timestamp, next_rev_timestamp - {TICK}) AS valid_to"
-    return starts.selectExpr("user_id", "rev_timestamp AS valid_from", valid_to, "limit_cents")
+    linked = _linked_intervals(sources, replace(_HISTORY, values=["rev_timestamp", "valid_from"]))
+    valid_to = f"least(end_timestamp, next_valid_from - {TICK}) AS valid_to"
+    return linked.selectExpr("user_id", "valid_from", valid_to, "limit_cents").where("valid_from <= valid_to")
 
 
 def closing_limits(sources: Sources, day: date) -> DataFrame:
@@ -141,5 +117,27 @@ def primary_increases(primary: DataFrame) -> DataFrame:
     )
 
 
+def _linked_intervals(sources: Sources, history: History, users: DataFrame | None = None) -> DataFrame:
+    """Return the rows that take effect, with their end and their neighbours' values."""
+    sources.require(*LIMIT_TABLES)
+    primary = primary_changes(sources["limit_history"])
+    if users is not None:
+        primary = lookup_join(primary, users, ["user_id"])
+    effects = (
+        f"IF({_TAKES_EFFECT}, {LIMIT_IN_FORCE}, NULL) AS limit_cents",
+        f"IF({_TAKES_EFFECT}, rev_timestamp, NULL) AS valid_from",
+    )
+    legacy = link_ties(legacy_before_cut_over(sources, primary, _carried(users)).selectExpr("*", *effects), history)
+    changes = legacy.unionByName(_last_per_instant(primary).selectExpr("*", *effects), allowMissingColumns=True)
+    end = f"""IF(origin = 'primary', coalesce(next_rev_timestamp - {TICK}, {OPEN_END}),
+                 least(end_timestamp, next_rev_timestamp))"""
+    linked = link_neighbours(changes, history).withColumn("end_timestamp", F.expr(end))
+    return linked.where("limit_cents IS NOT NULL AND end_timestamp >= rev_timestamp")
+
+
+def _carried(users: DataFrame | None) -> list[str]:
+    return [] if users is None else [column for column in users.columns if column != "user_id"]
+
+
 def _last_per_instant(rows: DataFrame) -> DataFrame:
     return keep_first(rows, ["user_id", "rev_timestamp"], "seq DESC")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.plans.limits.history import LIMIT_TABLES
-from headroom.plans.limits.timeline import booked_limits, limit_timeline
+from headroom.plans.limits.timeline import booked_limits
 from headroom.plans.positions import snapshots, usage
 from headroom.plans.positions.daily import PositionTable, load_positions
 from headroom.sources.catalog import Sources
@@ -56,7 +56,7 @@ def daily_limit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sources = Sources(spark, data_dir)
     sources.require("daily_overdraft", *LIMIT_TABLES)
-    booked = booked_limits(limit_timeline(sources))
+    booked = booked_limits(sources)
     return snapshots.reconcile_limits(snapshots.with_booked_limit(sources["daily_overdraft"], booked))
 
 

@@ -38,6 +38,9 @@ RULES = {
     "bureau_log": Rule(("user_id",), ("requested_on",)),
 }
 
+# Columns that can be kilobytes long. Their SHA-256 stands in for them when rows are shuffled to find repeats.
+BULKY_COLUMNS = ("feature_json",)
+
 
 def faulty_rows(table: DataFrame, rule: Rule) -> DataFrame:
     """Return the rows that have a fault, with the list of their ``faults``."""
@@ -49,7 +52,7 @@ def count_faults(name: str, table: DataFrame, rule: Rule) -> DataFrame:
     """Return one row that counts a table's rows, its exact repeats and its faults."""
     faults = {**rule.faults(), "bad_rows": rule.any_fault()}
     return (
-        table.groupBy(*table.columns)
+        table.groupBy(*(F.sha2(column, 256) if column in BULKY_COLUMNS else column for column in table.columns))
         .agg(F.expr("count(*) AS copies"))
         .selectExpr(
             f"'{name}' AS table_name",
