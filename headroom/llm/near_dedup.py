@@ -130,7 +130,7 @@ def _report_shingles(width: int, n_shards: int, block: pa.Table) -> Columns:
 def _total_shingles(reports: pa.Table) -> Columns:
     """Tell each block the corpus-wide counts of those of its shingles that more than one text has."""
     shingles, lengths = flatten(reports["shingles"])
-    numbers = pa.array(shingles).dictionary_encode().indices.to_numpy()
+    _, numbers = np.unique(shingles, return_inverse=True)
     totals = np.bincount(numbers, flatten(reports["counts"])[0]).astype(np.int64)[numbers]
     shared = totals > 1
     senders, lengths = np.unique(np.repeat(np.arange(len(reports)), lengths)[shared], return_counts=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import struct
+import weakref
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import pairwise, takewhile
@@ -132,13 +133,16 @@ class PrefixCodec:
 
 
 class _Memo(dict):
-    """The results of a function by its argument. It starts afresh when it is full."""
+    """The results of a method by its argument. It starts afresh when it is full.
+
+    The method is held weakly. In a cycle with its object the memo would outlast the job in a reused worker.
+    """
 
     def __init__(self, compute: Callable, worth_keeping: Callable = lambda key: True) -> None:
-        self._compute, self._worth_keeping = compute, worth_keeping
+        self._compute, self._worth_keeping = weakref.WeakMethod(compute), worth_keeping
 
     def __missing__(self, key):
-        value = self._compute(key)
+        value = self._compute()(key)
         if len(self) >= MEMO_ENTRIES:
             self.clear()
         if self._worth_keeping(key):

@@ -8,6 +8,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import wraps
 from pathlib import Path
 from typing import Any
 
@@ -42,6 +43,7 @@ def with_computed(
     """
     spark_type, arrow_type = _prepare(rows, schema)
 
+    @_releasing_memory
     def compute_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             for portion in _portions(batch if isinstance(batch, tuple) else (batch,), portion_bytes):
@@ -57,6 +59,7 @@ def map_portions(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns],
     """Turn each portion of rows into any number of rows."""
     spark_type, arrow_type = _prepare(rows, schema)
 
+    @_releasing_memory
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for (portion,) in _portions((batch,), PORTION_BYTES):
@@ -69,6 +72,7 @@ def map_stream(rows: DataFrame, compute: Callable[[Iterator[dict]], Iterable[dic
     """Turn the rows of each partition, in order and as dictionaries, into others. Neither side is held in memory."""
     spark_type, arrow_type = _prepare(rows, schema)
 
+    @_releasing_memory
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portions = (portion for batch in batches for (portion,) in _portions((batch,), PORTION_BYTES))
         held, size = [], 0
@@ -90,6 +94,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table
     """
     spark_type, arrow_type = _prepare(rows, schema)
 
+    @_releasing_memory
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merged(_to_batch(compute(group), arrow_type) for group in _runs(batches, keys))
 
@@ -146,6 +151,17 @@ def _ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(spark.sparkContext)
 
 
+def _releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Hand Arrow's spare memory back when a task ends, since its worker lives on beside those of later stages."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def _portions(columns: tuple, limit: int) -> Iterator[tuple]:
     """Halve equally long columns until each part is within the limit or a single row."""
     count = len(columns[0])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import struct
+import weakref
 
 import pyarrow.parquet as pq
 import pytest
@@ -74,6 +75,14 @@ def test_an_edit_is_worked_out_only_nearby(codec):
     assert table[7:-10] == codec.table(" threescore")
 
 
+def test_a_dropped_codec_frees_its_memos_at_once(ranks):
+    codec = PrefixCodec(ranks, SPLIT_PATTERN)
+    codec.encode("something to remember")
+    watched = weakref.ref(codec)
+    del codec
+    assert watched() is None
+
+
 def test_odd_rows_make_the_round_trip(spark, ranks, expected):
     texts, tokenizer = [*ODD_TEXTS, prose(1, 50_000)], Tokenizer(ranks)
     documents = with_clashing(documents_of(spark, texts), "token_ids", "decoded")
