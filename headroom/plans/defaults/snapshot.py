@@ -8,6 +8,7 @@ from headroom.config import Policy
 from headroom.errors import InputError
 from headroom.plans.defaults import triggers
 from headroom.plans.limits.history import INSTRUMENTS, LIMIT_TABLES, find_borrowers
+from headroom.session import in_parallel
 from headroom.sources.catalog import Sources
 from headroom.sources.scratch import materialize
 from headroom.sources.tables import KeyedTable, StoredTable
@@ -88,8 +89,10 @@ def build_snapshot(sources: Sources, policy: Policy) -> DataFrame:
 
 def save_snapshot(table: StoredTable, sources: Sources, policy: Policy, **note: object) -> None:
     """Replace a stored snapshot, recording how far it reaches and from which files it was built."""
-    files = sources.fingerprint(*DEFAULT_TABLES)
-    table.replace(build_snapshot(sources, policy), cutoff=str(policy.cutoff), files=files, **note)
+    sources.require(*DEFAULT_TABLES)
+    steps = (lambda: sources.fingerprint(*DEFAULT_TABLES), lambda: build_snapshot(sources, policy))
+    files, snapshot = in_parallel(sources.spark, lambda step: step(), steps)
+    table.replace(snapshot, cutoff=str(policy.cutoff), files=files, **note)
 
 
 def check_snapshot(table: StoredTable, files: int, policy: Policy) -> None:
