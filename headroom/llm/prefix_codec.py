@@ -18,6 +18,8 @@ from itertools import pairwise, takewhile
 import ahocorasick
 import regex
 
+from headroom.llm.splitting import split_pieces
+
 # These keep a worker's memos to about 150 MB.
 MEMO_ENTRIES = 600_000
 LONGEST_REMEMBERED_PIECE = 64
@@ -29,7 +31,7 @@ class PrefixCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._split = partial(split_pieces, regex.compile(pattern))
         self._merge_steps = _Memo(self._record_merges)
         self._may_follow = _Memo(self._stay_apart)
         self._packed_piece = _Memo(self._pack_piece, lambda piece: len(piece) <= LONGEST_REMEMBERED_PIECE)

@@ -55,6 +55,20 @@ def test_ranks_need_not_come_from_training(tokens, text):
     assert PrefixCodec(ranks, SPLIT_PATTERN).encode(text) == packed(tiktoken_encoder(ranks)(text))
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_expected_class(kind):
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    encoder = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    agree = PrefixCodec(single_bytes, kind).encode(everything) == packed(encoder.encode_ordinary(everything))
+    assert agree, "the Unicode version of a library has changed: update LATER_ALPHANUMERICS"
+
+
+def test_a_recently_assigned_letter_is_split_off_like_punctuation(codec, expected):
+    text = "it\U000323b0's 1\U00011de02 \ua7ce't"
+    assert codec.encode(text) == packed(expected(text))
+
+
 def test_the_table_holds_the_last_token_of_every_prefix(codec, expected):
     word = "unthinkablenesses"
     assert codec.table(word) == [expected(word[:end])[-1] for end in range(1, len(word) + 1)]
