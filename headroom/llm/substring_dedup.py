@@ -10,13 +10,15 @@ Only the suffixes at anchors need sorting, about three per window length:
 3. A key that too many segments have is divided first, by more of the bytes around the anchor.
 
 Hashes only decide what meets. Whether bytes go is decided by comparing them.
+Passages of a given number of words are found by the same search, over the texts' `word_codes`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +30,14 @@ from headroom.errors import InputError
 from headroom.llm.deep_shallow import sort_suffixes
 from headroom.llm.expressions import text_bytes, whole_text
 from headroom.llm.tasks import Columns, as_columns, map_groups, map_portions, with_computed
+from headroom.llm.word_codes import CODE_BYTES, spans_in_text, word_codes
 from headroom.operators.joins import lookup_join, union_all
 from headroom.sources.scratch import materialize
 
 # Crowded segments are cut into runs of this many windows, and those still crowded into single ones.
 FINER_RUNS = (16, 1)
 WINDOWS_AT_ONCE = 1 << 20
+SHORTEST_WINDOW = 24
 
 _TEXT_KEY = "owner struct<doc_id: long, variant: long>"
 _PRIORITY_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -44,16 +48,22 @@ _LOW_HALF = np.uint64(2**32 - 1)
 class RepeatSearch:
     """The shortest repeat to remove, and how the search is cut into tasks, which does not change the result.
 
+    Given ``min_words``, a repeated run of that many words goes as well, however few bytes it has and however it is
+    spaced. That takes a second search.
+
     A shard sorts about ``shard_segments`` segments, and a key that more than ``crowd`` segments have is divided.
     """
 
     min_bytes: int = 400
     shard_segments: int = 10_000
     crowd: int = 10_000
+    min_words: int | None = None
 
     def __post_init__(self) -> None:
-        if self.min_bytes < 24:
-            raise InputError("repeats must be at least 24 bytes long")
+        if self.min_bytes < SHORTEST_WINDOW:
+            raise InputError(f"repeats must be at least {SHORTEST_WINDOW} bytes long")
+        if self.min_words is not None and self.min_words * CODE_BYTES < SHORTEST_WINDOW:
+            raise InputError(f"repeats must be at least {SHORTEST_WINDOW // CODE_BYTES} words long")
 
     @property
     def key_bytes(self) -> int:
@@ -74,10 +84,17 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
     A null text is empty. Every row is an occurrence whatever its id, so repeated rows lose their long strings to each
     other. Memory is linear in a text's length, also for periodic ones. An empty table stays empty.
     """
-    spans = materialize(_repeated_spans(documents, search), "spans")
-    marked = lookup_join(documents.withColumn("_owner", _owner()), spans.toDF("_owner", "_spans"), ["_owner"], "left")
+    texts = documents.select(_owner().alias("owner"), text_bytes().alias("text"))
+    in_bytes = materialize(_repeated_spans(texts, search), "spans")
+    if search.min_words is None:
+        spans = in_bytes.withColumn("in_codes", F.lit(None).cast("array<array<int>>"))
+    else:
+        spans = materialize(in_bytes.join(_repeated_words(texts, search), "owner", "full"), "spans")
+
+    found = ("_in_bytes", "_in_codes")
+    marked = lookup_join(documents.withColumn("_owner", _owner()), spans.toDF("_owner", *found), ["_owner"], "left")
     schema = "spans array<struct<start: int, end: int>>, kept_bytes binary, kept_text string"
-    return with_computed(marked, [text_bytes(), "_spans"], _cut_spans, schema).drop("_owner", "_spans")
+    return with_computed(marked, [text_bytes(), *found], _cut_spans, schema).drop("_owner", *found)
 
 
 def _owner() -> Column:
@@ -85,9 +102,14 @@ def _owner() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("variant"))
 
 
-def _repeated_spans(documents: DataFrame, search: RepeatSearch) -> DataFrame:
+def _repeated_words(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Return the `_repeated_spans` of the texts' word codes."""
+    coded = with_computed(texts, ["text"], lambda raw: {"text": list(map(word_codes, raw.to_pylist()))}, "text binary")
+    return _repeated_spans(coded, replace(search, min_bytes=search.min_words * CODE_BYTES)).toDF("owner", "in_codes")
+
+
+def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """Return each ``owner`` that has repeats, with the sorted and possibly overlapping spans that they cover."""
-    texts = documents.select(_owner().alias("owner"), text_bytes().alias("text"))
     layout = "key long, start int, lead int, n_windows int, copies int"
     outlines = map_portions(texts, partial(_outline_segments, search), f"{_TEXT_KEY}, {layout}")
     outlines = materialize(outlines, "anchors")
@@ -234,12 +256,17 @@ class _SuffixArray:
         return np.cumsum(self._common < depth)[self._ranks[suffixes]]
 
 
-def _cut_spans(texts: pa.Array, spans: pa.ListArray) -> Columns:
+def _span_lists(spans: pa.ListArray) -> Iterator[list[list[int]]]:
+    """Yield each row's spans; a null row has none."""
     bounds = iter(spans.flatten().flatten().to_numpy().reshape(-1, 2).tolist())
+    return (list(islice(bounds, count)) for count in spans.value_lengths().fill_null(0).to_pylist())
+
+
+def _cut_spans(texts: pa.Array, in_bytes: pa.ListArray, in_codes: pa.ListArray) -> Columns:
     results = []
-    for text, count in zip(texts.to_pylist(), spans.value_lengths().fill_null(0).to_pylist()):
+    for text, byte_spans, code_spans in zip(texts.to_pylist(), _span_lists(in_bytes), _span_lists(in_codes)):
         edges = []
-        for _, (start, end) in zip(range(count), bounds):
+        for start, end in sorted(byte_spans + spans_in_text(text, code_spans)):
             if edges and start <= edges[-1]:
                 edges[-1] = max(edges[-1], end)
             else:
