@@ -19,7 +19,7 @@ from headroom.llm.compression_quality import score_quality
 from headroom.llm.mixing import mix, with_tokens_and_topic
 from headroom.llm.near_dedup import drop_near_duplicates
 from headroom.llm.queries import MIX_TARGETS, MIX_TOKEN_SHARE, quality_classifier, read_table
-from headroom.llm.substring_dedup import remove_repeats
+from headroom.llm.substring_dedup import RepeatSearch, remove_repeats
 from headroom.llm.vocabulary import read_ranks
 from headroom.sources.scratch import materialize
 
@@ -27,6 +27,9 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# A passage is long from 400 bytes on, or beyond 50 words: that many short words take fewer bytes.
+LONG_PASSAGES = RepeatSearch(min_bytes=400, min_words=51)
+
 
 def _keeping_columns(stage: Stage) -> Stage:
     """Make a stage return exactly the columns that it was given, hiding extra ones from its operator meanwhile."""
@@ -58,7 +61,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without such a passage, null and empty texts among them, stay exactly as they are.
     """
-    cut = remove_repeats(docs)
+    cut = remove_repeats(docs, LONG_PASSAGES)
     untouched = F.size("spans") == 0
     changes = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
     return cut.where(untouched | F.col("kept_text").rlike(r"\S")).withColumns(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_repeated_passages, run
 from headroom.llm.bpe import Tokenizer, decode
 from tests.llm.support import DOCUMENT_SCHEMA, by_id, documents_of, junk, prose, with_clashing
 
@@ -56,6 +56,13 @@ def test_only_the_shared_passage_is_cut(results):
     assert after == before
 
 
+def test_a_passage_of_short_words_is_cut_from_51_words_on(spark):
+    fifty, more = (" ".join(f"{letter}{place}" for place in range(size)) for letter, size in (("a", 50), ("b", 51)))
+    texts = [f"one {fifty} two", f"three {fifty} four", f"five {more} six", f"seven {more}", more]
+    cut = by_id(cut_repeated_passages(spark, documents_of(spark, texts), ""))
+    assert {key: row.text for key, row in cut.items()} == {0: texts[0], 1: texts[1], 2: "five  six", 3: "seven "}
+
+
 def test_the_sample_is_what_gets_encoded(results, ranks):
     sample = by_id(results[4])
     assert 0.4 < len(sample) / results[3].count() < 0.8
