@@ -2,24 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from headroom.functions.text import CSV_FIELD
 
-# A well-quoted record, which may span lines, or failing that one physical line.
-_RECORD = rf"((?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+|[^\r\n]*+)(?:\r\n|\r|\n|\z)"
+_LINE_BREAK = r"(?:\r\n|\r|\n)\z"
+# Well-quoted text that ends a record, and such text that stops inside a quoted field.
+_COMPLETE = rf"\A(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+{_LINE_BREAK}"
+_UNFINISHED = rf'\A(?:(?:{CSV_FIELD}),)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read one CSV file with a header as ``line_no``, from 1, and ``csv_record``. Blank lines are skipped.
 
-    Quoted fields may hold line breaks, so like Spark's multi-line CSV reader this cannot split the file.
-    Unlike that reader it keeps each record's raw text, and an unclosed quote spoils one line instead of
-    swallowing the records after it.
+    Unlike Spark's CSV reader this keeps each record's raw text, and an unclosed quote spoils one line instead of
+    swallowing the records after it. Lines are read and classified in parallel. Quoted fields may hold line breaks,
+    so one task numbers a file's records in order; it spills to disk, and holds no more than a record in one row.
     """
+    numbered = _with_record_numbers(_lines(spark, path))
+    records = numbered.groupBy("file", "line_no").agg(F.expr("sort_array(collect_list(struct(place, line))) AS lines"))
+    text = F.regexp_replace(F.array_join("lines.line", ""), _LINE_BREAK, "")
+    return records.select("line_no", text.alias("csv_record")).where("line_no > 0 AND csv_record != ''")
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Return each physical ``line`` with its line break, its ``file`` and its ``place`` there."""
+    return (
+        spark.read.text(path, lineSep="\n")
+        .selectExpr("value", "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS id")
+        .select("*", F.posexplode(F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")).alias("part", "line"))
+        .selectExpr("file_path AS file", "struct(file_block_start, id, part) AS place", "line")
+    )
+
+
+def _with_record_numbers(lines: DataFrame) -> DataFrame:
+    """Give each line the ``line_no`` of its record, from 0.
+
+    A line is *decisive* unless it could lie wholly inside a quoted field, or between two of them. A record spans
+    lines if one opens a quote and the next decisive one closes it. A line that closes a record cannot also open one,
+    so in a run of lines that could do both, every second one closes.
+    """
+    forward = Window.partitionBy("file").orderBy("place")
+    so_far, before = (forward.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    from_here = so_far.orderBy(F.desc("place"))
+
+    in_quotes = F.concat(F.lit('"'), "line")
+    opens, closes = F.col("line").rlike(_UNFINISHED), in_quotes.rlike(_COMPLETE)
     return (
-        spark.read.text(path, wholetext=True)
-        .selectExpr(f"posexplode(regexp_extract_all(value, r'{_RECORD}', 1)) AS (line_no, csv_record)")
-        .where("line_no > 0 AND csv_record != ''")
-        .selectExpr("bigint(line_no) AS line_no", "csv_record")
+        lines.withColumns({"opens": opens, "closes": closes, "decisive": ~in_quotes.rlike(_UNFINISHED)})
+        .withColumn("turn", F.count_if("decisive").over(so_far))
+        .withColumn("answers", F.col("closes") & F.expr("last(IF(decisive, opens, NULL), true)").over(before))
+        .withColumn("run_start", F.expr("max(IF(decisive AND answers IS NOT TRUE, turn, 0))").over(so_far))
+        .withColumn("continues", F.expr("last(IF(decisive, (turn - run_start) % 2 = 1, NULL), true)").over(from_here))
+        .withColumn("line_no", F.expr("count_if(continues IS NOT TRUE)").over(so_far) - 1)
     )
