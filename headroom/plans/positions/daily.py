@@ -16,6 +16,9 @@ KEY = ["user_id", "position_date"]
 # Of several rows for a day the latest load wins; the amounts only make the choice repeatable.
 _PRECEDENCE = "loaded_at DESC, outstanding_balance_eur DESC, max_amount_cents DESC, od_enabled_flag DESC"
 
+# The partition columns that the snapshots may be laid out by, each with its value for the day of ``end_time``.
+_PARTITIONS = {"end_date": "{day}", "end_month": "trunc({day}, 'MM')"}
+
 BALANCE_CENTS = "bigint(outstanding_balance_eur * 100)"
 
 # The limit that a snapshot reports as available.
@@ -53,10 +56,17 @@ def load_positions(spark: SparkSession, data_dir: str, stored: str | None = None
 
 
 def positions_of_day(sources: Sources, day: date, stored: str | None = None) -> DataFrame:
-    """Return one day's positions. From the `PositionTable` at ``stored`` that takes no scan of the other months."""
+    """Return one day's positions.
+
+    Other months are not scanned if ``stored`` names a `PositionTable`, or if the snapshots are partitioned by
+    ``end_date`` or ``end_month``: the date of ``end_time``, or the first day of its month.
+    """
     if stored:
         return PositionTable(sources.spark, stored).read_days([day])
-    return winning_rows(day_rows(sources["daily_overdraft"]).where(f"position_date = DATE '{day}'"))
+    snapshots, wanted = sources["daily_overdraft"], f"DATE '{day}'"
+    for name in sorted(_PARTITIONS.keys() & set(snapshots.columns)):
+        snapshots = snapshots.where(f"{name} = {_PARTITIONS[name].format(day=wanted)}")
+    return winning_rows(day_rows(snapshots).where(f"position_date = {wanted}"))
 
 
 def positions_on(daily_overdraft: DataFrame, wanted: DataFrame) -> DataFrame:

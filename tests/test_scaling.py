@@ -19,7 +19,7 @@ from headroom.plans.defaults.queries import first_dpd_90
 from headroom.plans.defaults.snapshot import build_snapshot, find_defaults
 from headroom.plans.limits import incremental
 from headroom.plans.limits.queries import limit_intervals
-from headroom.plans.positions.daily import PositionTable, all_positions, positions_on
+from headroom.plans.positions.daily import PositionTable, all_positions, positions_of_day, positions_on
 from tests.support import assert_same_table, expected, plan_of, settings_of
 
 # With these, a few thousand rows are planned as a large table would be.
@@ -103,6 +103,16 @@ def test_the_live_portfolio_opens_one_month_of_the_stored_positions(spark, odd_d
     assert_same_table(live.drop("defaulted").toArrow(), expected(odd_dir, "inference_dataset"))
 
 
+@pytest.mark.parametrize(("column", "value"), [("end_date", "date(end_time)"), ("end_month", "trunc(end_time, 'MM')")])
+def test_one_day_is_read_from_one_partition_of_the_source(spark, odd_dir, tmp_path, column, value):
+    flat, day = Sources(spark, odd_dir), Policy().as_of
+    nearby = flat["daily_overdraft"].where(f"abs(datediff(end_time, DATE '{day}')) < 10")
+    nearby.withColumn(column, F.expr(value)).write.parquet(f"{tmp_path}/daily_overdraft.parquet", partitionBy=column)
+    pruned = positions_of_day(Sources(spark, str(tmp_path)), day)
+    assert re.search(rf"PartitionFilters: .*{column}#\d+ = 2024-09", plan_of(pruned))
+    assert set(pruned.collect()) == set(positions_of_day(flat, day).collect()) != set()
+
+
 def test_a_lookup_narrows_each_log_in_its_scan(spark, odd_dir, monkeypatch):
     from_sources = Mock(side_effect=InterruptedError)
     monkeypatch.setattr(ConversionStudy, "from_sources", from_sources)
