@@ -15,7 +15,7 @@ Passages of a given number of words are found by the same search, over the texts
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
@@ -39,6 +39,9 @@ FINER_RUNS = (16, 1)
 WINDOWS_AT_ONCE = 1 << 20
 SHORTEST_WINDOW = 24
 
+# Turns a text into the bytes that are searched.
+Spelling = Callable[[bytes], bytes]
+
 _TEXT_KEY = "owner struct<doc_id: long, variant: long>"
 _PRIORITY_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -104,14 +107,14 @@ def _owner() -> Column:
 
 def _repeated_words(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """Return the `_repeated_spans` of the texts' word codes."""
-    coded = with_computed(texts, ["text"], lambda raw: {"text": list(map(word_codes, raw.to_pylist()))}, "text binary")
-    return _repeated_spans(coded, replace(search, min_bytes=search.min_words * CODE_BYTES)).toDF("owner", "in_codes")
+    among_codes = replace(search, min_bytes=search.min_words * CODE_BYTES)
+    return _repeated_spans(texts, among_codes, word_codes).toDF("owner", "in_codes")
 
 
-def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+def _repeated_spans(texts: DataFrame, search: RepeatSearch, spell: Spelling = bytes) -> DataFrame:
     """Return each ``owner`` that has repeats, with the sorted and possibly overlapping spans that they cover."""
     layout = "key long, start int, lead int, n_windows int, copies int"
-    outlines = map_portions(texts, partial(_outline_segments, search), f"{_TEXT_KEY}, {layout}")
+    outlines = map_portions(texts, partial(_outline_segments, search, spell), f"{_TEXT_KEY}, {layout}")
     outlines = materialize(outlines, "anchors")
     shared = outlines.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     wanted = lookup_join(outlines, shared, ["key"]).groupBy("owner").agg(
@@ -119,7 +122,7 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     )
     schema = f"{_TEXT_KEY}, key long, start int, lead int, crowded boolean, bytes binary"
     cuttable = lookup_join(texts, materialize(wanted, "wanted"), ["owner"])
-    segments = materialize(map_portions(cuttable, partial(_cut_segments, search), schema), "segments")
+    segments = materialize(map_portions(cuttable, partial(_cut_segments, search, spell), schema), "segments")
 
     periodic = outlines.where("copies > 1").selectExpr(
         "owner", "start", f"start + copies * n_windows + {search.min_bytes - 1} AS end"
@@ -132,8 +135,8 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     return spans.groupBy("owner").agg(F.expr("sort_array(collect_set(array(start, end)))"))
 
 
-def _outline_segments(search: RepeatSearch, texts: pa.RecordBatch) -> Columns:
-    content = texts["text"].to_pylist()
+def _outline_segments(search: RepeatSearch, spell: Spelling, texts: pa.RecordBatch) -> Columns:
+    content = map(spell, texts["text"].to_pylist())
     rows = ((row, *segment) for row, text in enumerate(content) for segment in _segments(text, search))
     columns = as_columns("row key start lead n_windows copies", rows)
     return {**columns, "owner": texts["owner"].take(pa.array(columns["row"], pa.int32()))}
@@ -172,8 +175,8 @@ def _anchor_runs(text: bytes, search: RepeatSearch) -> Iterator[tuple[int, int,
         yield from zip(bounds, bounds[1:], (lowest[starts] & _LOW_HALF).tolist())
 
 
-def _cut_segments(search: RepeatSearch, texts: pa.RecordBatch) -> Columns:
-    wanted, content = texts["wanted"].flatten(), texts["text"].to_pylist()
+def _cut_segments(search: RepeatSearch, spell: Spelling, texts: pa.RecordBatch) -> Columns:
+    wanted, content = texts["wanted"].flatten(), list(map(spell, texts["text"].to_pylist()))
     rows = np.repeat(np.arange(len(texts)), texts["wanted"].value_lengths())
     starts, counts = (wanted.field(name).to_numpy() for name in ("start", "n_windows"))
     # In the order of the text, overlapping segments compress each other.

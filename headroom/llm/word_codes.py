@@ -1,15 +1,15 @@
 """Texts spelled as one fixed-width code per word, so that a search for byte strings finds runs of words.
 
-Words are separated by ASCII white space of any kind and length. A code is a hash: two different words share one with
-a probability of 2^-32.
+Words are separated by ASCII white space of any kind and length. A code is a CRC-32, which two different words
+share with a probability of about 2^-32.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
-import xxhash
 
 CODE_BYTES = 4
 
@@ -18,7 +18,7 @@ _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 def word_codes(text: bytes) -> bytes:
     """Return the codes of a text's words, in order."""
-    return b"".join(map(xxhash.xxh32_digest, text.split()))
+    return np.fromiter(map(zlib.crc32, text.split()), "<u4").tobytes()
 
 
 def spans_in_text(text: bytes, code_spans: Sequence[Sequence[int]]) -> list[list[int]]:
