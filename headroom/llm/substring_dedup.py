@@ -10,13 +10,14 @@ Only the suffixes at anchors need sorting, about three per window length:
 3. A key that too many segments have is divided first, by more of the bytes around the anchor.
 
 Hashes only decide what meets. Whether bytes go is decided by comparing them.
-Passages of a given number of words are found by the same search, over the texts' `word_codes`.
+Passages of a given number of words are found in a second *spelling* of each text, its `word_codes`. The segments
+of both spellings travel through the same scans and shuffles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
@@ -39,10 +40,12 @@ FINER_RUNS = (16, 1)
 WINDOWS_AT_ONCE = 1 << 20
 SHORTEST_WINDOW = 24
 
-# Turns a text into the bytes that are searched.
-Spelling = Callable[[bytes], bytes]
+# The ways to turn a text into the bytes that are searched.
+IN_BYTES, IN_CODES = 0, 1
+_SPELL = {IN_BYTES: bytes, IN_CODES: word_codes}
 
-_TEXT_KEY = "owner struct<doc_id: long, variant: long>"
+_PLACE = "owner struct<doc_id: long, variant: long>, spelling int, start int"
+_SEGMENT = f"{_PLACE}, key long, lead int"
 _PRIORITY_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
 
@@ -52,7 +55,7 @@ class RepeatSearch:
     """The shortest repeat to remove, and how the search is cut into tasks, which does not change the result.
 
     Given ``min_words``, a repeated run of that many words goes as well, however few bytes it has and however it is
-    spaced. That takes a second search.
+    spaced. That about doubles the anchors.
 
     A shard sorts about ``shard_segments`` segments, and a key that more than ``crowd`` segments have is divided.
     """
@@ -69,9 +72,9 @@ class RepeatSearch:
             raise InputError(f"repeats must be at least {SHORTEST_WINDOW // CODE_BYTES} words long")
 
     @property
-    def key_bytes(self) -> int:
-        """How many bytes from the anchor on lie within every window that picks it."""
-        return self.min_bytes // 3
+    def widths(self) -> dict[int, int]:
+        """The length of a window in each spelling that is searched."""
+        return {IN_BYTES: self.min_bytes} | ({IN_CODES: self.min_words * CODE_BYTES} if self.min_words else {})
 
 
 def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -88,12 +91,7 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
     other. Memory is linear in a text's length, also for periodic ones. An empty table stays empty.
     """
     texts = documents.select(_owner().alias("owner"), text_bytes().alias("text"))
-    in_bytes = materialize(_repeated_spans(texts, search), "spans")
-    if search.min_words is None:
-        spans = in_bytes.withColumn("in_codes", F.lit(None).cast("array<array<int>>"))
-    else:
-        spans = materialize(in_bytes.join(_repeated_words(texts, search), "owner", "full"), "spans")
-
+    spans = materialize(_repeated_spans(texts, search), "spans")
     found = ("_in_bytes", "_in_codes")
     marked = lookup_join(documents.withColumn("_owner", _owner()), spans.toDF("_owner", *found), ["_owner"], "left")
     schema = "spans array<struct<start: int, end: int>>, kept_bytes binary, kept_text string"
@@ -105,51 +103,52 @@ def _owner() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("variant"))
 
 
-def _repeated_words(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Return the `_repeated_spans` of the texts' word codes."""
-    among_codes = replace(search, min_bytes=search.min_words * CODE_BYTES)
-    return _repeated_spans(texts, among_codes, word_codes).toDF("owner", "in_codes")
-
-
-def _repeated_spans(texts: DataFrame, search: RepeatSearch, spell: Spelling = bytes) -> DataFrame:
-    """Return each ``owner`` that has repeats, with the sorted and possibly overlapping spans that they cover."""
-    layout = "key long, start int, lead int, n_windows int, copies int"
-    outlines = map_portions(texts, partial(_outline_segments, search, spell), f"{_TEXT_KEY}, {layout}")
+def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Return each ``owner`` that has repeats, and per spelling the possibly overlapping spans that they cover."""
+    outlines = map_portions(texts, partial(_outline_segments, search), f"{_SEGMENT}, n_windows int, copies int")
     outlines = materialize(outlines, "anchors")
     shared = outlines.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-    wanted = lookup_join(outlines, shared, ["key"]).groupBy("owner").agg(
-        F.expr(f"collect_set(struct(key, start, lead, n_windows, holders > {search.crowd} AS crowded)) AS wanted")
-    )
-    schema = f"{_TEXT_KEY}, key long, start int, lead int, crowded boolean, bytes binary"
+    outline = f"struct(spelling, key, start, lead, n_windows, holders > {search.crowd} AS crowded)"
+    wanted = lookup_join(outlines, shared, ["key"]).groupBy("owner").agg(F.expr(f"collect_set({outline}) AS wanted"))
     cuttable = lookup_join(texts, materialize(wanted, "wanted"), ["owner"])
-    segments = materialize(map_portions(cuttable, partial(_cut_segments, search, spell), schema), "segments")
+    segments = map_portions(cuttable, partial(_cut_segments, search), f"{_SEGMENT}, crowded boolean, bytes binary")
 
-    periodic = outlines.where("copies > 1").selectExpr(
-        "owner", "start", f"start + copies * n_windows + {search.min_bytes - 1} AS end"
-    )
-    sortable, twins = _divide_crowds(segments, search)
+    sortable, twins = _divide_crowds(materialize(segments, "segments"), search)
     shard = F.pmod("key", F.lit(sortable.count() // search.shard_segments + 1)).alias("shard")
-    shards = sortable.select(shard, "owner", "start", "lead", "bytes")
-    found = map_groups(shards, ["shard"], partial(_search_shard, search), f"{_TEXT_KEY}, start int, end int")
-    spans = union_all([found, periodic, *twins])
-    return spans.groupBy("owner").agg(F.expr("sort_array(collect_set(array(start, end)))"))
+    shards = sortable.select(shard, "owner", "spelling", "start", "lead", "bytes")
+    found = map_groups(shards, ["shard", "spelling"], partial(_search_shard, search), f"{_PLACE}, end int")
+    periodic = _with_width(outlines.where("copies > 1"), search).selectExpr(
+        "owner", "spelling", "start", "start + copies * n_windows + width - 1 AS end"
+    )
+    spans = (F.collect_set(F.when(F.col("spelling") == spelling, F.array("start", "end"))) for spelling in _SPELL)
+    return union_all([found, periodic, *twins]).groupBy("owner").agg(*spans).toDF("owner", "in_bytes", "in_codes")
 
 
-def _outline_segments(search: RepeatSearch, spell: Spelling, texts: pa.RecordBatch) -> Columns:
-    content = map(spell, texts["text"].to_pylist())
-    rows = ((row, *segment) for row, text in enumerate(content) for segment in _segments(text, search))
-    columns = as_columns("row key start lead n_windows copies", rows)
+def _with_width(segments: DataFrame, search: RepeatSearch) -> DataFrame:
+    return segments.withColumn("width", F.lit(list(search.widths.values()))[F.col("spelling")])
+
+
+def _outline_segments(search: RepeatSearch, texts: pa.RecordBatch) -> Columns:
+    contents = texts["text"].to_pylist()
+    rows = (
+        (row, spelling, *segment)
+        for spelling, width in search.widths.items()
+        for row, text in enumerate(contents)
+        for segment in _segments(_SPELL[spelling](text), width)
+    )
+    columns = as_columns("row spelling key start lead n_windows copies", rows)
     return {**columns, "owner": texts["owner"].take(pa.array(columns["row"], pa.int32()))}
 
 
-def _segments(text: bytes, search: RepeatSearch) -> list[list[int]]:
+def _segments(text: bytes, width: int) -> list[list[int]]:
     """Return each segment's key, first window, distance from there to the anchor, number of windows and copies.
 
-    In a periodic stretch every period is a segment, and all are equal. They count as copies of the first.
+    The key covers a third of a window. In a periodic stretch every period is a segment, and all are equal.
+    They count as copies of the first.
     """
-    segments, previous, key_bytes = [], None, search.key_bytes
-    for start, stop, anchor in _anchor_runs(text, search):
-        content = text[start : stop + search.min_bytes - 1]
+    segments, previous, key_bytes = [], None, width // 3
+    for start, stop, anchor in _anchor_runs(text, width, key_bytes):
+        content = text[start : stop + width - 1]
         if content == previous:
             segments[-1][-1] += 1
         else:
@@ -159,9 +158,12 @@ def _segments(text: bytes, search: RepeatSearch) -> list[list[int]]:
     return segments
 
 
-def _anchor_runs(text: bytes, search: RepeatSearch) -> Iterator[tuple[int, int, int]]:
-    """Yield runs of windows with their anchor: the first place in them whose next eight bytes hash lowest."""
-    n_windows, choices = len(text) - search.min_bytes + 1, search.min_bytes - search.key_bytes + 1
+def _anchor_runs(text: bytes, width: int, key_bytes: int) -> Iterator[tuple[int, int, int]]:
+    """Yield runs of windows with their anchor: the first place in them whose next eight bytes hash lowest.
+
+    Only places that have ``key_bytes`` left in the window compete.
+    """
+    n_windows, choices = len(text) - width + 1, width - key_bytes + 1
     for first in range(0, n_windows, WINDOWS_AT_ONCE):
         stop = min(first + WINDOWS_AT_ONCE, n_windows)
         places = np.arange(first, stop + choices - 1, dtype=np.uint64)
@@ -175,17 +177,19 @@ def _anchor_runs(text: bytes, search: RepeatSearch) -> Iterator[tuple[int, int,
         yield from zip(bounds, bounds[1:], (lowest[starts] & _LOW_HALF).tolist())
 
 
-def _cut_segments(search: RepeatSearch, spell: Spelling, texts: pa.RecordBatch) -> Columns:
-    wanted, content = texts["wanted"].flatten(), list(map(spell, texts["text"].to_pylist()))
+def _cut_segments(search: RepeatSearch, texts: pa.RecordBatch) -> Columns:
+    wanted, contents, widths = texts["wanted"].flatten(), texts["text"].to_pylist(), search.widths
     rows = np.repeat(np.arange(len(texts)), texts["wanted"].value_lengths())
-    starts, counts = (wanted.field(name).to_numpy() for name in ("start", "n_windows"))
+    spellings, starts, counts = (wanted.field(name).to_numpy() for name in ("spelling", "start", "n_windows"))
+    needed = set(zip(rows.tolist(), spellings.tolist()))
+    spelled = {(row, spelling): _SPELL[spelling](contents[row]) for row, spelling in needed}
     # In the order of the text, overlapping segments compress each other.
-    order = np.lexsort([starts, rows])
-    places = zip(rows[order].tolist(), starts[order].tolist(), (starts + counts + search.min_bytes - 1)[order].tolist())
+    order = np.lexsort([starts, rows, spellings])
+    places = np.column_stack([rows, spellings, starts, starts + counts - 1])[order].tolist()
     return {
-        **{name: wanted.field(name).take(order) for name in ("key", "start", "lead", "crowded")},
+        **{name: wanted.field(name).take(order) for name in ("spelling", "key", "start", "lead", "crowded")},
         "owner": texts["owner"].take(rows[order]),
-        "bytes": [content[row][start:end] for row, start, end in places],
+        "bytes": [spelled[row, spelling][first : last + widths[spelling]] for row, spelling, first, last in places],
     }
 
 
@@ -202,25 +206,27 @@ def _divide_crowds(segments: DataFrame, search: RepeatSearch) -> tuple[DataFrame
         if crowded.isEmpty():
             break
         summary = F.expr("count(*) AS twins"), F.expr("min(struct(owner, start)) AS at")
-        kinds = materialize(crowded.groupBy("bytes", "lead").agg(*summary), "crowds")
-        repeated = lookup_join(crowded, kinds.where("twins > 1").select("bytes"), ["bytes"])
-        twins.append(repeated.selectExpr("owner", "start", "start + length(bytes) AS end"))
+        content = ["spelling", "bytes"]
+        kinds = materialize(crowded.groupBy(*content, "lead").agg(*summary), "crowds")
+        repeated = lookup_join(crowded, kinds.where("twins > 1").select(content), content)
+        twins.append(repeated.selectExpr("owner", "spelling", "start", "start + length(bytes) AS end"))
         if run:
-            finer = _cut_runs(kinds.select("at.*", "lead", "bytes"), run, search.min_bytes)
+            finer = _cut_runs(_with_width(kinds.select("at.*", "lead", *content), search), run)
             sizes = finer.groupBy("key").agg(F.expr(f"count(*) > {search.crowd} AS crowded"))
             segments = materialize(lookup_join(finer, sizes, ["key"]), "segments")
     return union_all(sortable), twins
 
 
-def _cut_runs(segments: DataFrame, run: int, min_bytes: int) -> DataFrame:
+def _cut_runs(segments: DataFrame, run: int) -> DataFrame:
     """Cut segments where the distance to the anchor passes a multiple of ``run``, so equal windows still meet."""
-    ranged = segments.withColumn("least_lead", F.expr(f"lead - length(bytes) + {min_bytes}"))
+    ranged = segments.withColumn("least_lead", F.expr("lead - length(bytes) + width"))
     runs = ranged.withColumn("near", F.expr(f"explode(sequence(least_lead - least_lead % {run}, lead, {run}))"))
     return runs.withColumn("far", F.expr(f"least(lead, near + {run - 1})")).selectExpr(
         "owner",
-        f"xxhash64(near, substr(bytes, lead - near + 1, {min_bytes - run + 1})) AS key",
+        "spelling",
+        f"xxhash64(near, substr(bytes, lead - near + 1, width - {run - 1})) AS key",
         "start + lead - far AS start",
-        f"substr(bytes, lead - far + 1, far - greatest(near, least_lead) + {min_bytes}) AS bytes",
+        "substr(bytes, lead - far + 1, far - greatest(near, least_lead) + width) AS bytes",
         "far AS lead",
     )
 
@@ -228,22 +234,23 @@ def _cut_runs(segments: DataFrame, run: int, min_bytes: int) -> DataFrame:
 def _search_shard(search: RepeatSearch, shard: pa.Table) -> Columns:
     """Return what the repeated windows of each segment cover. They all hold its anchor, so that is one span."""
     contents, leads = shard["bytes"].to_pylist(), shard["lead"].to_numpy()
+    width = search.widths[shard["spelling"][0].as_py()]
     after = _SuffixArray([content[lead:] for content, lead in zip(contents, leads.tolist())])
     before = _SuffixArray([content[:lead][::-1] for content, lead in zip(contents, leads.tolist())])
-    least_leads = leads - np.array([len(content) for content in contents]) + search.min_bytes
-    farthest, nearest = np.full(len(shard), -1), np.full(len(shard), search.min_bytes)
+    least_leads = leads - np.array([len(content) for content in contents]) + width
+    farthest, nearest = np.full(len(shard), -1), np.full(len(shard), width)
     for lead in range(leads.max() + 1):
         windows = np.flatnonzero((least_leads <= lead) & (lead <= leads))
-        kinds = before.classes(windows, lead) * (len(shard) + 1) + after.classes(windows, search.min_bytes - lead)
+        kinds = before.classes(windows, lead) * (len(shard) + 1) + after.classes(windows, width - lead)
         numbers = pa.array(kinds).dictionary_encode().indices.to_numpy()
         repeated = windows[np.bincount(numbers)[numbers] > 1]
         farthest[repeated], nearest[repeated] = lead, np.minimum(nearest[repeated], lead)
     found = np.flatnonzero(farthest >= 0)
     anchors = (shard["start"].to_numpy() + leads)[found]
     return {
-        "owner": shard["owner"].combine_chunks().take(found),
+        **{name: shard[name].combine_chunks().take(found) for name in ("owner", "spelling")},
         "start": anchors - farthest[found],
-        "end": anchors - nearest[found] + search.min_bytes,
+        "end": anchors - nearest[found] + width,
     }
 
 

@@ -28,8 +28,9 @@ def kept_by_brute_force(texts: list[str | None], search: RepeatSearch) -> list[b
     return [bytes(byte for at, byte in enumerate(text) if (row, at) not in gone) for row, text in enumerate(contents)]
 
 
-def test_repeated_words_and_repeated_bytes_both_go(spark):
-    draw, search = random.Random(1), RepeatSearch(min_bytes=60, min_words=8)
+@pytest.mark.parametrize("crowd", [10_000, 2])
+def test_repeated_words_and_repeated_bytes_both_go(spark, crowd):
+    draw, search = random.Random(1), RepeatSearch(min_bytes=60, min_words=8, crowd=crowd)
     words, gaps = ["a", "bé", "中", "of"], [" ", " ", "\n", " \t "]
     texts = ["".join(draw.choice(words) + draw.choice(gaps) for _ in range(draw.randrange(150))) for _ in range(40)]
     unspaced = prose(1, 30).replace(" ", "")
