@@ -32,6 +32,14 @@ def with_costly_column(rows: DataFrame, name: str, column: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(column)))
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """Lengthen the name of a helper column until none of the frames has a column called so, in any case."""
+    taken = {column.lower() for rows in frames for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def as_text(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Cast the given columns, or all, to strings. Dates read ``yyyy-MM-dd`` and a null stays null."""
     return rows.withColumns({name: F.expr(f"string(`{name}`)") for name in columns or rows.columns})

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.errors import InputError
+from headroom.operators.frames import unused_name
 
 MERGE_KINDS = ("inner", "left", "right", "outer")
 
@@ -29,9 +30,9 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     partitioning. An aggregation by the key before or after the join would prevent that. Joining on the key's hash
     as well gives the join a partitioning of its own.
     """
-    hashed = f"xxhash64({', '.join(on)}) AS _key_hash"
-    joined = facts.selectExpr("*", hashed).join(lookup.selectExpr("*", hashed), ["_key_hash", *on], how)
-    return joined.drop("_key_hash")
+    key_hash = unused_name("_key_hash", facts, lookup)
+    hashed = f"xxhash64({', '.join(on)}) AS {key_hash}"
+    return facts.selectExpr("*", hashed).join(lookup.selectExpr("*", hashed), [key_hash, *on], how).drop(key_hash)
 
 
 def likely_matches(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -242,3 +242,10 @@ def test_nearest_sources_equal_a_search_in_python(spark, draw):
                 offer = (best[here][0] + 1, best[here][1])
                 best[there] = min(best.get(there, offer), offer)
     assert_same_rows(found.select("node", "hops", "label"), [(node, *offer) for node, offer in best.items()])
+
+
+def test_a_lookup_keeps_columns_that_are_named_like_its_helper(spark):
+    facts = literal_rows(spark, ["key", "_KEY_HASH"], [(1, "own"), (2, "alone")])
+    lookup = literal_rows(spark, ["key", "_key_hash_"], [(1, "found")])
+    joined = joins.lookup_join(facts, lookup, ["key"], "left")
+    assert sorted(rows_of(joined)) == [(1, "own", "found"), (2, "alone", None)]
