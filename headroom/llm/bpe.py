@@ -78,7 +78,8 @@ def reencode(encoded: DataFrame, new_text: Column, tokenizer: Tokenizer) -> Data
     """Replace ``text`` by an appended or edited version, and update ``last_tokens`` and ``token_ids``.
 
     The ids are exactly those of a fresh encoding, but the table is worked out only from the first changed byte to
-    the end of the last changed piece. A null text is empty, and a row without a table is encoded afresh.
+    the end of the last changed piece. A null text is empty, broken UTF-8 becomes replacement characters, and a row
+    without a table is encoded afresh.
     """
     shared, outputs = _share(encoded, tokenizer), ("token_ids", "last_tokens")
 
@@ -88,7 +89,7 @@ def reencode(encoded: DataFrame, new_text: Column, tokenizer: Tokenizer) -> Data
         tables = [codec.table(text, old, table) if table else codec.table(text) for text, old, table in versions]
         return {"text": texts, **_from_tables(shared.value, texts, tables, outputs)}
 
-    inputs = [F.coalesce(new_text, F.lit("")), decodable_text(), "last_tokens"]
+    inputs = [F.make_valid_utf8(F.coalesce(new_text, F.lit(""))), decodable_text(), "last_tokens"]
     return with_computed(encoded, inputs, update, f"text string, {_schema(outputs)}")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from headroom.errors import InputError
 from headroom.llm.expressions import stable_draw, whole_text
+from headroom.operators.frames import unused_name
 from headroom.operators.joins import lookup_join
 from headroom.sources.scratch import materialize
 
@@ -73,7 +74,7 @@ def mix(
 
     Null is a value like any other, and null or negative token counts are 0. The draw depends on ``doc_id`` and
     ``seed`` alone, so retries agree, and rows with the same id or with none share one draw. Columns with the names of
-    the results are replaced. An empty table stays empty.
+    the results are replaced, and all others pass through. An empty table stays empty.
     """
     if not targets or not 0 < token_share <= 1:
         raise InputError("mixing needs at least one target and a token share above 0 and at most 1")
@@ -89,10 +90,11 @@ def mix(
     if miss > raking.tolerance * budget:
         warnings.warn(f"the targets conflict: one is missed by {miss / budget:.3%} of the sample", stacklevel=2)
 
-    rated = lookup_join(documents.withColumn("_cell", cell), rates.toDF("_cell", "_rate"), ["_cell"])
-    probability = F.least("_rate", F.lit(1.0))
+    key, rate = (unused_name(name, documents) for name in rates.columns)
+    rated = lookup_join(documents.withColumn(key, cell), rates.toDF(key, rate), [key])
+    probability = F.least(rate, F.lit(1.0))
     results = {"probability": probability, "selected": stable_draw(f"mix {seed}", "doc_id") < probability}
-    return rated.withColumns(results).drop("_cell", "_rate")
+    return rated.withColumns(results).drop(key, rate)
 
 
 def _with_goals(cells: DataFrame, targets: Sequence[Target], budget: float) -> DataFrame:

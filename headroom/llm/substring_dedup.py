@@ -32,6 +32,7 @@ from headroom.llm.deep_shallow import sort_suffixes
 from headroom.llm.expressions import text_bytes, whole_text
 from headroom.llm.tasks import Columns, as_columns, map_groups, map_portions, with_computed
 from headroom.llm.word_codes import CODE_BYTES, spans_in_text, word_codes
+from headroom.operators.frames import unused_name
 from headroom.operators.joins import lookup_join, union_all
 from headroom.sources.scratch import materialize
 
@@ -88,14 +89,15 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
     - ``kept_text``: the same as a string, without the rest of any character that was cut through.
 
     A null text is empty. Every row is an occurrence whatever its id, so repeated rows lose their long strings to each
-    other. Memory is linear in a text's length, also for periodic ones. An empty table stays empty.
+    other. Memory is linear in a text's length, also for periodic ones. Other columns pass through, whatever their
+    names, and an empty table stays empty.
     """
     texts = documents.select(_owner().alias("owner"), text_bytes().alias("text"))
     spans = materialize(_repeated_spans(texts, search), "spans")
-    found = ("_in_bytes", "_in_codes")
-    marked = lookup_join(documents.withColumn("_owner", _owner()), spans.toDF("_owner", *found), ["_owner"], "left")
+    owner, *found = (unused_name(name, documents) for name in spans.columns)
+    marked = lookup_join(documents.withColumn(owner, _owner()), spans.toDF(owner, *found), [owner], "left")
     schema = "spans array<struct<start: int, end: int>>, kept_bytes binary, kept_text string"
-    return with_computed(marked, [text_bytes(), *found], _cut_spans, schema).drop("_owner", *found)
+    return with_computed(marked, [text_bytes(), *found], _cut_spans, schema).drop(owner, *found)
 
 
 def _owner() -> Column:

@@ -120,6 +120,8 @@ def test_broken_utf8_is_replaced_rather_than_fatal(spark, ranks):
     # The text is corrupted on purpose.
     broken = spark.sql("SELECT string(X'61FF62') AS text")
     assert encode(broken, Tokenizer(ranks), ["decoded"]).select("decoded").first()[0] == "a\ufffdb".encode()
+    stored = encode(broken, Tokenizer(ranks), ["last_tokens"])
+    assert reencode(stored, F.repeat("text", 2), Tokenizer(ranks)).first().text == "a\ufffdb" * 2
 
 
 def test_unknown_ids_decode_to_null(spark, ranks):

@@ -73,7 +73,7 @@ def test_odd_rows(spark):
         (0, "general"), (0, "general"), (3, "legal"), (5, "contact"), (100_000, "general"),
     ]
     assert [row.probability for row in rows] == pytest.approx([0.5] * len(texts))
-    assert rows[-1] == rows[-2]
+    assert rows[-1] == rows[-2] and {(row.rate, row.cell) for row in rows} == {("clash", "clash")}
     assert mix(with_tokens_and_topic(table.limit(0)), TARGETS, 0.5).count() == 0
 
 

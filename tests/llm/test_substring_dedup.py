@@ -76,10 +76,12 @@ def test_odd_rows(spark):
     passage, twin, unique = prose(1, 100), prose(2, 100), prose(3, 100)
     huge = "ab" * WINDOWS_AT_ONCE
     texts, ids = [f"{passage}é!", f"{passage}è?", twin, twin, unique, f"<{huge}>"], [None, 1, 2, 2, 2, 3]
-    table = with_clashing(documents_of(spark, texts, ids), "spans", "owner", "key", "kept_text")
+    helpers = ("owner", "owner_", "IN_BYTES", "key", "_key_hash")
+    table = with_clashing(documents_of(spark, texts, ids), "spans", "kept_text", *helpers)
     rows = remove_repeats(table).orderBy("doc_id", "kept_text").collect()
     assert [row.kept_text for row in rows] == ["!", "?", "", "", unique, "<>"]
     assert rows[0].kept_bytes == "é!".encode()[1:]
+    assert {row[name] for row in rows for name in helpers} == {"clash"}
     assert remove_repeats(table.limit(0)).count() == 0
 
 
