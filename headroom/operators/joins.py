@@ -35,18 +35,19 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return facts.selectExpr("*", hashed).join(lookup.selectExpr("*", hashed), [key_hash, *on], how).drop(key_hash)
 
 
-def likely_matches(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+def likely_matches(facts: DataFrame, wanted: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Keep every fact whose key is in ``wanted`` and few others, without shuffling the facts.
 
     ``wanted`` grows with the data and cannot be broadcast, but a Bloom filter of its keys can: it has at most
     `FILTER_WORDS` rows of 64 bits. A fuller filter lets more rows through, so an exact join must follow.
-    The key columns must have the same types on both sides.
+    The key columns must have the same types on both sides. ``left_anti`` keeps exactly the other facts.
     """
     key_hash = f"xxhash64({', '.join(on)})"
     word = f"pmod(shiftright({key_hash}, 12), {FILTER_WORDS})"
     bits = f"(shiftleft(1L, int({key_hash} & 63)) | shiftleft(1L, int(shiftright({key_hash}, 6) & 63)))"
-    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return facts.join(F.broadcast(bloom), F.expr(f"{word} = _word AND {bits} & ~_bits = 0"), "left_semi")
+    place, content = (unused_name(name, facts) for name in ("_word", "_bits"))
+    bloom = wanted.groupBy(F.expr(f"{word} AS {place}")).agg(F.expr(f"bit_or({bits}) AS {content}"))
+    return facts.join(F.broadcast(bloom), F.expr(f"{word} = {place} AND {bits} & ~{content} = 0"), how)
 
 
 def matcher(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
