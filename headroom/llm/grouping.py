@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from headroom.operators.joins import likely_matches, union_all
+
+
+def with_notes(rows: DataFrame, notes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join stored ``notes``, at most one per key, to heavy rows. Most rows without a note are not shuffled."""
+    noted = likely_matches(rows, notes, on).join(notes, list(on), "left")
+    return union_all([likely_matches(rows, notes, on, "left_anti"), noted])
+
 
 def join_within(
     rows: DataFrame, notes: DataFrame, group: str, on: Sequence[str], n_groups: int | None = None

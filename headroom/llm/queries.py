@@ -14,6 +14,7 @@ from headroom.llm.language import fit_language_model, identify_language
 from headroom.llm.line_quality import apply_quality_rules, fit_line_model, weak_line_labels
 from headroom.llm.mixing import mix, with_tokens_and_topic
 from headroom.llm.near_dedup import near_duplicate_classes
+from headroom.llm.passage_dedup import remove_later_passages
 from headroom.llm.substring_dedup import remove_repeats
 from headroom.llm.vocabulary import read_ranks
 from headroom.llm.warc import Layout, read_archive, write_archive
@@ -85,6 +86,13 @@ def repeat_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def first_occurrence_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all runs of 20 words that have occurred before, and return what each document lost and what remains."""
+    return remove_later_passages(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256", "kept_text AS text"
+    )
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language with a model that has not seen one in four."""
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=4)

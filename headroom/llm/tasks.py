@@ -87,10 +87,17 @@ def map_stream(rows: DataFrame, compute: Callable[[Iterator[dict]], Iterable[dic
     return rows.mapInArrow(compute_batches, spark_type)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table], Columns],
+    schema: str,
+    n_groups: int | None = None,
+) -> DataFrame:
     """Turn each group of rows into any number of rows. The keys are integers, and the caller bounds the groups.
 
     Unlike ``applyInArrow`` this sends many groups to Python at once, so a small group costs microseconds.
+    Given ``n_groups``, the first key numbers large groups from 0, and each of them gets a task.
     """
     spark_type, arrow_type = _prepare(rows, schema)
 
@@ -98,7 +105,8 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merged(_to_batch(compute(group), arrow_type) for group in _runs(batches, keys))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compute_batches, spark_type)
+    dealt = rows.repartitionById(n_groups, keys[0]) if n_groups else rows.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys).mapInArrow(compute_batches, spark_type)
 
 
 def map_cogroups(
@@ -119,7 +127,7 @@ def as_columns(names: str, records: Iterable[Sequence]) -> Columns:
     return dict(zip(fields, list(zip(*records)) or [()] * len(fields), strict=True))
 
 
-def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut a flat array into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
