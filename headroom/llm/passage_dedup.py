@@ -30,6 +30,28 @@ from headroom.operators.frames import unused_name
 from headroom.operators.joins import union_all
 from headroom.sources.scratch import materialize
 
+# What remains of each document under the default settings, in DuckDB's SQL.
+FIRST_OCCURRENCES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(ifnull(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), windows AS (
+    SELECT *, if(count(*) OVER ahead = 20, string_agg(word, ' ') OVER ahead, NULL) AS passage FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+), judged AS (
+    SELECT *, passage IS NOT NULL AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM windows
+), kept AS (
+    SELECT * FROM judged QUALIFY NOT bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING)
+), remains AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest FROM kept GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - ifnull(n_kept, 0) AS n_removed,
+       sha256(ifnull(rest, '')) AS kept_sha256, ifnull(rest, '') AS text
+FROM split LEFT JOIN remains USING (doc_id)
+"""
+
 # A finding is a repeated interval of words, or without an ``end`` a window that has won its heat.
 _FINDING = "doc long, variant long, start int, end int, n_heats long, heat long, passage binary"
 

@@ -121,6 +121,18 @@ def map_cogroups(
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(compute_table, spark_type)
 
 
+def sum_portions(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """Add up equally shaped arrays over the portions of some rows, at least one. The caller bounds the partitions."""
+    spark_type, arrow_type = _prepare(rows, "shape array<int>, total array<double>")
+
+    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = (term(portion) for batch in batches for (portion,) in _portions((batch,), PORTION_BYTES))
+        if isinstance(total := sum(terms), np.ndarray):
+            yield _to_batch({"shape": [total.shape], "total": [total.ravel()]}, arrow_type)
+
+    return sum(np.reshape(total, shape) for shape, total in rows.mapInArrow(add_batches, spark_type).collect())
+
+
 def as_columns(names: str, records: Iterable[Sequence]) -> Columns:
     """Turn tuples into columns with the given space-separated names."""
     fields = names.split()

@@ -7,11 +7,12 @@ import random
 import re
 import zlib
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from headroom.errors import InputError
-from headroom.llm.passage_dedup import PassageSearch, remove_later_passages
+from headroom.llm.passage_dedup import FIRST_OCCURRENCES_SQL, PassageSearch, remove_later_passages
 from headroom.llm.passage_routing import plan_routes
 from headroom.llm.queries import first_occurrence_digests, read_table
 from tests.llm.support import by_id, documents_of, prose, with_clashing
@@ -39,7 +40,7 @@ def assert_equals_brute_force(spark, texts: list[str | None], search: PassageSea
         assert sum(span.end - span.start for span in row.spans) == row.n_removed
 
 
-def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
+def test_the_query_equals_brute_force_and_its_statement_on_the_sample(spark, sample_dir):
     documents = read_table(spark, sample_dir, "documents").orderBy("doc_id").collect()
     found = by_id(first_occurrence_digests(spark, sample_dir))
     assert len(found) == len(documents)
@@ -47,6 +48,9 @@ def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
         digest = hashlib.sha256(" ".join(kept).encode()).hexdigest()
         assert found[document.doc_id][1:4] == (n_words, n_words - len(kept), digest)
     assert 50 < sum(row.n_removed > 0 for row in found.values()) < 500
+    with duckdb.connect() as engine:
+        engine.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+        assert sorted(engine.sql(FIRST_OCCURRENCES_SQL).fetchall()) == sorted(found.values())
 
 
 def test_edges_of_the_window_and_odd_texts(spark):
