@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Sequence[Sequence[object]]) -> DataFrame:
     """Return a few rows of text, integers and nulls as a DataFrame that needs no Python worker."""
-    values = ", ".join(_literal(value) for row in rows for value in row)
+    values = ", ".join(sql_literal(value) for row in rows for value in row)
     return spark.range(1, numPartitions=1).selectExpr(f"stack({len(rows)}, {values}) AS ({', '.join(columns)})")
 
 
+def local_rows(spark: SparkSession, schema: str, rows: Iterable[Iterable[object]]) -> DataFrame:
+    """Return rows that the driver holds as a DataFrame of a DDL ``schema``, whose size Spark's planner knows."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def with_every_group(rows: DataFrame, keys: Sequence[str], groups: Sequence[Sequence[object]]) -> GroupedData:
     """Group rows so that each of ``groups`` appears even if it is empty.
 
@@ -45,7 +55,8 @@ def as_text(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return rows.withColumns({name: F.expr(f"string(`{name}`)") for name in columns or rows.columns})
 
 
-def _literal(value: object) -> str:
+def sql_literal(value: str | int | None) -> str:
+    """Write a text, an integer or null as Spark SQL."""
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return "NULL" if value is None else f"{value:d}"

@@ -57,3 +57,26 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str, slice_by: str,
     )
     within = sliced.selectExpr("*", f"row_number() OVER (PARTITION BY {group}, _slice ORDER BY {order}) AS _no")
     return within.join(offsets, [*keys, "_slice"]).selectExpr(*rows.columns, f"_skip + _no AS {place}")
+
+
+def running_totals(rows: DataFrame, keys: Sequence[str], order: str, slice_by: str, values: Sequence[str]) -> DataFrame:
+    """Add for each of some non-null ``values`` its sum over the earlier rows of the group, and over all of them.
+
+    They are called ``<value>_before`` and ``<value>_total``. ``order`` must be unique within a group. The keys are
+    not null, and ``slice_by`` is as in `number_rows`, so no task sorts more than a slice.
+    """
+    group = ", ".join(keys)
+    sliced = rows.selectExpr("*", f"{slice_by} AS _slice")
+    slices = sliced.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in values))
+    offsets = slices.selectExpr(
+        *keys,
+        "_slice",
+        *(f"sum({name}) OVER (PARTITION BY {group} ORDER BY _slice) - {name} AS _{name}_skipped" for name in values),
+        *(f"sum({name}) OVER (PARTITION BY {group}) AS {name}_total" for name in values),
+    )
+    within = f"OVER (PARTITION BY {group}, _slice ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    return sliced.join(offsets, [*keys, "_slice"]).selectExpr(
+        *rows.columns,
+        *(f"_{name}_skipped + sum({name}) {within} - {name} AS {name}_before" for name in values),
+        *(f"{name}_total" for name in values),
+    )
