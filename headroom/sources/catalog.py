@@ -5,16 +5,19 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from headroom.session import in_parallel
 from headroom.sources.files import SharedPath, fingerprint
-from headroom.sources.schemas import SCHEMAS, check_schema
+from headroom.sources.footers import check_files
+from headroom.sources.schemas import DAY_PARTITIONS, SCHEMAS
 
 
 class Sources:
     """The tables ``<folder>/<name>.parquet``, opened on first use as ``sources["<name>"]``.
 
-    Each is read with its declared schema, after a check that the files have it. DataFrames passed
+    Each is read with its declared schema, after a check that every file has it. DataFrames passed
     by name stand in for the files, which is how catalog tables or a single delivery enter a job.
     """
 
@@ -25,14 +28,14 @@ class Sources:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            path = self.path(name)
-            if not SharedPath(self.spark, path).exists():
-                raise FileNotFoundError(f"there is no source table at {path}")
-            table = self.spark.read.schema(SCHEMAS[name]).parquet(path)
-            check_schema(name, self.spark.read.parquet(path).schema, table.schema)
-            self._tables[name] = table
+            self._tables[name] = self._open(name)
         return self._tables[name]
 
+    def beyond(self, name: str, column: str, mark: object) -> DataFrame:
+        """Return the rows of a table whose ``column`` is above a number or timestamp, skipping older row groups."""
+        table = self[name]
+        return table.where(F.col(column) > F.lit(str(mark)).cast(table.schema[column].dataType))
+
     def path(self, name: str) -> str:
         """Return the file or folder that holds a table."""
         if name not in SCHEMAS or self.folder is None:
@@ -60,3 +63,21 @@ class Sources:
         views = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in names)
         body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
         return self.spark.sql(f"WITH {views} SELECT * FROM (\n{body}\n)", **{n: self[n] for n in names})
+
+    def create_views(self) -> None:
+        """Let any SQL of the session read by its name each table that the folder has or that was passed in."""
+        if self.folder is not None:
+            self.require(*(name for name in SCHEMAS if SharedPath(self.spark, self.path(name)).exists()))
+        for name, table in self._tables.items():
+            table.createOrReplaceTempView(name)
+
+    def _open(self, name: str) -> DataFrame:
+        path, declared = self.path(name), StructType.fromDDL(SCHEMAS[name])
+        if not SharedPath(self.spark, path).exists():
+            raise FileNotFoundError(f"there is no source table at {path}")
+        table = self.spark.read.schema(declared).parquet(path)
+        if not (files := table.inputFiles()):
+            raise FileNotFoundError(f"the source table at {path} has no files")
+        check_files(self.spark, name, files)
+        other_partitions = set(table.columns) - {*declared.names, *DAY_PARTITIONS}
+        return table.drop(*other_partitions) if other_partitions else table

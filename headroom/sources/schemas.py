@@ -1,10 +1,10 @@
-"""The declared schema of every source table, and the check that a delivered table has it."""
+"""The declared schema of every source table, and how a file can fall short of it."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import ArrayType, DataType, StructType
+from collections.abc import Iterable
 
-from headroom.errors import SchemaError
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 SCHEMAS = {
     "bank_users": """
@@ -48,20 +48,19 @@ SCHEMAS = {
     "plan_tracker": "line_no bigint, csv_record string",
 }
 
+# The partition columns that the daily snapshots may be laid out by, each with its value for the day of ``end_time``.
+DAY_PARTITIONS = {"end_date": "{day}", "end_month": "trunc({day}, 'MM')"}
 
-def check_schema(table: str, found: StructType, declared: StructType) -> None:
-    """Raise `SchemaError`, naming every missing or mistyped column. Extra columns and fields are fine.
 
-    Spark reads a declared column that the files lack as nulls, which would quietly drop defaults.
-    """
+def schema_problems(found: StructType, declared: Iterable[StructField]) -> list[str]:
+    """Describe every declared column that is missing or mistyped. Extra columns and fields are fine."""
     problems = []
     for column in declared:
         if column.name not in found.names:
             problems.append(f"{column.name} is missing")
         elif not _fits(actual := found[column.name].dataType, column.dataType):
             problems.append(f"{column.name} is {actual.simpleString()}, not {column.dataType.simpleString()}")
-    if problems:
-        raise SchemaError(f"{table}: {'; '.join(problems)}")
+    return problems
 
 
 def _fits(found: DataType, declared: DataType) -> bool:

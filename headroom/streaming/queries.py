@@ -1,7 +1,7 @@
 """Entry points that backfill each streaming job by replaying its source table in several batches.
 
 Run again with the same ``folder``, a backfill resumes where it stopped and takes in the files that the table has
-gained. To follow a live feed, give the job's ``start`` a stream from `headroom.sources.deliveries.read_landing`.
+gained. To follow a live feed, give the job's ``start`` a folder from `headroom.sources.deliveries.read_landing`.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
@@ -151,3 +152,21 @@ def _same(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, float):
         return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-12)
     return got == want
+
+
+def scan_metrics(rows: DataFrame, path_part: str) -> dict[str, int]:
+    """Run a query, and add up the metrics of its scans of the files whose path contains ``path_part``."""
+    rows.collect()
+    totals, waiting = Counter(), [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(step.plan())
+        elif kind == "FileSourceScanExec" and path_part in step.relation().location().rootPaths().toString():
+            totals.update({name: step.metrics().apply(name).value() for name in ("numFiles", "numOutputRows")})
+        else:
+            waiting += (step.children().apply(place) for place in range(step.children().size()))
+    return dict(totals)
