@@ -1,59 +1,104 @@
-"""Reading a hand-kept CSV sheet as raw records, before any field is interpreted."""
+"""Reading a hand-kept CSV sheet as raw records, before any field is interpreted.
+
+A quoted field may hold line breaks, so what a line means depends on all lines before it. That is solved by a prefix
+scan. Each split of a file is read for both states in which it may begin, with a quote open or not, and is summed up in
+one row. Going through these rows in order tells each split its true state and its first record number.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headroom.functions.text import CSV_FIELD
+from headroom.operators.frames import local_rows
+from headroom.sources.scratch import materialize
 
 _LINE_BREAK = r"(?:\r\n|\r|\n)\z"
 # Well-quoted text that ends a record, and such text that stops inside a quoted field.
 _COMPLETE = rf"\A(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+{_LINE_BREAK}"
 _UNFINISHED = rf'\A(?:(?:{CSV_FIELD}),)*+"[^"]*+(?:""[^"]*+)*+\z'
 
+_SPLIT = ["file", "split"]
+_CARRIED = "file string, split long, begins_open int, records_before long, tail_continues boolean"
+
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read one CSV file with a header as ``line_no``, from 1, and ``csv_record``. Blank lines are skipped.
 
-    Unlike Spark's CSV reader this keeps each record's raw text, and an unclosed quote spoils one line instead of
-    swallowing the records after it. Lines are read and classified in parallel. Quoted fields may hold line breaks,
-    so one task numbers a file's records in order; it spills to disk, and holds no more than a record in one row.
+    Unlike Spark's CSV reader this keeps each record's raw text, reads a file with quoted line breaks in parallel, and
+    lets an unclosed quote spoil one line instead of swallowing the records after it. A record may span any number of
+    splits. The files of a folder are numbered separately.
     """
-    numbered = _with_record_numbers(_lines(spark, path))
-    records = numbered.groupBy("file", "line_no").agg(F.expr("sort_array(collect_list(struct(place, line))) AS lines"))
+    lines = materialize(_scan_splits(_lines(spark, path)), "sheet")
+    summaries = groupby(sorted(_summarize(lines).collect()), lambda summary: summary.file)
+    carried = local_rows(spark, _CARRIED, (row for _, splits in summaries for row in _carry(list(splits))))
+    line_no = "records_before + starts[begins_open] + IF(tail_continues, 0, tail_lines) - 1"
+    numbered = lines.join(carried, _SPLIT).withColumn("line_no", F.expr(line_no))
+    in_order = F.expr("sort_array(collect_list(struct(split, place, line))) AS lines")
     text = F.regexp_replace(F.array_join("lines.line", ""), _LINE_BREAK, "")
-    return records.select("line_no", text.alias("csv_record")).where("line_no > 0 AND csv_record != ''")
+    records = numbered.groupBy("file", "line_no").agg(in_order).select("line_no", text.alias("csv_record"))
+    return records.where("line_no > 0 AND csv_record != ''")
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Return each physical ``line`` with its line break, its ``file`` and its ``place`` there."""
+    """Return each physical ``line`` with its line break, its ``file`` and ``split``, and its ``place`` there."""
     return (
         spark.read.text(path, lineSep="\n")
         .selectExpr("value", "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS id")
         .select("*", F.posexplode(F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")).alias("part", "line"))
-        .selectExpr("file_path AS file", "struct(file_block_start, id, part) AS place", "line")
+        .selectExpr("file_path AS file", "file_block_start AS split", "struct(id, part) AS place", "line")
     )
 
 
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Give each line the ``line_no`` of its record, from 0.
+def _scan_splits(lines: DataFrame) -> DataFrame:
+    """Count the records that start in a split up to each line, for a split that begins closed and one that begins open.
 
     A line is *decisive* unless it could lie wholly inside a quoted field, or between two of them. A record spans
     lines if one opens a quote and the next decisive one closes it. A line that closes a record cannot also open one,
-    so in a run of lines that could do both, every second one closes.
+    so in a run of lines that could do both, every second one closes. The lines after a split's last decisive one are
+    its *tail*, and only a later split can tell whether they continue a record.
     """
-    forward = Window.partitionBy("file").orderBy("place")
+    forward = Window.partitionBy(*_SPLIT).orderBy("place")
     so_far, before = (forward.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
     from_here = so_far.orderBy(F.desc("place"))
 
     in_quotes = F.concat(F.lit('"'), "line")
     opens, closes = F.col("line").rlike(_UNFINISHED), in_quotes.rlike(_COMPLETE)
+    after_opener = F.coalesce(F.expr("last(IF(decisive, opens, NULL), true)").over(before), F.lit(True))
+    closing = "array((turn - greatest(run_start, 1)) % 2 = 1, (turn - run_start) % 2 = 1)"
     return (
         lines.withColumns({"opens": opens, "closes": closes, "decisive": ~in_quotes.rlike(_UNFINISHED)})
-        .withColumn("turn", F.count_if("decisive").over(so_far))
-        .withColumn("answers", F.col("closes") & F.expr("last(IF(decisive, opens, NULL), true)").over(before))
-        .withColumn("run_start", F.expr("max(IF(decisive AND answers IS NOT TRUE, turn, 0))").over(so_far))
-        .withColumn("continues", F.expr("last(IF(decisive, (turn - run_start) % 2 = 1, NULL), true)").over(from_here))
-        .withColumn("line_no", F.expr("count_if(continues IS NOT TRUE)").over(so_far) - 1)
+        .withColumns({"turn": F.count_if("decisive").over(so_far), "answers": F.col("closes") & after_opener})
+        .withColumn("run_start", F.expr("max(IF(decisive AND NOT answers, turn, 0))").over(so_far))
+        .withColumn("continues", F.expr(f"last(IF(decisive, {closing}, NULL), true)").over(from_here))
+        .withColumn("starts", F.array(*(F.count_if(~F.col("continues")[state]).over(so_far) for state in (0, 1))))
+        .withColumn("tail_lines", F.expr("count_if(continues IS NULL)").over(so_far))
+        .drop("answers", "run_start")
+    )
+
+
+def _summarize(lines: DataFrame) -> DataFrame:
+    """Give each split's totals and, if it has a decisive line, whether its first closes and its last leaves open."""
+    return lines.groupBy(*_SPLIT).agg(
+        F.max("starts").alias("starts"),
+        F.max("tail_lines").alias("tail_lines"),
+        F.expr("min_by(closes, turn) FILTER (WHERE decisive) AS first_closes"),
+        F.expr("max_by(transform(continues, it -> opens AND NOT it), turn) FILTER (WHERE decisive) AS ends_open"),
     )
+
+
+def _carry(splits: list[Row]) -> Iterator[tuple]:
+    """Scan the summaries of one file: backwards for who closes a quote, then forwards for states and record numbers."""
+    closed_later = [False]
+    for split in reversed(splits[1:]):
+        closed_later.append(closed_later[-1] if split.first_closes is None else split.first_closes)
+    is_open, n_records = False, 0
+    for split, gets_closed in zip(splits, reversed(closed_later)):
+        ends_open = is_open if split.ends_open is None else split.ends_open[is_open]
+        tail_continues = ends_open and gets_closed
+        yield split.file, split.split, int(is_open), n_records, tail_continues
+        is_open, n_records = ends_open, n_records + split.starts[is_open] + (0 if tail_continues else split.tail_lines)

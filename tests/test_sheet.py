@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from headroom.functions.text import CSV_FIELD
+from headroom.sources import sheet
 from headroom.sources.sheet import read_sheet
-from tests.support import rows_of, settings_of
+from tests.support import plan_of, rows_of, settings_of
 
 # A well-quoted record, which may span lines, or failing that one physical line.
 RECORD = rf"((?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+|[^\r\n]*+)(?:\r\n|\r|\n|\Z)"
 
 
-@pytest.mark.parametrize(("length", "split_bytes"), [(0, 1000), (20_000, 1000), (20_001, 1 << 20)])
+@pytest.mark.parametrize(("length", "split_bytes"), [(0, 1000), (600, 7), (20_000, 1000), (20_001, 1 << 20)])
 def test_any_mix_of_quotes_and_line_breaks(spark, tmp_path, length, split_bytes):
     # Deliberately broken CSV, made up for the test.
     pieces = ['"', '""', ',"', '",', ",", "a", "é", "\n", "\n", "\r\n", "\r"]
@@ -24,3 +26,18 @@ def test_any_mix_of_quotes_and_line_breaks(spark, tmp_path, length, split_bytes)
     with settings_of(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         records = sorted(rows_of(read_sheet(spark, str(tmp_path / "sheet.csv"))))
     assert records == [(number, record) for number, record in enumerate(re.findall(RECORD, text)) if number and record]
+
+
+@pytest.mark.parametrize("ending", ['",end', "never closed"])
+def test_a_quote_is_carried_over_many_splits_without_a_window_by_file(spark, tmp_path, monkeypatch, ending):
+    # A made-up sheet with a field of 200 lines, some of them blank and some with doubled quotes.
+    text = 'header\n1,"begin\n' + 'say ""hi""\n\n' * 100 + f"{ending}\n2,last"
+    (tmp_path / "sheet.csv").write_text(text)
+    monkeypatch.setattr(sheet, "materialize", scanned := Mock(wraps=sheet.materialize))
+    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        records, lines = read_sheet(spark, str(tmp_path / "sheet.csv")), scanned.call_args.args[0]
+        assert lines.select("split").distinct().count() > 10
+    wanted = [(number, record) for number, record in enumerate(re.findall(RECORD, text)) if number and record]
+    assert sorted(rows_of(records)) == wanted and len(wanted) == (103 if ending == "never closed" else 2)
+    windows = re.findall(r"windowspecdefinition\((\w+)#\w+, (\w+)#", plan_of(lines) + plan_of(records))
+    assert set(windows) == {("file", "split")}
