@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from headroom.errors import InputError
@@ -15,7 +16,10 @@ from headroom.sources.files import SharedPath
 
 # Parquet readers skip names that begin with an underscore.
 RECORD = "_record.json"
-REPLACED = "_replaced"
+REPLACED, REFUSED = "_replaced", "_refused"
+
+# A lookup decodes whole row groups, so a result that is laid out for lookups gets small ones.
+LOOKUP_ROW_GROUP_BYTES = 8 << 20
 
 
 class ParquetOutput:
@@ -24,10 +28,14 @@ class ParquetOutput:
     The new result is written beside it and takes its name when complete, so a failed job leaves the earlier one.
     That one is not deleted: it moves to ``_replaced`` in the parent folder. Keyword arguments of a write are kept with
     the result as its `note`. An output has one writer at a time.
+
+    Rows that have the column ``lookup_key`` are sorted by it within each file, which takes no shuffle. For a filter on
+    a few keys, Parquet's statistics then rule out all but a few row groups of a file, and its Bloom filters the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, lookup_key: str | None = None) -> None:
         self.spark = spark
+        self.lookup_key = lookup_key
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
@@ -46,18 +54,46 @@ class ParquetOutput:
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the folder's whole content. A folder that holds anything but an earlier result is refused."""
-        target = self._at(self.path)
-        if target.names() and not self.exists():
+        self.promote(self.draft(rows, lambda: note))
+
+    def draft(self, rows: DataFrame, note: Callable[[], dict[str, Any]]) -> SharedPath:
+        """Write a complete result where no reader looks. Its ``note`` is asked for once the rows are written."""
+        if self._at(self.path).names() and not self.exists():
             raise InputError(f"{self.path} holds files that are not an earlier result; choose another folder")
-        parent, _, name = target.qualified.rpartition("/")
-        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        draft = self._at(f"{parent}/_draft-{name}-{stamp}")
-        rows.write.parquet(draft.path)
-        self._at(f"{draft.path}/{RECORD}").publish_text(json.dumps({"note": note, "schema": rows.schema.jsonValue()}))
-        if target.exists():
-            target.rename(f"{parent}/{REPLACED}/{name}-{stamp}")
+        draft = self._at(self._beside("_draft-"))
+        self._writer(rows).parquet(draft.path)
+        self._at(f"{draft.path}/{RECORD}").publish_text(json.dumps({"note": note(), "schema": rows.schema.jsonValue()}))
+        return draft
+
+    def promote(self, draft: SharedPath) -> None:
+        """Let a `draft` take the output's name."""
+        if (earlier := self._at(self.path)).exists():
+            earlier.rename(self._beside(f"{REPLACED}/"))
         draft.rename(self.path)
 
+    def set_aside(self, draft: SharedPath) -> str:
+        """Move a `draft` that is not to be published to ``_refused`` in the parent folder, and return its path."""
+        path = self._beside(f"{REFUSED}/")
+        draft.rename(path)
+        return path
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.lookup_key not in rows.columns:
+            return rows.write
+        options = {
+            "parquet.block.size": LOOKUP_ROW_GROUP_BYTES,
+            f"parquet.bloom.filter.enabled#{self.lookup_key}": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            # Parquet writes no Bloom filter for a column that fits its dictionary, which is far larger to read.
+            f"parquet.enable.dictionary#{self.lookup_key}": False,
+        }
+        return rows.sortWithinPartitions(self.lookup_key).write.options(**options)
+
+    def _beside(self, prefix: str) -> str:
+        """Return a new path in the parent folder. It has no ``=``, which would make Spark take it for a partition."""
+        parent, _, name = self._at(self.path).qualified.rpartition("/")
+        return f"{parent}/{prefix}{name.replace('=', '-')}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
     def _record(self) -> dict[str, Any]:
         return json.loads(self._at(f"{self.path}/{RECORD}").read_text())
 

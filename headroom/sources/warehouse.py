@@ -6,12 +6,10 @@ import logging
 import os
 import re
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
-from itertools import pairwise
 from pathlib import Path
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -19,7 +17,8 @@ from headroom.errors import InputError
 from headroom.operators.joins import union_all
 from headroom.session import in_parallel
 from headroom.sources.catalog import Sources
-from headroom.sources.schemas import SCHEMAS
+from headroom.sources.ranges import balanced_ranges, jdbc_literal
+from headroom.sources.schemas import DAY_PARTITIONS, SCHEMAS
 from headroom.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -42,19 +41,23 @@ SPLIT_COLUMNS = {
 # Together with the connections per relation this bounds the load on the warehouse.
 RELATIONS_AT_ONCE = 4
 
+CHECKSUM_MODULUS = 2**62
+
 
 class Warehouse(Protocol):
-    """Whatever offers the source tables by name and runs SQL over them."""
+    """Whatever offers the source tables by name, also from a mark on, and runs SQL over them."""
 
     spark: SparkSession
 
     def __getitem__(self, name: str) -> DataFrame: ...
 
+    def beyond(self, name: str, column: str, mark: object) -> DataFrame: ...
+
     def sql(self, query: str) -> DataFrame: ...
 
 
 class JdbcWarehouse:
-    """A database that the executors read over JDBC, each connection fetching one range of rows.
+    """A database that the executors read over JDBC, each connection fetching one of about equally full ranges.
 
     The login comes from ``WAREHOUSE_USER`` and ``WAREHOUSE_PASSWORD`` in the environment, so that it
     stays out of settings files and URLs. List and struct columns are expected as JSON text.
@@ -77,13 +80,12 @@ class JdbcWarehouse:
         }
 
     def __getitem__(self, name: str) -> DataFrame:
-        columns = [
-            F.from_json(column.name, column.dataType).alias(column.name)
-            if isinstance(column.dataType, (ArrayType, StructType))
-            else F.col(column.name).cast(column.dataType).alias(column.name)
-            for column in StructType.fromDDL(SCHEMAS[name])
-        ]
-        return self._read(name, SPLIT_COLUMNS.get(name)).select(*columns)
+        return _as_declared(self._read(name, SPLIT_COLUMNS.get(name)), name)
+
+    def beyond(self, name: str, column: str, mark: object) -> DataFrame:
+        """Ask the database only for the rows of a table whose ``column`` is above a number or timestamp."""
+        newer = f'(SELECT * FROM {name} WHERE "{column}" > {jdbc_literal(mark)}) newer'
+        return _as_declared(self._read(newer, column), name)
 
     def sql(self, query: str, split_by: str | None = None) -> DataFrame:
         """Have the database run a query in its own dialect.
@@ -98,19 +100,11 @@ class JdbcWarehouse:
         return self._read(f"(\n{query.strip().rstrip(';')}\n) pulled", split_by)
 
     def _read(self, relation: str, split_by: str | None) -> DataFrame:
-        ranges = self._ranges(relation, f'"{split_by}"') if split_by else None
+        ranges = balanced_ranges(self._ask, relation, f'"{split_by}"', self.connections) if split_by else None
         return self.spark.read.jdbc(self.url, relation, predicates=ranges, properties=self._properties)
 
-    def _ranges(self, relation: str, column: str) -> list[str] | None:
-        """Return conditions that every row meets exactly once. Spark's own refuse zoneless timestamps."""
-        bounds = f"(SELECT min({column}) AS low, max({column}) AS high FROM {relation}) bounds"
-        low, high = self.spark.read.jdbc(self.url, bounds, properties=self._properties).first()
-        if low == high or self.connections == 1:
-            return None
-        steps = {low + (high - low) * step // self.connections for step in range(1, self.connections)}
-        cuts = [_literal(step) for step in sorted(steps)]
-        between = [f"{column} >= {lower} AND {column} < {upper}" for lower, upper in pairwise(cuts)]
-        return [f"({column} < {cuts[0]} OR {column} IS NULL)", *between, f"{column} >= {cuts[-1]}"]
+    def _ask(self, query: str) -> list:
+        return self.spark.read.jdbc(self.url, f"({query}) asked", properties=self._properties).collect()
 
 
 def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
@@ -119,13 +113,18 @@ def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
 
 
 def extract(
-    warehouse: Warehouse, folder: str, tables: Sequence[str] = tuple(SCHEMAS), sql_files: Sequence[str] = ()
+    warehouse: Warehouse,
+    folder: str,
+    tables: Sequence[str] = tuple(SCHEMAS),
+    sql_files: Sequence[str] = (),
+    by_month: bool = False,
 ) -> DataFrame:
     """Copy tables and the results of SQL files to ``<folder>/<name>.parquet``, where `Sources` reads them.
 
     An extract is a fixed picture of the warehouse, so each one takes a new folder and never overwrites.
     Returns a manifest of what was stored: ``relation``, ``row_count``, and a ``checksum`` of the rows that
     does not depend on their order, which shows whether a table changed between two extracts.
+    ``by_month`` partitions the daily snapshots, so that lookups open only the months that they need.
     """
     queries = {Path(file).stem: Path(file).read_text(encoding="utf-8") for file in sql_files}
     names = [*tables, *queries]
@@ -133,14 +132,14 @@ def extract(
         raise ValueError(f"an extract needs at least one relation, and no name twice: {names}")
 
     def pull(name: str) -> DataFrame:
-        rows = warehouse.sql(queries[name]) if name in queries else warehouse[name]
+        rows = warehouse.sql(queries[name]) if name in queries else warehouse[name].drop(*DAY_PARTITIONS)
         path = f"{folder}/{name}.parquet"
-        rows.write.parquet(path)
-        return warehouse.spark.read.schema(rows.schema).parquet(path).select(
-            F.lit(name).alias("relation"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"bigint(pmod(coalesce(sum(CAST(xxhash64(*) AS DECIMAL(20,0))), 0), {2**62})) AS checksum"),
-        )
+        if by_month and name == "daily_overdraft" and not rows.isEmpty():
+            _write_by_month(rows, path)
+        else:
+            rows.write.parquet(path)
+        stored = warehouse.spark.read.schema(rows.schema).parquet(path)
+        return stored.select(F.lit(name).alias("relation"), F.expr("count(*) AS row_count"), checksum(rows.columns))
 
     return union_all(in_parallel(warehouse.spark, pull, names, at_once=RELATIONS_AT_ONCE))
 
@@ -151,13 +150,29 @@ def warehouse_extract(
     folder: str | None = None,
     tables: Sequence[str] = tuple(SCHEMAS),
     sql_files: Sequence[str] = (),
+    by_month: bool = False,
 ) -> DataFrame:
     """Extract from the warehouse at ``location`` into ``folder``, and return the manifest."""
-    return extract(open_warehouse(spark, location), folder or scratch_folder(spark, "extract"), tables, sql_files)
+    folder = folder or scratch_folder(spark, "extract")
+    return extract(open_warehouse(spark, location), folder, tables, sql_files, by_month)
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """Add up a hash of every row. The checksums of parts add up to that of the whole, modulo `CHECKSUM_MODULUS`."""
+    hashes = F.xxhash64(*(f"`{name}`" for name in columns)).cast("decimal(20,0)")
+    return F.pmod(F.coalesce(F.sum(hashes), F.lit(0)), F.lit(CHECKSUM_MODULUS)).cast("long").alias("checksum")
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    columns = [
+        F.from_json(column.name, column.dataType).alias(column.name)
+        if isinstance(column.dataType, (ArrayType, StructType))
+        else F.col(column.name).cast(column.dataType).alias(column.name)
+        for column in StructType.fromDDL(SCHEMAS[name])
+    ]
+    return rows.select(*columns)
 
 
-def _literal(value: object) -> str:
-    """Write a bound in JDBC's escape syntax, which every database understands."""
-    if isinstance(value, datetime):
-        return f"{{ts '{value.isoformat(' ', 'seconds')}'}}"
-    return f"{{d '{value}'}}" if isinstance(value, date) else str(value)
+def _write_by_month(snapshots: DataFrame, path: str) -> None:
+    month = F.expr(DAY_PARTITIONS["end_month"].format(day="date(end_time)"))
+    snapshots.withColumn("end_month", month).hint("rebalance", "end_month").write.parquet(path, partitionBy="end_month")

@@ -42,6 +42,7 @@ def test_nested_fields_are_checked_and_extra_ones_ignored(spark, tmp_path):
 
 
 def test_sql_sees_the_sources_and_leaves_no_views(spark):
+    spark = spark.newSession()
     sources = Sources(spark, arrears=frame(spark, "arrears", [{"user_id": "a"}]))
     query = "WITH named AS (SELECT user_id, '{braces}' AS text FROM arrears) SELECT * FROM named -- note\n;"
     assert rows_of(sources.sql(query)) == [("a", "{braces}")]
@@ -133,6 +134,8 @@ def test_tables_and_queries_survive_a_trip_through_jdbc(spark, odd_dir, tmp_path
     late = sources["ledger_txn"].where("txn_id > 100").select("txn_id")
     assert_same_rows(pq.read_table(f"{tmp_path}/raw/late.parquet"), late)
     assert len(list((tmp_path / "raw" / "arrears.parquet").glob("part-*"))) == 4
+    for newer in (("ledger_txn", "txn_id", 100), ("arrears", "end_in_arrears", at("2024-06-30 23:59:59.999999"))):
+        assert_same_rows(warehouse.beyond(*newer), sources.beyond(*newer))
 
 
 def test_a_missing_login_is_reported_before_connecting(spark):
