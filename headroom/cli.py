@@ -12,16 +12,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.config import load_settings
-from headroom.errors import InputError
+from headroom.errors import InputError, ReleaseRefusedError
 from headroom.operators.joins import MERGE_KINDS
-from headroom.plans.datasets.collector import Collector
+from headroom.plans.conversion.profile import CHECKS
+from headroom.plans.datasets.cases import CaseFiles
+from headroom.plans.datasets.collector import MERGED, Collector
 from headroom.plans.datasets.queries import user_lookup
 from headroom.plans.datasets.refresh import refresh
+from headroom.plans.datasets.release import BLOCKING_CHECKS, release
 from headroom.registry import entry_points
 from headroom.session import build_session
+from headroom.sources.increments import MARK_COLUMNS, extract_increments
 from headroom.sources.outputs import publish
 from headroom.sources.schemas import SCHEMAS
-from headroom.sources.warehouse import warehouse_extract
+from headroom.sources.warehouse import open_warehouse, warehouse_extract
 
 # The parameters by which entry points ask where to keep their tables, models and checkpoints.
 _FOLDER_PARAMETERS = ("target", "folder", "output", "quarantine")
@@ -48,7 +52,14 @@ def _extract(collector: Collector, arguments: Namespace) -> DataFrame:
     """Pull tables and the results of SQL files from the warehouse into a new folder."""
     tables = arguments.table or ([] if arguments.sql else list(SCHEMAS))
     folder = arguments.into or collector.settings.sources
-    return warehouse_extract(collector.spark, arguments.warehouse, folder, tables, arguments.sql)
+    return warehouse_extract(collector.spark, arguments.warehouse, folder, tables, arguments.sql, arguments.by_month)
+
+
+def _catch_up(collector: Collector, arguments: Namespace) -> DataFrame:
+    """Add to the copies of the growing logs the rows that the warehouse has gained since the last run."""
+    marks = {name: MARK_COLUMNS[name] for name in arguments.table or MARK_COLUMNS}
+    folder = arguments.into or collector.settings.sources
+    return extract_increments(open_warehouse(collector.spark, arguments.warehouse), folder, marks)
 
 
 def _tracker(collector: Collector, arguments: Namespace) -> DataFrame:
@@ -58,9 +69,15 @@ def _tracker(collector: Collector, arguments: Namespace) -> DataFrame:
 
 
 def _snapshot(collector: Collector, arguments: Namespace) -> DataFrame:
-    """Rebuild the stored table of defaults."""
+    """Rebuild the stored table of defaults, and enter it in the catalog."""
     collector.rebuild_snapshot()
-    return collector.snapshot.read()
+    return collector.snapshot.register()
+
+
+def _sql(collector: Collector, arguments: Namespace) -> DataFrame:
+    """Run a Spark SQL query over the source tables and the default snapshot."""
+    collector.register_tables()
+    return collector.spark.sql(arguments.query)
 
 
 def _query(collector: Collector, arguments: Namespace) -> DataFrame:
@@ -78,9 +95,28 @@ def _refresh(collector: Collector, arguments: Namespace) -> DataFrame:
     return refresh(collector, arguments.stop_after, arguments.restart)
 
 
+def _release(collector: Collector, arguments: Namespace) -> DataFrame:
+    """Release the modelling dataset, unless a blocking check has hits."""
+    target = collector.output(arguments.to)
+    blocking = arguments.block or collector.settings.blocking_checks or BLOCKING_CHECKS
+    if failures := release(collector.conversion_dataset(), target, blocking).failures:
+        raise ReleaseRefusedError(target.path, failures)
+    return target.read()
+
+
 def _lookup(collector: Collector, arguments: Namespace) -> DataFrame:
-    """Show the training rows of some users."""
-    return user_lookup(collector.spark, collector.settings.sources, collector.policy, user_ids=arguments.user_id)
+    """Show some users' rows of a stored result, or work out their training rows from the sources."""
+    if arguments.from_sources:
+        return user_lookup(collector.spark, collector.settings.sources, collector.policy, user_ids=arguments.user_id)
+    return CaseFiles(collector).rows(arguments.user_id, arguments.result, arguments.mode)
+
+
+def _case(collector: Collector, arguments: Namespace) -> DataFrame:
+    """Show the timelines of some users from the stored case files."""
+    cases = CaseFiles(collector)
+    if arguments.store:
+        cases.store()
+    return cases.timeline(arguments.user_id).orderBy("user_id", "entry_no")
 
 
 def _run(collector: Collector, arguments: Namespace) -> DataFrame:
@@ -103,15 +139,17 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    extract = command("extract", _extract)
-    extract.add_argument(
-        "--warehouse",
-        default=os.environ.get("WAREHOUSE_URL"),
-        required="WAREHOUSE_URL" not in os.environ,
-        help="a jdbc: URL, or a folder of unloaded Parquet tables (default: $WAREHOUSE_URL)",
-    )
-    extract.add_argument("--into", help="the folder to create (default: the configured sources)")
-    extract.add_argument("--table", action="append", choices=SCHEMAS, help="a table to pull (default: all)")
+    extract, catch_up = command("extract", _extract), command("catch-up", _catch_up)
+    for pull, tables in ((extract, SCHEMAS), (catch_up, MARK_COLUMNS)):
+        pull.add_argument(
+            "--warehouse",
+            default=os.environ.get("WAREHOUSE_URL"),
+            required="WAREHOUSE_URL" not in os.environ,
+            help="a jdbc: URL, or a folder of unloaded Parquet tables (default: $WAREHOUSE_URL)",
+        )
+        pull.add_argument("--into", help="the folder of the copies (default: the configured sources)")
+        pull.add_argument("--table", action="append", choices=tables, help="a table to pull (default: all)")
+    extract.add_argument("--by-month", action="store_true", help="partition the daily snapshots by month")
     extract.add_argument("--sql", action="append", default=[], metavar="FILE", help="a query to pull")
 
     command("tracker", _tracker).add_argument("--sheet", help="a CSV file to read instead of the source table")
@@ -131,6 +169,20 @@ def _parser() -> ArgumentParser:
     resumable.add_argument("--restart", action="store_true", help="start afresh even if the last refresh is unfinished")
     resumable.add_argument("--stop-after", metavar="STAGE")
 
-    command("lookup", _lookup).add_argument("user_id", nargs="+")
+    gated = command("release", _release)
+    gated.add_argument("--to", default="released/conversion_dataset", help="the target folder (default: %(default)s)")
+    gated.add_argument("--block", action="append", choices=CHECKS, help="a check whose hits refuse the release")
+
+    lookup = command("lookup", _lookup)
+    lookup.add_argument("user_id", nargs="+")
+    lookup.add_argument("--result", default=MERGED, help="the stored result (default: %(default)s)")
+    lookup.add_argument("--mode", default="training")
+    lookup.add_argument("--from-sources", action="store_true", help="read no stored result")
+
+    case = command("case", _case)
+    case.add_argument("user_id", nargs="*")
+    case.add_argument("--store", action="store_true", help="first build the case files of all users")
+
+    command("sql", _sql).add_argument("query")
     command("run", _run).add_argument("name", choices=entry_points(), metavar="name")
     return parser

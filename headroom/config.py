@@ -82,7 +82,7 @@ class Mode:
         queries: Their names, in the order in which their results are merged.
         raw: The folder for each query's own result.
         processed: The folder for the merged result.
-        sql: A folder of ``<name>.sql`` files, for the names that are not built in.
+        sql: A local folder, each of whose ``<name>.sql`` files is a query. Those not listed follow in name order.
     """
 
     queries: tuple[str, ...]
@@ -108,6 +108,9 @@ class Settings:
         policy: The parameters of the risk policy.
         modes: The sets of queries that can be run and collected, by name.
         tracker_sheet: A CSV file of manual repayment plans to read instead of the source table.
+        snapshot_table: The name under which SQL reads the stored default snapshot.
+        positions_by_user: A folder in which to keep the positions laid out by user, for lookups without a shuffle.
+        blocking_checks: The plausibility checks whose hits keep a modelling dataset from being stored.
     """
 
     sources: str
@@ -115,6 +118,9 @@ class Settings:
     policy: Policy = DEFAULT_POLICY
     modes: Mapping[str, Mode] = field(default_factory=_default_modes)
     tracker_sheet: str | None = None
+    snapshot_table: str = "default_snapshot"
+    positions_by_user: str | None = None
+    blocking_checks: tuple[str, ...] = ()
 
     def resolve(self, path: str) -> str:
         """Return an absolute path or URI as it is, and place any other under the output folder."""
@@ -126,6 +132,7 @@ def load_settings(path: str | Path) -> Settings:
     try:
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         values["policy"] = Policy(**values.get("policy", {}))
+        values["blocking_checks"] = tuple(values.get("blocking_checks", ()))
         for name, mode in values.get("modes", {}).items():
             values["modes"][name] = Mode(**{**mode, "queries": tuple(mode.get("queries", ()))})
         return Settings(**values)

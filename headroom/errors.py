@@ -15,3 +15,10 @@ class UnknownModeError(InputError):
 
 class UnknownQueryError(InputError):
     """The mode does not offer such a query."""
+
+
+class ReleaseRefusedError(InputError):
+    """A dataset has hits of a blocking check, and was not published."""
+
+    def __init__(self, path: str, failures: dict[str, int]) -> None:
+        super().__init__(f"{path} is left as it was, because of these hits: {failures}")

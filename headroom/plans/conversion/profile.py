@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from headroom.functions.credit import FACTOR_CAP
@@ -27,6 +27,7 @@ CHECKS = {
     "high_limit": "limit_amount > 10000",
     "repeated_user": "copy_no > 1",
 }
+_COPY_NO = "row_number() OVER (PARTITION BY user_id ORDER BY reference_date, conversion_factor) AS copy_no"
 
 # Whole days from the reference date to the default: each bucket with the most days that it holds.
 TIME_BUCKETS = {"<=5": 5, "6-90": 90, "91-179": 179, "180-365": 365, ">365": None}
@@ -43,8 +44,7 @@ EDGE_TOLERANCE = 1e-9
 def check_hits(dataset: DataFrame, checks: Mapping[str, str] = CHECKS) -> DataFrame:
     """Repeat each row for every check whose condition it meets, named in ``check_name``."""
     met = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in checks.items())
-    copy_no = "row_number() OVER (PARTITION BY user_id ORDER BY reference_date, conversion_factor) AS copy_no"
-    return dataset.selectExpr("*", copy_no).selectExpr("*", f"explode(array_compact(array({met}))) AS check_name")
+    return dataset.selectExpr("*", _COPY_NO).selectExpr("*", f"explode(array_compact(array({met}))) AS check_name")
 
 
 def count_hits(dataset: DataFrame, checks: Mapping[str, str] = CHECKS) -> DataFrame:
@@ -54,6 +54,17 @@ def count_hits(dataset: DataFrame, checks: Mapping[str, str] = CHECKS) -> DataFr
     )
 
 
+def observe_checks(dataset: DataFrame, observation: Observation) -> DataFrame:
+    """Return the same rows, and let the first action on them measure what `count_hits` would.
+
+    The observation gets ``row_count``, and for each check ``<name>_hits`` and ``<name>_max_factor``.
+    """
+    hits = (f"count_if({test}) AS {name}_hits" for name, test in CHECKS.items())
+    factors = (f"max(IF({test}, conversion_factor, NULL)) AS {name}_max_factor" for name, test in CHECKS.items())
+    measures = map(F.expr, ("count(*) AS row_count", *hits, *factors))
+    return dataset.selectExpr("*", _COPY_NO).observe(observation, *measures).drop("copy_no")
+
+
 def sample_hits(dataset: DataFrame, count: int, checks: Mapping[str, str] = CHECKS) -> DataFrame:
     """Return each check's first and last ``count`` hits by user, with their place among all its hits."""
     return head_and_tail(check_hits(dataset, checks), ["check_name"], "user_id", count, "hit_no").selectExpr(

@@ -1,4 +1,7 @@
-"""Entry points for the steps of the conversion study and for reports on its dataset."""
+"""Entry points for the steps of the conversion study and for reports on its dataset.
+
+``by_user`` may name a folder in which the positions are kept laid out by user, for lookups without a shuffle.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +17,7 @@ from headroom.plans.conversion import profile, validation
 from headroom.plans.conversion.study import ConversionStudy, limit_milestones
 from headroom.plans.defaults.snapshot import stored_defaults
 from headroom.plans.limits.timeline import limit_timeline
+from headroom.plans.positions.lookup import open_lookup
 from headroom.plans.repayment.agreements import plan_loans
 from headroom.plans.repayment.balances import revision_spans
 from headroom.sources.catalog import Sources
@@ -157,14 +161,14 @@ def approx_factor_quantiles(
 
 
 def utilization_before_default(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, by_user: str | None = None
 ) -> DataFrame:
     """Report how users draw down their limits day by day as their default approaches.
 
     One row per default reason and number of days before the default.
     """
     sources = Sources(spark, data_dir)
-    return validation.drawdown_before_default(sources["daily_overdraft"], stored_defaults(sources, policy), policy)
+    return validation.drawdown_before_default(open_lookup(sources, by_user), stored_defaults(sources, policy), policy)
 
 
 def factor_by_horizon(
@@ -172,14 +176,15 @@ def factor_by_horizon(
     data_dir: str,
     policy: Policy = DEFAULT_POLICY,
     horizons: Sequence[int] = (30, 90, 180, 270, 365),
+    by_user: str | None = None,
 ) -> DataFrame:
     """Give each user's conversion factor at fixed horizons, to show how much the reference date matters.
 
     One row per user and horizon at which they have a usable position.
     """
-    study = _study(spark, data_dir, policy)
+    study = ConversionStudy.from_sources(Sources(spark, data_dir), policy, by_user)
     dataset = materialize(study.dataset().select("user_id", "default_date", "ead"), "dataset")
-    return validation.factors_at_horizons(dataset, study.sources["daily_overdraft"], policy, horizons)
+    return validation.factors_at_horizons(dataset, study.positions, policy, horizons)
 
 
 def near_limit_sensitivity(

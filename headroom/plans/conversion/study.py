@@ -14,7 +14,8 @@ from headroom.operators.joins import lookup_join, union_all
 from headroom.operators.ranking import keep_first, number_rows
 from headroom.plans.defaults.snapshot import DEFAULT_TABLES, stored_defaults
 from headroom.plans.limits.timeline import limit_timeline
-from headroom.plans.positions.daily import BALANCE_CENTS, positions_on
+from headroom.plans.positions.daily import BALANCE_CENTS
+from headroom.plans.positions.lookup import PositionLookup, open_lookup
 from headroom.plans.repayment.agreements import (
     LOAN_BACKED_PLANS,
     PLAIN_OVERDRAFT,
@@ -56,20 +57,29 @@ class ConversionStudy:
         defaults: One stored row per defaulted user, with ``default_date`` and ``default_reason``.
         tracker: The published manual repayment plans.
         policy: The look-back period, the near-limit share and the calendar.
+        by_user: A folder in which to keep the positions laid out by user, so that no snapshot need be shuffled.
     """
 
-    def __init__(self, sources: Sources, defaults: DataFrame, tracker: DataFrame, policy: Policy) -> None:
+    def __init__(
+        self, sources: Sources, defaults: DataFrame, tracker: DataFrame, policy: Policy, by_user: str | None = None
+    ) -> None:
         self.sources = sources
         self.defaults = defaults.selectExpr(*_DEFAULT)
         self.tracker = tracker
         self.policy = policy
+        self.by_user = by_user
 
     @classmethod
-    def from_sources(cls, sources: Sources, policy: Policy) -> ConversionStudy:
+    def from_sources(cls, sources: Sources, policy: Policy, by_user: str | None = None) -> ConversionStudy:
         """Set up a study that derives its defaults and manual plans itself, publishing neither."""
         sources.require(*CONVERSION_TABLES)
         tracker = good_rows(parse_tracker(sources["plan_tracker"]))
-        return cls(sources, stored_defaults(sources, policy), tracker, policy)
+        return cls(sources, stored_defaults(sources, policy), tracker, policy, by_user)
+
+    @cached_property
+    def positions(self) -> PositionLookup:
+        """Where the balances and reported limits of single days are looked up."""
+        return open_lookup(self.sources, self.by_user)
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -102,7 +112,7 @@ class ConversionStudy:
         marked = self.sources["bank_users"].where("is_excluded OR preferred_limit IS NOT NULL")
         facts = [
             self.references,
-            positions_on(self.sources["daily_overdraft"], wanted).selectExpr("*", f"{BALANCE_CENTS} AS balance"),
+            self.positions.on(wanted).selectExpr("*", f"{BALANCE_CENTS} AS balance"),
             debts_held_on(plan_spans, self.references, "default_date").select("user_id", "debt"),
             marked.select("user_id", "is_excluded", "preferred_limit"),
         ]

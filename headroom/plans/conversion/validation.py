@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from headroom.config import Policy
 from headroom.functions.credit import FACTOR_CAP, conversion_factor, near_limit, utilization_band
 from headroom.functions.money import cents, total_euros
-from headroom.plans.positions.daily import positions_between, positions_on, usable_positions
+from headroom.plans.positions.daily import usable_positions
+from headroom.plans.positions.lookup import PositionLookup
 from headroom.plans.repayment.agreements import LOAN_BACKED_PLANS
 from headroom.plans.repayment.balances import debt_on
 
 
-def drawdown_before_default(daily_overdraft: DataFrame, defaults: DataFrame, policy: Policy) -> DataFrame:
+def drawdown_before_default(positions: PositionLookup, defaults: DataFrame, policy: Policy) -> DataFrame:
     """Give the pooled utilization on each day of the look-back period, by default reason."""
     is_near = near_limit("max_amount_cents", "balance_cents", policy.near_limit_share)
     lookback_start = f"default_date - {policy.lookback_days:d}"
     return (
-        usable_positions(positions_between(daily_overdraft, defaults, lookback_start, "default_date"))
+        usable_positions(positions.between(defaults, lookback_start, "default_date"))
         .groupBy("default_reason", F.expr("datediff(default_date, position_date) AS days_before"))
         .agg(
             F.expr("count(*) AS user_count"),
@@ -31,7 +32,7 @@ def drawdown_before_default(daily_overdraft: DataFrame, defaults: DataFrame, pol
 
 
 def factors_at_horizons(
-    dataset: DataFrame, daily_overdraft: DataFrame, policy: Policy, horizons: Sequence[int]
+    dataset: DataFrame, positions: PositionLookup, policy: Policy, horizons: Sequence[int]
 ) -> DataFrame:
     """Work out each user's factor again as if the reference date lay a fixed number of days before default."""
     wanted = dataset.select(
@@ -39,7 +40,7 @@ def factors_at_horizons(
     ).selectExpr("*", "default_date - horizon_days AS position_date")
     factor = conversion_factor("max_amount_cents", "balance_cents", "ead_cents", policy.near_limit_share)
     return (
-        usable_positions(positions_on(daily_overdraft, wanted))
+        usable_positions(positions.on(wanted))
         .withColumn("conversion_factor", factor)
         .selectExpr(
             "user_id",

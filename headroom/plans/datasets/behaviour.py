@@ -11,18 +11,19 @@ from headroom.operators.ranking import keep_first
 from headroom.plans.arrears.periods import arrears_periods
 from headroom.plans.bureau.ratings import LATEST_FIRST, rated_scores
 from headroom.plans.dunning.actions import unify_actions
-from headroom.plans.positions.daily import positions_between, usable_positions
+from headroom.plans.positions.daily import usable_positions
+from headroom.plans.positions.lookup import PositionLookup
 from headroom.sources.catalog import Sources
 
 _KEY = ("run_mode", "user_id", "observed_on")
 _YEAR_START, _QUARTER_START, _EVE = "observed_on - 365", "observed_on - 90", "observed_on - 1"
 
 
-def behaviour_features(sources: Sources, observed: DataFrame, policy: Policy) -> DataFrame:
+def behaviour_features(sources: Sources, positions: PositionLookup, observed: DataFrame, policy: Policy) -> DataFrame:
     """Add past utilization, arrears, dunning and rating to stored, distinct rows of the three key columns."""
     parts = [
         observed,
-        _utilization(sources["daily_overdraft"], observed),
+        _utilization(positions, observed),
         _arrears(arrears_periods(sources["arrears"], policy), observed),
         _dunning(unify_actions(sources), observed),
         _rating(rated_scores(sources["bureau_log"]), observed),
@@ -35,12 +36,12 @@ def behaviour_features(sources: Sources, observed: DataFrame, policy: Policy) ->
     )
 
 
-def _utilization(daily_overdraft: DataFrame, observed: DataFrame) -> DataFrame:
+def _utilization(positions: PositionLookup, observed: DataFrame) -> DataFrame:
     def drawn_share(since: str) -> str:
         days = f"FILTER (WHERE position_date >= {since})"
         return f"sum(double(balance_cents)) {days} / sum(double(max_amount_cents)) {days}"
 
-    return usable_positions(positions_between(daily_overdraft, observed, _YEAR_START, _EVE)).groupBy(*_KEY).agg(
+    return usable_positions(positions.between(observed, _YEAR_START, _EVE)).groupBy(*_KEY).agg(
         F.expr(f"{drawn_share(_QUARTER_START)} AS avg_utilization_3m"),
         F.expr(f"{drawn_share(_YEAR_START)} AS avg_utilization_12m"),
         F.expr("int(count_if(balance_cents > max_amount_cents)) AS over_limit_days"),

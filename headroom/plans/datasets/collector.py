@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from threading import Lock
@@ -9,19 +10,20 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.config import Mode, Settings
-from headroom.errors import UnknownModeError, UnknownQueryError
+from headroom.errors import InputError, ReleaseRefusedError, UnknownModeError, UnknownQueryError
 from headroom.operators.joins import check_merge, merge_frames
 from headroom.plans.conversion.study import CONVERSION_TABLES, ConversionStudy
 from headroom.plans.datasets.live import LIVE_TABLES, live_overdrafts
+from headroom.plans.datasets.release import release
 from headroom.plans.defaults.snapshot import DEFAULT_TABLES, check_snapshot, save_snapshot
 from headroom.plans.limits.timeline import limit_timeline, scaled_intervals
 from headroom.plans.repayment.tracker import parse_tracker, publish_tracker
 from headroom.session import in_parallel
 from headroom.sources.catalog import Sources
 from headroom.sources.files import fingerprint
+from headroom.sources.named import NamedTable
 from headroom.sources.outputs import ParquetOutput
 from headroom.sources.sheet import read_sheet
-from headroom.sources.tables import StoredTable
 
 MERGED = "merged_data"
 
@@ -33,6 +35,7 @@ class Collector:
     Either is built first if it is missing, or if a collector built it under other settings or from other files.
     One that was put there by its own entry point is never replaced unasked, but a stale snapshot is refused.
     ``positions`` may name a stored table of daily positions, from which the live portfolio reads a single day.
+    Stored results are laid out so that single users are found without scanning them.
     """
 
     def __init__(self, spark: SparkSession, settings: Settings, positions: str | None = None) -> None:
@@ -41,9 +44,9 @@ class Collector:
         self.settings = settings
         self.policy = settings.policy
         self.sources = Sources(spark, settings.sources)
-        self.snapshot = StoredTable(spark, settings.resolve("default_snapshot"))
-        self.tracker = self._output("plan_tracker/published")
-        self.quarantine = self._output("plan_tracker/quarantine")
+        self.snapshot = NamedTable(spark, settings.resolve("default_snapshot"), settings.snapshot_table)
+        self.tracker = ParquetOutput(spark, settings.resolve("plan_tracker/published"))
+        self.quarantine = ParquetOutput(spark, settings.resolve("plan_tracker/quarantine"))
         self._snapshot_lock, self._tracker_lock = Lock(), Lock()
         self._built_in: dict[str, Callable[[], DataFrame]] = {
             "conversion_dataset": self.conversion_dataset,
@@ -55,6 +58,24 @@ class Collector:
         """Replace the stored default snapshot."""
         save_snapshot(self.snapshot, self.sources, self.policy, basis=repr(self.policy), **note)
 
+    def current_snapshot(self) -> DataFrame:
+        """Return the stored default snapshot, after building it if it is missing or the collector's own and stale."""
+        with self._snapshot_lock:
+            if not self.snapshot.exists():
+                self.rebuild_snapshot()
+            else:
+                note, files = self.snapshot.note(), self.sources.fingerprint(*DEFAULT_TABLES)
+                if "basis" not in note:
+                    check_snapshot(self.snapshot, files, self.policy)
+                elif (note["basis"], note.get("files")) != (repr(self.policy), files):
+                    self.rebuild_snapshot()
+        return self.snapshot.read()
+
+    def register_tables(self) -> None:
+        """Let any SQL of the session read the source tables and the `current_snapshot` by name."""
+        self.sources.create_views()
+        self._register_snapshot()
+
     def ingest_tracker(self, sheet: str | None = None, **note: object) -> None:
         """Replace the published manual plans, from a CSV file if one is named and else from the sources."""
         if sheet is None:
@@ -66,7 +87,8 @@ class Collector:
         """Return the modelling dataset of defaulted users."""
         self.sources.require(*CONVERSION_TABLES)
         defaults, tracker = in_parallel(self.spark, lambda read: read(), (self._defaults, self._manual_plans))
-        return ConversionStudy(self.sources, defaults, tracker, self.policy).dataset()
+        by_user = self.settings.positions_by_user and self.settings.resolve(self.settings.positions_by_user)
+        return ConversionStudy(self.sources, defaults, tracker, self.policy, by_user).dataset()
 
     def limit_intervals(self) -> DataFrame:
         """Return every user's limit history as intervals."""
@@ -77,25 +99,35 @@ class Collector:
         self.sources.require(*LIVE_TABLES)
         return live_overdrafts(self.sources, self._defaults(), self.policy, self.positions).drop("defaulted")
 
+    def query_names(self, mode: str) -> list[str]:
+        """List a mode's queries in the order of their merge: the declared ones, then the other SQL files by name."""
+        declared = self.mode(mode).queries
+        return [*declared, *(name for name in self._sql_files(mode) if name not in declared)]
+
     def find_query(self, mode: str, name: str) -> Callable[[], DataFrame]:
         """Return the function behind a query, or raise if there is none. No data is read."""
-        offered = self.mode(mode)
-        if name not in offered.queries:
-            raise UnknownQueryError(f"mode {mode!r} offers {list(offered.queries)}, not {name!r}")
-        if name in self._built_in:
-            return self._built_in[name]
-        if offered.sql is None or not (file := Path(offered.sql, f"{name}.sql")).is_file():
+        if name not in (offered := self.query_names(mode)):
+            raise UnknownQueryError(f"mode {mode!r} offers {offered}, not {name!r}")
+        if file := self._sql_files(mode).get(name):
+            return lambda: self._run_sql(file.read_text(encoding="utf-8"))
+        if name not in self._built_in:
             raise UnknownQueryError(f"{name!r} is not built in, and mode {mode!r} has no {name}.sql")
-        return lambda: self.sources.sql(file.read_text(encoding="utf-8"))
+        return self._built_in[name]
 
     def run_query(self, mode: str, name: str) -> DataFrame:
         """Return the whole result of one of a mode's queries."""
         return self.find_query(mode, name)()
 
     def store_query(self, mode: str, name: str, **note: object) -> DataFrame:
-        """Replace a query's result in the mode's raw folder, and return what was stored."""
+        """Replace a query's result in the mode's raw folder, and return what was stored.
+
+        A modelling dataset with hits of the settings' blocking checks is not stored, and stops the run.
+        """
         rows, table = self.run_query(mode, name), self.raw_table(mode, name)
-        table.replace(rows, **note)
+        if name != "conversion_dataset" or not self.settings.blocking_checks:
+            table.replace(rows, **note)
+        elif failures := release(rows, table, self.settings.blocking_checks, **note).failures:
+            raise ReleaseRefusedError(table.path, failures)
         return table.read()
 
     def store_merge(
@@ -121,7 +153,7 @@ class Collector:
         null_keys_match: bool = False,
     ) -> DataFrame:
         """Store the result of each of a mode's queries, or of ``names``, then merge and store them all."""
-        names = self.mode(mode).queries if names is None else names
+        names = self.query_names(mode) if names is None else names
         check_merge(names, how)
         for name in names:
             self.find_query(mode, name)
@@ -136,26 +168,35 @@ class Collector:
 
     def raw_table(self, mode: str, name: str) -> ParquetOutput:
         """Return the folder that keeps one query's result."""
-        return self._output(f"{self.mode(mode).raw}/{name}")
+        return self.output(f"{self.mode(mode).raw}/{name}")
 
     def merged_table(self, mode: str) -> ParquetOutput:
         """Return the folder that keeps a mode's merged dataset."""
-        return self._output(f"{self.mode(mode).processed}/{MERGED}")
-
-    def _output(self, path: str) -> ParquetOutput:
-        return ParquetOutput(self.spark, self.settings.resolve(path))
+        return self.output(f"{self.mode(mode).processed}/{MERGED}")
+
+    def output(self, path: str) -> ParquetOutput:
+        """Return a folder of the deployment for a result in which users are looked up."""
+        return ParquetOutput(self.spark, self.settings.resolve(path), lookup_key="user_id")
+
+    def _sql_files(self, mode: str) -> dict[str, Path]:
+        if (folder := self.mode(mode).sql) is None:
+            return {}
+        if not (files := sorted(file for file in Path(folder).glob("*.sql") if file.is_file())):
+            raise InputError(f"the folder {folder} of mode {mode!r} holds no SQL file")
+        return {file.stem: file for file in files}
+
+    def _run_sql(self, query: str) -> DataFrame:
+        if re.search(rf"\b{self.snapshot.name.rpartition('.')[2]}\b", query, re.IGNORECASE):
+            self._register_snapshot()
+        return self.sources.sql(query)
+
+    def _register_snapshot(self) -> None:
+        self.current_snapshot()
+        with self._snapshot_lock:
+            self.snapshot.register()
 
     def _defaults(self) -> DataFrame:
-        with self._snapshot_lock:
-            if not self.snapshot.exists():
-                self.rebuild_snapshot()
-            else:
-                note, files = self.snapshot.note(), self.sources.fingerprint(*DEFAULT_TABLES)
-                if "basis" not in note:
-                    check_snapshot(self.snapshot, files, self.policy)
-                elif (note["basis"], note.get("files")) != (repr(self.policy), files):
-                    self.rebuild_snapshot()
-        return self.snapshot.read().select("user_id", "default_date", "default_reason").distinct()
+        return self.current_snapshot().select("user_id", "default_date", "default_reason").distinct()
 
     def _manual_plans(self) -> DataFrame:
         with self._tracker_lock:

@@ -16,6 +16,15 @@ from headroom.sources.catalog import Sources
 
 LIVE_TABLES = (*DEFAULT_TABLES, "daily_overdraft")
 
+# These and `is_live` are about a row with the booked limit and, if it is enabled, the position of one day.
+LIMIT_CENTS = "IF(limit_cents = 0, max_amount_cents, limit_cents)"
+DRAWN_CENTS = f"coalesce({BALANCE_CENTS}, 0)"
+
+
+def is_live(day: str) -> str:
+    """Return the SQL condition that an overdraft is enabled, not excluded and not in default at the end of a day."""
+    return f"enabled = 1 AND {LIMIT_CENTS} > 0 AND is_excluded IS NOT TRUE AND (default_date <= {day}) IS NOT TRUE"
+
 
 def live_overdrafts(sources: Sources, defaults: DataFrame, policy: Policy, positions: str | None = None) -> DataFrame:
     """Describe every overdraft that is enabled and not in default at the end of the as-of day.
@@ -25,20 +34,18 @@ def live_overdrafts(sources: Sources, defaults: DataFrame, policy: Policy, posit
     table of them.
     """
     day = policy.as_of
-    limit, balance = "IF(limit_cents = 0, max_amount_cents, limit_cents)", f"coalesce({BALANCE_CENTS}, 0)"
     return (
         closing_limits(sources, day)
         .join(find_borrowers(sources), "user_id")
         .join(positions_of_day(sources, day, positions).where("od_enabled_flag = 1"), "user_id", "left")
         .join(defaults, "user_id", "left")
         .join(latest_ratings(sources["bureau_log"], day), "user_id", "left")
-        .where(f"""enabled = 1 AND {limit} > 0 AND is_excluded IS NOT TRUE
-                   AND (default_date IS NULL OR default_date > DATE '{day}')""")
+        .where(is_live(f"DATE '{day}'"))
         .selectExpr(
             "user_id",
-            f"{limit} / 100 AS limit_amount",
-            f"{balance} / 100 AS balance",
-            f"{balance} / {limit} AS avg_utilization_0m",
+            f"{LIMIT_CENTS} / 100 AS limit_amount",
+            f"{DRAWN_CENTS} / 100 AS balance",
+            f"{DRAWN_CENTS} / {LIMIT_CENTS} AS avg_utilization_0m",
             f"datediff(DATE '{day}', date(creation_date)) AS days_on_book",
             "rating",
             "default_date IS NOT NULL AS defaulted",

@@ -2,26 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import cache
+from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.config import DEFAULT_POLICY, Policy, Settings
+from headroom.config import DEFAULT_POLICY, Mode, Policy, Settings
 from headroom.errors import UnknownModeError, UnknownQueryError
+from headroom.operators.frames import local_rows
 from headroom.operators.joins import lookup_join, matcher, merge_frames, union_all
 from headroom.plans.conversion.study import CONVERSION_TABLES, ConversionStudy
 from headroom.plans.datasets.behaviour import behaviour_features
+from headroom.plans.datasets.cases import CaseFiles, Users
 from headroom.plans.datasets.collector import Collector
 from headroom.plans.datasets.live import LIVE_TABLES, default_rates, live_overdrafts, stability_index
+from headroom.plans.datasets.panel import build_panel, month_ends
 from headroom.plans.datasets.refresh import refresh
+from headroom.plans.datasets.release import BLOCKING_CHECKS, STRICT_CHECKS, release
+from headroom.plans.datasets.screening import screen_drivers
 from headroom.plans.defaults.snapshot import find_defaults
 from headroom.plans.limits.timeline import limit_timeline, scaled_intervals
 from headroom.session import in_parallel
 from headroom.sources.catalog import Sources
-from headroom.sources.outputs import publish
+from headroom.sources.outputs import ParquetOutput, publish
 from headroom.sources.scratch import materialize, scratch_folder
+from headroom.sources.warehouse import extract
+
+EXAMPLE_SQL_FOLDER = str(Path(__file__).with_name("training"))
+
+# A year's releases by as-of date and blocking checks: last year's, then this year's strictly and as usual.
+RELEASE_ATTEMPTS = (
+    (date(2023, 9, 30), BLOCKING_CHECKS),
+    (None, STRICT_CHECKS),
+    (None, BLOCKING_CHECKS),
+)
 
 # A deployment's smoke test: every query on offer, and one wrong request of each kind.
 SMOKE_REQUESTS = (
@@ -55,6 +73,48 @@ def conversion_dataset(
     return _collector(spark, data_dir, policy, output).conversion_dataset()
 
 
+def conversion_dataset_by_user(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, *, output: str | None = None
+) -> DataFrame:
+    """Build the modelling dataset from positions that are kept bucketed and sorted by user under ``output``.
+
+    The table is built once for an extract. Every further study of it, under any policy, shuffles no snapshot at all.
+    """
+    return _collector(spark, data_dir, policy, output, positions_by_user="positions_by_user").conversion_dataset()
+
+
+def conversion_dataset_by_month(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, *, copy_to: str | None = None
+) -> DataFrame:
+    """Copy the daily snapshots into a partition per month, and build the modelling dataset from that copy.
+
+    The study opens only the months in which it wants a day. It does so on any extract that was taken ``by_month``.
+    """
+    sources, copy = Sources(spark, data_dir), Sources(spark, copy_to or scratch_folder(spark, "months"))
+    extract(sources, copy.folder, ["daily_overdraft"], by_month=True)
+    return ConversionStudy.from_sources(sources.replacing(daily_overdraft=copy["daily_overdraft"]), policy).dataset()
+
+
+def cohort_panel(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    first_month_end: date | None = None,
+    last_month_end: date | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Store every live overdraft at every month end, with its one-year outcome and realized conversion factor.
+
+    The months run by default from the policy's calendar start through its as-of date. Later ones are refused, since
+    their outcome is not known yet. The panel replaces ``cohort_panel`` in the training mode's processed folder.
+    """
+    ends = month_ends(first_month_end or policy.calendar_start, last_month_end or policy.as_of, policy.as_of)
+    collector = _collector(spark, data_dir, policy, output)
+    panel = build_panel(ConversionStudy.from_sources(collector.sources, policy), ends)
+    return publish(panel, collector.settings.resolve(f"{collector.mode('training').processed}/cohort_panel"))
+
+
 def inference_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -73,24 +133,39 @@ def inference_dataset(
 
 
 def risk_drivers(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    output: str | None = None,
+    by_user: str | None = None,
 ) -> DataFrame:
     """Store each training and live user's utilization, arrears and dunning over the past year, and their rating.
 
     Training users are observed on their reference date and live ones on the as-of date. Both sets get the same
-    features from earlier events only, as ``risk_drivers`` in their mode's processed folder.
+    features from earlier events only, as ``risk_drivers`` in their mode's processed folder. ``by_user`` may name a
+    folder in which the positions are kept laid out by user.
     """
     settings = Settings(data_dir, output or scratch_folder(spark, "features"), policy)
-    training, live = _training_and_live(spark, data_dir, policy)
-    observed = training.selectExpr("'training' AS run_mode", "user_id", "date(reference_date) AS observed_on").union(
-        live.selectExpr("'inference'", "user_id", f"DATE '{policy.as_of}'")
-    )
-    features = behaviour_features(Sources(spark, data_dir), materialize(observed, "observed"), policy)
+    study = _study(spark, data_dir, policy, by_user)
+    training, live = _training_and_live(study)
+    observed = _at_reference(training).union(live.selectExpr("'inference'", "user_id", f"DATE '{policy.as_of}'"))
+    features = behaviour_features(study.sources, study.positions, materialize(observed, "observed"), policy)
     features = materialize(features, "features")
     folders = {mode: settings.resolve(f"{settings.modes[mode].processed}/risk_drivers") for mode in settings.modes}
     return union_all(publish(features.where(f"run_mode = '{mode}'"), folder) for mode, folder in folders.items())
 
 
+def risk_driver_screening(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, *, by_user: str | None = None
+) -> DataFrame:
+    """Tell how complete each candidate risk driver is, and how well it alone ranks defaults by conversion factor."""
+    study = _study(spark, data_dir, policy, by_user)
+    dataset = materialize(study.dataset(), "dataset")
+    features = behaviour_features(study.sources, study.positions, _at_reference(dataset), policy)
+    return screen_drivers(materialize(dataset.join(features, "user_id"), "features"))
+
+
 def training_set_inner(
     spark: SparkSession,
     data_dir: str,
@@ -118,6 +193,70 @@ def training_set_left(
     return _collector(spark, data_dir, policy, output).collect("training", on, how, names)
 
 
+def sql_folder_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    sql_folder: str = EXAMPLE_SQL_FOLDER,
+    on: str | Sequence[str] = "user_id",
+    how: str = "left",
+    output: str | None = None,
+) -> DataFrame:
+    """Collect a training set from every SQL file in a local folder, merged in the order of their names.
+
+    The files, and afterwards any SQL of the session, can read the sources and ``default_snapshot`` by name.
+    """
+    modes = {"training": Mode((), "training/raw", "training/processed", sql_folder)}
+    collector = _collector(spark, data_dir, policy, output, modes=modes)
+    merged = collector.collect("training", on, how)
+    collector.register_tables()
+    return merged
+
+
+def gated_dataset_release(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    attempts: Sequence[tuple[date | None, Collection[str]]] = RELEASE_ATTEMPTS,
+    target: str | None = None,
+) -> DataFrame:
+    """Offer the modelling dataset for release to ``target``, and report what readers get after each attempt.
+
+    An attempt is an as-of date, by default the policy's, and the checks that block it.
+    """
+    released, report = _release_target(spark, target), []
+    candidate = cache(lambda as_of: _study(spark, data_dir, policy.but(as_of=as_of)).dataset())
+    for attempt_no, (as_of, blocking) in enumerate(attempts, start=1):
+        found = release(candidate(as_of), released, blocking, attempt_no=attempt_no)
+        verdict = sum(found.failures.values()), ",".join(found.failures) or None, not found.failures
+        visible = (released.note().get("attempt_no"), released.read().count()) if released.exists() else (None, None)
+        report.append((attempt_no, found.row_count, *verdict, *visible))
+    schema = """attempt_no int, candidate_rows long, blocking_hits long, failed_checks string, released boolean,
+                visible_attempt int, visible_rows long"""
+    return local_rows(spark, schema, report)
+
+
+def release_checks(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    as_of: date | None = None,
+    target: str | None = None,
+    blocking: Collection[str] = BLOCKING_CHECKS,
+) -> DataFrame:
+    """Release the modelling dataset to ``target`` if no blocking check has hits, and report every check.
+
+    The numbers are those of ``anomaly_checks``, but come from the very job that writes the rows.
+    """
+    dataset = _study(spark, data_dir, policy.but(as_of=as_of)).dataset()
+    found = release(dataset, _release_target(spark, target), blocking)
+    report = ((name, hits, found.max_factors[name], name in blocking) for name, hits in found.hit_counts.items())
+    return local_rows(spark, "check_name string, hit_count long, max_factor double, is_blocking boolean", report)
+
+
 def named_query_run(
     spark: SparkSession,
     data_dir: str,
@@ -168,9 +307,46 @@ def user_lookup(
     return lookup_join(intervals, ConversionStudy.from_sources(sources, policy).dataset(), ["user_id"], "left")
 
 
+def stored_user_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    user_ids: Sequence[str] | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Give the listed or else the watched users' rows of the merged training set that is stored under ``output``.
+
+    Nothing is rebuilt. Only if there is no such set yet, that of all users is collected first.
+    """
+    collector = _collector(spark, data_dir, policy, output)
+    if not collector.merged_table("training").exists():
+        training_set_left(spark, data_dir, policy, output=collector.settings.output)
+    return CaseFiles(collector).rows(_requested(collector.sources, user_ids))
+
+
+def user_case_file(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    user_ids: Sequence[str] | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Give the listed or else the watched users' limits, balances, triggers and factor as one timeline each.
+
+    It is drawn from the results that are stored under ``output``. Only if there are none yet, they are built first.
+    """
+    collector = _collector(spark, data_dir, policy, output)
+    cases = CaseFiles(collector)
+    if not cases.exist():
+        cases.store()
+    return cases.timeline(_requested(collector.sources, user_ids))
+
+
 def dataset_outer_merge(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Put each user's row of the modelling dataset beside their live row; shared columns get suffixes."""
-    return merge_frames(_training_and_live(spark, data_dir, policy), "user_id", "outer")
+    return merge_frames(_training_and_live(_study(spark, data_dir, policy)), "user_id", "outer")
 
 
 def population_stability(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -178,7 +354,7 @@ def population_stability(spark: SparkSession, data_dir: str, policy: Policy = DE
 
     One row per utilization band. Factors learnt on one population carry over poorly to a very different one.
     """
-    return stability_index(*_training_and_live(spark, data_dir, policy))
+    return stability_index(*_training_and_live(_study(spark, data_dir, policy)))
 
 
 def default_rate_by_rating(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -192,9 +368,25 @@ def default_rate_by_rating(spark: SparkSession, data_dir: str, policy: Policy =
 
 
 def _collector(
-    spark: SparkSession, data_dir: str, policy: Policy, output: str | None, positions: str | None = None
+    spark: SparkSession, data_dir: str, policy: Policy, output: str | None, positions: str | None = None, **more: Any
 ) -> Collector:
-    return Collector(spark, Settings(data_dir, output or scratch_folder(spark, "datasets"), policy), positions)
+    return Collector(spark, Settings(data_dir, output or scratch_folder(spark, "datasets"), policy, **more), positions)
+
+
+def _study(spark: SparkSession, data_dir: str, policy: Policy, by_user: str | None = None) -> ConversionStudy:
+    return ConversionStudy.from_sources(Sources(spark, data_dir), policy, by_user)
+
+
+def _release_target(spark: SparkSession, target: str | None) -> ParquetOutput:
+    return ParquetOutput(spark, target or f"{scratch_folder(spark, 'release')}/conversion_dataset")
+
+
+def _requested(sources: Sources, user_ids: Sequence[str] | None) -> Users:
+    return sources["bank_users"].where("is_watched") if user_ids is None else user_ids
+
+
+def _at_reference(dataset: DataFrame) -> DataFrame:
+    return dataset.selectExpr("'training' AS run_mode", "user_id", "date(reference_date) AS observed_on")
 
 
 def _answer(collector: Collector, mode: str, name: str) -> DataFrame:
@@ -210,6 +402,5 @@ def _answer(collector: Collector, mode: str, name: str) -> DataFrame:
     return answer.select(F.lit(mode).alias("run_mode"), F.lit(name).alias("query_name"), "*")
 
 
-def _training_and_live(spark: SparkSession, data_dir: str, policy: Policy) -> list[DataFrame]:
-    study = ConversionStudy.from_sources(Sources(spark, data_dir), policy)
-    return [study.dataset(), live_overdrafts(study.sources, study.defaults, policy).drop("defaulted")]
+def _training_and_live(study: ConversionStudy) -> list[DataFrame]:
+    return [study.dataset(), live_overdrafts(study.sources, study.defaults, study.policy).drop("defaulted")]

@@ -68,7 +68,7 @@ def _completed(stages: list[Stage], settings: str) -> list[dict]:
 
 
 def _stages(collector: Collector) -> list[Stage]:
-    queries = collector.mode("training").queries
+    queries = collector.query_names("training")
     merge = partial(collector.store_merge, "training", queries, "user_id", "inner")
     return [
         Stage("plan_tracker_ingest", collector.tracker, collector.ingest_tracker),

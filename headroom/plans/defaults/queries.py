@@ -7,16 +7,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import DEFAULT_POLICY, Policy
+from headroom.config import DEFAULT_POLICY, Policy, Settings
 from headroom.operators.frames import as_text
 from headroom.plans.defaults import reports, triggers
 from headroom.plans.defaults.snapshot import advance_defaults, build_snapshot, find_defaults, save_snapshot
 from headroom.plans.defaults.write_offs import borrowers_written_off_loans, net_overdraft_write_offs
 from headroom.plans.limits.history import LIMIT_TABLES, find_borrowers
 from headroom.sources.catalog import Sources
+from headroom.sources.named import NamedTable
 from headroom.sources.outputs import publish
 from headroom.sources.scratch import scratch_folder
-from headroom.sources.tables import KeyedTable, StoredTable
+from headroom.sources.tables import KeyedTable
 
 LOAN_TABLES = ("code_book", "loan_history", "ledger_txn")
 
@@ -28,14 +29,16 @@ def default_snapshot(
     *,
     as_of: date | None = None,
     target: str | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """Rebuild the stored table of defaulted borrowers: nine trigger dates, the default date and its reason.
 
     ``as_of`` overrides the policy's date. The table at ``target`` stays readable until the new one is complete.
+    Given a ``name``, the table is also entered in the session's catalog, for SQL to read.
     """
-    table = StoredTable(spark, target or scratch_folder(spark, "snapshot"))
+    table = NamedTable(spark, target or scratch_folder(spark, "snapshot"), name or Settings.snapshot_table)
     save_snapshot(table, Sources(spark, data_dir), policy.but(as_of=as_of))
-    return table.read()
+    return table.register() if name else table.read()
 
 
 def default_snapshot_as_text(

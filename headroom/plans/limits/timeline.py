@@ -76,14 +76,14 @@ def opened_overdrafts(sources: Sources) -> DataFrame:
     return enabled.groupBy("user_id", "instrument_id").agg(F.expr("min(rev_timestamp) AS creation_date"))
 
 
-def booked_limits(sources: Sources) -> DataFrame:
+def booked_limits(sources: Sources, *columns: str) -> DataFrame:
     """Return the timeline's ``limit_cents`` from ``valid_from`` to ``valid_to``, with no instant covered twice.
 
-    Legacy intervals may share an instant with the next one; the later row wins it.
+    Legacy intervals may share an instant with the next one; the later row wins it. Other ``columns`` may be kept.
     """
     linked = _linked_intervals(sources, replace(_HISTORY, values=["rev_timestamp", "valid_from"]))
     valid_to = f"least(end_timestamp, next_valid_from - {TICK}) AS valid_to"
-    return linked.selectExpr("user_id", "valid_from", valid_to, "limit_cents").where("valid_from <= valid_to")
+    return linked.selectExpr("user_id", "valid_from", valid_to, "limit_cents", *columns).where("valid_from <= valid_to")
 
 
 def closing_limits(sources: Sources, day: date) -> DataFrame:

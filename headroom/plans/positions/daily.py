@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headroom.operators.joins import likely_matches, lookup_join
 from headroom.operators.ranking import keep_first
 from headroom.sources.catalog import Sources
+from headroom.sources.schemas import DAY_PARTITIONS
 from headroom.sources.tables import DailyTable
 
 KEY = ["user_id", "position_date"]
@@ -16,9 +19,6 @@ KEY = ["user_id", "position_date"]
 # Of several rows for a day the latest load wins; the amounts only make the choice repeatable.
 _PRECEDENCE = "loaded_at DESC, outstanding_balance_eur DESC, max_amount_cents DESC, od_enabled_flag DESC"
 
-# The partition columns that the snapshots may be laid out by, each with its value for the day of ``end_time``.
-_PARTITIONS = {"end_date": "{day}", "end_month": "trunc({day}, 'MM')"}
-
 BALANCE_CENTS = "bigint(outstanding_balance_eur * 100)"
 
 # The limit that a snapshot reports as available.
@@ -63,29 +63,44 @@ def positions_of_day(sources: Sources, day: date, stored: str | None = None) ->
     """
     if stored:
         return PositionTable(sources.spark, stored).read_days([day])
-    snapshots, wanted = sources["daily_overdraft"], f"DATE '{day}'"
-    for name in sorted(_PARTITIONS.keys() & set(snapshots.columns)):
-        snapshots = snapshots.where(f"{name} = {_PARTITIONS[name].format(day=wanted)}")
-    return winning_rows(day_rows(snapshots).where(f"position_date = {wanted}"))
+    return positions_of_days(sources["daily_overdraft"], [day])
+
+
+def positions_of_days(daily_overdraft: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Return everyone's positions on at least one day, opening only their partitions if the snapshots have any."""
+
+    def among(value: str) -> str:
+        return ", ".join(value.format(day=f"DATE '{day}'") for day in days)
+
+    for name in _partitions_of(daily_overdraft):
+        daily_overdraft = daily_overdraft.where(f"{name} IN ({among(DAY_PARTITIONS[name])})")
+    return winning_rows(day_rows(daily_overdraft).where(f"position_date IN ({among('{day}')})"))
 
 
 def positions_on(daily_overdraft: DataFrame, wanted: DataFrame) -> DataFrame:
     """Return the positions for distinct ``user_id`` and ``position_date``, with the other ``wanted`` columns.
 
-    A Bloom filter spares most other snapshots the join, and however full it is, none of them reaches the window.
+    Partitions without a wanted day are not opened. A Bloom filter spares most other snapshots the join, and however
+    full it is, none of them reaches the window.
     """
-    return winning_rows(lookup_join(likely_matches(day_rows(daily_overdraft), wanted, KEY), wanted, KEY))
+    rows = day_rows(_in_wanted_partitions(daily_overdraft, wanted, "position_date", "position_date"))
+    return winning_rows(lookup_join(likely_matches(rows, wanted, KEY), wanted, KEY))
 
 
 def positions_between(daily_overdraft: DataFrame, wanted: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Return the positions in the period of each row of ``wanted``, a few per ``user_id``, with its other columns."""
-    key, month = ["user_id", "month"], f"explode(sequence(trunc({first_day}, 'MM'), {last_day}, INTERVAL 1 MONTH))"
-    months = wanted.selectExpr("user_id", f"{month} AS month")
-    rows = day_rows(daily_overdraft).selectExpr("*", "trunc(position_date, 'MM') AS month")
+    key, months = ["user_id", "month"], wanted.selectExpr("user_id", f"{each_month(first_day, last_day)} AS month")
+    rows = day_rows(_in_wanted_partitions(daily_overdraft, wanted, first_day, last_day))
+    rows = rows.selectExpr("*", "trunc(position_date, 'MM') AS month")
     near = lookup_join(likely_matches(rows, months, key), months, key, "left_semi").drop("month")
     return winning_rows(near).join(wanted, "user_id").where(f"position_date BETWEEN {first_day} AND {last_day}")
 
 
+def each_month(first_day: str, last_day: str) -> str:
+    """Return SQL that repeats a row for the first day of every month that its period touches."""
+    return f"explode(sequence(trunc({first_day}, 'MM'), {last_day}, INTERVAL 1 MONTH))"
+
+
 def usable_positions(positions: DataFrame) -> DataFrame:
     """Keep the positions with an enabled, positive limit and a known balance, adding ``balance_cents``."""
     return positions.where(USABLE).selectExpr("*", f"{BALANCE_CENTS} AS balance_cents")
@@ -100,3 +115,20 @@ class PositionTable(DailyTable):
     def apply(self, load: DataFrame) -> list[date]:
         """Upsert rows of ``daily_overdraft``, and return the days that they touch."""
         return self.merge(day_rows(load), winning_rows)
+
+
+def _partitions_of(daily_overdraft: DataFrame) -> list[str]:
+    return [name for name in DAY_PARTITIONS if name in daily_overdraft.columns]
+
+
+def _in_wanted_partitions(daily_overdraft: DataFrame, wanted: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Join partitioned snapshots to the partitions that the wanted periods touch, so that Spark prunes the others.
+
+    Dynamic pruning needs a broadcast of filtered rows. The filter here is the calendar, which also bounds their number.
+    """
+    periods = wanted.selectExpr(f"{first_day} AS first_day", f"{last_day} AS last_day").distinct()
+    for name in _partitions_of(daily_overdraft):
+        days = periods.selectExpr("explode(sequence(first_day, last_day)) AS day").where("year(day) BETWEEN 1 AND 9999")
+        values = days.selectExpr(f"{DAY_PARTITIONS[name].format(day='day')} AS {name}").distinct()
+        daily_overdraft = daily_overdraft.join(F.broadcast(values), name, "left_semi")
+    return daily_overdraft

@@ -20,7 +20,8 @@ from headroom.config import DEFAULT_POLICY
 @cache
 def specified_queries() -> dict[str, str]:
     """Return the text of every SQL file by the name of its result."""
-    return {file.stem: file.read_text(encoding="utf-8") for file in sorted(Path(__file__).parent.rglob("*.sql"))}
+    files = sorted(Path(__file__).parent.rglob("sql/*.sql"))
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
 def statement(name: str, **overrides: str) -> str:
