@@ -30,3 +30,10 @@ def id_or_stand_in(identifier: str, *content: Column | str) -> Column:
     """The id as a long. A row without one is named by its content, with a number of at least 2^62."""
     stand_in = F.shiftrightunsigned(F.xxhash64(*content), 2) + 2**62
     return F.coalesce(F.col(identifier).cast("long"), stand_in)
+
+
+def bytes_outside(content: Column, spans: str) -> Column:
+    """What is left of some bytes without a column of sorted, separate, half-open spans."""
+    starts, ends = F.array_prepend(f"{spans}.end", 0), F.array_append(f"{spans}.start", F.length(content))
+    pieces = F.zip_with(starts, ends, lambda start, end: F.substr(content, start + 1, end - start).cast("string"))
+    return F.array_join(pieces, "").cast("binary")

@@ -9,13 +9,13 @@ from headroom.llm.bpe import Tokenizer, encode
 from headroom.llm.chat import rotate_perspectives
 from headroom.llm.compression_quality import CompressionClassifier, fit_quality_classifier, score_quality
 from headroom.llm.embedding_dedup import embedding_components
-from headroom.llm.expressions import whole_text
+from headroom.llm.expressions import bytes_outside, text_bytes
 from headroom.llm.language import fit_language_model, identify_language
 from headroom.llm.line_quality import apply_quality_rules, fit_line_model, weak_line_labels
 from headroom.llm.mixing import mix, with_tokens_and_topic
 from headroom.llm.near_dedup import near_duplicate_classes
 from headroom.llm.passage_dedup import remove_later_passages
-from headroom.llm.substring_dedup import remove_repeats
+from headroom.llm.substring_dedup import RepeatSearch, remove_repeats
 from headroom.llm.vocabulary import read_ranks
 from headroom.llm.warc import Layout, read_archive, write_archive
 from headroom.llm.whitening import Whitening, fit_whitening, is_finite_vector, whiten
@@ -28,6 +28,9 @@ MIX_TOKEN_SHARE = 0.6
 # Files that one task reads back in about a second.
 ARCHIVE_LAYOUT = Layout(file_bytes=8 << 20, range_bytes=16 << 20)
 
+# A passage is long from 400 bytes on, or beyond 50 words: that many short words take fewer bytes.
+LONG_PASSAGES = RepeatSearch(min_bytes=400, min_words=51)
+
 # Embeddings are whitened as whole numbers: in this many steps per unit, counted from this origin.
 GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 
@@ -79,14 +82,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove all repeats of 400 bytes or more, and return what each document lost and the SHA-256 of the rest."""
-    n_bytes = F.octet_length(whole_text()).cast("long")
-    return remove_repeats(read_table(spark, folder, "documents")).select(
+    """Return what each document loses to repeats of 400 bytes or more, and the SHA-256 of the rest.
+
+    The last two columns also take out the repeats of over 50 words that have fewer bytes: ``n_passage_bytes`` counts
+    all that goes then, and ``text`` is what remains.
+    """
+    cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), LONG_PASSAGES)
+    n_bytes = F.length(text_bytes()).cast("long")
+    return cut.withColumn("rest", bytes_outside(text_bytes(), "byte_spans")).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
-        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (n_bytes - F.length("rest")).alias("n_removed"),
+        F.size("byte_spans").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+        (n_bytes - F.length("kept_bytes")).alias("n_passage_bytes"),
+        F.col("kept_text").alias("text"),
     )
 
 

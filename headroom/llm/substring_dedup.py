@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 from headroom.errors import InputError
 from headroom.llm.deep_shallow import sort_suffixes
 from headroom.llm.expressions import text_bytes, whole_text
+from headroom.llm.grouping import with_notes
+from headroom.llm.ranges import merged, outside
 from headroom.llm.tasks import Columns, as_columns, map_groups, map_portions, with_computed
 from headroom.llm.word_codes import CODE_BYTES, spans_in_text, word_codes
 from headroom.operators.frames import unused_name
-from headroom.operators.joins import lookup_join, union_all
-from headroom.sources.scratch import materialize
+from headroom.operators.joins import likely_matches, lookup_join, union_all
+from headroom.sources.scratch import materialize, staged
 
 # Crowded segments are cut into runs of this many windows, and those still crowded into single ones.
 FINER_RUNS = (16, 1)
@@ -47,6 +49,7 @@ _SPELL = {IN_BYTES: bytes, IN_CODES: word_codes}
 
 _PLACE = "owner struct<doc_id: long, variant: long>, spelling int, start int"
 _SEGMENT = f"{_PLACE}, key long, lead int"
+_SPANS = "array<struct<start: int, end: int>>"
 _PRIORITY_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
 
@@ -85,6 +88,7 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
     the input. These columns are added or replaced:
 
     - ``spans``: the maximal removed runs, as half-open ranges of UTF-8 bytes;
+    - ``byte_spans``: the same without what goes only as a run of words;
     - ``kept_bytes``: what remains;
     - ``kept_text``: the same as a string, without the rest of any character that was cut through.
 
@@ -93,10 +97,12 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
     names, and an empty table stays empty.
     """
     texts = documents.select(_owner().alias("owner"), text_bytes().alias("text"))
-    spans = materialize(_repeated_spans(texts, search), "spans")
+    outlines = map_portions(texts, partial(_outline_segments, search), f"{_SEGMENT}, n_windows int, copies int")
+    with staged(documents.sparkSession, outlines, "anchors") as outlines:
+        spans = materialize(_repeated_spans(texts, outlines, search), "spans")
     owner, *found = (unused_name(name, documents) for name in spans.columns)
-    marked = lookup_join(documents.withColumn(owner, _owner()), spans.toDF(owner, *found), [owner], "left")
-    schema = "spans array<struct<start: int, end: int>>, kept_bytes binary, kept_text string"
+    marked = with_notes(documents.withColumn(owner, _owner()), spans.toDF(owner, *found), [owner])
+    schema = f"spans {_SPANS}, byte_spans {_SPANS}, kept_bytes binary, kept_text string"
     return with_computed(marked, [text_bytes(), *found], _cut_spans, schema).drop(owner, *found)
 
 
@@ -105,14 +111,13 @@ def _owner() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("variant"))
 
 
-def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+def _repeated_spans(texts: DataFrame, outlines: DataFrame, search: RepeatSearch) -> DataFrame:
     """Return each ``owner`` that has repeats, and per spelling the possibly overlapping spans that they cover."""
-    outlines = map_portions(texts, partial(_outline_segments, search), f"{_SEGMENT}, n_windows int, copies int")
-    outlines = materialize(outlines, "anchors")
     shared = outlines.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     outline = f"struct(spelling, key, start, lead, n_windows, holders > {search.crowd} AS crowded)"
     wanted = lookup_join(outlines, shared, ["key"]).groupBy("owner").agg(F.expr(f"collect_set({outline}) AS wanted"))
-    cuttable = lookup_join(texts, materialize(wanted, "wanted"), ["owner"])
+    wanted = materialize(wanted, "wanted")
+    cuttable = likely_matches(texts, wanted, ["owner"]).join(wanted, "owner")
     segments = map_portions(cuttable, partial(_cut_segments, search), f"{_SEGMENT}, crowded boolean, bytes binary")
 
     sortable, twins = _divide_crowds(materialize(segments, "segments"), search)
@@ -277,12 +282,8 @@ def _span_lists(spans: pa.ListArray) -> Iterator[list[list[int]]]:
 def _cut_spans(texts: pa.Array, in_bytes: pa.ListArray, in_codes: pa.ListArray) -> Columns:
     results = []
     for text, byte_spans, code_spans in zip(texts.to_pylist(), _span_lists(in_bytes), _span_lists(in_codes)):
-        edges = []
-        for start, end in sorted(byte_spans + spans_in_text(text, code_spans)):
-            if edges and start <= edges[-1]:
-                edges[-1] = max(edges[-1], end)
-            else:
-                edges += [start, end]
-        kept = b"".join(text[start:end] for start, end in zip([0, *edges[1::2]], [*edges[::2], len(text)]))
-        results.append((list(zip(edges[::2], edges[1::2])), kept, kept.decode(errors="ignore")))
-    return as_columns("spans kept_bytes kept_text", results)
+        byte_runs = merged(byte_spans)
+        runs = merged([*byte_runs, *map(tuple, spans_in_text(text, code_spans))])
+        kept = b"".join(outside(text, runs))
+        results.append((runs, byte_runs, kept, kept.decode(errors="ignore")))
+    return as_columns("spans byte_spans kept_bytes kept_text", results)

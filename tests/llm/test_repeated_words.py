@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -9,6 +10,7 @@ from collections import Counter
 import pytest
 
 from headroom.errors import InputError
+from headroom.llm.queries import LONG_PASSAGES, repeat_digests
 from headroom.llm.substring_dedup import RepeatSearch, remove_repeats
 from tests.llm.support import documents_of, prose
 
@@ -40,6 +42,18 @@ def test_repeated_words_and_repeated_bytes_both_go(spark, crowd):
     assert sorted(kept) == sorted(kept_by_brute_force(texts, search))
 
 
+def test_the_query_reports_byte_repeats_alone_and_both_kinds_together(spark, tmp_path):
+    short, long = " ".join(f"w{place}" for place in range(60)), prose(1, 90, "south")
+    texts = [f"a {short} b", f"{short} c {long}é", f"d {long}è", prose(2, 100), None]
+    documents_of(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = repeat_digests(spark, str(tmp_path)).orderBy("doc_id").collect()
+    by_bytes = kept_by_brute_force(texts, RepeatSearch(min_words=1000))
+    for row, rest, remains in zip(rows, by_bytes, kept_by_brute_force(texts, LONG_PASSAGES), strict=True):
+        assert (row.n_bytes - row.n_removed, row.kept_sha256) == (len(rest), hashlib.sha256(rest).hexdigest())
+        assert (row.n_bytes - row.n_passage_bytes, row.text) == (len(remains), remains.decode(errors="ignore"))
+    assert [(row.n_spans, row.text) for row in rows[:3]] == [(0, "a  b"), (1, " c"), (1, "d")]
+
+
 def test_too_few_words_are_refused():
     with pytest.raises(InputError, match="at least 6 words"):
         RepeatSearch(min_words=5)

@@ -91,4 +91,4 @@ def test_the_sample_corpus(spark, data_root):
     rows = by_id(repeat_digests(spark, folder))
     for key, text, (spans, kept) in zip(ids, texts, by_counting_windows(texts, 400)):
         size = len(text.encode())
-        assert rows[key] == (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        assert rows[key][:5] == (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
