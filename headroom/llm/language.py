@@ -6,10 +6,12 @@ so every language may cut it in its own way. Pieces do not cross words, which ma
 
 from __future__ import annotations
 
+import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.llm.expressions import decodable_text
-from headroom.llm.sampling import labelled_sample
-from headroom.llm.segmentations import Lattice, PieceFinder
+from headroom.llm.sampling import MAX_CLASSES, labelled_sample
+from headroom.llm.segmentations import STRETCH_BYTES, Lattice, PieceFinder, word_log_likelihoods
 from headroom.llm.tasks import Columns, flatten, map_groups, with_computed
 
 UNDETERMINED = "und"
 
-# A longer run of letters is read as several words, which bounds the steps of the forward algorithm.
-MAX_WORD_BYTES = 512
 # Word bytes times languages in one lattice.
 LATTICE_CELLS = 2 << 20
 EM_PASSES = 5
@@ -33,6 +33,8 @@ PSEUDO_COUNT = 0.01
 
 _NON_LETTERS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters)
 _NON_LETTERS_TO_SPACES = bytes.maketrans(_NON_LETTERS, b" " * len(_NON_LETTERS))
+# A stretch of bytes, with the rest of its last UTF-8 character.
+_LESSON = re.compile(rb".{1,%d}[\x80-\xbf]*" % STRETCH_BYTES)
 
 
 @dataclass
@@ -51,36 +53,44 @@ class LanguageModel:
     def posteriors(self, texts: pa.Array) -> np.ndarray:
         """Return the probability of every language for every text."""
         words, word_numbers, owners = _words(texts)
-        lattices = (Lattice(some, self._finder) for some in _batches(words, LATTICE_CELLS // len(self.languages)))
-        by_word = np.vstack([lattice.log_likelihoods(self.log_probabilities) for lattice in lattices])
-        by_text = [np.bincount(owners, column.take(word_numbers), len(texts)) for column in by_word.T.astype(float)]
+        lattice_bytes = LATTICE_CELLS // len(self.languages)
+        by_word = word_log_likelihoods(words, self._finder, self.log_probabilities, lattice_bytes)
+        by_text = [np.bincount(owners, column.take(word_numbers), len(texts)) for column in by_word.T]
         joint = np.column_stack(by_text) + self.log_priors
         odds = np.exp(joint - joint.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
 
 def fit_language_model(
-    documents: DataFrame, vocabulary: Iterable[bytes], max_documents: int = 1000, max_bytes: int = 2 << 20
+    documents: DataFrame,
+    vocabulary: Iterable[bytes],
+    max_documents: int = 1000,
+    max_bytes: int = 2 << 20,
+    max_languages: int = MAX_CLASSES,
 ) -> LanguageModel:
     """Fit piece probabilities on ``documents(doc_id, text, lang)`` by expectation maximisation, a task per language.
 
     A language learns from at most ``max_documents`` distinct texts of ``max_bytes`` in all, and its prior is its
     share of all labelled rows. Rows with a null id or language, or without text, teach nothing. The vocabulary must
-    hold every single byte.
+    hold every single byte. For learning only, a very long run of letters is cut between characters. More than
+    ``max_languages`` are refused, since the model has a column for each.
     """
     pieces = sorted(vocabulary)
     shared = documents.sparkSession.sparkContext.broadcast(pieces)
 
     def fit_one(sample: pa.Table) -> Columns:
         words, word_numbers, _ = _words(sample["text"].combine_chunks().sort())
-        lattice, frequencies = Lattice(words, PieceFinder(shared.value)), np.bincount(word_numbers)
+        lessons = [_LESSON.findall(word) for word in words]
+        lattice = Lattice(list(chain.from_iterable(lessons)), PieceFinder(shared.value))
+        frequencies = np.bincount(word_numbers).repeat(np.fromiter(map(len, lessons), np.int64))
         counts = np.ones(len(shared.value))
         for _ in range(EM_PASSES):
             counts = lattice.expected_counts(np.log(counts / counts.sum()), frequencies) + PSEUDO_COUNT
         return {**sample.select(["label", "class_size"])[:1].to_pydict(), "fit": [np.log(counts / counts.sum())]}
 
     labels = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = labelled_sample(documents, labels, max_documents, max_bytes).withColumn("group", F.xxhash64("label"))
+    sample = labelled_sample(documents, labels, max_documents, max_bytes, max_languages)
+    sample = sample.withColumns({"text": decodable_text(), "group": F.xxhash64("label")})
     fits = map_groups(sample, ["group"], fit_one, "label string, class_size long, fit array<double>")
     fits = fits.toArrow().sort_by("label")
     by_language = flatten(fits["fit"])[0].reshape(len(fits), len(pieces))
@@ -93,7 +103,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Case is ignored, and ASCII digits and punctuation only separate words. A text that is null or has no letter is
     ``und`` with a score of 0, as is every text if the model knows no language. Ties go to the first name in
-    order. Rows are independent and not shuffled, so repeated rows stay and an empty table stays empty.
+    order. A text or a run of letters of any length is scored whole. Rows are independent and not shuffled, so repeated
+    rows stay and an empty table stays empty.
     """
     if not model.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -116,20 +127,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Return the distinct words, each led by a space, and for every occurrence its word's number and its text's."""
     lowered = pc.utf8_lower(texts).cast(pa.binary())
-    split = pa.array((_split(text.as_py()) for text in lowered), pa.list_(pa.binary()), size=len(texts))
+    runs = (text.as_py().translate(_NON_LETTERS_TO_SPACES).split() for text in lowered)
+    split = pa.array(runs, pa.list_(pa.binary()), size=len(texts))
     coded = split.flatten().dictionary_encode()
     words = [b" " + word for word in coded.dictionary.to_numpy(zero_copy_only=False)]
     return words, coded.indices.to_numpy(), split.value_parent_indices().to_numpy()
-
-
-def _split(text: bytes) -> list[bytes]:
-    runs = text.translate(_NON_LETTERS_TO_SPACES).split()
-    if max(map(len, runs), default=0) <= MAX_WORD_BYTES:
-        return runs
-    return [run[start : start + MAX_WORD_BYTES] for run in runs for start in range(0, len(run), MAX_WORD_BYTES)]
-
-
-def _batches(words: list[bytes], max_bytes: int) -> Iterator[list[bytes]]:
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-    cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
-    return (words[start:stop] for start, stop in zip([0, *cuts], [*cuts, len(words)]))

@@ -11,16 +11,18 @@ from headroom.llm.expressions import stable_draw
 MAX_CLASSES = 1000
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Draw whole, distinct, non-empty texts of each class in ``labels(doc_id, label)``.
 
     A class gets at most ``max_documents`` texts of ``max_bytes`` in all, the same ones in every run. Returns
     ``label``, ``text`` and ``class_size``, the number of labels that the class has. Null ids and labels are ignored.
     """
     labels = labels.select("doc_id", "label").dropna()
-    sizes = labels.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > MAX_CLASSES:
-        raise InputError(f"the labels name more than {MAX_CLASSES} classes")
+    sizes = labels.groupBy("label").count().limit(max_classes + 1).collect()
+    if len(sizes) > max_classes:
+        raise InputError(f"the labels name more than {max_classes} classes")
     class_size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("label")] if sizes else F.lit(0)
 
     # Thinning first leaves the window of even the largest class about twice its quota.

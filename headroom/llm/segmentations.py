@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 
+# A lattice takes a step per byte of its longest word, so longer words go through it in stretches of this many.
+STRETCH_BYTES = 512
+
 
 class PieceFinder:
     """A trie of the reversed pieces as a table, so that many words can be walked backwards at once."""
 
     def __init__(self, pieces: Sequence[bytes]) -> None:
+        self.numbers = {piece: number for number, piece in enumerate(pieces)}
+        self.longest = max(map(len, pieces))
         endings = {piece[start:] for piece in pieces for start in range(len(piece))}
         inner = {ending[1:] for ending in endings}
         # Node 0 is the dead end and node 1 the root. Leaves come last and need no row.
@@ -59,6 +65,10 @@ class Lattice:
         """Sum each word's probability over all its segmentations, for every column of piece log probabilities."""
         return self._forward(log_probabilities)[self._last]
 
+    def log_likelihoods_without_last(self, log_probabilities: np.ndarray, n_bytes: int) -> np.ndarray:
+        """Return for each word the `log_likelihoods` of it without its last 0, 1 and up to ``n_bytes`` bytes."""
+        return self._forward(log_probabilities).take(self._last[:, None] - np.arange(n_bytes + 1), axis=0, mode="clip")
+
     def expected_counts(self, log_probabilities: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
         """Return how often each piece is used, in expectation under one model, by words of these frequencies."""
         forward = self._forward(log_probabilities)
@@ -78,3 +88,63 @@ class Lattice:
             paths = forward.take(ends - length, axis=0) + log_probabilities.take(pieces, axis=0)
             forward[ends] = paths if length == 1 else np.logaddexp(forward.take(ends, axis=0), paths)
         return forward
+
+
+def word_log_likelihoods(
+    words: Sequence[bytes], finder: PieceFinder, log_probabilities: np.ndarray, lattice_bytes: int
+) -> np.ndarray:
+    """Return the `Lattice.log_likelihoods` of words of any length, from lattices of about ``lattice_bytes``."""
+    is_long = np.fromiter(map(len, words), np.int64, len(words)) > STRETCH_BYTES
+    likelihoods = np.empty((len(words), log_probabilities.shape[1]))
+    lattices = (Lattice(some, finder) for some in _batches(list(compress(words, ~is_long)), lattice_bytes))
+    likelihoods[~is_long] = np.vstack([lattice.log_likelihoods(log_probabilities) for lattice in lattices])
+    if is_long.any():
+        likelihoods[is_long] = list(_chained(list(compress(words, is_long)), finder, log_probabilities, lattice_bytes))
+    return likelihoods
+
+
+class _Stretch(NamedTuple):
+    """A part of a long word up to ``cut``. A segmentation comes in at one of the ``entries`` and takes one bridge.
+
+    A bridge is the start, end and number of a piece that covers the byte after the cut.
+    """
+
+    entries: list[int]
+    cut: int
+    bridges: list[tuple[int, int, int]]
+
+
+def _stretches(word: bytes, finder: PieceFinder) -> Iterator[_Stretch]:
+    entries, reach = [0], finder.longest
+    step = max(STRETCH_BYTES, reach)
+    for cut in range((len(word) - 1) % step, len(word), step):
+        starts = range(max(cut - reach + 1, 0), cut + 1)
+        spans = ((start, end) for start in starts for end in range(cut + 1, min(start + reach, len(word)) + 1))
+        bridges = [(*span, piece) for span in spans if (piece := finder.numbers.get(word[slice(*span)])) is not None]
+        yield _Stretch(entries, cut, bridges)
+        entries = sorted({end for _, end, _ in bridges})
+
+
+def _chained(
+    words: list[bytes], finder: PieceFinder, log_probabilities: np.ndarray, lattice_bytes: int
+) -> Iterator[np.ndarray]:
+    """Run all stretches from each of their entries side by side, then carry the forward sums over the bridges."""
+    chains = [list(_stretches(word, finder)) for word in words]
+    parts = [word[entry : it.cut] for word, chain in zip(words, chains) for it in chain for entry in it.entries]
+    lattices = (Lattice(some, finder) for some in _batches(parts, lattice_bytes))
+    tails = (tail for it in lattices for tail in it.log_likelihoods_without_last(log_probabilities, finder.longest))
+    for chain in chains:
+        forward = {0: np.zeros(log_probabilities.shape[1])}
+        for entries, cut, bridges in chain:
+            arrived, forward = forward, {}
+            for entry, tail in zip(entries, tails):
+                for start, end, piece in bridges:
+                    paths = arrived[entry] + tail[cut - start] + log_probabilities[piece] if start >= entry else -np.inf
+                    forward[end] = np.logaddexp(forward.get(end, -np.inf), paths)
+        yield from forward.values()
+
+
+def _batches(words: list[bytes], max_bytes: int) -> Iterator[list[bytes]]:
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
+    return (words[start:stop] for start, stop in zip([0, *cuts], [*cuts, len(words)]))

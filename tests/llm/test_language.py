@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
-from headroom.llm.language import fit_language_model, identify_language
+from headroom.errors import InputError
+from headroom.llm.language import LanguageModel, fit_language_model, identify_language
 from headroom.llm.queries import language_predictions, read_table
-from headroom.llm.segmentations import Lattice, PieceFinder
+from headroom.llm.segmentations import Lattice, PieceFinder, word_log_likelihoods
 from tests.llm.support import SYLLABLES, by_id, documents_of, prose, with_clashing
 
 PIECES = [b"a", b"b", b"ab", b"ba", b"aab", b"bbbb"]
@@ -20,6 +23,48 @@ def segmentations(word: bytes) -> list[list[int]]:
     return [[number, *rest] for number in starters for rest in segmentations(word[len(PIECES[number]) :])]
 
 
+def uncut_forward(word: bytes, pieces: list[bytes], log_probabilities: np.ndarray) -> np.ndarray:
+    by_piece, longest, forward = dict(zip(pieces, log_probabilities)), max(map(len, pieces)), [0.0]
+    for end in range(1, len(word) + 1):
+        starts = [start for start in range(max(end - longest, 0), end) if word[start:end] in by_piece]
+        forward.append(np.logaddexp.reduce([forward[start] + by_piece[word[start:end]] for start in starts]))
+    return forward[-1]
+
+
+def test_long_words_sum_over_the_segmentations_that_cross_their_cuts():
+    draw = np.random.default_rng(2)
+    models = np.log(draw.dirichlet(np.ones(len(PIECES)), size=3).T)
+    words = [bytes(draw.choice(list(b"ab"), size).tolist()) for size in (3, 512, 513, 515, 1024, 1025, 5000)]
+    words.append(b"b" * 2000)
+    wanted = [uncut_forward(word, PIECES, models) for word in words]
+    assert np.allclose(word_log_likelihoods(words, PieceFinder(PIECES), models, 3000), wanted, rtol=1e-12)
+
+
+def test_scores_equal_an_uncut_forward_pass_and_ties_go_to_the_first_name(spark):
+    draw = np.random.default_rng(3)
+    pieces = sorted({*(bytes([byte]) for byte in range(256)), *(it.encode() for it in [*SYLLABLES["east"], "к", "о"])})
+    # The models are alike, so that even a long text leaves a doubt. The last two are equal.
+    models = np.log(draw.dirichlet(np.full(len(pieces), 1e5), size=2).T)[:, [0, 1, 1]]
+    model = LanguageModel(pieces, ["one", "twin a", "twin b"], models, np.zeros(3))
+    texts = [re.sub(r"\W", "", prose(seed, 420, "east")) for seed in range(3)] + [prose(seed, 9) for seed in range(8)]
+    rows = identify_language(documents_of(spark, texts * 2, ids=[0] * 22), model).collect()
+    assert len(texts[0].encode()) > 5000 and len(rows) == 22 and {row.lang_pred for row in rows} == {"one", "twin a"}
+    for row in rows:
+        joint = sum(uncut_forward(f" {word}".encode(), pieces, models) for word in re.findall(r"\w+", row.text))
+        assert row.lang_pred == model.languages[joint.argmax()]
+        assert row.score == pytest.approx(np.exp(joint.max() - np.logaddexp.reduce(joint)))
+
+
+def test_broken_and_unspaced_training_texts_and_too_many_languages(spark, ranks):
+    # Deliberately broken text, made up for the test.
+    text = "concat(string(X'FF61'), repeat(IF(id = 0, 'ко', 'th'), 2000)) AS text"
+    documents = spark.range(2).selectExpr("id AS doc_id", text, "string(id) AS lang")
+    identified = identify_language(documents, fit_language_model(documents, ranks))
+    assert identified.where("lang_pred = lang").count() == 2
+    with pytest.raises(InputError, match="more than 1 classes"):
+        fit_language_model(documents, ranks, max_languages=1)
+
+
 def test_forward_and_backward_cover_every_segmentation():
     words, frequencies = [b"a", b"aabab", b"bbbbba", b"baab"], np.array([1, 2, 3, 4])
     models = np.random.default_rng(1).dirichlet(np.ones(len(PIECES)), size=2).T
