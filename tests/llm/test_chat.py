@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from headroom.llm.chat import rotate_perspectives
 from headroom.llm.queries import chat_perspectives, read_table
 from tests.llm.support import by_id, with_clashing
@@ -14,6 +18,49 @@ def trained_texts(row) -> list[str]:
     return [row.text[start:end].removesuffix(END) for start, end in row.loss_spans]
 
 
+def plainly_rendered(turns: list[tuple], segment_turns: int = 512, context_turns: int = 8) -> dict[tuple, tuple]:
+    """Return the text, the turn mask and the trained texts by conversation, part and perspective."""
+    renderings = {}
+    for conv_id in {turn[0] for turn in turns}:
+        said = sorted({turn[1:] for turn in turns if turn[0] == conv_id})
+        for part, start in enumerate(range(0, len(said), segment_turns)):
+            own, before = said[start : start + segment_turns], said[:start]
+            standing = [turn for turn in before if turn[1] == "system"][:context_turns]
+            shown = sorted({*standing, *before[len(before) - context_turns :], *own})
+            for me in {role for _, role, _ in own} - {"system"} or {None}:
+                names = {me: "assistant", "system": "system"}
+                lines = (f"<|im_start|>{names.get(who, f'user name={who}')}\n{what}{END}\n" for _, who, what in shown)
+                mask = [turn in own and turn[1] == me for turn in shown]
+                renderings[conv_id, part, me] = "".join(lines), mask, [text for _, role, text in own if role == me]
+    return renderings
+
+
+def renderings_of(rendered) -> dict[tuple, tuple]:
+    rows = rendered.collect()
+    found = {(row.conv_id, row.part, row.perspective): (row.text, row.turn_mask, trained_texts(row)) for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def test_a_short_dialogue_is_whole_however_its_turns_are_numbered(spark):
+    said = [("system", "Be brief."), ("user", "Why? " * 500_000), ("assistant", "Because.")]
+    numbers = {1: (510, 511, 512), 2: (0, 1000, 2000), 3: (-7, 0, 2**62)}
+    turns = [(conv_id, turn, *line) for conv_id, some in numbers.items() for turn, line in zip(some, said)]
+    found = renderings_of(rotate_perspectives(spark.createDataFrame(turns, SCHEMA)))
+    assert set(found) == {(conv_id, 0, role) for conv_id in numbers for role in ("user", "assistant")}
+    assert found == plainly_rendered(turns)
+
+
+@pytest.mark.parametrize("context_turns", [0, 3])
+def test_later_parts_repeat_system_turns_and_masked_context(spark, context_turns):
+    draw, roles = random.Random(1), ["system", "al", "bo", "cy"]
+    sizes = {1: 10, 2: 11, 3: 20, 4: 95}
+    turns = [(key, draw.randrange(30), draw.choice(roles), f"t{no}") for key in sizes for no in range(sizes[key])]
+    table = spark.createDataFrame(turns * 2, SCHEMA)
+    rendered = rotate_perspectives(table, segment_turns=10, context_turns=context_turns)
+    assert renderings_of(rendered) == plainly_rendered(turns, 10, context_turns)
+
+
 def test_three_speakers_give_three_renderings(spark):
     turns = [(1, 2, "bo", "Hi 😀"), (1, 0, "system", "Be brief."), (1, 1, "al", "Hey")]
     turns += [(1, 3, "cy", "Yo"), (1, 4, "bo", "Bye")]
@@ -65,3 +112,4 @@ def test_the_sample_corpus_is_trained_on_once_without_python(spark, sample_dir):
     said = [(row.conv_id, row.perspective, text) for row in rendered.collect() for text in trained_texts(row)]
     turns = read_table(spark, sample_dir, "conversations").where("role != 'system'").select("conv_id", "role", "text")
     assert sorted(said) == sorted(map(tuple, turns.collect()))
+    assert renderings_of(rendered) == plainly_rendered(read_table(spark, sample_dir, "conversations").collect())
