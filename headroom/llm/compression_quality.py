@@ -90,7 +90,8 @@ def score_quality(documents: DataFrame, classifier: CompressionClassifier, thres
     """Add or replace ``score``, the probability that the whole ``text`` is good, and ``predicted``, 1 or 0.
 
     A score equal to the threshold passes. A null text is empty, and gets the score of a text too short to tell.
-    Rows are independent and not shuffled, so repeated rows stay and an empty table stays empty.
+    Every byte of a very long text is scored, in pieces. Rows are independent and not shuffled, so repeated rows stay
+    and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(classifier)
 

@@ -95,7 +95,8 @@ def apply_quality_rules(documents: DataFrame, model: ChainCrf, min_content_share
     - ``kept``: not ``base_failed``, and at least ``min_content_share`` is content.
 
     A null or blank text has no words, a share of 0 and is not kept. A tie between labellings goes to content.
-    Rows are independent, so repeated rows stay and an empty table stays empty.
+    A very long text is one sequence like any other, in linear memory. Rows are independent, so repeated rows stay and
+    an empty table stays empty.
     """
 
     def judge(column: pa.Array) -> Columns:

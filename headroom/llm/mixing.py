@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from headroom.errors import InputError
 from headroom.llm.expressions import stable_draw, whole_text
@@ -53,14 +54,26 @@ class Raking:
     max_local_cells: int = 200_000
 
 
+def given_descriptions(documents: DataFrame) -> set[str]:
+    """Tell which of a textual ``topic`` and a numeric ``n_tokens`` the documents bring along."""
+    kinds = {"topic": StringType, "n_tokens": NumericType}
+    return {column.name for column in documents.schema if isinstance(column.dataType, kinds.get(column.name, ()))}
+
+
 def with_tokens_and_topic(documents: DataFrame, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> DataFrame:
-    """Add what `mix` needs to a raw corpus: its words as ``n_tokens``, and a ``topic`` found by keywords."""
+    """Add what `mix` needs and a raw corpus lacks: its words as ``n_tokens``, and a ``topic`` found by keywords.
+
+    The `given_descriptions` stay as they are; a column of another type is replaced. Texts of any length count whole.
+    """
+    given = given_descriptions(documents)
+    if "n_tokens" not in given:
+        documents = documents.withColumn("n_tokens", F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long"))
+    if "topic" in given:
+        return documents
     matches = [
         F.when(reduce(Column.__or__, map(F.col("topic").contains, stems)), topic) for topic, stems in keywords.items()
     ]
-    n_tokens = F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long")
-    lowered = documents.withColumns({"n_tokens": n_tokens, "topic": F.lower("text")})
-    return lowered.withColumn("topic", F.coalesce(*matches, F.lit(OTHER_TOPIC)))
+    return documents.withColumn("topic", F.lower("text")).withColumn("topic", F.coalesce(*matches, F.lit(OTHER_TOPIC)))
 
 
 def mix(

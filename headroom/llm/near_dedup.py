@@ -60,7 +60,7 @@ def near_duplicate_classes(documents: DataFrame, search: NearDedup = NearDedup()
     Words are compared in lower case. A text of fewer words than a shingle matches only the same words, so null, empty
     and blank texts form one class. Rows that share an id are one document, with the text whose MD5 is greatest. A row
     without an id is named by its text, with a number of at least 2^62. Other columns are ignored, and an empty table
-    gives an empty result.
+    gives an empty result. A similarity equal to the threshold links, and very long texts count with all their shingles.
     """
     named = documents.select(_identity().alias("member"), "doc_id", _digest().alias("digest"), _size().alias("size"))
     one_text = named.groupBy("member").agg(F.max(F.struct("digest", "size", "doc_id")).alias("text"))

@@ -30,6 +30,8 @@ from headroom.operators.joins import lookup_join
 from headroom.sources.files import SharedPath
 from headroom.sources.scratch import materialize
 
+STORE_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
+
 MANIFEST_SCHEMA = "file string, n_records long, n_bytes long, sha256 string, first_url string, last_url string"
 RECORD_SCHEMA = (
     "file string, page_id long, url string, record_id string, record_type string, refers_to long,"
@@ -75,16 +77,20 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = Layout()) -> D
     The payload is the HTML in UTF-8, and all headers and digests are made anew. Of pages with the same large
     payload, the one with the largest ``page_id`` is a response and the others are revisits of it. Pages that tie for
     that id, such as repeated rows, are all responses. A null id is the smallest, a null HTML is empty, and a null URL
-    is written as ``about:blank``. Other columns are ignored. No pages give an archive without files.
-    A folder that holds a finished archive is refused.
+    is written as ``about:blank``. Broken UTF-8 in a URL becomes replacement characters. A page of any length is one
+    whole record. Other columns are ignored. No pages give an archive without files. A folder that holds a finished
+    archive is refused, and so is one on a store that PyArrow, through which the executors write, does not know.
     """
     spark = pages.sparkSession
     folder = SharedPath(spark, folder).qualified
     if SharedPath(spark, f"{folder}/manifest").exists():
         raise FileExistsError(f"{folder} already holds an archive")
+    if folder.partition(":")[0] not in STORE_SCHEMES:
+        raise InputError(f"archives can be written to {', '.join(STORE_SCHEMES)}, but not to {folder}")
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    capture = F.struct("url", F.col("page_id").cast("long").alias("page_id"), F.sha1(payload).alias("payload_digest"))
+    url = F.make_valid_utf8("url").alias("url")
+    capture = F.struct(url, F.col("page_id").cast("long").alias("page_id"), F.sha1(payload).alias("payload_digest"))
     captures = pages.select(capture.alias("capture"), payload.alias("payload"))
     index = materialize(captures.select("capture", F.length("payload").cast("long").alias("size")), "captures")
 

@@ -60,7 +60,10 @@ def page_record(page: Capture, repeat: int, payload: bytes, original: Capture |
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Yield the fields, by lower-case name, and the block of each record. A damaged record raises `InputError`."""
+    """Yield the fields, by lower-case name, and the block of each record. A damaged record raises `InputError`.
+
+    The block digest is optional, and checked if it is a SHA-1.
+    """
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise InputError(f"a record starts with {version[:20]!r}")
@@ -69,7 +72,8 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             lines.append(line)
         fields = _parse_fields(b"".join(lines))
         block = stream.read(int(fields["content-length"]))
-        if stream.read(len(BLANK_LINE)) != BLANK_LINE or fields["warc-block-digest"] != _digest(block):
+        stated = fields.get("warc-block-digest", "")
+        if stream.read(len(BLANK_LINE)) != BLANK_LINE or (stated.startswith("sha1:") and stated != _digest(block)):
             raise InputError(f"the record {fields['warc-record-id']} is damaged")
         yield fields, block
 
@@ -103,7 +107,7 @@ def _record(kind: str, fields: Mapping[str, object], block: bytes) -> bytes:
 
 def _parse_fields(header: bytes) -> dict[str, str]:
     parts = (line.partition(":") for line in header.decode().split("\r\n"))
-    return {name.lower(): value.strip() for name, _, value in parts}
+    return {name.lower(): value.strip() for name, _, value in parts if name}
 
 
 def _record_id(*identity: object) -> str:

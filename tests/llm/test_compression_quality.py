@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from headroom.llm.compression_quality import fit_quality_classifier, score_quality
+from headroom.llm.compression_quality import _compressor, fit_quality_classifier, score_quality
 from headroom.llm.queries import quality_classifier, quality_scores, read_table
 from headroom.llm.sampling import labelled_sample
 from tests.llm.support import by_id, documents_of, junk, prose, with_clashing
@@ -65,3 +66,15 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     tested = quality_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     recall = dict(tested.groupBy("quality").agg(F.expr("avg(int(predicted = quality))")).collect())
     assert recall[1] > 0.99 and recall[0] > 0.9
+
+
+def test_scores_equal_a_plain_compression_and_one_at_the_threshold_passes(spark, training):
+    classifier, text = fit_quality_classifier(*training), f"{prose(7, 60)} {junk(7, 20)}"
+    log_odds = []
+    for pair in classifier.pairs:
+        bad, good = (len(_compressor(dictionary).compress(text.encode())) for dictionary in pair.dictionaries)
+        log_odds.append(pair.coefficients @ [(bad - good) / (len(text) + 32), (bad + good) / (len(text) + 32), 0, 1])
+    score = score_quality(documents_of(spark, [text]), classifier).first().score
+    assert score == pytest.approx(1 / (1 + math.exp(-sum(log_odds) / 2)))
+    for threshold, predicted in ((score, 1), (math.nextafter(score, 2), 0)):
+        assert score_quality(documents_of(spark, [text]), classifier, threshold).first().predicted == predicted

@@ -55,3 +55,9 @@ def test_more_vectors_get_longer_codes_and_the_same_recall():
 def test_the_sample_corpus(spark, sample_dir):
     found = sorted(map(tuple, embedding_duplicates(spark, sample_dir).collect()))
     assert found == by_all_pairs(read_table(spark, sample_dir, "embeddings"))
+
+
+def test_a_cosine_equal_to_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [4.0, 3.0], 0), (3, [4.0, -3.0001], 0)]
+    found = embedding_components(spark.createDataFrame(rows, SCHEMA), CosineSearch(threshold=0.8))
+    assert dict(found.select("vec_id", "component_id").collect()) == {1: 1, 2: 1, 3: 3}

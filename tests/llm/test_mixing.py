@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from headroom.llm.mixing import Raking, mix, with_tokens_and_topic
-from headroom.llm.queries import MIX_TOKEN_SHARE, mixture_sample
+from headroom.llm.queries import MIX_TARGETS, MIX_TOKEN_SHARE, mixture_sample
 from tests.llm.support import by_id, documents_of, with_clashing
 
 SCHEMA = "doc_id long, source string, lang string, topic string, n_tokens long"
@@ -67,7 +69,8 @@ def test_conflicting_targets_are_reported(spark):
 
 def test_odd_rows(spark):
     texts = [None, "", "All Rights Reserved", "write to me @ home", "word " * 100_000, "twin", "twin", "nameless"]
-    table = with_clashing(documents_of(spark, texts, [0, 1, 2, 3, 4, 5, 5, None]), "topic", "rate", "cell", "selected")
+    table = with_clashing(documents_of(spark, texts, [0, 1, 2, 3, 4, 5, 5, None]), "rate", "cell", "selected")
+    table = table.withColumns({"topic": F.array(F.lit("clash")), "n_tokens": F.lit("clash")})
     rows = mix(with_tokens_and_topic(table), {"lang": 0.5, "topic": 1.0}, 0.5).orderBy("doc_id").collect()
     assert [(row.n_tokens, row.topic) for row in rows[1:6]] == [
         (0, "general"), (0, "general"), (3, "legal"), (5, "contact"), (100_000, "general"),
@@ -82,3 +85,28 @@ def test_the_sample_corpus_becomes_less_english(spark, sample_dir):
     before, after = tokens_by(rows, "lang", "whole"), tokens_by(rows, "lang", "probability")
     assert after.total() == pytest.approx(MIX_TOKEN_SHARE * before.total(), rel=1e-3)
     assert after["en"] / after["de"] == pytest.approx((before["en"] / before["de"]) ** 0.7, rel=1e-3)
+
+
+def test_given_topics_and_token_counts_are_kept(spark):
+    documents = documents_of(spark, ["secret words"])
+    for given, wanted in (({"topic": "medicine"}, ("medicine", 2)), ({"n_tokens": 77}, ("computing", 77))):
+        described = with_tokens_and_topic(documents.withColumns({name: F.lit(it) for name, it in given.items()}))
+        assert described.select("topic", "n_tokens").first() == wanted
+
+
+def test_the_query_equals_a_dense_raking(spark, sample_dir):
+    rows = mixture_sample(spark, sample_dir).toPandas()
+    cells = tuple(rows[name].factorize()[0] for name in MIX_TARGETS)
+    tokens = np.zeros([axis.max() + 1 for axis in cells])
+    np.add.at(tokens, cells, rows.n_tokens)
+    budget, rates, goals = MIX_TOKEN_SHARE * tokens.sum(), np.full(tokens.shape, MIX_TOKEN_SHARE), {}
+    for axis, exponent in enumerate(MIX_TARGETS.values()):
+        others = tuple({0, 1, 2} - {axis})
+        margin, level = tokens.sum(others, keepdims=True), 1.0
+        for _ in range(1000):
+            goals[others] = np.minimum(margin, level * margin**exponent)
+            level *= budget / goals[others].sum()
+    for _ in range(5000):
+        for others, goal in goals.items():
+            rates *= goal / (tokens * np.minimum(rates, 1)).sum(others, keepdims=True)
+    assert rows.probability.to_numpy() == pytest.approx(np.minimum(rates, 1)[cells], abs=1e-3)

@@ -103,3 +103,10 @@ def test_the_sample_corpus(spark, data_root):
     folder = f"{data_root}/sf0.001"
     texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
     assert dict(text_duplicates(spark, folder).select("doc_id", "class_id").collect()) == classes_by_all_pairs(texts)
+
+
+def test_a_similarity_equal_to_the_threshold_links(spark):
+    # The pairs have one shingle each: four and five times, and three and four times.
+    texts = ["la " * 8, "la " * 9, "na " * 7, "na " * 8]
+    classes = near_duplicate_classes(documents_of(spark, texts)).orderBy("doc_id")
+    assert [row.class_id for row in classes.collect()] == [0, 0, 2, 3]

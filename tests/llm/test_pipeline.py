@@ -63,6 +63,18 @@ def test_a_passage_of_short_words_is_cut_from_51_words_on(spark):
     assert {key: row.text for key, row in cut.items()} == {0: texts[0], 1: texts[1], 2: "five  six", 3: "seven "}
 
 
+def test_a_very_long_text_passes_all_stages_whole_without_a_column_of_lengths(spark, tmp_path, ranks):
+    texts = [prose(1, 60_000), *(prose(key, 100) for key in range(2, 8))]
+    docs = documents_of(spark, texts, ids=range(1, 8)).drop("n_chars")
+    folder = write_corpus(tmp_path, docs)
+    for name, stage in STAGES:
+        result = stage(spark, docs, folder)
+        if name == "bpe_encoding":
+            result = decode(result, Tokenizer(ranks)).selectExpr("string(decoded) AS text")
+        kept = {row.text for row in result.collect()}
+        assert kept <= set(texts) if name == "source_mixing" else kept == set(texts)
+
+
 def test_the_sample_is_what_gets_encoded(results, ranks):
     sample = by_id(results[4])
     assert 0.4 < len(sample) / results[3].count() < 0.8

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import io
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ from pyspark.errors import PythonException
 
 from headroom.llm.queries import archived_pages, read_table
 from headroom.llm.warc import ARCHIVED_PAGES_SQL, Layout, read_archive, write_archive
+from headroom.llm.warc_records import read_records
 from tests.llm.support import prose, with_clashing
 
 SMALL = Layout(file_bytes=8_000, range_bytes=60_000)
@@ -93,3 +95,15 @@ def test_no_pages_make_an_empty_archive(spark, pages, tmp_path):
 
 def test_the_sample_corpus(spark, sample_dir):
     assert_matches_sql(archived_pages(spark, sample_dir), read_table(spark, sample_dir, "pages"))
+
+
+def test_a_record_of_another_writer_needs_no_block_digest():
+    record = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    assert list(read_records(io.BytesIO(record))) == [({"warc-type": "resource", "content-length": "2"}, b"hi")]
+
+
+def test_a_url_with_broken_utf8_is_archived(spark, tmp_path):
+    # A deliberately broken address, made up for the test.
+    page = spark.sql("SELECT 1L AS page_id, concat('http://a.example/', string(X'FF')) AS url, 'hi' AS html")
+    write_archive(page, str(tmp_path))
+    assert read_archive(spark, str(tmp_path)).select("url", "payload").first() == ("http://a.example/%EF%BF%BD", b"hi")
