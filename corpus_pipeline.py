@@ -1,86 +1,24 @@
 """From raw documents to training tokens: filter, remove near copies and repeated passages, balance, encode.
 
-Every stage takes a session, the documents that its predecessor kept, and the folder of the source tables. Each result
-is written as Parquet to shared storage before the next stage reads it, so a lost executor costs at most one stage.
-Columns beyond those of ``documents`` pass through all stages but the last, whatever their names. Every stage turns an
-empty table into an empty table.
+The stages are those of `headroom.llm.stages`. Each result is written as Parquet to shared storage before the next stage
+reads it, so a lost executor costs at most one stage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import wraps
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from headroom.llm.bpe import Tokenizer, encode
-from headroom.llm.compression_quality import score_quality
-from headroom.llm.mixing import mix, with_tokens_and_topic
-from headroom.llm.near_dedup import drop_near_duplicates
-from headroom.llm.queries import MIX_TARGETS, MIX_TOKEN_SHARE, quality_classifier, read_table
-from headroom.llm.substring_dedup import RepeatSearch, remove_repeats
-from headroom.llm.vocabulary import read_ranks
+from headroom.llm.queries import read_table
+from headroom.llm.stages import (
+    Stage,
+    cut_repeated_passages,
+    encode_documents,
+    keep_good_documents,
+    keep_one_of_each_group,
+    sample_to_targets,
+)
 from headroom.sources.scratch import materialize
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
-# A passage is long from 400 bytes on, or beyond 50 words: that many short words take fewer bytes.
-LONG_PASSAGES = RepeatSearch(min_bytes=400, min_words=51)
-
-
-def _keeping_columns(stage: Stage) -> Stage:
-    """Make a stage return exactly the columns that it was given, hiding extra ones from its operator meanwhile."""
-
-    @wraps(stage)
-    def shielded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        names = [name if name in DOCUMENT_COLUMNS else f"extra_{place}" for place, name in enumerate(docs.columns)]
-        return stage(spark, docs.toDF(*names), sf_dir).select(*names).toDF(*docs.columns)
-
-    return shielded
-
-
-@_keeping_columns
-def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the compression classifier rejects. Null texts are judged as empty, and repeated rows alike."""
-    classifier = quality_classifier(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, classifier).where("predicted = 1")
-
-
-@_keeping_columns
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Texts without words are one group."""
-    return drop_near_duplicates(docs)
-
-
-@_keeping_columns
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every long passage that occurs more than once, and drop the documents of which that leaves no word.
-
-    Documents without such a passage, null and empty texts among them, stay exactly as they are.
-    """
-    cut = remove_repeats(docs, LONG_PASSAGES)
-    untouched = F.size("spans") == 0
-    changes = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
-    return cut.where(untouched | F.col("kept_text").rlike(r"\S")).withColumns(
-        {name: F.when(untouched, F.col(name)).otherwise(changed) for name, changed in changes.items()}
-    )
-
-
-@_keeping_columns
-def sample_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a sample whose tokens meet the targets for source, language and topic. Null is a source and a language."""
-    return mix(with_tokens_and_topic(docs), MIX_TARGETS, MIX_TOKEN_SHARE).where("selected")
-
-
-def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row's id, language, source, ``token_ids`` and ``n_tokens``. A null text has no tokens."""
-    encoded = encode(docs.select("doc_id", "lang", "source", "text"), Tokenizer(read_ranks()))
-    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
-
-
 STAGES: list[tuple[str, Stage]] = [
     ("quality_classifier", keep_good_documents),
     ("minhash_near_dedup", keep_one_of_each_group),
