@@ -16,8 +16,8 @@ from headroom.sources.tables import DailyTable
 
 KEY = ["user_id", "position_date"]
 
-# Of several rows for a day the latest load wins; the amounts only make the choice repeatable.
-_PRECEDENCE = "loaded_at DESC, outstanding_balance_eur DESC, max_amount_cents DESC, od_enabled_flag DESC"
+# Of several rows for a day the greatest by these wins, so the latest load; the amounts only make the choice repeatable.
+PRECEDENCE = ("loaded_at", "outstanding_balance_eur", "max_amount_cents", "od_enabled_flag")
 
 BALANCE_CENTS = "bigint(outstanding_balance_eur * 100)"
 
@@ -42,7 +42,7 @@ def day_rows(daily_overdraft: DataFrame) -> DataFrame:
 
 def winning_rows(rows: DataFrame) -> DataFrame:
     """Keep the one of several `day_rows` that stands for a user and day."""
-    return keep_first(rows, KEY, _PRECEDENCE)
+    return keep_first(rows, KEY, ", ".join(f"{name} DESC" for name in PRECEDENCE))
 
 
 def all_positions(daily_overdraft: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.plans.positions.daily import all_positions, each_month, positions_between, positions_on
+from headroom.errors import InputError
+from headroom.plans.positions.daily import PRECEDENCE, all_positions, each_month, positions_between, positions_on
 from headroom.sources.catalog import Sources
-from headroom.sources.files import data_files
+from headroom.sources.files import data_files, summarize_files
 from headroom.sources.named import BucketedTable
 
 # A bucket takes the positions from about this many bytes of snapshots, up to the most buckets that Spark allows.
@@ -51,14 +52,27 @@ class UserPositions(BucketedTable):
         super().__init__(spark, path, ["user_id", "_month"], then_by=["position_date"])
 
     def refresh(self, sources: Sources) -> None:
-        """Build the table, unless it was built from the very files that the snapshots have now."""
-        files = sources.fingerprint("daily_overdraft")
-        if self.note().get("files") == files:
+        """Bring the table in line with the files of the snapshots.
+
+        If they have only gained files, just these are read and shuffled. The table is built anew if an earlier file
+        has changed, or if it has outgrown its buckets.
+        """
+        if "daily_overdraft" in sources.given:
+            raise InputError("positions by user follow the files of a source folder, and cannot follow a DataFrame")
+        files, note = data_files(self.spark, sources.path("daily_overdraft")), self.note()
+        fingerprint, n_bytes, newest = summarize_files(files)
+        if note.get("files") == fingerprint:
             return
-        size = data_files(self.spark, sources.path("daily_overdraft")).agg(F.sum("length")).first()[0]
-        n_buckets = min(max(size // BUCKET_BYTES, self.spark.sparkContext.defaultParallelism), MOST_BUCKETS)
-        positions = all_positions(sources["daily_overdraft"]).withColumn("_month", F.trunc("position_date", "MM"))
-        self.replace(positions, n_buckets, files=files)
+        # Opened after the listing, so that no file is noted without having been read.
+        snapshots = Sources(self.spark, sources.folder)["daily_overdraft"]
+        needed = min(n_bytes // BUCKET_BYTES + 1, MOST_BUCKETS)
+        earlier = files.where(F.col("modified") <= note.get("newest"))
+        if needed <= 2 * self.n_buckets() and summarize_files(earlier).fingerprint == note.get("files"):
+            added = _by_month(snapshots.where(F.unix_millis("_metadata.file_modification_time") > note["newest"]))
+            self.rewrite(lambda stored: self._merged(stored, added), files=fingerprint, newest=newest)
+        else:
+            n_buckets = max(needed, self.spark.sparkContext.defaultParallelism)
+            self.replace(_by_month(snapshots), n_buckets, files=fingerprint, newest=newest)
 
     def on(self, wanted: DataFrame) -> DataFrame:
         """Return the position for each distinct ``user_id`` and ``position_date`` that has one."""
@@ -71,6 +85,20 @@ class UserPositions(BucketedTable):
         found = self.read().join(months, self.keys)
         return found.where(f"position_date BETWEEN {first_day} AND {last_day}").drop("_month")
 
+    def _merged(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        """Keep the better of the stored and the added position of each user and day."""
+        old, new = (
+            rows.select(*self.keys, F.col("position_date").alias(f"{side}_day"), F.struct(*PRECEDENCE).alias(side))
+            for side, rows in (("old", stored), ("new", added))
+        )
+        same_day = [*(old[key] == new[key] for key in self.keys), F.expr("old_day BETWEEN new_day AND new_day")]
+        best = old.join(new, same_day, "outer").select(
+            *(F.coalesce(old[key], new[key]).alias(key) for key in self.keys),
+            F.coalesce("old_day", "new_day").alias("position_date"),
+            *(F.greatest("old", "new")[name].alias(name) for name in PRECEDENCE),
+        )
+        return best.select(stored.columns)
+
 
 def open_lookup(sources: Sources, by_user: str | None = None) -> PositionLookup:
     """Return the `UserPositions` at ``by_user``, brought up to date, or without such a folder the raw snapshots."""
@@ -79,3 +107,7 @@ def open_lookup(sources: Sources, by_user: str | None = None) -> PositionLookup:
     table = UserPositions(sources.spark, by_user)
     table.refresh(sources)
     return table
+
+
+def _by_month(snapshots: DataFrame) -> DataFrame:
+    return all_positions(snapshots).withColumn("_month", F.trunc("position_date", "MM"))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.operators.joins import union_all
 from headroom.plans.quality.faults import RULES, count_faults, faulty_rows
+from headroom.plans.quality.files import audit_files
 from headroom.plans.quality.keys import find_heavy_users, find_orphans
 from headroom.session import in_parallel
 from headroom.sources.catalog import Sources
 from headroom.sources.outputs import ParquetOutput
+from headroom.sources.schemas import SCHEMAS
 from headroom.sources.scratch import materialize, scratch_folder
 
 
@@ -30,6 +34,15 @@ def source_validation(spark: SparkSession, data_dir: str, quarantine: str | None
     return report
 
 
+def source_file_audit(spark: SparkSession, data_dir: str, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
+    """List every source file with its missing or mistyped columns, or else its rows and the columns that are all null.
+
+    Other jobs refuse a table with a bad file. This one shows all files that must be delivered again.
+    """
+    sources = Sources(spark, data_dir)
+    return union_all(in_parallel(spark, lambda table: audit_files(sources, table), tables))
+
+
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the users, accounts, clients, loans and loan names that are referred to but unknown.
 

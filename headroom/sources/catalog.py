@@ -18,12 +18,13 @@ class Sources:
     """The tables ``<folder>/<name>.parquet``, opened on first use as ``sources["<name>"]``.
 
     Each is read with its declared schema, after a check that every file has it. DataFrames passed
-    by name stand in for the files, which is how catalog tables or a single delivery enter a job.
+    by name are `given` and stand in for the files, which is how catalog tables or a single delivery enter a job.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame) -> None:
         self.spark = spark
         self.folder = folder
+        self.given = frozenset(tables)
         self._tables = tables
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -53,7 +54,9 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """Return the same sources with some tables swapped for the given rows."""
-        return Sources(self.spark, self.folder, **{**self._tables, **tables})
+        others = Sources(self.spark, self.folder, **{**self._tables, **tables})
+        others.given = self.given.union(tables)
+        return others
 
     def sql(self, query: str) -> DataFrame:
         """Run a Spark SQL query that refers to source tables by name, without leaving views behind."""

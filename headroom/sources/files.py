@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 class SharedPath:
@@ -92,4 +92,10 @@ def data_files(spark: SparkSession, *paths: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, *paths: str) -> int:
     """Return a number that changes when one of the `data_files` is added, removed or rewritten."""
-    return data_files(spark, *paths).selectExpr("coalesce(bit_xor(xxhash64(*)), 0)").first()[0]
+    return summarize_files(data_files(spark, *paths)).fingerprint
+
+
+def summarize_files(files: DataFrame) -> Row:
+    """Reduce some `data_files` to their `fingerprint`, their ``n_bytes`` and the time of the ``newest``."""
+    summary = "coalesce(bit_xor(xxhash64(*)), 0) AS fingerprint", "sum(length) AS n_bytes", "max(modified) AS newest"
+    return files.selectExpr(*summary).first()

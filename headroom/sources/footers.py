@@ -1,13 +1,14 @@
 """Checking that every file of a table has the declared columns.
 
 Spark takes a table's schema from one of its files, and reads a column that another file lacks as nulls. So the
-executors read the footers of all files and group them by layout. Spark's own reader then judges one file of each layout.
+executors read the footers of all files and group them by layout. Spark's own reader then judges one file of each.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cache
 from urllib.parse import unquote, urlsplit
@@ -25,7 +26,7 @@ from headroom.session import in_parallel
 from headroom.sources.schemas import SCHEMAS, schema_problems
 
 FILES_PER_TASK = 200
-MOST_LAYOUTS_NAMED = 10
+MOST_FAULTS_NAMED = 10
 
 # Hadoop's names for the stores that PyArrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -34,29 +35,44 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def check_files(spark: SparkSession, table: str, files: Sequence[str]) -> None:
     """Raise `SchemaError` if any of the Parquet files, given as URIs, lacks a column of the table or mistypes it.
 
-    The error names the columns and a file of each faulty layout. A folder ``<column>=<value>`` supplies its column.
+    The error names the columns, and a file for each kind of fault.
     """
-    declared = StructType.fromDDL(SCHEMAS[table])
+    faulty = defaultdict(list)
+    for file, fault in sorted(file_faults(spark, table, files).items()):
+        faulty[fault].append(unquote(file))
+    complaints = [
+        f"{table}: {fault} in {first}" + (f" and {len(others)} more like it" if others else "")
+        for fault, (first, *others) in faulty.items()
+    ]
+    if complaints:
+        raise SchemaError("\n".join(complaints[:MOST_FAULTS_NAMED]))
 
-    def complaint(layout: tuple[str, int]) -> str | None:
-        file, count = unquote(layout[0]), layout[1]
-        found = spark.read.parquet(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)).schema
-        problems = schema_problems(found, [column for column in declared if f"/{column.name}=" not in file])
-        others = f" and {count - 1} more like it" if count > 1 else ""
-        return f"{table}: {'; '.join(problems)} in {file}{others}" if problems else None
 
-    if complaints := list(filter(None, in_parallel(spark, complaint, layouts(spark, files)))):
-        raise SchemaError("\n".join(complaints[:MOST_LAYOUTS_NAMED]))
+def file_faults(spark: SparkSession, table: str, files: Sequence[str]) -> dict[str, str]:
+    """Tell for each faulty file how it falls short of the table's schema. A folder ``<column>=…`` supplies a column."""
+    declared, groups = StructType.fromDDL(SCHEMAS[table]), layouts(spark, files)
 
+    def fault_of(alike: list[str]) -> str:
+        found = spark.read.parquet(literal_path(alike[0])).schema
+        return "; ".join(schema_problems(found, [it for it in declared if f"/{it.name}=" not in alike[0]]))
 
-def layouts(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, int]]:
-    """Return the first file of each physical schema, and how many files have it.
+    faults = in_parallel(spark, fault_of, groups)
+    return {file: fault for alike, fault in zip(groups, faults) if fault for file in alike}
 
-    A file that PyArrow cannot open, say on a store that only the session's Hadoop settings reach, is a layout of its
+
+def literal_path(uri: str) -> str:
+    """Turn a file's URI into a path for Spark's readers, in which no character acts as a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def layouts(spark: SparkSession, files: Sequence[str]) -> list[list[str]]:
+    """Group files by their physical schema. The result is no larger than the listing that Spark holds anyway.
+
+    A file that PyArrow cannot open, say on a store that only the session's Hadoop settings reach, is a group of its
     own. It is then checked more slowly, but never skipped.
     """
     if len(files) <= 1:
-        return [(file, 1) for file in files]
+        return [[file] for file in files]
 
     # A local function travels with the job, so the executors need PyArrow but not this library.
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,5 +93,5 @@ def layouts(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, int]]:
             yield batch.append_column("layout", pa.array(map(layout_of, batch["file"].to_pylist()), pa.string()))
 
     listed = local_rows(spark, "file string", zip(files)).repartition(len(files) // FILES_PER_TASK + 1)
-    footers = listed.mapInArrow(read_footers, "file string, layout string")
-    return sorted(map(tuple, footers.groupBy("layout").agg(F.min("file"), F.count("*")).drop("layout").collect()))
+    footers = listed.mapInArrow(read_footers, "file string, layout string").toArrow()
+    return sorted(map(sorted, footers.group_by("layout").aggregate([("file", "list")])["file_list"].to_pylist()))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -74,11 +74,15 @@ class BucketedTable(StoredTable):
     def replace(self, rows: DataFrame, n_buckets: int | None = None, **note: Any) -> None:
         """Make ``rows`` the table's whole content, by default in as many buckets as a shuffle has partitions."""
         n_buckets = n_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        folder = self._versions.new_folder()
-        writer = rows.repartition(n_buckets, *self.keys).write.bucketBy(n_buckets, self.keys).sortBy(self.order)
-        with self._passing_name() as name:
-            writer.saveAsTable(name, "parquet", path=f"{self.path}/{folder}")
-        self._publish(self._versions.latest(), rows, [folder], note, buckets=n_buckets)
+        self._write_buckets(rows.repartition(n_buckets, *self.keys), n_buckets, note)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], **note: Any) -> None:
+        """Replace the rows by what ``change`` makes of them bucket by bucket, such as a join on the keys."""
+        self._write_buckets(change(self.read()), self.n_buckets(), note)
+
+    def n_buckets(self) -> int:
+        """Return the number of buckets, 0 before the first write."""
+        return self._versions.latest().get("buckets", 0)
 
     def read(self) -> DataFrame:
         """Return the rows as of now, in such a way that Spark's planner knows their buckets."""
@@ -90,6 +94,12 @@ class BucketedTable(StoredTable):
                 INTO {version["buckets"]} BUCKETS LOCATION {sql_literal(self.path + "/" + version["folders"][0])}""")
             return self.spark.table(name)
 
+    def _write_buckets(self, rows: DataFrame, n_buckets: int, note: dict[str, Any]) -> None:
+        folder, writer = self._versions.new_folder(), rows.write.bucketBy(n_buckets, self.keys).sortBy(self.order)
+        with self._passing_name() as name:
+            writer.saveAsTable(name, "parquet", path=f"{self.path}/{folder}")
+        self._publish(self._versions.latest(), rows, [folder], note, buckets=n_buckets)
+
     @contextmanager
     def _passing_name(self) -> Iterator[str]:
         """Spark writes and reads buckets only through its catalog, but needs the entry only for that moment."""

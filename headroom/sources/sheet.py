@@ -26,22 +26,23 @@ _SPLIT = ["file", "split"]
 _CARRIED = "file string, split long, begins_open int, records_before long, tail_continues boolean"
 
 
-def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+def read_sheet(spark: SparkSession, path: str, in_pieces: bool = False) -> DataFrame:
     """Read one CSV file with a header as ``line_no``, from 1, and ``csv_record``. Blank lines are skipped.
 
     Unlike Spark's CSV reader this keeps each record's raw text, reads a file with quoted line breaks in parallel, and
     lets an unclosed quote spoil one line instead of swallowing the records after it. A record may span any number of
-    splits. The files of a folder are numbered separately.
+    splits. The files of a folder are sheets of their own, unless they are one sheet ``in_pieces``: cut at line breaks,
+    in the order of their names.
     """
     lines = materialize(_scan_splits(_lines(spark, path)), "sheet")
-    summaries = groupby(sorted(_summarize(lines).collect()), lambda summary: summary.file)
+    summaries = groupby(sorted(_summarize(lines).collect()), lambda summary: in_pieces or summary.file)
     carried = local_rows(spark, _CARRIED, (row for _, splits in summaries for row in _carry(list(splits))))
     line_no = "records_before + starts[begins_open] + IF(tail_continues, 0, tail_lines) - 1"
     numbered = lines.join(carried, _SPLIT).withColumn("line_no", F.expr(line_no))
-    in_order = F.expr("sort_array(collect_list(struct(split, place, line))) AS lines")
+    in_order = F.expr("sort_array(collect_list(struct(file, split, place, line))) AS lines")
     text = F.regexp_replace(F.array_join("lines.line", ""), _LINE_BREAK, "")
-    records = numbered.groupBy("file", "line_no").agg(in_order).select("line_no", text.alias("csv_record"))
-    return records.where("line_no > 0 AND csv_record != ''")
+    records = numbered.groupBy(["line_no"] if in_pieces else ["file", "line_no"]).agg(in_order)
+    return records.select("line_no", text.alias("csv_record")).where("line_no > 0 AND csv_record != ''")
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from headroom import Sources
 from headroom.errors import SchemaError
 from headroom.plans.positions.queries import daily_positions
+from headroom.plans.quality.queries import source_file_audit
 from headroom.sources import footers
 from headroom.sources.deliveries import read_landing
 from headroom.sources.schemas import SCHEMAS
@@ -71,7 +72,7 @@ def test_the_executors_reduce_many_files_to_their_layouts(spark, tmp_path, monke
     for number, file in enumerate(files):
         write_file(file, "a int" if number % 3 else "a long", [(number,)])
     uris = [file.as_uri() for file in files]
-    assert footers.layouts(spark, uris) == [(uris[0], 20), (uris[1], 40)]
+    assert footers.layouts(spark, uris) == [uris[::3], sorted(uris[1::3] + uris[2::3])]
 
 
 def test_files_on_a_store_that_only_hadoop_reaches_are_checked_too(spark, tmp_path):
@@ -82,6 +83,20 @@ def test_files_on_a_store_that_only_hadoop_reaches_are_checked_too(spark, tmp_pa
         Sources(spark, "viewfs://lake/extract").require("daily_overdraft")
 
 
+def test_the_audit_describes_every_file_instead_of_stopping(spark, tmp_path):
+    folder, declared, day = tmp_path / "arrears.parquet", SCHEMAS["arrears"], at("2020-01-01")
+    write_file(folder / "a é 100%.parquet", declared, [("a", day, day), ("b", day, None)])
+    write_file(folder / "b.parquet", declared, [("c", None, None)])
+    write_file(folder / "c.parquet", declared)
+    write_file(folder / "d é [1].parquet", "user_id long, start_in_arrears timestamp_ntz", [(1, day)])
+    assert rows_of(source_file_audit(spark, str(tmp_path), ["arrears"]).drop("table_name")) == [
+        (f"{folder}/a é 100%.parquet", None, 2, None),
+        (f"{folder}/b.parquet", None, 1, "start_in_arrears,end_in_arrears"),
+        (f"{folder}/c.parquet", None, 0, None),
+        (f"{folder}/d é [1].parquet", "user_id is bigint, not string; end_in_arrears is missing", None, None),
+    ]
+
+
 def test_a_backfill_refuses_a_bad_file_before_its_first_batch(spark, tmp_path):
     write_file(tmp_path / "limit_history.parquet/1.parquet", SCHEMAS["limit_history"])
     write_file(tmp_path / "limit_history.parquet/2.parquet", WITHOUT_AMOUNT)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 from datetime import timedelta
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from headroom import Policy, Sources
+from headroom.errors import InputError
 from headroom.plans.conversion.queries import factor_by_horizon, utilization_before_default
 from headroom.plans.conversion.study import ConversionStudy
 from headroom.plans.datasets.queries import risk_drivers
@@ -96,6 +99,23 @@ def test_the_buckets_are_kept_until_the_snapshots_change(spark, tmp_path):
     assert rows_of(open_lookup(Sources(spark, folder), table).on(wanted).select("outstanding_balance_eur")) == [(7,)]
 
 
+def test_added_files_are_merged_in_without_reading_old_snapshots_or_shuffling_the_buckets(spark, odd_dir, tmp_path):
+    rows, folder = pq.read_table(f"{odd_dir}/daily_overdraft.parquet"), tmp_path / "daily_overdraft.parquet"
+    table = UserPositions(spark, f"{tmp_path}/by_user")
+    table._write_buckets = written = Mock(wraps=table._write_buckets)
+    folder.mkdir()
+    for third in range(3):
+        pq.write_table(rows.take(list(range(third, len(rows), 3))), folder / f"{third}.parquet")
+        table.refresh(Sources(spark, str(tmp_path)))
+    merge = written.call_args.args[0]
+    assert steps_above_buckets(merge) == ["Scan", "Sort", "SortMergeJoin"]
+    assert scan_metrics(merge, "daily_overdraft")["numFiles"] == 1
+    assert len(table.read().inputFiles()) == table.n_buckets()
+    assert_same_table(table.read().drop("_month").toArrow(), expected(odd_dir, "daily_positions"))
+    with pytest.raises(InputError, match="cannot follow a DataFrame"):
+        table.refresh(Sources(spark, str(tmp_path)).replacing(daily_overdraft=frame(spark, "daily_overdraft", [])))
+
+
 def test_reports_from_the_buckets_match_their_statements(spark, odd_dir, tmp_path):
     open_lookup(Sources(spark, odd_dir), str(tmp_path))
     jobs = [factor_by_horizon, utilization_before_default, risk_drivers]

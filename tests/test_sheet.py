@@ -41,3 +41,10 @@ def test_a_quote_is_carried_over_many_splits_without_a_window_by_file(spark, tmp
     assert sorted(rows_of(records)) == wanted and len(wanted) == (103 if ending == "never closed" else 2)
     windows = re.findall(r"windowspecdefinition\((\w+)#\w+, (\w+)#", plan_of(lines) + plan_of(records))
     assert set(windows) == {("file", "split")}
+
+
+def test_the_files_of_a_folder_are_separate_sheets_or_pieces_of_one(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('header\n1,"two\n')
+    (tmp_path / "b.csv").write_text('lines"\n2,last\n')
+    assert rows_of(read_sheet(spark, str(tmp_path))) == [(1, '1,"two'), (1, "2,last")]
+    assert rows_of(read_sheet(spark, str(tmp_path), in_pieces=True)) == [(1, '1,"two\nlines"'), (2, "2,last")]
