@@ -59,7 +59,7 @@ def _catch_up(collector: Collector, arguments: Namespace) -> DataFrame:
     """Add to the copies of the growing logs the rows that the warehouse has gained since the last run."""
     marks = {name: MARK_COLUMNS[name] for name in arguments.table or MARK_COLUMNS}
     folder = arguments.into or collector.settings.sources
-    return extract_increments(open_warehouse(collector.spark, arguments.warehouse), folder, marks)
+    return extract_increments(open_warehouse(collector.spark, arguments.warehouse), folder, marks, arguments.by_month)
 
 
 def _tracker(collector: Collector, arguments: Namespace) -> DataFrame:
@@ -71,7 +71,7 @@ def _tracker(collector: Collector, arguments: Namespace) -> DataFrame:
 def _snapshot(collector: Collector, arguments: Namespace) -> DataFrame:
     """Rebuild the stored table of defaults, and enter it in the catalog."""
     collector.rebuild_snapshot()
-    return collector.snapshot.register()
+    return collector.snapshot.register(collector.settings.snapshot_table)
 
 
 def _sql(collector: Collector, arguments: Namespace) -> DataFrame:
@@ -149,7 +149,7 @@ def _parser() -> ArgumentParser:
         )
         pull.add_argument("--into", help="the folder of the copies (default: the configured sources)")
         pull.add_argument("--table", action="append", choices=tables, help="a table to pull (default: all)")
-    extract.add_argument("--by-month", action="store_true", help="partition the daily snapshots by month")
+        pull.add_argument("--by-month", action="store_true", help="partition the daily snapshots by month")
     extract.add_argument("--sql", action="append", default=[], metavar="FILE", help="a query to pull")
 
     command("tracker", _tracker).add_argument("--sheet", help="a CSV file to read instead of the source table")

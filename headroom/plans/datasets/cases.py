@@ -15,7 +15,6 @@ from headroom.plans.defaults.snapshot import TRIGGER_DATES
 from headroom.plans.limits.timeline import instrument_limits, limit_timeline
 from headroom.plans.positions.daily import all_positions
 from headroom.session import in_parallel
-from headroom.sources.outputs import ParquetOutput
 
 # A list of user ids, or rows with a ``user_id``.
 Users = Sequence[str] | DataFrame

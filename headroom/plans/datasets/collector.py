@@ -44,7 +44,7 @@ class Collector:
         self.settings = settings
         self.policy = settings.policy
         self.sources = Sources(spark, settings.sources)
-        self.snapshot = NamedTable(spark, settings.resolve("default_snapshot"), settings.snapshot_table)
+        self.snapshot = NamedTable(spark, settings.resolve("default_snapshot"))
         self.tracker = ParquetOutput(spark, settings.resolve("plan_tracker/published"))
         self.quarantine = ParquetOutput(spark, settings.resolve("plan_tracker/quarantine"))
         self._snapshot_lock, self._tracker_lock = Lock(), Lock()
@@ -186,14 +186,14 @@ class Collector:
         return {file.stem: file for file in files}
 
     def _run_sql(self, query: str) -> DataFrame:
-        if re.search(rf"\b{self.snapshot.name.rpartition('.')[2]}\b", query, re.IGNORECASE):
+        if re.search(rf"\b{self.settings.snapshot_table.rpartition('.')[2]}\b", query, re.IGNORECASE):
             self._register_snapshot()
         return self.sources.sql(query)
 
     def _register_snapshot(self) -> None:
         self.current_snapshot()
         with self._snapshot_lock:
-            self.snapshot.register()
+            self.snapshot.register(self.settings.snapshot_table)
 
     def _defaults(self) -> DataFrame:
         return self.current_snapshot().select("user_id", "default_date", "default_reason").distinct()

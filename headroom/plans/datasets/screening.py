@@ -29,7 +29,7 @@ DECIMALS = 9
 
 
 def screen_drivers(features: DataFrame, drivers: Mapping[str, str] = DRIVERS) -> DataFrame:
-    """Tell for each driver how many rows have it, and how well it ranks their ``conversion_factor``. Pass stored rows."""
+    """Tell for each driver how many of some stored rows have it, and how well it ranks their ``conversion_factor``."""
     values = ", ".join(f"'{name}', round(double({value}), {DECIMALS})" for name, value in drivers.items())
     pairs = features.selectExpr(
         f"stack({len(drivers)}, {values}) AS (driver, value)", f"round(conversion_factor, {DECIMALS}) AS factor"

@@ -18,7 +18,8 @@ WITH month_ends AS (
            ifnull(default_date <= month_end + INTERVAL 1 YEAR + INTERVAL 3 DAY, false) AS defaulted,
            if(defaulted, round(ead * 100)::BIGINT, NULL) AS owed
     FROM in_force
-    LEFT JOIN (SELECT *, position_date AS month_end FROM daily_positions WHERE od_enabled_flag = 1) USING (month_end, user_id)
+    LEFT JOIN (SELECT *, position_date AS month_end FROM daily_positions WHERE od_enabled_flag = 1)
+        USING (month_end, user_id)
     LEFT JOIN (SELECT DISTINCT user_id, creation_date FROM originations) USING (user_id)
     LEFT JOIN rated USING (month_end, user_id)
     LEFT JOIN defaulted_users USING (user_id)

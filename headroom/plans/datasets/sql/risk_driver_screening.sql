@@ -16,7 +16,8 @@ WITH drivers AS (
 ), correlated AS (
     SELECT driver, corr(x_rank, y_rank) AS spearman FROM ranked GROUP BY ALL HAVING min(x) < max(x) AND min(y) < max(y)
 ), paired AS (
-    SELECT driver, avg(sign(a.x - b.x)) AS somers_d FROM ranked a JOIN ranked b USING (driver) WHERE a.y > b.y GROUP BY ALL
+    SELECT driver, avg(sign(a.x - b.x)) AS somers_d
+    FROM ranked a JOIN ranked b USING (driver) WHERE a.y > b.y GROUP BY ALL
 ), counted AS (
     SELECT driver, count(x) AS user_count, count(y) - count(x) AS missing_count
     FROM drivers LEFT JOIN points USING (driver) GROUP BY ALL

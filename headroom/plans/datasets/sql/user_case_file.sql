@@ -12,7 +12,8 @@ WITH dates AS (
     UNION SELECT user_id, default_date, 'ead', ead FROM conversion_dataset
     UNION SELECT user_id, default_date, 'conversion_factor', conversion_factor FROM conversion_dataset
 )
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY event_time, event, amount NULLS FIRST))::INT AS entry_no,
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY event_time, event, amount NULLS FIRST))::INT AS entry_no,
        event_time, event, amount
 FROM entries
 WHERE user_id IN (SELECT user_id FROM bank_users WHERE is_watched)

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import DEFAULT_POLICY, Policy, Settings
+from headroom.config import DEFAULT_POLICY, Policy
 from headroom.operators.frames import as_text
 from headroom.plans.defaults import reports, triggers
 from headroom.plans.defaults.snapshot import advance_defaults, build_snapshot, find_defaults, save_snapshot
@@ -36,9 +36,9 @@ def default_snapshot(
     ``as_of`` overrides the policy's date. The table at ``target`` stays readable until the new one is complete.
     Given a ``name``, the table is also entered in the session's catalog, for SQL to read.
     """
-    table = NamedTable(spark, target or scratch_folder(spark, "snapshot"), name or Settings.snapshot_table)
+    table = NamedTable(spark, target or scratch_folder(spark, "snapshot"))
     save_snapshot(table, Sources(spark, data_dir), policy.but(as_of=as_of))
-    return table.register() if name else table.read()
+    return table.register(name) if name else table.read()
 
 
 def default_snapshot_as_text(

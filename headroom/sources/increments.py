@@ -16,7 +16,7 @@ from headroom.session import in_parallel
 from headroom.sources.files import SharedPath
 from headroom.sources.outputs import ParquetOutput
 from headroom.sources.schemas import SCHEMAS
-from headroom.sources.warehouse import CHECKSUM_MODULUS, RELATIONS_AT_ONCE, Warehouse, checksum
+from headroom.sources.warehouse import CHECKSUM_MODULUS, MONTH, RELATIONS_AT_ONCE, Warehouse, checksum, with_month
 
 # The column that rises as rows are added to each log.
 MARK_COLUMNS = {
@@ -41,14 +41,18 @@ class RawCopy:
 
     The mark is a whole number, or a timestamp counted in microseconds from 1970, and never null. The warehouse must
     only add rows, and never one at or below a mark that it has shown before; take a full extract where it does.
+    ``by_month`` partitions the daily snapshots further, so that lookups open only the months that they need.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, relation: str, mark_column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, relation: str, mark_column: str, by_month: bool = False
+    ) -> None:
         columns = {column.name: column.dataType for column in StructType.fromDDL(SCHEMAS[relation])}
         if not isinstance(columns.get(mark_column), (IntegralType, TimestampNTZType)):
             raise InputError(f"{relation} has no whole number or timestamp called {mark_column!r}")
         self.spark, self.relation, self.mark_column = spark, relation, mark_column
         self.path = f"{folder}/{relation}.parquet"
+        self._partition = MONTH if by_month and relation == "daily_overdraft" else None
         self._columns, self._is_timed = list(columns), isinstance(columns[mark_column], TimestampNTZType)
 
     def last_run(self) -> dict[str, Any]:
@@ -59,6 +63,8 @@ class RawCopy:
         note = ParquetOutput(self.spark, newest).note()
         if note.pop("mark_column") != self.mark_column:
             raise InputError(f"{self.path} was not extracted by {self.mark_column}; start a new copy")
+        if note.pop("partition") != self._partition:
+            raise InputError(f"{self.path} must be extracted by month either in every run or in none")
         return note
 
     def catch_up(self, warehouse: Warehouse) -> dict[str, Any]:
@@ -70,7 +76,9 @@ class RawCopy:
             rows = warehouse[self.relation]
         else:
             rows = warehouse.beyond(self.relation, self.mark_column, self._value_of(before["high_water_mark"]))
-        observed = rows.select(self._columns).observe(
+        rows = rows.select(self._columns)
+        # Measured after any shuffle, in the stage that writes, where Spark counts a retried task only once.
+        observed = (with_month(rows) if self._partition else rows).observe(
             written,
             F.count("*").alias("rows"),
             F.count(self.mark_column).alias("marked_rows"),
@@ -78,7 +86,7 @@ class RawCopy:
             checksum(self._columns),
         )
         increment = ParquetOutput(self.spark, f"{self.path}/run_no={before['run_no'] + 1:08d}")
-        increment.promote(increment.draft(observed, lambda: self._log_entry(before, written.get)))
+        increment.promote(increment.draft(observed, lambda: self._log_entry(before, written.get), self._partition))
         return self.last_run()
 
     def _log_entry(self, before: Mapping[str, Any], written: Mapping[str, Any]) -> dict[str, Any]:
@@ -92,6 +100,7 @@ class RawCopy:
             "row_count": before["row_count"] + written["rows"],
             "checksum": (before["checksum"] + written["checksum"]) % CHECKSUM_MODULUS,
             "mark_column": self.mark_column,
+            "partition": self._partition,
         }
 
     def _mark_of(self, text: str) -> int:
@@ -101,12 +110,14 @@ class RawCopy:
         return _EPOCH + mark * _MICROSECOND if self._is_timed else mark
 
 
-def extract_increments(warehouse: Warehouse, folder: str, marks: Mapping[str, str] = MARK_COLUMNS) -> DataFrame:
+def extract_increments(
+    warehouse: Warehouse, folder: str, marks: Mapping[str, str] = MARK_COLUMNS, by_month: bool = False
+) -> DataFrame:
     """Start or continue the `RawCopy` of each relation by its mark column, and return a `RUN_LOG` row for each.
 
     ``row_count`` and ``checksum`` describe the whole copy, and equal those of a full extract taken at the same time.
     """
     spark = warehouse.spark
-    copies = [RawCopy(spark, folder, relation, column) for relation, column in marks.items()]
+    copies = [RawCopy(spark, folder, relation, column, by_month) for relation, column in marks.items()]
     runs = in_parallel(spark, lambda copy: copy.catch_up(warehouse), copies, at_once=RELATIONS_AT_ONCE)
     return local_rows(spark, RUN_LOG, (run.values() for run in runs))

@@ -22,43 +22,45 @@ from headroom.sources.tables import StoredTable
 # The table property that says which stored table a catalog entry shows.
 STORE_PROPERTY = "headroom.store"
 
+_NAME = re.compile(r"\w+(\.\w+)?", re.ASCII)
+
 
 class NamedTable(StoredTable):
-    """A stored table that any SQL of the session, or of its metastore, can read as ``name`` once it is registered.
+    """A stored table that any SQL of the session, or of its metastore, can read by the names it is registered under.
 
-    A rebuild writes a new folder and only then moves the catalog entry there, in one step. So the name gives a whole
-    version at every moment, also while a rebuild runs and after one has failed.
+    A rebuild writes a new folder and only then moves the catalog entry there, in one step. So a name gives a whole
+    version at every moment, also while a rebuild runs and after one has failed. The table remembers its names, and
+    one that never had any does not touch the catalog.
     """
 
-    def __init__(self, spark: SparkSession, path: str, name: str) -> None:
-        if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
-            raise InputError(f"{name!r} is not the name of a table or of a database and a table")
-        super().__init__(spark, path)
-        self.name = name
-
     def replace(self, rows: DataFrame, **note: Any) -> None:
-        """Make ``rows`` the table's whole content, also under its name if it is registered."""
+        """Make ``rows`` the table's whole content, also under the names that still show it."""
         super().replace(rows, **note)
-        if self.spark.catalog.tableExists(self.name) and self._shown_store() == self._qualified(self.path):
-            self.register()
-
-    def register(self) -> DataFrame:
-        """Let the name show the current version, and return the rows by it. Someone else's table is never replaced."""
+        for name in filter(_NAME.fullmatch, SharedPath(self.spark, f"{self.path}/names").names()):
+            if self.spark.catalog.tableExists(name) and self._store_of(name) == self._qualified(self.path):
+                self.register(name)
+
+    def register(self, name: str) -> DataFrame:
+        """Let a name show the current version, and return the rows by it. Someone else's table is never replaced."""
+        if not _NAME.fullmatch(name):
+            raise InputError(f"{name!r} is not the name of a table, or of a database and a table")
         (folder,), schema = self.folders(), self.read().schema
         location = f"LOCATION {sql_literal(self._qualified(folder))}"
         properties = f"TBLPROPERTIES ('{STORE_PROPERTY}' = {sql_literal(self._qualified(self.path))})"
-        if not self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet {location} {properties}")
-        elif self._shown_store() is None or self.spark.table(self.name).schema != schema:
-            raise InputError(f"the catalog has another table or view called {self.name}; drop it or choose a new name")
+        if not (reminder := SharedPath(self.spark, f"{self.path}/names/{name}")).exists():
+            reminder.publish_text("")
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {location} {properties}")
+        elif self._store_of(name) is None or self.spark.table(name).schema != schema:
+            raise InputError(f"the catalog has another table or view called {name}; drop it or choose a new name")
         else:
-            self.spark.sql(f"ALTER TABLE {self.name} SET {location}")
-            self.spark.sql(f"ALTER TABLE {self.name} SET {properties}")
-            self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+            self.spark.sql(f"ALTER TABLE {name} SET {location}")
+            self.spark.sql(f"ALTER TABLE {name} SET {properties}")
+            self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
-    def _shown_store(self) -> str | None:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(STORE_PROPERTY)
+    def _store_of(self, name: str) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(STORE_PROPERTY)
 
     def _qualified(self, path: str) -> str:
         return SharedPath(self.spark, path).qualified

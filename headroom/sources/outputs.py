@@ -56,12 +56,12 @@ class ParquetOutput:
         """Make ``rows`` the folder's whole content. A folder that holds anything but an earlier result is refused."""
         self.promote(self.draft(rows, lambda: note))
 
-    def draft(self, rows: DataFrame, note: Callable[[], dict[str, Any]]) -> SharedPath:
+    def draft(self, rows: DataFrame, note: Callable[[], dict[str, Any]], partition_by: str | None = None) -> SharedPath:
         """Write a complete result where no reader looks. Its ``note`` is asked for once the rows are written."""
         if self._at(self.path).names() and not self.exists():
             raise InputError(f"{self.path} holds files that are not an earlier result; choose another folder")
         draft = self._at(self._beside("_draft-"))
-        self._writer(rows).parquet(draft.path)
+        self._writer(rows).parquet(draft.path, partitionBy=partition_by)
         self._at(f"{draft.path}/{RECORD}").publish_text(json.dumps({"note": note(), "schema": rows.schema.jsonValue()}))
         return draft
 

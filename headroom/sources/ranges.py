@@ -1,7 +1,7 @@
 """Cutting a warehouse relation into ranges of about equally many rows, so that no connection fetches most of it.
 
 Ranges of equal width fail on ids with gaps, on a backfill that was loaded in one night, or on one stray date. The
-quantiles are found in the warehouse instead, by a few histograms in plain SQL that close in on them. Only counts travel.
+quantiles are found in the warehouse instead, by a few histograms in plain SQL that close in on them.
 """
 
 from __future__ import annotations

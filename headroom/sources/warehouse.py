@@ -43,6 +43,9 @@ RELATIONS_AT_ONCE = 4
 
 CHECKSUM_MODULUS = 2**62
 
+# The partition column of daily snapshots that are extracted by month.
+MONTH = "end_month"
+
 
 class Warehouse(Protocol):
     """Whatever offers the source tables by name, also from a mark on, and runs SQL over them."""
@@ -135,7 +138,7 @@ def extract(
         rows = warehouse.sql(queries[name]) if name in queries else warehouse[name].drop(*DAY_PARTITIONS)
         path = f"{folder}/{name}.parquet"
         if by_month and name == "daily_overdraft" and not rows.isEmpty():
-            _write_by_month(rows, path)
+            with_month(rows).write.parquet(path, partitionBy=MONTH)
         else:
             rows.write.parquet(path)
         stored = warehouse.spark.read.schema(rows.schema).parquet(path)
@@ -163,6 +166,12 @@ def checksum(columns: Sequence[str]) -> Column:
     return F.pmod(F.coalesce(F.sum(hashes), F.lit(0)), F.lit(CHECKSUM_MODULUS)).cast("long").alias("checksum")
 
 
+def with_month(snapshots: DataFrame) -> DataFrame:
+    """Add the `MONTH` to daily snapshots, and gather them so that every partition gets few files of a good size."""
+    month = F.expr(DAY_PARTITIONS[MONTH].format(day="date(end_time)"))
+    return snapshots.withColumn(MONTH, month).hint("rebalance", MONTH)
+
+
 def _as_declared(rows: DataFrame, name: str) -> DataFrame:
     columns = [
         F.from_json(column.name, column.dataType).alias(column.name)
@@ -171,8 +180,3 @@ def _as_declared(rows: DataFrame, name: str) -> DataFrame:
         for column in StructType.fromDDL(SCHEMAS[name])
     ]
     return rows.select(*columns)
-
-
-def _write_by_month(snapshots: DataFrame, path: str) -> None:
-    month = F.expr(DAY_PARTITIONS["end_month"].format(day="date(end_time)"))
-    snapshots.withColumn("end_month", month).hint("rebalance", "end_month").write.parquet(path, partitionBy="end_month")

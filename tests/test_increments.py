@@ -10,12 +10,13 @@ import pytest
 from headroom import Sources
 from headroom.cli import main
 from headroom.errors import InputError
+from headroom.plans.positions.daily import positions_of_day
 from headroom.sources.files import SharedPath
 from headroom.sources.increments import extract_increments
 from headroom.sources.ranges import balanced_ranges
 from headroom.sources.schemas import SCHEMAS
 from headroom.sources.warehouse import warehouse_extract
-from tests.support import arrow_table, assert_same_rows, balance, change, rows_of, scan_metrics, write_tables
+from tests.support import arrow_table, assert_same_rows, balance, change, on, rows_of, scan_metrics, write_tables
 
 MARKS = {"daily_overdraft": "loaded_at", "limit_history": "seq"}
 CHANGES = [change(seq, "a", "2022-01-01", seq) for seq in (-3, 5, 8, 13)]
@@ -72,6 +73,17 @@ def test_a_later_run_asks_for_and_decodes_only_what_lies_beyond_the_mark(spark,
     assert scan_metrics(sources.beyond(*warehouse.beyond.call_args.args), "limit_history")["numOutputRows"] == 1
 
 
+def test_snapshots_that_are_kept_by_month_are_pruned_across_runs(spark, tmp_path):
+    loads = [balance("a", "2024-01-31", 1), balance("a", "2024-02-01", 2), balance("a", "2024-01-31", 3, "2025-02-02")]
+    for size in (2, 3, 3):
+        warehouse = Sources(spark, write_tables(tmp_path / "warehouse", daily_overdraft=loads[:size]))
+        assert rows_of(extract_increments(warehouse, f"{tmp_path}/copy", MARKS, by_month=True))[0][4] == size
+    restated = positions_of_day(Sources(spark, f"{tmp_path}/copy"), on("2024-01-31")).select("outstanding_balance_eur")
+    assert scan_metrics(restated, "daily_overdraft")["numFiles"] == 2 and rows_of(restated) == [(3,)]
+    with pytest.raises(InputError, match="in every run or in none"):
+        extract_increments(warehouse, f"{tmp_path}/copy", MARKS)
+
+
 def test_unusable_marks_and_folders_are_refused(spark, tmp_path):
     warehouse = Sources(spark, write_tables(tmp_path / "warehouse", limit_history=CHANGES))
     extract_increments(warehouse, f"{tmp_path}/by_seq", {"limit_history": "seq"})
@@ -93,7 +105,7 @@ def test_the_command_line_keeps_the_configured_sources_current(spark, odd_dir, t
 
 @pytest.mark.parametrize(
     "seq",
-    ["id", "id * id * id * id", "IF(id = 0, -9e18BD, id)", "IF(id < 7000, id, 1e15BD + id)", "IF(id % 97 = 0, NULL, id)"],
+    ["id", "pow(id, 4)", "IF(id = 0, -9e18BD, id)", "IF(id < 7000, id, 1e15BD + id)", "IF(id % 97 > 0, id, NULL)"],
     ids=["even", "thinning out", "one stray", "a wide gap", "nulls"],
 )
 def test_ranges_hold_every_row_once_and_about_equally_many(spark, seq):

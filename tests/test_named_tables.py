@@ -35,15 +35,15 @@ def lender(tmp_path) -> str:
 
 
 def test_a_stopped_rebuild_leaves_the_name_readable_and_a_whole_one_moves_it(analyst, tmp_path, monkeypatch):
-    table = NamedTable(analyst, f"{tmp_path}/it's a table", "numbers")
+    table = NamedTable(analyst, f"{tmp_path}/it's a table")
     table.replace(analyst.range(1))
     assert not analyst.catalog.tableExists("numbers")
-    begun_earlier = table.register()
+    begun_earlier = table.register("numbers")
 
     with pytest.raises(PySparkException, match="halfway"):
         table.replace(analyst.range(0, 9, 1, 3).selectExpr("IF(id = 7, raise_error('halfway'), id) AS id"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(table, "register", lambda: 1 / 0)
+        patch.setattr(table, "register", lambda name: 1 / 0)
         table.replace(analyst.range(2))
     assert rows_of(analyst.table("numbers")) == [(0,)]
 
@@ -51,19 +51,19 @@ def test_a_stopped_rebuild_leaves_the_name_readable_and_a_whole_one_moves_it(ana
     assert analyst.sql("SELECT count(*) FROM numbers").first()[0] == 3
     assert analyst.newSession().table(f"{tmp_path.name}.numbers").count() == 3 and begun_earlier.count() == 1
     analyst.sql("DROP TABLE numbers")
-    assert table.register().count() == 3
+    assert table.register("numbers").count() == 3
 
 
 def test_names_that_belong_to_others_are_left_alone(analyst, tmp_path):
     analyst.range(5).write.saveAsTable("theirs")
     analyst.range(5).createTempView("their_view")
     for name in ("theirs", "their_view"):
-        (table := NamedTable(analyst, f"{tmp_path}/{name}", name)).replace(analyst.range(1))
+        (table := NamedTable(analyst, f"{tmp_path}/{name}")).replace(analyst.range(1))
         with pytest.raises(InputError, match=f"another table or view called {name}"):
-            table.register()
+            table.register(name)
         assert analyst.table(name).count() == 5
     with pytest.raises(InputError, match="not the name"):
-        NamedTable(analyst, str(tmp_path), "x; DROP TABLE theirs")
+        table.register("x; DROP TABLE theirs")
 
 
 def test_the_snapshot_is_read_by_name_and_follows_only_its_own_rebuilds(analyst, lender, tmp_path):

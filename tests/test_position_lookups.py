@@ -47,7 +47,7 @@ def lender(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("lender"),
         limit_history=[change(1, "defaulter", "2021-06-01", 100000)],
         bureau_log=[worst_rating(1, "defaulter", "2023-06-01")],
-        daily_overdraft=[balance(user, day, no + place) for no, day in enumerate(DAYS) for place, user in enumerate(users)],
+        daily_overdraft=[balance(user, day, a + b) for a, day in enumerate(DAYS) for b, user in enumerate(users)],
     )
 
 
@@ -140,8 +140,9 @@ def test_the_study_opens_only_the_months_with_a_wanted_day(spark, lender, tmp_pa
 
 
 def test_single_days_are_pruned_from_daily_partitions(spark, lender, tmp_path):
-    january = Sources(spark, lender)["daily_overdraft"].selectExpr("*", "date(end_time) AS end_date")
-    january.where("end_date < '2022-02-01'").write.parquet(f"{tmp_path}/daily_overdraft.parquet", partitionBy="end_date")
+    january = Sources(spark, lender)["daily_overdraft"].where("end_time < '2022-02-01'")
+    by_date = january.selectExpr("*", "date(end_time) AS end_date")
+    by_date.write.parquet(f"{tmp_path}/daily_overdraft.parquet", partitionBy="end_date")
     days = [("a", DAYS[3]), ("pooled", DAYS[3]), ("b", DAYS[20]), ("b", DAYS[99]), ("c", None)]
     wanted = materialize(frame(spark, "user_id string, position_date date", days), "wanted")
     found = open_lookup(Sources(spark, str(tmp_path))).on(wanted).select("user_id", "outstanding_balance_eur")

@@ -45,7 +45,7 @@ def test_the_written_counts_equal_those_of_a_query(spark, target):
     candidate = frame(spark, DATASET, [*SUSPECTS, *BROKEN, row("fine")]).repartition(3)
     found = release(candidate, target, blocking=())
     assert found.row_count == 7 and all(found.hit_counts.values())
-    assert_same_rows(count_hits(candidate), [(name, found.hit_counts[name], found.max_factors[name]) for name in CHECKS])
+    assert_same_rows(count_hits(candidate), [(it, found.hit_counts[it], found.max_factors[it]) for it in CHECKS])
     assert target.note()["inspection"]["hit_counts"] == found.hit_counts
     assert_same_rows(target.read(), candidate)
 
