@@ -13,6 +13,7 @@ the same way in the next pass. A prefix that most conversations share is spread
 from __future__ import annotations
 
 import hashlib
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -23,6 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headroom.errors import InputError
 from headroom.llm.tasks import map_stream
 from headroom.operators.joins import lookup_join, union_all
 from headroom.sources.scratch import materialize
@@ -31,6 +33,8 @@ from headroom.sources.scratch import materialize
 DIGEST_BYTES, TURN_BYTES = 16, 20
 ROOT_ID = bytes(DIGEST_BYTES)
 
+CHUNK_GROWTH, LEAST_RANGE_PATHS = 4, 64
+
 _COUNTS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 _NODE, _OPEN, _ENDING = range(3)
 _PEELED = f"""kind byte, node_id binary, parent_id binary, depth long, conv_id long, parent_conv_id long, path binary,
@@ -65,20 +69,23 @@ def build_prefix_trie(
     of repeated rows is a turn. Rows without ``conv_id`` belong to no conversation. Other columns are ignored.
     Without conversations there is no node, not even a root.
     """
-    paths = materialize(_paths(conversations, roster), "paths")
-    passes, least_ranges = [], max(2, conversations.sparkSession.sparkContext.defaultParallelism)
+    if chunk_turns < 1:
+        raise InputError("chunk_turns must be at least 1")
+    paths, passes, n_before = materialize(_paths(conversations, roster), "paths"), [], math.inf
+    least_ranges = max(2, conversations.sparkSession.sparkContext.defaultParallelism)
     while True:
-        turns = f"length(path) DIV {TURN_BYTES} + 1"
-        n_paths, n_turns, longest = paths.selectExpr("count(*)", f"sum({turns})", f"max({turns})").fillna(0).first()
-        # A chunk leaves at most two nodes open per depth, so with twice as many paths it halves their number.
-        chunking = _Chunking(chunk_turns, least_paths=4 * longest + 1)
-        n_ranges = max(least_ranges, min(n_turns // chunk_turns, n_paths // (4 * chunking.least_paths)))
+        n_paths, n_turns = paths.selectExpr("count(*)", f"coalesce(sum(length(path) DIV {TURN_BYTES} + 1), 0)").first()
+        if 2 * n_paths > n_before:
+            # A chunk of a few long paths leaves most of them open. Only a larger one makes headway.
+            chunk_turns *= CHUNK_GROWTH
+        n_ranges = max(least_ranges, min(n_turns // chunk_turns, n_paths // LEAST_RANGE_PATHS))
         ranges = paths.repartitionByRange(n_ranges, "path", "conv_id").sortWithinPartitions("path")
-        peel = partial(_peel, open_ends=False) if n_ranges == 1 else chunking.peel
+        peel = partial(_peel, open_ends=False) if n_ranges == 1 else partial(_peel_chunks, chunk_turns)
         passes.append(materialize(map_stream(ranges, peel, _PEELED), "peeled"))
         if n_ranges == 1:
             return _assemble(passes)
-        paths, least_ranges = passes[-1].where(f"kind = {_OPEN}").select("kind", "path", "conv_id", *_COUNTS), 1
+        paths = passes[-1].where(f"kind = {_OPEN}").select("kind", "path", "conv_id", *_COUNTS)
+        n_before, least_ranges = n_paths, 1
 
 
 def _paths(conversations: DataFrame, roster: DataFrame | None) -> DataFrame:
@@ -110,23 +117,16 @@ def _assemble(passes: list[DataFrame]) -> PrefixTrie:
     )
 
 
-@dataclass(frozen=True)
-class _Chunking:
-    """A chunk is full when it has both this many turns and this many paths."""
-
-    least_turns: int
-    least_paths: int
-
-    def peel(self, paths: Iterable[dict]) -> Iterator[dict]:
-        """Peel a sorted range chunk by chunk."""
-        chunk, n_turns = [], 0
-        for row in paths:
-            chunk.append(row)
-            n_turns += len(row["path"]) // TURN_BYTES + 1
-            if n_turns >= self.least_turns and len(chunk) >= self.least_paths:
-                yield from _peel(chunk, open_ends=True)
-                chunk, n_turns = [], 0
-        yield from _peel(chunk, open_ends=True)
+def _peel_chunks(chunk_turns: int, paths: Iterable[dict]) -> Iterator[dict]:
+    """Peel a sorted range chunk by chunk."""
+    chunk, n_turns = [], 0
+    for row in paths:
+        chunk.append(row)
+        n_turns += len(row["path"]) // TURN_BYTES + 1
+        if n_turns >= chunk_turns:
+            yield from _peel(chunk, open_ends=True)
+            chunk, n_turns = [], 0
+    yield from _peel(chunk, open_ends=True)
 
 
 @dataclass(slots=True)

@@ -62,7 +62,7 @@ def test_a_trie_worked_by_hand(spark):
 def test_a_bushy_trie_in_which_a_third_are_one_conversation(spark, chunk_turns):
     draw = random.Random(1)
     turns = [(role, text) for role in ("user", "assistant") for text in ("", "a", "ü😀")]
-    dialogues = {key: turns[:3] if key % 3 == 0 else draw.choices(turns, k=draw.randint(0, 4)) for key in range(-9, 900)}
+    dialogues = {key: draw.choices(turns, k=draw.randint(0, 4)) if key % 3 else turns[:3] for key in range(-9, 900)}
     roster = spark.createDataFrame([(key,) for key in dialogues], "conv_id long")
     assert described(build_prefix_trie(table_of(spark, dialogues), roster, chunk_turns)) == listed_nodes(dialogues)
 
