@@ -18,7 +18,6 @@ from headroom.llm.passage_dedup import remove_later_passages
 from headroom.llm.substring_dedup import RepeatSearch, remove_repeats
 from headroom.llm.vocabulary import read_ranks
 from headroom.llm.warc import Layout, read_archive, write_archive
-from headroom.llm.whitening import Whitening, fit_whitening, is_finite_vector, whiten
 from headroom.sources.scratch import materialize, scratch_folder
 
 # Shares follow each value's tokens to these powers, which evens out sources most and topics least.
@@ -31,9 +30,6 @@ ARCHIVE_LAYOUT = Layout(file_bytes=8 << 20, range_bytes=16 << 20)
 # A passage is long from 400 bytes on, or beyond 50 words: that many short words take fewer bytes.
 LONG_PASSAGES = RepeatSearch(min_bytes=400, min_words=51)
 
-# Embeddings are whitened as whole numbers: in this many steps per unit, counted from this origin.
-GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
-
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and return its token count and the SHA-256 of its ids and decoded bytes."""
@@ -124,27 +120,6 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_components(read_table(spark, folder, "embeddings"))
 
 
-def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Put every finite embedding on a grid, and return its whitened value on each of 16 principal components.
-
-    The whitening is fitted on the ``n`` distinct grid points. ``deviation`` is a point's exact squared distance from
-    their mean times ``n`` squared, or null if that is beyond a long.
-    """
-    on_grid = f"transform(embedding, entry -> double(floor({GRID_STEPS} * double(entry))) + {GRID_ORIGIN}) AS embedding"
-    points = read_table(spark, folder, "embeddings").where(is_finite_vector("embedding")).selectExpr("vec_id", on_grid)
-    model = fit_whitening(points.select("embedding").distinct(), n_components=16)
-    whitened = whiten(points.withColumn("deviation", _scaled_deviation(model)), model)
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
-        "vec_id",
-        (F.col("place") + 1).alias("component"),
-        F.lit(model.n_vectors).cast("long").alias("n"),
-        "deviation",
-        "whitened",
-        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
-        F.lit(model.identity_error).alias("identity_error"),
-    )
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -155,15 +130,6 @@ def quality_classifier(documents: DataFrame, labels: DataFrame) -> CompressionCl
     return fit_quality_classifier(documents, labels.where(~_quality_held_out()))
 
 
-def _scaled_deviation(model: Whitening) -> Column:
-    def square(entry: Column, total: Column) -> Column:
-        gap = F.try_subtract(F.try_multiply(entry.try_cast("long"), F.lit(model.n_vectors)), total.try_cast("long"))
-        return F.try_multiply(gap, gap)
-
-    squares = F.zip_with("embedding", F.lit(model.sums.tolist()).cast("array<double>"), square)
-    return F.aggregate(squares, F.lit(0).cast("long"), lambda total, term: F.try_add(total, term))
-
-
 def _quality_held_out() -> Column:
     return _in_fold(0, of=5)
 

@@ -12,16 +12,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.errors import InputError
 from headroom.llm.bidiagonal import leading_directions
+from headroom.llm.matrices import BLOCK_SCHEMA, as_matrix, as_vectors, finite_lengths, pack_blocks, unpack_blocks
 from headroom.llm.tasks import Columns, map_portions, sum_portions, with_computed
 from headroom.sources.scratch import staged
 
-# A pass gets a task for this many packed bytes, but no more than this many tasks for each core of the cluster.
-TASK_BYTES, TASKS_PER_CORE = 8 << 20, 4
+# A pass gets a task for this many entries, but no more than this many tasks for each core of the cluster.
+TASK_ENTRIES, TASKS_PER_CORE = 4 << 20, 4
 
 
 @dataclass(frozen=True)
@@ -55,51 +56,56 @@ class Whitening:
         """Whiten the rows of a matrix."""
         return (vectors - self.sums / self.n_vectors - self.drift) @ self.components.T / np.sqrt(self.variances)
 
+    def deviations(self, vectors: np.ndarray) -> np.ma.MaskedArray:
+        """Return exactly, for rows of whole numbers, their squared distance from the mean times ``n_vectors`` squared.
 
-def is_finite_vector(column: str) -> Column:
-    """Whether a list of numbers is there and has no null, NaN or infinite entry."""
-    return F.forall(column, lambda entry: F.abs(entry.cast("double")) < float("inf")).eqNullSafe(True)
+        It is masked where a row or the sums are not whole, or where a long or the sums' precision would not suffice.
+        """
+        with np.errstate(over="ignore", invalid="ignore"):
+            gaps = self.n_vectors * vectors - self.sums
+            is_whole = (vectors % 1 == 0) & (self.sums % 1 == 0) & (np.abs(self.sums) < 2**52)
+            totals = (gaps.astype(np.int64) ** 2).sum(axis=1)
+            return np.ma.masked_where(~is_whole.all(axis=1) | ((gaps**2).sum(axis=1) > 1e19) | (totals < 0), totals)
 
 
 def fit_whitening(embeddings: DataFrame, n_components: int = 16, column: str = "embedding") -> Whitening:
     """Fit a whitening on all vectors of a column. Repeated rows count as often as they occur.
 
-    The dimension is the commonest length, in a tie the greater. Vectors of another length, and those that are empty or
-    fail `is_finite_vector`, are left out. Directions without variance cannot be scaled and get no component, so there
-    may be fewer than ``n_components``: none for an empty table or a single vector. Components of equal variance are
-    some orthonormal basis of their space. Other columns are ignored.
+    The dimension is the commonest length, in a tie the greater. Vectors of another length are left out, as are those
+    that are null or empty or have a null or non-finite entry. Directions without variance cannot be scaled and get no
+    component, so there may be fewer than ``n_components``: none for an empty table or a single vector. Components of
+    equal variance are some orthonormal basis of their space. Other columns are ignored.
     """
     if n_components < 1:
         raise InputError("n_components must be at least 1")
-    spark = embeddings.sparkSession
-    vectors = embeddings.where(is_finite_vector(column)).select(F.col(column).cast("array<double>").alias("vector"))
-    with staged(spark, map_portions(vectors, _pack, "dimension int, packed binary"), "vectors") as stored:
-        lengths = stored.where("dimension > 0").groupBy("dimension").count()
-        dimension, n_vectors = lengths.orderBy(F.desc("count"), F.desc("dimension")).first() or (0, 0)
+    spark, vectors = embeddings.sparkSession, embeddings.select(F.col(column).cast("array<double>"))
+    with staged(spark, map_portions(vectors, pack_blocks, BLOCK_SCHEMA), "blocks") as stored:
+        lengths = stored.groupBy("dimension").agg(F.sum("n_vectors").alias("n_vectors"))
+        dimension, n_vectors = lengths.orderBy(F.desc("n_vectors"), F.desc("dimension")).first() or (0, 0)
         if not n_vectors:
             return Whitening(0, np.zeros(0), np.zeros(0), 0.0, np.zeros(0), np.zeros((0, 0)), 0.0)
-        most_tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        n_tasks = min(8 * dimension * n_vectors // TASK_BYTES + 2, most_tasks)
-        packed = stored.where(f"dimension = {dimension}").select("packed").coalesce(n_tasks)
-        return _fit(partial(_sum_over_rows, packed, dimension), n_vectors, n_components)
+        n_tasks = min(dimension * n_vectors // TASK_ENTRIES + 2, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        blocks = stored.where(f"dimension = {dimension}").coalesce(n_tasks)
+        return _fit(partial(_sum_over_blocks, blocks), n_vectors, n_components)
 
 
 def whiten(embeddings: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
     """Add or replace ``whitened``: each vector's coordinates on the components, in standard deviations.
 
-    It is null for a vector that fails `is_finite_vector` or has another length than the model. Rows are independent
-    and not shuffled, so repeated rows stay, other columns pass through and an empty table stays empty.
+    Quantised embeddings also get their `Whitening.deviations` as ``deviation``, which ranks outliers without rounding.
+    Both are null for a vector that `fit_whitening` would leave out. Rows are independent and not shuffled, so repeated
+    rows stay, other columns pass through and an empty table stays empty.
     """
     dimension, shared = len(model.sums), embeddings.sparkSession.sparkContext.broadcast(model)
 
     def project(vectors: pa.ListArray) -> Columns:
-        usable = vectors.is_valid().to_numpy(zero_copy_only=False)
-        whitened = shared.value.apply(vectors.flatten().to_numpy().reshape(usable.sum(), dimension))
-        offsets = np.append(0, np.cumsum(usable) * whitened.shape[1]).astype(np.int32)
-        return {"whitened": pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=vectors.is_null())}
+        usable = (finite_lengths(vectors) == dimension) & (dimension > 0)
+        matrix, deviations = as_matrix(vectors, usable, dimension), np.ma.masked_all(len(vectors), np.int64)
+        whitened, deviations[usable] = shared.value.apply(matrix), shared.value.deviations(matrix)
+        return {"whitened": as_vectors(whitened, usable), "deviation": deviations}
 
-    fitting = F.when(is_finite_vector(column) & (F.size(column) == dimension), F.col(column).cast("array<double>"))
-    return with_computed(embeddings, [fitting], project, "whitened array<double>")
+    inputs = [F.col(column).cast("array<double>")]
+    return with_computed(embeddings, inputs, project, "whitened array<double>, deviation long")
 
 
 def _fit(total: Callable[[Callable], np.ndarray], n_vectors: int, n_components: int) -> Whitening:
@@ -131,14 +137,5 @@ def _fit(total: Callable[[Callable], np.ndarray], n_vectors: int, n_components:
     return replace(model, identity_error=float(np.abs(covariance - np.eye(len(components))).max(initial=0)))
 
 
-def _pack(portion: pa.RecordBatch) -> Columns:
-    vectors = portion["vector"]
-    packed = [vector.tobytes() for vector in vectors.to_numpy(zero_copy_only=False)]
-    return {"dimension": vectors.value_lengths(), "packed": packed}
-
-
-def _sum_over_rows(packed: DataFrame, dimension: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    def unpack(portion: pa.RecordBatch) -> np.ndarray:
-        return np.frombuffer(b"".join(portion["packed"].to_numpy(zero_copy_only=False))).reshape(-1, dimension)
-
-    return sum_portions(packed, lambda portion: term(unpack(portion)))
+def _sum_over_blocks(blocks: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    return sum_portions(blocks, lambda portion: sum(map(term, unpack_blocks(portion))))

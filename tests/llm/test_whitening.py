@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from headroom.errors import InputError
 from headroom.llm.bidiagonal import leading_directions
-from headroom.llm.queries import whitened_components
+from headroom.llm.matrices import pack_blocks, unpack_blocks
 from headroom.llm.whitening import fit_whitening, whiten
 from tests.llm.support import by_id, with_clashing
 
@@ -56,44 +57,44 @@ def test_a_fast_falling_spectrum_needs_few_passes():
     assert decompose(matrix_with(0.7 ** np.arange(200)), 4)[2] < 20
 
 
-def test_the_query_equals_a_dense_decomposition(spark, tmp_path):
-    entries = (np.random.default_rng(2).standard_normal((120, 18)) * np.linspace(0.4, 0.1, 18)).astype(np.float32)
-    entries[100:] = entries[0]
-    spoiled = [None, *([odd, *[0.0] * 17] for odd in (None, float("nan"), float("inf"), float("-inf")))]
-    vectors_of(spark, [*entries.tolist(), *spoiled], "float").write.parquet(f"{tmp_path}/embeddings.parquet")
-    result = whitened_components(spark, str(tmp_path))
-    found = result.orderBy("vec_id", "component").toPandas()
+@pytest.mark.parametrize(("step", "kind"), [(1, "<u1"), (0.5, "<f4"), (0.1, "<f8"), (1e300, "<f8")])
+def test_blocks_are_as_narrow_as_loses_nothing(step, kind):
+    matrix = 1e6 + step * np.random.default_rng(0).integers(0, 256, (700, 50))
+    blocks = pack_blocks(pa.record_batch({"vector": [None, *matrix.tolist(), [None], [np.inf]]}))
+    assert set(blocks["kind"]) == {kind} and (np.vstack(list(unpack_blocks(pa.record_batch(blocks)))) == matrix).all()
 
-    points = np.floor(64 * entries.astype(float)).astype(np.int64) + 1_000_000
-    distinct = np.unique(points, axis=0)
-    scaled = len(distinct) * points - distinct.sum(axis=0)
-    values, vectors = np.linalg.eigh(np.cov(distinct.T, bias=True))
-    wanted = (scaled / len(distinct) @ vectors / np.sqrt(values))[:, :-17:-1]
-    whitened = found.whitened.to_numpy().reshape(120, 16)
 
-    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint", "double", "double", "double"]
+def test_vectors_far_from_the_origin_are_whitened_as_by_a_dense_decomposition(spark):
+    points = np.rint(np.random.default_rng(2).standard_normal((400, 10)) * np.linspace(90, 20, 10)).astype(np.int64)
+    table = vectors_of(spark, (points + 10**12).tolist(), "long")
+    model = fit_whitening(table, n_components=6)
+    found = whiten(table, model).orderBy("vec_id").toPandas()
+
+    values, vectors = np.linalg.eigh(np.cov(points.T, bias=True))
+    whitened, wanted = np.stack(found.whitened), ((points - points.mean(axis=0)) @ vectors / np.sqrt(values))[:, :-7:-1]
     assert np.allclose(whitened, wanted * np.sign(wanted[0] * whitened[0]), rtol=0, atol=1e-11)
-    assert found.component.tolist() == list(range(1, 17)) * 120 and set(found.n) == {100}
-    assert found.deviation[::16].tolist() == (scaled**2).sum(axis=1).tolist()
-    assert found.explained[:16].tolist() == pytest.approx(values[:-17:-1] / values.sum(), rel=1e-12)
-    assert found.identity_error.nunique() == 1 and found.identity_error[0] < 1e-12
+    assert found.deviation.tolist() == ((400 * points - points.sum(axis=0)) ** 2).sum(axis=1).tolist()
+    assert model.explained == pytest.approx(values[:-7:-1] / values.sum(), rel=1e-12) and model.identity_error < 1e-12
+    assert model.deviations(1e12 + np.array([[0.5] * 10, [1e7] * 10, [1e6] * 10])).mask.tolist() == [True, True, False]
 
 
 def test_constant_dimensions_other_lengths_repeats_and_clashing_columns(spark):
     usable = [[1.0, 5.0, 0.0], [-1.0, 5.0, 0.0], [0.0, 5.0, 3.0], [0.0, 5.0, -3.0]] * 2
-    table = with_clashing(vectors_of(spark, [*usable, [], [1.0], [0.5] * 50_000, None]), "whitened", "vector")
+    unusable = [[], [1.0], [0.5] * 50_000, None, [1.0, None, 1.0], [np.nan, 0.0, 0.0], [0.0, 0.0, -np.inf]]
+    table = with_clashing(vectors_of(spark, [*usable, *unusable]), "whitened", "vector")
     model = fit_whitening(table)
     assert (model.n_vectors, model.variances.tolist()) == (8, pytest.approx([4.5, 0.5]))
     assert np.allclose(model.components, [[0, 0, 1], [1, 0, 0]])
     rows = by_id(whiten(table, model), "vec_id")
     assert rows[0].whitened == rows[4].whitened == pytest.approx([0, 2**0.5])
-    assert [(rows[key].whitened, rows[key].vector) for key in range(8, 12)] == [(None, "clash")] * 4
+    assert [(rows[key].whitened, rows[key].vector) for key in range(8, 15)] == [(None, "clash")] * 7
 
 
 @pytest.mark.parametrize("vectors", [[], [None, []], [[0.25, 0.5]] * 3], ids=["no rows", "no vectors", "one point"])
-def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
-    vectors_of(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
-    assert whitened_components(spark, str(tmp_path)).collect() == []
+def test_without_variance_there_are_no_components(spark, vectors):
+    table = vectors_of(spark, vectors)
+    rows = whiten(table, fit_whitening(table)).collect()
+    assert [row.whitened for row in rows] == [[] if vector else None for vector in vectors]
 
 
 def test_no_components_are_refused(spark):
