@@ -97,9 +97,7 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
     names, and an empty table stays empty.
     """
     texts = documents.select(_owner().alias("owner"), text_bytes().alias("text"))
-    outlines = map_portions(texts, partial(_outline_segments, search), f"{_SEGMENT}, n_windows int, copies int")
-    with staged(documents.sparkSession, outlines, "anchors") as outlines:
-        spans = materialize(_repeated_spans(texts, outlines, search), "spans")
+    spans = _repeated_spans(texts, search)
     owner, *found = (unused_name(name, documents) for name in spans.columns)
     marked = with_notes(documents.withColumn(owner, _owner()), spans.toDF(owner, *found), [owner])
     schema = f"spans {_SPANS}, byte_spans {_SPANS}, kept_bytes binary, kept_text string"
@@ -111,24 +109,32 @@ def _owner() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("variant"))
 
 
-def _repeated_spans(texts: DataFrame, outlines: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Return each ``owner`` that has repeats, and per spelling the possibly overlapping spans that they cover."""
-    shared = outlines.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-    outline = f"struct(spelling, key, start, lead, n_windows, holders > {search.crowd} AS crowded)"
-    wanted = lookup_join(outlines, shared, ["key"]).groupBy("owner").agg(F.expr(f"collect_set({outline}) AS wanted"))
-    wanted = materialize(wanted, "wanted")
+def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Store each ``owner`` that has repeats, and per spelling the possibly overlapping spans that they cover."""
+    wanted, periodic = _shared_segments(texts, search)
     cuttable = likely_matches(texts, wanted, ["owner"]).join(wanted, "owner")
     segments = map_portions(cuttable, partial(_cut_segments, search), f"{_SEGMENT}, crowded boolean, bytes binary")
-
-    sortable, twins = _divide_crowds(materialize(segments, "segments"), search)
-    shard = F.pmod("key", F.lit(sortable.count() // search.shard_segments + 1)).alias("shard")
-    shards = sortable.select(shard, "owner", "spelling", "start", "lead", "bytes")
-    found = map_groups(shards, ["shard", "spelling"], partial(_search_shard, search), f"{_PLACE}, end int")
-    periodic = _with_width(outlines.where("copies > 1"), search).selectExpr(
-        "owner", "spelling", "start", "start + copies * n_windows + width - 1 AS end"
-    )
-    spans = (F.collect_set(F.when(F.col("spelling") == spelling, F.array("start", "end"))) for spelling in _SPELL)
-    return union_all([found, periodic, *twins]).groupBy("owner").agg(*spans).toDF("owner", "in_bytes", "in_codes")
+    with staged(texts.sparkSession, segments, "segments") as segments:
+        sortable, twins = _divide_crowds(segments, search)
+        shard = F.pmod("key", F.lit(sortable.count() // search.shard_segments + 1)).alias("shard")
+        shards = sortable.select(shard, "owner", "spelling", "start", "lead", "bytes")
+        found = map_groups(shards, ["shard", "spelling"], partial(_search_shard, search), f"{_PLACE}, end int")
+        spans = (F.collect_set(F.when(F.col("spelling") == spelling, F.array("start", "end"))) for spelling in _SPELL)
+        by_owner = union_all([found, periodic, *twins]).groupBy("owner").agg(*spans)
+        return materialize(by_owner.toDF("owner", "in_bytes", "in_codes"), "spans")
+
+
+def _shared_segments(texts: DataFrame, search: RepeatSearch) -> tuple[DataFrame, DataFrame]:
+    """Store each text's ``wanted`` segments, whose key another has too, and the spans of its periodic stretches."""
+    outlines = map_portions(texts, partial(_outline_segments, search), f"{_SEGMENT}, n_windows int, copies int")
+    with staged(texts.sparkSession, outlines, "anchors") as outlines:
+        shared = outlines.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+        outline = f"collect_set(struct(spelling, key, start, lead, n_windows, holders > {search.crowd} AS crowded))"
+        wanted = lookup_join(outlines, shared, ["key"]).groupBy("owner").agg(F.expr(outline).alias("wanted"))
+        periodic = _with_width(outlines.where("copies > 1"), search).selectExpr(
+            "owner", "spelling", "start", "start + copies * n_windows + width - 1 AS end"
+        )
+        return materialize(wanted, "wanted"), materialize(periodic, "periodic")
 
 
 def _with_width(segments: DataFrame, search: RepeatSearch) -> DataFrame:
