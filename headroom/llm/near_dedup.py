@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headroom.errors import InputError
 from headroom.llm.components import roots_of, with_root
 from headroom.llm.expressions import decodable_text, id_or_stand_in, text_bytes, whole_text
 from headroom.llm.grouping import deal_to_tiles, join_within
@@ -30,6 +32,9 @@ from headroom.sources.scratch import materialize
 # Weights are whole multiples of this fraction, so that their sums are exact in any order.
 WEIGHT_UNITS = 1 << 16
 
+# Bands may miss a pair just at the threshold this often, and are as long as this many samples in all allow.
+MISS_PROBABILITY, SAMPLE_BUDGET = 4e-4, 100
+
 
 @dataclass(frozen=True)
 class NearDedup:
@@ -39,19 +44,35 @@ class NearDedup:
     copies are one text. Undamped, the IDF would make the common text of a large group of near copies count for so
     little beside their few differences that the group fell apart.
 
-    With the default bands, a pair just at the threshold is a candidate with probability 0.9996.
+    Unless ``bands`` and ``band_samples`` are given, they follow the threshold: see `shape`.
     ``block_bytes`` is about the text in one block. A slice of a bucket has about ``slice_texts`` texts or
     ``slice_shingles`` shingles, whichever is less. These three do not change the result.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 20
-    band_samples: int = 5
+    bands: int | None = None
+    band_samples: int | None = None
     block_bytes: int = 4 << 20
     slice_texts: int = 512
     slice_shingles: int = 1 << 20
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise InputError("the threshold must be above 0 and at most 1")
+
+    def shape(self) -> tuple[int, int]:
+        """Return the number of bands and of samples in each, so that a pair at the threshold is rarely missed."""
+
+        def bands_for(samples: int) -> int:
+            collision = self.threshold**samples
+            return math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-collision)) if collision < 1 else 1
+
+        samples = self.band_samples or 1
+        while not self.band_samples and (samples + 1) * bands_for(samples + 1) <= SAMPLE_BUDGET:
+            samples += 1
+        return self.bands or bands_for(samples), samples
+
 
 def near_duplicate_classes(documents: DataFrame, search: NearDedup = NearDedup()) -> DataFrame:
     """Return ``doc_id``, ``class_id`` and ``kept`` for each of the ``documents(doc_id, text)``.
@@ -146,7 +167,7 @@ def _sketch_block(search: NearDedup, n_texts: int, block: pa.Table, replies: pa.
     known, counts = np.append(flatten(replies["shingles"])[0], 0), np.append(flatten(replies["counts"])[0], 1)
     order = known.argsort(kind="stable")
     known, counts = known[order], counts[order]
-    sketches = []
+    sketches, (n_bands, band_samples) = [], search.shape()
     for node, (shingles, repeats) in _block_shingles(block, search.shingle_words).items():
         places = known.searchsorted(shingles)
         holders = np.where(known.take(places, mode="clip") == shingles, counts.take(places, mode="clip"), 1)
@@ -156,8 +177,8 @@ def _sketch_block(search: NearDedup, n_texts: int, block: pa.Table, replies: pa.
         total, shared = int(weights.sum()), int(weights[is_shared].sum())
         # No similarity can exceed the part of a text's weight that occurs elsewhere.
         if shared / total >= search.threshold:
-            samples = consistent_samples(shingles, weights, search.bands * search.band_samples)
-            bands = band_keys(samples, search.bands)
+            samples = consistent_samples(shingles, weights, n_bands * band_samples)
+            bands = band_keys(samples, n_bands)
             sketches.append((node, total, shared, shingles[is_shared], weights[is_shared], bands))
     return as_columns("node total shared shingles weights bands", sketches)
 

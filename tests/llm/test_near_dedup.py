@@ -16,7 +16,7 @@ from headroom.llm.weighted_sketches import consistent_samples
 from tests.llm.support import by_id, documents_of, prose, smallest_connected, with_clashing
 
 
-def classes_by_all_pairs(texts: dict[int, str]) -> dict[int, int]:
+def classes_by_all_pairs(texts: dict[int, str], threshold: float = 0.8) -> dict[int, int]:
     def shingles(text):
         words = text.lower().split()
         return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
@@ -29,7 +29,7 @@ def classes_by_all_pairs(texts: dict[int, str]) -> dict[int, int]:
         return sum(count * rarity[shingle] for shingle, count in bag.items())
 
     def similar(left, right):
-        return not left.keys().isdisjoint(right) and weight(left & right) / weight(left | right) >= 0.8
+        return not left.keys().isdisjoint(right) and weight(left & right) / weight(left | right) >= threshold
 
     links = [(left, right) for left, right in combinations(texts, 2) if similar(bags[texts[left]], bags[texts[right]])]
     return smallest_connected(texts, links)
@@ -71,6 +71,16 @@ def test_chains_and_groups_around_the_threshold(spark, search):
     assert all(row.kept == (key == row.class_id) for key, row in rows.items())
 
 
+def test_the_bands_follow_a_lower_threshold_and_lose_no_pair(spark):
+    assert [NearDedup(threshold).shape() for threshold in (0.5, 0.8, 1)] == [(28, 2), (20, 5), (1, 100)]
+    draw, originals = random.Random(2), [prose(seed, 100) for seed in range(60)]
+    texts = [*originals, *(reworded(text, draw, draw.randint(5, 8)) for text in originals)]
+    wanted = classes_by_all_pairs(dict(enumerate(texts)), threshold=0.5)
+    assert 65 < len(set(wanted.values())) < 100
+    found = near_duplicate_classes(documents_of(spark, texts), NearDedup(threshold=0.5))
+    assert dict(found.select("doc_id", "class_id").collect()) == wanted
+
+
 def test_a_group_of_a_third_of_the_corpus_holds_together(spark):
     draw = random.Random(1)
     texts = [reworded(prose(0, 250), draw, 1) for _ in range(300)] + [prose(seed, 50) for seed in range(1, 601)]
