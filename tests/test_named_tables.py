@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from headroom import Settings
+from headroom.cli import main
 from headroom.errors import InputError
 from headroom.plans.datasets.collector import Collector
 from headroom.plans.datasets.queries import sql_folder_training_set
@@ -91,3 +92,15 @@ def test_a_new_sql_file_needs_no_other_change(analyst, lender, tmp_path):
     assert len(pd.read_parquet(tmp_path / "out/training/raw/years")) == 2
     assert len(pd.read_parquet(tmp_path / "out/training/processed/merged_data")) == 3
     assert analyst.sql("SELECT user_id FROM limit_history ANTI JOIN default_snapshot USING (user_id)").first()[0] == "c"
+
+
+def test_the_command_line_runs_sql_and_gates_a_release(analyst, lender, tmp_path, capsys):
+    def command(*words: str) -> int:
+        return main(["--config", f"{tmp_path}/settings.toml", *words], analyst)
+
+    (tmp_path / "settings.toml").write_text(f'sources = "{lender}"\noutput = "{tmp_path}/out"')
+    assert command("sql", "SELECT max(default_date) FROM default_snapshot JOIN limit_history USING (user_id)") == 0
+    assert "2025-06-01" in capsys.readouterr().out
+    assert (command("release"), command("release", "--block", "not_paid_down")) == (0, 2)
+    assert "'not_paid_down': 2" in capsys.readouterr().err
+    assert len(pd.read_parquet(tmp_path / "out/released/conversion_dataset")) == 2
