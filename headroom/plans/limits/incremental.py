@@ -2,37 +2,14 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.config import DEFAULT_POLICY
-from headroom.operators.joins import likely_matches, lookup_join
-from headroom.operators.ranking import keep_first
+from headroom.plans.limits.change_log import ChangeLog
 from headroom.plans.limits.timeline import limit_timeline, scaled_intervals
 from headroom.sources.catalog import Sources
-from headroom.sources.scratch import staged
-from headroom.sources.tables import KeyedTable, LogTable
-
-
-class ChangeLog(LogTable):
-    """The rows of ``limit_history`` delivered so far. A row that is logged twice counts once."""
-
-    def record(self, delivery: DataFrame) -> AbstractContextManager[DataFrame]:
-        """Log a delivery, and provide the part of the history that must be worked out again.
-
-        For each of its users that is every change from their earliest delivered one on, and the last change
-        before it, marked ``is_anchor``. So the long past of a pooled user is not redone with every delivery.
-        Other users' rows are turned away as the log is read, before any shuffle.
-        """
-        delivery = delivery.where("user_id IS NOT NULL AND created IS NOT NULL")
-        self.append(delivery)
-        earliest = delivery.groupBy("user_id").agg(F.expr("min(created) AS since"))
-        theirs = lookup_join(likely_matches(self.read(), delivery, ["user_id"]), earliest, ["user_id"])
-        history = theirs.selectExpr(*delivery.columns, "created < since AS is_anchor")
-        anchors = keep_first(history.where("is_anchor"), ["user_id"], "created DESC, seq DESC")
-        return staged(self.spark, history.where("NOT is_anchor").unionByName(anchors), "changes")
+from headroom.sources.tables import KeyedTable
 
 
 class IntervalStore:

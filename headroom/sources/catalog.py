@@ -33,7 +33,7 @@ class Sources:
         return self._tables[name]
 
     def beyond(self, name: str, column: str, mark: object) -> DataFrame:
-        """Return the rows of a table whose ``column`` is above a number or timestamp, skipping older row groups."""
+        """Return the rows of a table whose ``column`` is above a number or timestamp. A number skips row groups."""
         table = self[name]
         return table.where(F.col(column) > F.lit(str(mark)).cast(table.schema[column].dataType))
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headroom.plans.limits.change_log import ChangeLog
 from headroom.plans.limits.history import LIMIT_IN_FORCE, primary_changes
-from headroom.plans.limits.incremental import ChangeLog
 from headroom.plans.limits.timeline import primary_increases
 from headroom.sources.tables import KeyedTable
 from headroom.streaming.job import StreamJob

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import nullcontext
 from unittest.mock import Mock
 
 import pytest
@@ -17,7 +18,7 @@ from headroom.plans.datasets.live import live_overdrafts
 from headroom.plans.datasets.queries import conversion_dataset, user_lookup
 from headroom.plans.defaults.queries import first_dpd_90
 from headroom.plans.defaults.snapshot import build_snapshot, find_defaults
-from headroom.plans.limits import incremental
+from headroom.plans.limits import change_log
 from headroom.plans.limits.queries import limit_intervals
 from headroom.plans.positions.daily import PositionTable, all_positions, positions_of_day, positions_on
 from tests.support import assert_same_table, expected, plan_of, settings_of
@@ -124,10 +125,14 @@ def test_a_lookup_narrows_each_log_in_its_scan(spark, odd_dir, monkeypatch):
 
 
 def test_a_delivery_thins_the_change_log_before_it_is_shuffled(large, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "staged", lambda spark, rows, label: rows)
-    affected = incremental.ChangeLog(large, str(tmp_path)).record(Sources(large, odd_dir)["limit_history"])
-    assert "SortMergeJoin Inner, Sort, Exchange, BroadcastHashJoin LeftSemi" in steps_of(affected)
-    assert "Exchange, Filter, Scan" not in steps_of(affected)
+    log, changes = change_log.ChangeLog(large, str(tmp_path)), Sources(large, odd_dir)["limit_history"]
+    monkeypatch.setattr(change_log, "staged", lambda spark, rows, label: nullcontext(rows))
+    for _ in range(2):
+        with log.record(changes) as affected:
+            steps = steps_of(affected)
+    assert "SortMergeJoin Inner, Sort, Exchange, BroadcastHashJoin LeftSemi" in steps
+    assert "SortMergeJoin LeftSemi, Sort, Exchange, BroadcastHashJoin LeftSemi" in steps
+    assert "Exchange, Filter, Scan" not in steps
 
 
 def test_restated_snapshots_are_thinned_before_they_are_shuffled(spark, odd_dir):
