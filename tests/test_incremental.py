@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from headroom.errors import InputError
 from headroom.plans.limits.incremental import IntervalStore
 from headroom.plans.positions.daily import PositionTable
 from headroom.plans.positions.queries import portfolio_exposure
-from headroom.sources.deliveries import read_landing
+from headroom.sources.deliveries import read_landing, replay_as_stream
 from headroom.sources.schemas import SCHEMAS
 from headroom.streaming.contacts import ContactEpisodes
 from headroom.streaming.limits import CurrentLimits, LimitIncreases
@@ -90,7 +91,7 @@ def test_a_backfill_takes_several_batches_and_only_once(spark, odd_dir, tmp_path
     [("{}.parquet", (1, 2)), ("{}.parquet", (1, 3)), ("{}.parquet", (3, 4)), ("load={}/rows.parquet", (6, 7))],
     ids=["one file and a second", "from one file to three", "many files", "partition folders"],
 )
-def test_a_resumed_backfill_takes_in_new_files_and_copies_none(spark, tmp_path, layout, sizes):
+def test_a_resumed_backfill_takes_in_new_files_and_copies_none_of_them(spark, tmp_path, layout, sizes):
     for known, size in zip((0, *sizes), sizes):
         for seq in range(known, size):
             file = tmp_path / "limit_history.parquet" / layout.format(seq)
@@ -98,7 +99,31 @@ def test_a_resumed_backfill_takes_in_new_files_and_copies_none(spark, tmp_path,
         limits = stream_current_limits(spark, str(tmp_path), folder=f"{tmp_path}/job")
         wanted = [("all", 7), *((f"user {seq}", seq) for seq in range(size))]
         assert rows_of(limits.select("user_id", "limit_cents")) == wanted
-    assert [kept.name for kept in (tmp_path / "job" / "replay").iterdir()] == ["files"]
+    replay, started_small = tmp_path / "job" / "replay", sizes[0] == 1
+    assert {kept.name for kept in replay.iterdir()} == ({"files", "pieces"} if started_small else {"files"})
+    copied = [seq for piece in replay.glob("pieces/data/*/*.parquet") for seq in pq.read_table(piece)["seq"].to_pylist()]
+    assert sorted(copied) == ([-1, 0] if started_small else [])
+
+
+@pytest.mark.parametrize("first_files", [["only é 100%.parquet"], ["load=1/a.parquet", "load=2/a.parquet"]])
+def test_a_folder_of_few_files_streams_in_several_batches_with_every_row_once(spark, tmp_path, first_files):
+    def deliver(file, seqs):
+        write_changes(tmp_path / "limit_history.parquet" / file, *(change(seq, "a", "2022-01-01", 1) for seq in seqs))
+
+    def batches_of_a_run():
+        batches = []
+        stream = replay_as_stream(Sources(spark, str(tmp_path)), "limit_history", f"{tmp_path}/replay").rows
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append([row.seq for row in batch.collect()]))
+        writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+        return batches
+
+    for place, file in enumerate(first_files):
+        deliver(file, range(place, 12, len(first_files)))
+    batches = batches_of_a_run()
+    assert len(batches) >= 3 and all(batches) and sorted(chain(*batches)) == list(range(12))
+    deliver(first_files[0].replace(".parquet", " again.parquet"), [12, 13])
+    assert batches_of_a_run() == [[12, 13]]
+    assert batches_of_a_run() == []
 
 
 @pytest.mark.parametrize("file", ["limit_history.parquet", "limit_history.parquet/only.parquet"])
