@@ -1,15 +1,17 @@
-"""Near-duplicate embeddings by random hyperplanes (Charikar, 2002), exact cosines and connected components.
+"""Near-duplicate embeddings by random hyperplanes, exact cosines and connected components.
+
+1. Each vector is signed where it is read, by `headroom.llm.hyperplanes`, and equal vectors shrink to one.
+2. Only the signatures, 32 bytes whatever the dimension, go to their bucket in each table. A bucket is screened in tiles
+   of bounded size for close signatures, and a pair counts only in the first table in which it meets.
+3. The vectors that have a candidate in a tile are fetched into it, and their cosines are computed.
 
-Equal vectors shrink to one. Each table puts a vector in the bucket named by the sides of some hyperplanes on which it
-lies. Buckets are compared in tiles of bounded size, and a pair counts only in the first table in which it meets.
 A tile returns link counts and just enough links to connect its vectors, never its pairs.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,15 @@ from headroom.errors import InputError
 from headroom.llm.components import local_roots, roots_of, with_root
 from headroom.llm.expressions import id_or_stand_in
 from headroom.llm.grouping import deal_to_tiles
-from headroom.llm.tasks import Columns, as_lists, flatten, map_groups, with_computed
-from headroom.operators.joins import lookup_join
-from headroom.sources.scratch import materialize
+from headroom.llm.hyperplanes import WORDS, HashTables, scaled, signatures
+from headroom.llm.tasks import Columns, flatten, map_groups, with_computed
+from headroom.operators.joins import likely_matches, lookup_join, union_all
+from headroom.operators.ranking import keep_first
+from headroom.sources.scratch import materialize, staged
+
+_SIGNATURE = [f"word_{place}" for place in range(WORDS)]
+_DIGEST = ["digest_0", "digest_1"]
+_TILE = ["bucket", "table", "low", "high"]
 
 # The links by comparing all pairs in DuckDB SQL, for checking the job on a second engine. Ids must be unique.
 COSINE_COMPONENTS_SQL = """
@@ -50,7 +58,8 @@ class CosineSearch:
 
     There are as many tables as it takes to miss a pair just at the threshold with ``miss_probability``. Each has
     ``min_bits`` hyperplanes, or more, so that the largest label would spread to about ``bucket_vectors`` per bucket.
-    A bucket is cut into slices of about ``slice_vectors``, which does not change the result.
+    A bucket is cut into slices of about ``slice_vectors``, and ``wave_tables`` tables are screened at a time. These two
+    do not change the result.
     """
 
     threshold: float = 0.93
@@ -59,16 +68,22 @@ class CosineSearch:
     bucket_vectors: int = 128
     slice_vectors: int = 512
     seed: int = 0
+    wave_tables: int = 24
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1):
             raise InputError("the threshold and the miss probability must lie strictly between 0 and 1")
 
+    def tables(self, n_vectors: int) -> HashTables:
+        """Return the hash tables for so many vectors of one label."""
+        return HashTables.for_cosine(self.threshold, self.miss_probability, self._bits(n_vectors), self.seed)
+
     def shape(self, n_vectors: int) -> tuple[int, int]:
-        """Return the number of tables, and of hyperplanes in each, for so many vectors of one label."""
-        bits = max(self.min_bits, (n_vectors // self.bucket_vectors).bit_length())
-        same_bucket = (1 - math.acos(self.threshold) / math.pi) ** bits
-        return math.ceil(math.log(self.miss_probability) / math.log1p(-same_bucket)), bits
+        """Return the number of `tables`, and of hyperplanes in each."""
+        return len(self.tables(n_vectors).masks), self._bits(n_vectors)
+
+    def _bits(self, n_vectors: int) -> int:
+        return max(self.min_bits, (n_vectors // self.bucket_vectors).bit_length())
 
 
 def embedding_components(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -77,88 +92,103 @@ def embedding_components(embeddings: DataFrame, search: CosineSearch = CosineSea
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id that links
     reach) and ``kept`` (whether that is its own). Cosines are in double precision, and one equal to the threshold
     links. A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or non-finite
-    component. Vectors of different lengths never link. Rows that share an id are one vector, the greatest. A row
-    without an id is named by its content, with a number of at least 2^62. Other columns are ignored, and an empty
-    table gives an empty result.
+    component. Vectors of different lengths never link. Rows that share an id are one vector, the usable one of the
+    greatest hash. A row without an id is named by its content, with a number of at least 2^62. Other columns are
+    ignored, and an empty table gives an empty result. The table is read twice.
     """
-    usable = F.expr(
-        "label IS NOT NULL AND exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
-    )
-    point = F.when(usable, F.struct("label", "embedding")).alias("point")
-    named = embeddings.select(id_or_stand_in("vec_id", "label", "embedding").alias("member"), "vec_id", point)
-    members = named.groupBy("member").agg(F.max("vec_id").alias("vec_id"), F.max("point").alias("point"))
-    members = materialize(members.withColumn("digest", F.md5(F.to_json("point"))), "members")
-    points = members.where("point IS NOT NULL").groupBy("digest").agg(
-        F.min("member").alias("node"), F.count("*").alias("copies"), F.any_value("point").alias("point")
+    vectors = embeddings.select(
+        id_or_stand_in("vec_id", "label", "embedding").alias("node"),
+        *(F.xxhash64(F.lit(name), "label", "embedding").alias(name) for name in _DIGEST),
+        *("vec_id", "label", "embedding"),
     )
-    points = materialize(points.select("digest", "node", "copies", "point.*"), "points")
+    members = materialize(_signed(vectors, search.seed), "members")
+    points = members.where("usable").groupBy(*_DIGEST, "space", *_SIGNATURE)
+    points = materialize(points.agg(F.min("node").alias("node"), F.count("*").alias("copies")), "points")
 
-    found = materialize(_search(points, search), "links")
+    found = _search(points, vectors, search)
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    roots = roots_of(found.select("node", "other"))
-    linked = with_root(points.select("digest", "node", "copies").join(degrees, "node", "left"), roots)
-    return lookup_join(members.drop("point"), linked, ["digest"], "left").selectExpr(
+    linked = points.select(*_DIGEST, "node", "copies").join(degrees, "node", "left").where("copies > 1 OR n_links > 0")
+    linked = with_root(linked, roots_of(found.select("node", "other"))).drop("node")
+    return lookup_join(members, linked, _DIGEST, "left").selectExpr(
         "vec_id",
         "coalesce(copies - 1, 0) + coalesce(n_links, 0) AS n_links",
-        "coalesce(root, member) AS component_id",
-        "coalesce(root, member) = member AS kept",
+        "coalesce(root, node) AS component_id",
+        "coalesce(root, node) = node AS kept",
     )
 
 
-def _search(points: DataFrame, search: CosineSearch) -> DataFrame:
-    """Return, per tile and linked ``node``, its ``n_links`` there and the ``other`` that stands for its component."""
-    largest = points.groupBy("label").count().selectExpr("coalesce(max(count), 0)").first()[0]
-    sign = partial(_sign_codes, search.seed, *search.shape(largest))
-    coded = materialize(with_computed(points.drop("digest"), ["embedding"], sign, "codes array<long>"), "codes")
+def _signed(vectors: DataFrame, seed: int) -> DataFrame:
+    """Replace each id's vector by its signature, and its label and length by the ``space`` in which it is compared."""
+
+    def sign(column: pa.ListArray) -> Columns:
+        return dict(zip(_SIGNATURE, signatures(seed, column).T))
 
-    placed = coded.select("node", "label", F.size("embedding").alias("length"), F.posexplode("codes"))
-    placed = placed.selectExpr("node", "pos AS table", "length", "xxhash64(label, length, pos, col) AS bucket")
-    sizes = placed.groupBy("bucket").count().where("count > 1")
-    slices = sizes.selectExpr("bucket", f"ceil(count / {search.slice_vectors}) AS open_slices")
-    members = lookup_join(placed, slices, ["bucket"]).selectExpr("*", "false AS settled", "0L AS settled_slices")
-    tiles = deal_to_tiles(members).join(coded, "node")
-    keys = ["bucket", "table", "length", "low", "high"]
-    return map_groups(tiles, keys, partial(_link_tile, search.threshold), "node long, n_links long, other long")
+    placed = vectors.withColumn("space", F.xxhash64("label", F.size("embedding")))
+    signed = with_computed(placed, ["embedding"], sign, ", ".join(f"{word} long" for word in _SIGNATURE))
+    signed = signed.withColumn("usable", F.col("label").isNotNull() & F.col(_SIGNATURE[0]).isNotNull())
+    preferred = ", ".join(f"{name} DESC" for name in ("usable", *_DIGEST))
+    return keep_first(signed.drop("label", "embedding"), ["node"], preferred)
 
 
-@lru_cache(maxsize=4)
-def _hyperplanes(seed: int, count: int, length: int) -> np.ndarray:
-    return np.random.default_rng([seed, length]).standard_normal((length, count))
+def _search(points: DataFrame, vectors: DataFrame, search: CosineSearch) -> DataFrame:
+    """Store, per tile and linked ``node``, its ``n_links`` there and the ``other`` that stands for its component."""
+    tables = search.tables(points.groupBy("space").count().selectExpr("coalesce(max(count), 0)").first()[0])
+    numbers = range(len(tables.masks))
+    waves = (numbers[first : first + search.wave_tables] for first in numbers[:: search.wave_tables])
+    candidates = union_all(materialize(_screen(points, tables, wave, search), "candidates") for wave in waves)
 
+    wanted = points.join(candidates.select("node").distinct(), "node", "left_semi")
+    fetched = lookup_join(likely_matches(vectors, candidates, ["node"]), wanted, ["node", *_DIGEST])
+    fetched = keep_first(fetched.select("node", *_SIGNATURE, "copies", "label", "embedding"), ["node"], "copies")
+    with staged(points.sparkSession, fetched, "vectors") as stored:
+        tiles = lookup_join(candidates, stored.withColumn("length", F.size("embedding")), ["node"])
+        link = partial(_link_tile, tables, search.threshold)
+        return materialize(map_groups(tiles, [*_TILE, "length"], link, "node long, n_links long, other long"), "links")
 
-def _sign_codes(seed: int, tables: int, bits: int, vectors: pa.ListArray) -> Columns:
-    lengths = vectors.value_lengths().to_numpy()
-    codes = np.zeros((len(vectors), tables), np.int64)
-    for length in np.unique(lengths).tolist():
-        matrix = _scaled(vectors.filter(lengths == length).flatten().to_numpy().reshape(-1, length))
-        sides = matrix @ _hyperplanes(seed, tables * bits, length) >= 0
-        codes[lengths == length] = sides.reshape(-1, tables, bits) @ (1 << np.arange(bits))
-    return {"codes": as_lists(codes.ravel(), np.full(len(vectors), tables))}
 
+def _screen(points: DataFrame, tables: HashTables, wave: range, search: CosineSearch) -> DataFrame:
+    """Return each ``node`` once for every tile of some tables in which it has a candidate."""
 
-def _scaled(matrix: np.ndarray) -> np.ndarray:
-    """Bring each row near 1 by a power of two, which is exact, so that no square overflows or vanishes."""
-    matrix = matrix.astype(float)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    def bucket(table: int) -> str:
+        bits = ", ".join(f"{word} & {mask}L" for word, mask in zip(_SIGNATURE, tables.masks[table].tolist()))
+        return f"named_struct('table', {table}, 'bucket', xxhash64(space, {table}, {bits}))"
 
+    placed = points.selectExpr("node", *_SIGNATURE, f"inline(array({', '.join(map(bucket, wave))}))")
+    crowded = placed.groupBy("bucket").count().where(f"count > {search.slice_vectors}")
+    slices = {
+        "open_slices": F.ceil(F.coalesce("count", F.lit(1)) / search.slice_vectors),
+        "settled": F.lit(False),
+        "settled_slices": F.lit(0),
+    }
+    members = lookup_join(placed, crowded, ["bucket"], "left").withColumns(slices).drop("count")
+    schema = "bucket long, table int, low long, high long, in_low boolean, node long"
+    return map_groups(deal_to_tiles(members), _TILE, partial(_screen_tile, tables), schema)
 
-def _link_tile(threshold: float, tile: pa.Table) -> Columns:
-    vectors = _scaled(flatten(tile["embedding"])[0].reshape(len(tile), -1))
-    norms, in_low = np.linalg.norm(vectors, axis=1), tile["in_low"].to_numpy()
+
+def _candidate_pairs(tables: HashTables, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    words, in_low = np.column_stack([tile[word].to_numpy() for word in _SIGNATURE]), tile["in_low"].to_numpy()
     is_diagonal = tile["low"][0] == tile["high"][0]
     lows, highs = np.flatnonzero(in_low), np.flatnonzero(in_low if is_diagonal else ~in_low)
-    close = vectors[lows] @ vectors[highs].T / np.outer(norms[lows], norms[highs]) >= threshold
-    rows, columns = np.nonzero(np.triu(close, 1) if is_diagonal else close)
-    left, right = lows[rows], highs[columns]
-
-    labels = tile["label"].to_numpy()
-    counted = labels[left] == labels[right]
-    for earlier in flatten(tile["codes"])[0].reshape(len(tile), -1).T[: tile["table"][0].as_py()]:
-        left, right = left[counted], right[counted]
-        counted = earlier[left] != earlier[right]
-    ends, partners = np.append(left[counted], right[counted]), np.append(right[counted], left[counted])
-
-    n_links = np.bincount(ends, tile["copies"].to_numpy()[partners], len(tile)).astype(np.int64)
+    rows, columns = tables.candidates(tile["table"][0].as_py(), words[lows], words[highs])
+    once = rows < columns if is_diagonal else slice(None)
+    return lows[rows[once]], highs[columns[once]]
+
+
+def _screen_tile(tables: HashTables, tile: pa.Table) -> Columns:
+    has_candidate = np.bincount(np.concatenate(_candidate_pairs(tables, tile)), minlength=len(tile)) > 0
+    return {name: tile[name].to_numpy()[has_candidate] for name in (*_TILE, "in_low", "node")}
+
+
+def _link_tile(tables: HashTables, threshold: float, tile: pa.Table) -> Columns:
+    left, right = _candidate_pairs(tables, tile)
+    vectors, labels = scaled(flatten(tile["embedding"])[0].reshape(len(tile), -1)), tile["label"].to_numpy()
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = (vectors @ vectors.T)[left, right] / (norms[left] * norms[right])
+    close = (cosines >= threshold) & (labels[left] == labels[right])
+    left, right = left[close], right[close]
+
+    partners = tile["copies"].to_numpy()[np.append(right, left)]
+    n_links = np.bincount(np.append(left, right), partners, len(tile)).astype(np.int64)
     nodes, linked = tile["node"].to_numpy(), n_links > 0
-    others = nodes[local_roots(len(tile), left[counted], right[counted])]
+    others = nodes[local_roots(len(tile), left, right)]
     return {"node": nodes[linked], "n_links": n_links[linked], "other": others[linked]}

@@ -6,10 +6,14 @@ import math
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from headroom.llm import embedding_dedup
 from headroom.llm.embedding_dedup import COSINE_COMPONENTS_SQL, CosineSearch, embedding_components
+from headroom.llm.hyperplanes import HashTables, signatures
 from headroom.llm.queries import embedding_duplicates, read_table
+from headroom.sources.scratch import staged
 from tests.llm.support import by_id, with_clashing
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -61,3 +65,29 @@ def test_a_cosine_equal_to_the_threshold_links(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [4.0, 3.0], 0), (3, [4.0, -3.0001], 0)]
     found = embedding_components(spark.createDataFrame(rows, SCHEMA), CosineSearch(threshold=0.8))
     assert dict(found.select("vec_id", "component_id").collect()) == {1: 1, 2: 1, 3: 3}
+
+
+@pytest.mark.parametrize("bits", [6, 20])
+def test_a_pair_at_the_threshold_is_a_candidate_once_and_as_often_as_promised(bits):
+    axes = np.linalg.qr(np.random.default_rng(1).normal(size=(1500, 64, 2)))[0]
+    left, right = (signatures(0, pa.array(list(axes @ mix))) for mix in ([1, 0], [0.93, math.sqrt(1 - 0.93**2)]))
+    tables, meetings = HashTables.for_cosine(0.93, 0.05, bits, seed=0), np.zeros(len(axes))
+    for table, mask in enumerate(tables.masks):
+        for pair in np.flatnonzero(~((left ^ right) & mask).any(axis=1)):
+            meetings[pair] += len(tables.candidates(table, left[[pair]], right[[pair]])[0])
+    assert meetings.max() == 1 and 0.93 < meetings.mean() < 0.99
+
+
+def test_waves_lose_no_link_and_fetch_only_vectors_with_a_close_signature(spark, monkeypatch):
+    def watched(session, rows, label):
+        fetched.extend(row.node for row in rows.collect())
+        return staged(session, rows, label)
+
+    draw, fetched = np.random.default_rng(2), []
+    vectors = draw.normal(size=(400, 64))
+    vectors[10:20] = vectors[:10] + 0.3 * draw.normal(size=(10, 64))
+    table = spark.createDataFrame([(key, vector, 0) for key, vector in enumerate(vectors.tolist())], SCHEMA)
+    monkeypatch.setattr(embedding_dedup, "staged", watched)
+    found = embedding_components(table, CosineSearch(miss_probability=0.001, wave_tables=5))
+    assert sorted(map(tuple, found.collect())) == by_all_pairs(table)
+    assert sorted(fetched) == list(range(20))
