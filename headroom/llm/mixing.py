@@ -2,7 +2,8 @@
 
 Documents that agree in all dimensions form a cell. Iterative proportional fitting (Deming and Stephan, 1940) scales
 the cells' sampling rates to one dimension's targets after another until all are met. A rate is a probability here, so
-it counts as at most 1.
+it counts as at most 1. A cell at that cap gains nothing by scaling, so each factor is chosen for the other cells alone
+to close the gap.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from headroom.errors import InputError
 from headroom.llm.expressions import stable_draw, whole_text
+from headroom.llm.topics import Clustering, fit_topics, with_topic
 from headroom.operators.frames import unused_name
 from headroom.operators.joins import lookup_join
 from headroom.sources.scratch import materialize
@@ -28,17 +29,12 @@ from headroom.sources.scratch import materialize
 # Relative weights by value, or an exponent that makes each value's weight its tokens to that power.
 Target = Mapping[str | None, float] | float
 
-# Word stems that mark a topic, for corpora that come without one. The first topic that matches wins.
-TOPIC_KEYWORDS = {
-    "legal": ("licens", "copyright", "rights reserved"),
-    "computing": ("password", "secret", "token", "http"),
-    "contact": ("@", "phone"),
-}
-OTHER_TOPIC = "general"
-
 # Keeps rates finite when the targets contradict each other.
 MAX_RATE = 1e9
 
+# Capped cells can change a step by at most this factor, since the step may bring them back under the cap.
+MAX_STRETCH = 2
+
 
 @dataclass(frozen=True)
 class Raking:
@@ -60,20 +56,18 @@ def given_descriptions(documents: DataFrame) -> set[str]:
     return {column.name for column in documents.schema if isinstance(column.dataType, kinds.get(column.name, ()))}
 
 
-def with_tokens_and_topic(documents: DataFrame, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> DataFrame:
-    """Add what `mix` needs and a raw corpus lacks: its words as ``n_tokens``, and a ``topic`` found by keywords.
+def with_tokens_and_topic(documents: DataFrame, clustering: Clustering = Clustering()) -> DataFrame:
+    """Add what `mix` needs and a raw corpus lacks: its words as ``n_tokens``, and a ``topic`` learned from all texts.
 
-    The `given_descriptions` stay as they are; a column of another type is replaced. Texts of any length count whole.
+    The `given_descriptions` stay as they are; a column of another type is replaced. Texts of any length count whole,
+    and one without words has no topic.
     """
     given = given_descriptions(documents)
+    if "topic" not in given:
+        documents = with_topic(documents, fit_topics(documents, clustering))
     if "n_tokens" not in given:
         documents = documents.withColumn("n_tokens", F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long"))
-    if "topic" in given:
-        return documents
-    matches = [
-        F.when(reduce(Column.__or__, map(F.col("topic").contains, stems)), topic) for topic, stems in keywords.items()
-    ]
-    return documents.withColumn("topic", F.lower("text")).withColumn("topic", F.coalesce(*matches, F.lit(OTHER_TOPIC)))
+    return documents
 
 
 def mix(
@@ -166,7 +160,10 @@ def _rake_in_memory(cells: DataFrame, n_axes: int, tolerance: float, max_sweeps:
         miss = 0.0
         for axis, group in enumerate(groups):
             goal, reached = table[f"goal_{axis}"].to_numpy(), np.bincount(group, tokens * np.minimum(rate, 1))[group]
-            rate = np.minimum(rate * np.divide(goal, reached, out=np.ones_like(goal), where=reached > 0), MAX_RATE)
+            free = np.bincount(group, tokens * rate * (rate < 1))[group]
+            even = np.divide(goal, reached, out=np.ones_like(goal), where=reached > 0)
+            closing = np.divide(free + goal - reached, free, out=even.copy(), where=free > 0)
+            rate = np.minimum(rate * np.clip(closing, even / MAX_STRETCH, even * MAX_STRETCH), MAX_RATE)
             miss = np.abs(goal - reached).max(initial=miss)
         if miss <= tolerance:
             break
@@ -179,12 +176,17 @@ def _rake_by_shuffles(cells: DataFrame, n_axes: int, tolerance: float, max_sweep
         cells = cells.withColumn("miss", F.lit(0.0))
         for axis in range(n_axes):
             placed = _along(cells, axis)
-            reached = placed.groupBy("at").agg(F.expr("sum(tokens * least(rate, 1)) AS reached"))
+            sums = placed.groupBy("at").agg(
+                F.expr("sum(tokens * least(rate, 1)) AS reached"), F.expr("sum(IF(rate < 1, tokens * rate, 0)) AS free")
+            )
+            even = f"IF(reached > 0, goal_{axis} / reached, 1)"
+            closing = f"IF(free > 0, (free + goal_{axis} - reached) / free, {even})"
+            factor = f"least(greatest({closing}, {even} / {MAX_STRETCH}), {even} * {MAX_STRETCH})"
             scaled = {
-                "rate": F.expr(f"least(rate * IF(reached > 0, goal_{axis} / reached, 1), {MAX_RATE})"),
+                "rate": F.expr(f"least(rate * {factor}, {MAX_RATE})"),
                 "miss": F.expr(f"greatest(miss, abs(goal_{axis} - reached))"),
             }
-            cells = materialize(lookup_join(placed, reached, ["at"]).withColumns(scaled).drop("at", "reached"), "rates")
+            cells = materialize(lookup_join(placed, sums, ["at"]).withColumns(scaled).drop(*sums.columns), "rates")
         miss = cells.selectExpr("coalesce(max(miss), 0)").first()[0]
         if miss <= tolerance:
             break

@@ -72,9 +72,9 @@ def test_odd_rows(spark):
     table = with_clashing(documents_of(spark, texts, [0, 1, 2, 3, 4, 5, 5, None]), "rate", "cell", "selected")
     table = table.withColumns({"topic": F.array(F.lit("clash")), "n_tokens": F.lit("clash")})
     rows = mix(with_tokens_and_topic(table), {"lang": 0.5, "topic": 1.0}, 0.5).orderBy("doc_id").collect()
-    assert [(row.n_tokens, row.topic) for row in rows[1:6]] == [
-        (0, "general"), (0, "general"), (3, "legal"), (5, "contact"), (100_000, "general"),
-    ]
+    assert [row.n_tokens for row in rows[1:6]] == [0, 0, 3, 5, 100_000]
+    assert [row.topic for row in (*rows[1:3], *rows[-2:])] == [None, None, "topic 1", "topic 1"]
+    assert {row.topic for row in (rows[0], *rows[3:6])} == {f"topic {number}" for number in range(2, 6)}
     assert [row.probability for row in rows] == pytest.approx([0.5] * len(texts))
     assert rows[-1] == rows[-2] and {(row.rate, row.cell) for row in rows} == {("clash", "clash")}
     assert mix(with_tokens_and_topic(table.limit(0)), TARGETS, 0.5).count() == 0
@@ -89,7 +89,7 @@ def test_the_sample_corpus_becomes_less_english(spark, sample_dir):
 
 def test_given_topics_and_token_counts_are_kept(spark):
     documents = documents_of(spark, ["secret words"])
-    for given, wanted in (({"topic": "medicine"}, ("medicine", 2)), ({"n_tokens": 77}, ("computing", 77))):
+    for given, wanted in (({"topic": "medicine"}, ("medicine", 2)), ({"n_tokens": 77}, ("topic 1", 77))):
         described = with_tokens_and_topic(documents.withColumns({name: F.lit(it) for name, it in given.items()}))
         assert described.select("topic", "n_tokens").first() == wanted
 
