@@ -101,8 +101,8 @@ def test_a_resumed_backfill_takes_in_new_files_and_copies_none_of_them(spark, tm
         assert rows_of(limits.select("user_id", "limit_cents")) == wanted
     replay, started_small = tmp_path / "job" / "replay", sizes[0] == 1
     assert {kept.name for kept in replay.iterdir()} == ({"files", "pieces"} if started_small else {"files"})
-    copied = [seq for piece in replay.glob("pieces/data/*/*.parquet") for seq in pq.read_table(piece)["seq"].to_pylist()]
-    assert sorted(copied) == ([-1, 0] if started_small else [])
+    copied = [pq.read_table(piece)["seq"].to_pylist() for piece in replay.glob("pieces/data/*/*.parquet")]
+    assert sorted(chain(*copied)) == ([-1, 0] if started_small else [])
 
 
 @pytest.mark.parametrize("first_files", [["only é 100%.parquet"], ["load=1/a.parquet", "load=2/a.parquet"]])
