@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from headroom.errors import InputError
 from headroom.llm.components import local_roots, roots_of, with_root
 from headroom.llm.expressions import id_or_stand_in
-from headroom.llm.grouping import deal_to_tiles
+from headroom.llm.grouping import deal_to_tiles, with_notes
 from headroom.llm.hyperplanes import WORDS, HashTables, scaled, signatures
 from headroom.llm.tasks import Columns, flatten, map_groups, with_computed
 from headroom.operators.joins import likely_matches, lookup_join, union_all
@@ -160,7 +160,7 @@ def _screen(points: DataFrame, tables: HashTables, wave: range, search: CosineSe
         "settled": F.lit(False),
         "settled_slices": F.lit(0),
     }
-    members = lookup_join(placed, crowded, ["bucket"], "left").withColumns(slices).drop("count")
+    members = with_notes(placed, materialize(crowded, "crowded"), ["bucket"]).withColumns(slices).drop("count")
     schema = "bucket long, table int, low long, high long, in_low boolean, node long"
     return map_groups(deal_to_tiles(members), _TILE, partial(_screen_tile, tables), schema)
 
