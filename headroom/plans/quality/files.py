@@ -17,8 +17,9 @@ from headroom.sources.schemas import SCHEMAS
 def audit_files(sources: Sources, table: str) -> DataFrame:
     """Return a row for each ``file`` of a table, by its path, where other jobs would stop at the first bad one.
 
-    ``schema_fault`` names its missing and mistyped columns. A file without any is read, and gets its ``row_count`` and
-    its ``empty_columns``: those that are there but null in every row, which passes any check of the schema.
+    ``schema_fault`` names its missing and mistyped columns, or says that its footer cannot be read. A file without a
+    fault is read, and gets its ``row_count`` and its ``empty_columns``: those that are there but null in every row,
+    which passes any check of the schema.
     """
     declared = StructType.fromDDL(SCHEMAS[table])
     rows = sources.spark.read.schema(declared).parquet(sources.path(table))

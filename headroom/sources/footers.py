@@ -15,6 +15,7 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -27,6 +28,8 @@ from headroom.sources.schemas import SCHEMAS, schema_problems
 FILES_PER_TASK = 200
 MOST_FAULTS_NAMED = 10
 
+UNREADABLE = "the Parquet footer cannot be read"
+
 # Hadoop's names for the stores that PyArrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -34,7 +37,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def check_files(spark: SparkSession, table: str, files: Sequence[str]) -> None:
     """Raise `SchemaError` if any of the Parquet files, given as URIs, lacks a column of the table or mistypes it.
 
-    The error names the columns, and a file for each kind of fault.
+    The error names the columns, and a file for each kind of fault. A file that was cut off or is not Parquet is a fault
+    too, even if the session is set to skip corrupt files.
     """
     faulty = defaultdict(list)
     for file, fault in sorted(file_faults(spark, table, files).items()):
@@ -52,7 +56,12 @@ def file_faults(spark: SparkSession, table: str, files: Sequence[str]) -> dict[s
     declared, groups = StructType.fromDDL(SCHEMAS[table]), layouts(spark, files)
 
     def fault_of(alike: list[str]) -> str:
-        found = spark.read.parquet(literal_path(alike[0])).schema
+        try:
+            found = spark.read.option("ignoreCorruptFiles", False).parquet(literal_path(alike[0])).schema
+        except Py4JJavaError as error:
+            if "CANNOT_READ_FILE_FOOTER" not in str(error):
+                raise
+            return UNREADABLE
         return "; ".join(schema_problems(found, [it for it in declared if f"/{it.name}=" not in alike[0]]))
 
     faults = in_parallel(spark, fault_of, groups)

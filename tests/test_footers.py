@@ -97,6 +97,28 @@ def test_the_audit_describes_every_file_instead_of_stopping(spark, tmp_path):
     ]
 
 
+@pytest.fixture(params=[False, True], ids=["strict session", "session that skips corrupt files"])
+def session(spark, request):
+    spark.conf.set("spark.sql.files.ignoreCorruptFiles", request.param)
+    yield spark
+    spark.conf.unset("spark.sql.files.ignoreCorruptFiles")
+
+
+def test_files_that_are_cut_off_or_not_parquet_stop_a_job_and_show_in_the_audit(session, tmp_path):
+    folder = tmp_path / "arrears.parquet"
+    write_file(folder / "a.parquet", SCHEMAS["arrears"], [("a", at("2020-01-01"), at("2020-01-02"))])
+    # Both deliveries are deliberately broken for the test.
+    (folder / "b.parquet").write_bytes((folder / "a.parquet").read_bytes()[:-20])
+    (folder / "c.parquet").write_text("user_id,start_in_arrears,end_in_arrears\n")
+    with pytest.raises(SchemaError, match=f"{footers.UNREADABLE} in .*/b.parquet and 1 more like it$"):
+        Sources(session, str(tmp_path)).require("arrears")
+    assert rows_of(source_file_audit(session, str(tmp_path), ["arrears"]).drop("table_name")) == [
+        (f"{folder}/a.parquet", None, 1, None),
+        (f"{folder}/b.parquet", footers.UNREADABLE, None, None),
+        (f"{folder}/c.parquet", footers.UNREADABLE, None, None),
+    ]
+
+
 def test_a_backfill_refuses_a_bad_file_before_its_first_batch(spark, tmp_path):
     write_file(tmp_path / "limit_history.parquet/1.parquet", SCHEMAS["limit_history"])
     write_file(tmp_path / "limit_history.parquet/2.parquet", WITHOUT_AMOUNT)
