@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from headroom.errors import InputError
 from headroom.llm.components import roots_of, with_root
 from headroom.llm.expressions import decodable_text, id_or_stand_in, text_bytes, whole_text
+from headroom.llm.frequencies import FAN_OUT, Totals, count_across_blocks
 from headroom.llm.grouping import deal_to_tiles, join_within
-from headroom.llm.tasks import Columns, as_columns, as_lists, flatten, map_cogroups, map_groups, map_portions
+from headroom.llm.tasks import Columns, as_columns, map_cogroups, map_groups, map_portions
 from headroom.llm.weighted_sketches import band_keys, consistent_samples, count_shingles, shared_weight
 from headroom.operators.joins import lookup_join
 from headroom.sources.scratch import materialize
@@ -45,8 +46,9 @@ class NearDedup:
     little beside their few differences that the group fell apart.
 
     Unless ``bands`` and ``band_samples`` are given, they follow the threshold: see `shape`.
-    ``block_bytes`` is about the text in one block. A slice of a bucket has about ``slice_texts`` texts or
-    ``slice_shingles`` shingles, whichever is less. These three do not change the result.
+    ``block_bytes`` is about the text in one block, which reports its shingles in at most ``fan_out`` rows. A slice of a
+    bucket has about ``slice_texts`` texts or ``slice_shingles`` shingles, whichever is less. These four do not change
+    the result.
     """
 
     threshold: float = 0.8
@@ -56,6 +58,7 @@ class NearDedup:
     block_bytes: int = 4 << 20
     slice_texts: int = 512
     slice_shingles: int = 1 << 20
+    fan_out: int = FAN_OUT
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -123,9 +126,7 @@ def _sketch(documents: DataFrame, texts: DataFrame, search: NearDedup) -> DataFr
     dealt = (frame.withColumn("block", block) for frame in (rows, wanted))
     blocks = join_within(*dealt, "block", ["node", "digest"]).where("wanted").select("block", "node", "text")
 
-    report = partial(_report_shingles, search.shingle_words, n_blocks // 2 + 1)
-    reports = map_groups(blocks, ["block"], report, "shard long, block long, shingles array<long>, counts array<int>")
-    replies = map_groups(reports, ["shard"], _total_shingles, "block long, shingles array<long>, counts array<long>")
+    replies = count_across_blocks(blocks, n_blocks, partial(_held_shingles, search.shingle_words), search.fan_out)
     schema = "node long, total long, shared long, shingles array<long>, weights array<long>, bands array<long>"
     return map_cogroups(blocks, replies, "block", partial(_sketch_block, search, n_texts), schema)
 
@@ -135,42 +136,15 @@ def _block_shingles(block: pa.Table, width: int) -> dict[int, tuple[np.ndarray,
     return {node: count_shingles(text.as_py(), width) for node, text in texts.items()}
 
 
-def _report_shingles(width: int, n_shards: int, block: pa.Table) -> Columns:
-    """Count in how many of a block's texts each shingle is, and send each range of hashes to its shard."""
-    held = np.concatenate([shingles for shingles, _ in _block_shingles(block, width).values()])
-    shingles, counts = np.unique(held, return_counts=True)
-    shards, lengths = np.unique(((shingles >> 32) + 2**31) * n_shards >> 32, return_counts=True)
-    return {
-        "shard": shards,
-        "block": np.full(len(shards), block["block"][0].as_py()),
-        "shingles": as_lists(shingles, lengths),
-        "counts": as_lists(counts.astype(np.int32), lengths),
-    }
-
-
-def _total_shingles(reports: pa.Table) -> Columns:
-    """Tell each block the corpus-wide counts of those of its shingles that more than one text has."""
-    shingles, lengths = flatten(reports["shingles"])
-    _, numbers = np.unique(shingles, return_inverse=True)
-    totals = np.bincount(numbers, flatten(reports["counts"])[0]).astype(np.int64)[numbers]
-    shared = totals > 1
-    senders, lengths = np.unique(np.repeat(np.arange(len(reports)), lengths)[shared], return_counts=True)
-    return {
-        "block": reports["block"].to_numpy()[senders],
-        "shingles": as_lists(shingles[shared], lengths),
-        "counts": as_lists(totals[shared], lengths),
-    }
+def _held_shingles(width: int, block: pa.Table) -> np.ndarray:
+    """Return each shingle of a block once for every text that has it."""
+    return np.concatenate([shingles for shingles, _ in _block_shingles(block, width).values()])
 
 
 def _sketch_block(search: NearDedup, n_texts: int, block: pa.Table, replies: pa.Table) -> Columns:
-    # The added entry, of the default count, keeps the table from being empty.
-    known, counts = np.append(flatten(replies["shingles"])[0], 0), np.append(flatten(replies["counts"])[0], 1)
-    order = known.argsort(kind="stable")
-    known, counts = known[order], counts[order]
-    sketches, (n_bands, band_samples) = [], search.shape()
+    frequencies, sketches, (n_bands, band_samples) = Totals(replies), [], search.shape()
     for node, (shingles, repeats) in _block_shingles(block, search.shingle_words).items():
-        places = known.searchsorted(shingles)
-        holders = np.where(known.take(places, mode="clip") == shingles, counts.take(places, mode="clip"), 1)
+        holders = frequencies[shingles]
         rarity = 1 + np.log(n_texts / holders) / np.log1p(n_texts)
         weights = repeats * np.rint(WEIGHT_UNITS * rarity).astype(np.int64)
         is_shared = holders > 1

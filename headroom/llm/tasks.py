@@ -97,7 +97,8 @@ def map_groups(
     """Turn each group of rows into any number of rows. The keys are integers, and the caller bounds the groups.
 
     Unlike ``applyInArrow`` this sends many groups to Python at once, so a small group costs microseconds.
-    Given ``n_groups``, the first key numbers large groups from 0, and each of them gets a task.
+    Given ``n_groups``, the first key numbers large groups from 0, and each of them gets a task. Groups beyond that
+    number are dealt to the same tasks in turn.
     """
     spark_type, arrow_type = _prepare(rows, schema)
 
@@ -105,7 +106,7 @@ def map_groups(
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merged(_to_batch(compute(group), arrow_type) for group in _runs(batches, keys))
 
-    dealt = rows.repartitionById(n_groups, keys[0]) if n_groups else rows.repartition(*keys)
+    dealt = rows.repartitionById(n_groups, F.col(keys[0]).cast("int")) if n_groups else rows.repartition(*keys)
     return dealt.sortWithinPartitions(*keys).mapInArrow(compute_batches, spark_type)
 
 

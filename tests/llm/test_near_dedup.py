@@ -53,8 +53,12 @@ def test_samples_collide_with_the_weighted_similarity():
 
 @pytest.mark.parametrize(
     "search",
-    [NearDedup(), NearDedup(bands=12, band_samples=1, block_bytes=20_000, slice_texts=7)],
-    ids=["defaults", "crowded buckets in small tiles"],
+    [
+        NearDedup(),
+        NearDedup(bands=12, band_samples=1, block_bytes=20_000, slice_texts=7),
+        NearDedup(block_bytes=8000, fan_out=4),
+    ],
+    ids=["defaults", "crowded buckets in small tiles", "frequencies through two levels"],
 )
 def test_chains_and_groups_around_the_threshold(spark, search):
     draw = random.Random(1)
