@@ -24,10 +24,10 @@ from headroom.errors import InputError
 from headroom.llm.components import roots_of, with_root
 from headroom.llm.expressions import decodable_text, id_or_stand_in, text_bytes, whole_text
 from headroom.llm.frequencies import FAN_OUT, Totals, count_across_blocks
-from headroom.llm.grouping import deal_to_tiles, join_within
+from headroom.llm.grouping import deal_to_tiles, join_within, with_notes
 from headroom.llm.tasks import Columns, as_columns, map_cogroups, map_groups, map_portions
 from headroom.llm.weighted_sketches import band_keys, consistent_samples, count_shingles, shared_weight
-from headroom.operators.joins import lookup_join
+from headroom.operators.joins import lookup_join, matcher
 from headroom.sources.scratch import materialize
 
 # Weights are whole multiples of this fraction, so that their sums are exact in any order.
@@ -86,22 +86,35 @@ def near_duplicate_classes(documents: DataFrame, search: NearDedup = NearDedup()
     without an id is named by its text, with a number of at least 2^62. Other columns are ignored, and an empty table
     gives an empty result. A similarity equal to the threshold links, and very long texts count with all their shingles.
     """
+    return _classes(documents, search).select("doc_id", "class_id", "kept")
+
+
+def drop_near_duplicates(documents: DataFrame, search: NearDedup = NearDedup()) -> DataFrame:
+    """Keep exactly one row, with all its columns, of each of the `near_duplicate_classes`.
+
+    Most rows that stay are not shuffled, and only those that share their id are aggregated.
+    """
+    doubtful = _classes(documents, search).where("NOT kept OR n_rows > 1")
+    doubtful = materialize(doubtful.select("member", "kept"), "doubtful")
+    rows = documents.select(_identity().alias("member"), _digest().alias("digest"), F.struct("*").alias("row"))
+    single = with_notes(rows, doubtful, ["member"]).where("kept IS NULL")
+    repeated = matcher(doubtful.where("kept"), "member")(rows)
+    one_of_each = repeated.groupBy("member").agg(F.max_by("row", "digest").alias("row"))
+    return single.select("row.*").union(one_of_each.select("row.*"))
+
+
+def _classes(documents: DataFrame, search: NearDedup) -> DataFrame:
+    """Return the `near_duplicate_classes` with each document's name, ``member``, and its number of rows."""
     named = documents.select(_identity().alias("member"), "doc_id", _digest().alias("digest"), _size().alias("size"))
-    one_text = named.groupBy("member").agg(F.max(F.struct("digest", "size", "doc_id")).alias("text"))
-    members = materialize(one_text.select("member", "text.*"), "members")
+    one_text = named.groupBy("member").agg(
+        F.max(F.struct("digest", "size", "doc_id")).alias("text"), F.count("*").alias("n_rows")
+    )
+    members = materialize(one_text.select("member", "n_rows", "text.*"), "members")
     texts = materialize(members.groupBy("digest", "size").agg(F.min("member").alias("node")), "texts")
 
     roots = _connect(materialize(_sketch(documents, texts, search), "sketches"), search)
     classes = lookup_join(members, with_root(texts.select("digest", "node"), roots), ["digest"])
-    return classes.selectExpr("doc_id", "root AS class_id", "member = root AS kept")
-
-
-def drop_near_duplicates(documents: DataFrame, search: NearDedup = NearDedup()) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each of the `near_duplicate_classes`."""
-    kept = near_duplicate_classes(documents, search).where("kept").selectExpr("class_id AS member")
-    rows = documents.select(_identity().alias("member"), _digest().alias("digest"), F.struct("*").alias("row"))
-    one_row = rows.groupBy("member").agg(F.max_by("row", "digest").alias("row"))
-    return one_row.join(kept, "member", "left_semi").select("row.*")
+    return classes.selectExpr("member", "n_rows", "doc_id", "root AS class_id", "member = root AS kept")
 
 
 def _identity() -> Column:

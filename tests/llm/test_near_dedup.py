@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from hashlib import md5
 from itertools import combinations
 
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 from headroom.llm.near_dedup import NearDedup, drop_near_duplicates, near_duplicate_classes
 from headroom.llm.queries import read_table, text_duplicates
 from headroom.llm.weighted_sketches import consistent_samples
+from headroom.operators.joins import MAX_LISTED_VALUES
 from tests.llm.support import by_id, documents_of, prose, smallest_connected, with_clashing
 
 
@@ -109,6 +111,17 @@ def test_one_row_of_each_odd_group_stays(spark):
     assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, 1, 4, 6, 7, 9, 10]
 
 
+@pytest.mark.parametrize("n_ids", [20, MAX_LISTED_VALUES + 20])
+def test_of_the_rows_that_share_an_id_the_one_that_was_compared_stays(spark, n_ids):
+    versions = {key: [f"text {key} {version}" for version in "aab"] for key in range(n_ids)}
+    compared = {key: max(texts, key=lambda text: md5(text.encode()).digest()) for key, texts in versions.items()}
+    rows = [(key, text) for key, texts in versions.items() for text in texts]
+    rows += [(-1, compared.pop(0)), (-2, "alone"), (n_ids, compared[1])]
+    ids, texts = zip(*rows)
+    kept = drop_near_duplicates(documents_of(spark, texts, ids)).select("doc_id", "text")
+    assert sorted(map(tuple, kept.collect())) == sorted([*rows[-3:-1], *compared.items()])
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents_of(spark, [])).count() == 0
 
