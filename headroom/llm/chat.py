@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom.errors import InputError
@@ -13,6 +13,7 @@ from headroom.operators.joins import lookup_join, union_all
 from headroom.operators.ranking import first_rows, number_rows
 from headroom.sources.scratch import materialize
 
+ASSISTANT = "assistant"
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
@@ -34,7 +35,10 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), segment_turns: int = 512, context_turns: int = 8
+    conversations: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    segment_turns: int | None = None,
+    context_turns: int = 8,
 ) -> DataFrame:
     """Render ``conversations(conv_id, turn, role, text)`` once for each participant.
 
@@ -48,17 +52,17 @@ def rotate_perspectives(
       assistant says and its end marker, and ``n_loss_chars``, their total length;
     - ``part``, from 0, and the number of its ``first_turn``.
 
-    A dialogue of up to ``segment_turns`` turns is one part, however they are numbered. A longer one is cut into parts
-    of that many, each rendered for those who speak in it. A later part opens with masked context: the dialogue's first
-    ``context_turns`` system turns so far, and the last ``context_turns`` turns of the part before. So every turn is
-    trained on exactly once. No text is shortened, however long.
+    A dialogue is rendered whole, as part 0, however many turns it has. Only a caller who sets ``segment_turns`` gets
+    parts of that many turns, each rendered for those who speak in it. A later part opens with masked context: the
+    dialogue's first ``context_turns`` system turns so far, and the last ``context_turns`` turns of the part before.
+    Either way every turn is trained on exactly once, and no text is shortened.
 
     Tied turns are ordered by speaker and text, and a null turn comes first. Repeated rows count once. A null role
     is the speaker ``unknown``, a null text is empty, and the turns without ``conv_id`` form one dialogue. A part
     of system turns alone has one rendering, with a null perspective and no loss. Other columns are ignored, and an
     empty table gives no rows.
     """
-    if segment_turns < 1 or context_turns < 0:
+    if (segment_turns is not None and segment_turns < 1) or context_turns < 0:
         raise InputError("segment_turns must be at least 1, and context_turns must not be negative")
     turns = conversations.select(
         F.struct("conv_id").alias("dialogue"),
@@ -66,8 +70,12 @@ def rotate_perspectives(
         F.coalesce("role", F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         whole_text().alias("text"),
     )
+    if segment_turns is None:
+        placed = turns.repartition("dialogue").selectExpr("*", "0L AS part", "true AS is_own")
+    else:
+        placed = union_all(_cut(turns, segment_turns, context_turns)).repartition("dialogue", "part")
     own = "filter(turns, it -> it.is_own)"
-    views = _parts(turns, segment_turns, context_turns).selectExpr(
+    views = _parts(placed, template).selectExpr(
         "*", f"explode_outer(array_except({own}.speaker, array('{SYSTEM}'))) AS perspective"
     )
     framed = views.withColumn("frames", F.transform("turns", lambda turn: _frame(turn, template)))
@@ -79,23 +87,31 @@ def rotate_perspectives(
         F.size("frames").alias("n_turns"),
         F.expr(r"array_join(transform(frames, it -> concat(it.header, it.body, '\n')), '')").alias("text"),
         F.col("frames.trained").alias("turn_mask"),
-        _loss_spans(F.col("frames")).alias("loss_spans"),
+        _loss_spans(F.col("turns"), template).alias("loss_spans"),
     )
     return rendered.selectExpr("*", "aggregate(loss_spans, 0L, (sum, it) -> sum + it.end - it.start) AS n_loss_chars")
 
 
-def _parts(turns: DataFrame, segment_turns: int, context_turns: int) -> DataFrame:
-    """Gather the turns into ordered arrays of bounded length. Those of a short dialogue are shuffled only for that."""
-    long = materialize(turns.groupBy("dialogue").count().where(F.col("count") > segment_turns), "long-dialogues")
-    placed = [lookup_join(turns, long, ["dialogue"], "left_anti").selectExpr("*", "0L AS part", "true AS is_own")]
-    if not long.isEmpty():
-        placed += _cut(lookup_join(turns, long, ["dialogue"], "left_semi"), segment_turns, context_turns)
-    ordered = F.sort_array(F.collect_set(F.struct(*_ORDER, "is_own")))
-    return union_all(placed).groupBy("dialogue", "part").agg(ordered.alias("turns"))
+def _parts(placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Gather each part's distinct turns in order. If they already lie in one task, that takes no shuffle.
+
+    A turn has the ``header`` that the other participants see, and its ``end`` in a text of only such headers.
+    """
+    name = F.regexp_replace(template.defused(F.col("speaker")), r"\s", "_")
+    role = F.when(F.col("speaker") == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), name))
+    body = F.concat(template.defused(F.col("text")), F.lit(template.end))
+    so_far = Window.partitionBy("dialogue", "part").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        placed.distinct()
+        .withColumns({"header": _header(role, template), "body": body})
+        .withColumn("end", F.sum(F.length("header") + F.length("body") + 1).over(so_far) - 1)
+        .groupBy("dialogue", "part")
+        .agg(F.expr("sort_array(collect_list(struct(`end`, turn, speaker, header, body, is_own))) AS turns"))
+    )
 
 
 def _cut(turns: DataFrame, segment_turns: int, context_turns: int) -> list[DataFrame]:
-    """Place the turns of long dialogues in their own parts, and as context in later ones. Many tasks rank each."""
+    """Place the turns in their own parts, and as context in later ones. Many tasks rank a long dialogue."""
     ranges = turns.distinct().repartitionByRange("dialogue", *_ORDER).withColumn("range", F.spark_partition_id())
     ranges = materialize(ranges, "turns")
     ranked = number_rows(ranges, ["dialogue"], ", ".join(_ORDER), "range", "rank")
@@ -112,23 +128,27 @@ def _cut(turns: DataFrame, segment_turns: int, context_turns: int) -> list[DataF
     ]
 
 
+def _header(role: Column, template: ChatTemplate) -> Column:
+    return F.concat(F.lit(template.begin), role, F.lit("\n"))
+
+
+def _is_assistant(turn: Column) -> Column:
+    return turn["speaker"].eqNullSafe(F.col("perspective"))
+
+
 def _frame(turn: Column, template: ChatTemplate) -> Column:
     """Describe a turn from the row's perspective: its header, its body, and whether the body is trained on."""
-    is_assistant = turn["speaker"].eqNullSafe(F.col("perspective"))
-    name = F.regexp_replace(template.defused(turn["speaker"]), r"\s", "_")
-    role = F.when(is_assistant, "assistant").when(turn["speaker"] == SYSTEM, SYSTEM)
-    header = F.concat(F.lit(template.begin), role.otherwise(F.concat(F.lit("user name="), name)), F.lit("\n"))
-    body = F.concat(template.defused(turn["text"]), F.lit(template.end))
-    return F.struct(header.alias("header"), body.alias("body"), (is_assistant & turn["is_own"]).alias("trained"))
-
-
-def _loss_spans(frames: Column) -> Column:
-    def advance(state: Column, frame: Column) -> Column:
-        start = state["offset"] + F.length(frame["header"])
-        end = start + F.length(frame["body"])
-        longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(frame["trained"], longer).otherwise(state["spans"])
-        return F.struct((end + 1).alias("offset"), spans.alias("spans"))
-
-    nothing_yet = F.expr("struct(0L AS offset, CAST(array() AS array<struct<start: long, end: long>>) AS spans)")
-    return F.aggregate(frames, nothing_yet, advance, lambda state: state["spans"])
+    header = F.when(_is_assistant(turn), _header(F.lit(ASSISTANT), template)).otherwise(turn["header"])
+    trained = _is_assistant(turn) & turn["is_own"]
+    return F.struct(header.alias("header"), turn["body"].alias("body"), trained.alias("trained"))
+
+
+def _loss_spans(turns: Column, template: ChatTemplate) -> Column:
+    """Locate the assistant's own bodies. Each of its headers moves the text after it by the same distance."""
+
+    def span(turn: Column, earlier: Column) -> Column:
+        shift = F.length(_header(F.lit(ASSISTANT), template)) - F.length(turn["header"])
+        end = turn["end"] + (earlier + 1) * shift.cast("long")
+        return F.when(turn["is_own"], F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end")))
+
+    return F.array_compact(F.transform(F.filter(turns, _is_assistant), span))

@@ -9,6 +9,7 @@ import pytest
 from headroom.llm.chat import rotate_perspectives
 from headroom.llm.queries import chat_perspectives, read_table
 from tests.llm.support import by_id, with_clashing
+from tests.support import plan_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 END = "<|im_end|>"
@@ -51,6 +52,17 @@ def test_a_short_dialogue_is_whole_however_its_turns_are_numbered(spark):
     assert found == plainly_rendered(turns)
 
 
+@pytest.mark.parametrize("n_turns", [513, 2000])
+def test_a_long_dialogue_is_whole_unless_parts_are_asked_for(spark, n_turns):
+    turns = [(1, 0, "early", "Only once.")]
+    turns += [(1, turn, ("system", "al", "roberta")[turn % 3], f"turn {turn} 😀") for turn in range(1, n_turns)]
+    rendered = rotate_perspectives(spark.createDataFrame(turns, SCHEMA))
+    assert plan_of(rendered).count(") Exchange") == 1
+    found = renderings_of(rendered)
+    assert set(found) == {(1, 0, name) for name in ("early", "al", "roberta")}
+    assert found == plainly_rendered(turns, segment_turns=n_turns)
+
+
 @pytest.mark.parametrize("context_turns", [0, 3])
 def test_later_parts_repeat_system_turns_and_masked_context(spark, context_turns):
     draw, roles = random.Random(1), ["system", "al", "bo", "cy"]
