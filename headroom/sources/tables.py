@@ -156,7 +156,7 @@ class DailyTable(StoredTable):
         keep. They are already spread as they will be written, so grouping by month, day and keys takes no shuffle.
         """
         version = self._versions.latest()
-        with staged(self.spark, delivery, "delivery") as delivered:
+        with staged(self.spark, delivery, "delivery", **self._options) as delivered:
             days = self._days_of(delivered)
             rows = self.read_days(days).unionByName(delivered) if version else delivered
             self._rewrite(version, resolve(self._laid_out(rows)), days)
