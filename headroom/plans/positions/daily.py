@@ -48,6 +48,15 @@ def winning_rows(rows: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     return keep_first(rows, key, ", ".join(f"{name} DESC" for name in PRECEDENCE))
 
 
+def winning_rows_by_month(rows: DataFrame, tasks: int) -> DataFrame:
+    """Return the `winning_rows` with their ``_month``, spread and sorted by user and month for a join or for buckets.
+
+    A user's days travel together, so they compress well, while the month spreads the pooled user.
+    """
+    spread = rows.withColumn("_month", F.trunc("position_date", "MM")).repartition(tasks, "user_id", "_month")
+    return winning_rows(spread, ["user_id", "_month", "position_date"])
+
+
 def all_positions(daily_overdraft: DataFrame) -> DataFrame:
     """Return every user's position on every day that has a snapshot."""
     return winning_rows(day_rows(daily_overdraft))

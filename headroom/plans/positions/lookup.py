@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.errors import InputError
-from headroom.plans.positions.daily import PRECEDENCE, all_positions, each_month, positions_between, positions_on
+from headroom.plans.positions.daily import (
+    PRECEDENCE,
+    day_rows,
+    each_month,
+    positions_between,
+    positions_on,
+    winning_rows_by_month,
+)
 from headroom.sources.catalog import Sources
 from headroom.sources.files import data_files, summarize_files
 from headroom.sources.named import BucketedTable
 
 # A bucket takes the positions from about this many bytes of snapshots, up to the most buckets that Spark allows.
-BUCKET_BYTES, MOST_BUCKETS = 128 << 20, 100_000
+# One task sorts a bucket, for which it needs some forty times these bytes.
+BUCKET_BYTES, MOST_BUCKETS = 8 << 20, 100_000
 
 
 class PositionLookup(Protocol):
@@ -68,11 +76,13 @@ class UserPositions(BucketedTable):
         needed = min(n_bytes // BUCKET_BYTES + 1, MOST_BUCKETS)
         earlier = files.where(F.col("modified") <= note.get("newest"))
         if needed <= 2 * self.n_buckets() and summarize_files(earlier).fingerprint == note.get("files"):
-            added = _by_month(snapshots.where(F.unix_millis("_metadata.file_modification_time") > note["newest"]))
+            arrived = snapshots.where(F.unix_millis("_metadata.file_modification_time") > note["newest"])
+            added = winning_rows_by_month(day_rows(arrived), self.n_buckets())
             self.rewrite(lambda stored: self._merged(stored, added), files=fingerprint, newest=newest)
         else:
             n_buckets = max(needed, self.spark.sparkContext.defaultParallelism)
-            self.replace(_by_month(snapshots), n_buckets, files=fingerprint, newest=newest)
+            positions = winning_rows_by_month(day_rows(snapshots), n_buckets)
+            self.replace(positions, n_buckets, files=fingerprint, newest=newest)
 
     def on(self, wanted: DataFrame) -> DataFrame:
         """Return the position for each distinct ``user_id`` and ``position_date`` that has one."""
@@ -107,7 +117,3 @@ def open_lookup(sources: Sources, by_user: str | None = None) -> PositionLookup:
     table = UserPositions(sources.spark, by_user)
     table.refresh(sources)
     return table
-
-
-def _by_month(snapshots: DataFrame) -> DataFrame:
-    return all_positions(snapshots).withColumn("_month", F.trunc("position_date", "MM"))
