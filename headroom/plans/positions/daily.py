@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headroom.operators.frames import tasks_for
 from headroom.operators.joins import likely_matches, lookup_join
 from headroom.operators.ranking import keep_first
 from headroom.sources.catalog import Sources
@@ -100,12 +101,15 @@ def positions_on(daily_overdraft: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def positions_between(daily_overdraft: DataFrame, wanted: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """Return the positions in the period of each row of ``wanted``, a few per ``user_id``, with its other columns."""
-    key, months = ["user_id", "month"], wanted.selectExpr("user_id", f"{each_month(first_day, last_day)} AS month")
-    rows = day_rows(_in_wanted_partitions(daily_overdraft, wanted, first_day, last_day))
-    rows = rows.selectExpr("*", "trunc(position_date, 'MM') AS month")
-    near = lookup_join(likely_matches(rows, months, key), months, key, "left_semi").drop("month")
-    return winning_rows(near).join(wanted, "user_id").where(f"position_date BETWEEN {first_day} AND {last_day}")
+    """Return the positions in the period of each row of ``wanted``, a few per ``user_id``, with its other columns.
+
+    The snapshots that pass a Bloom filter are shuffled and sorted once, both to choose among them and for the join.
+    """
+    key, months = ["user_id", "_month"], wanted.selectExpr("*", f"{each_month(first_day, last_day)} AS _month")
+    snapshots = _in_wanted_partitions(daily_overdraft, wanted, first_day, last_day)
+    rows = day_rows(snapshots).withColumn("_month", F.trunc("position_date", "MM"))
+    near = winning_rows_by_month(likely_matches(rows, months, key), tasks_for(snapshots))
+    return near.join(months, key).where(f"position_date BETWEEN {first_day} AND {last_day}").drop("_month")
 
 
 def each_month(first_day: str, last_day: str) -> str:
