@@ -13,7 +13,7 @@ from headroom.operators.ranking import number_rows
 from headroom.plans.datasets.collector import MERGED, Collector
 from headroom.plans.defaults.snapshot import TRIGGER_DATES
 from headroom.plans.limits.timeline import instrument_limits, limit_timeline
-from headroom.plans.positions.daily import all_positions
+from headroom.plans.positions.daily import positions_in_user_order
 from headroom.session import in_parallel
 
 # A list of user ids, or rows with a ``user_id``.
@@ -53,7 +53,7 @@ class CaseFiles:
         collector, sources = self._collector, self._collector.sources
         builders = {
             "enabled_limits": lambda: instrument_limits(limit_timeline(sources), sources["bank_users"]),
-            "daily_positions": lambda: all_positions(sources["daily_overdraft"]),
+            "daily_positions": lambda: positions_in_user_order(sources["daily_overdraft"]),
             "default_snapshot": collector.current_snapshot,
             "conversion_dataset": collector.conversion_dataset,
         }

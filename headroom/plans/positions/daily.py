@@ -63,6 +63,11 @@ def all_positions(daily_overdraft: DataFrame) -> DataFrame:
     return winning_rows(day_rows(daily_overdraft))
 
 
+def positions_in_user_order(daily_overdraft: DataFrame) -> DataFrame:
+    """Return `all_positions` with a range of users and days in each task, so that a user's lie together when stored."""
+    return winning_rows(day_rows(daily_overdraft).repartitionByRange(tasks_for(daily_overdraft), *KEY))
+
+
 def load_positions(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Read the `PositionTable` at ``stored``, which saves shuffling the snapshots, or else derive them."""
     return PositionTable(spark, stored).read() if stored else all_positions(Sources(spark, data_dir)["daily_overdraft"])
