@@ -70,7 +70,9 @@ def positions_in_user_order(daily_overdraft: DataFrame) -> DataFrame:
 
 def load_positions(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Read the `PositionTable` at ``stored``, which saves shuffling the snapshots, or else derive them."""
-    return PositionTable(spark, stored).read() if stored else all_positions(Sources(spark, data_dir)["daily_overdraft"])
+    if stored:
+        return PositionTable(spark, stored).read()
+    return all_positions(Sources(spark, data_dir).in_small_splits("daily_overdraft"))
 
 
 def positions_of_day(sources: Sources, day: date, stored: str | None = None) -> DataFrame:

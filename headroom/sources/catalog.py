@@ -13,6 +13,9 @@ from headroom.sources.files import SharedPath, fingerprint
 from headroom.sources.footers import check_files
 from headroom.sources.schemas import DAY_PARTITIONS, SCHEMAS
 
+# Narrow rows take some twenty times their Parquet bytes in a sort, so Spark's splits of 128 MB would need gigabytes.
+SMALL_SPLIT_BYTES = 16 << 20
+
 
 class Sources:
     """The tables ``<folder>/<name>.parquet``, opened on first use as ``sources["<name>"]``.
@@ -32,6 +35,21 @@ class Sources:
             self._tables[name] = self._open(name)
         return self._tables[name]
 
+    def in_small_splits(self, name: str) -> DataFrame:
+        """Return a table for a job that sorts what it scans: a task reads `SMALL_SPLIT_BYTES`, or one row group."""
+        table = self[name]
+        if name in self.given:
+            return table
+        # A scan is split by the settings of the session that opened it, and the caller's are not ours to change.
+        reader = self.spark.newSession()
+        for setting, value in self.spark.conf.getAll.items() - reader.conf.getAll.items():
+            reader.conf.set(setting, value)
+        reader.conf.set("spark.sql.files.maxPartitionBytes", SMALL_SPLIT_BYTES)
+        rows = reader.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        check_files(self.spark, name, sorted(set(rows.inputFiles()) - set(table.inputFiles())))
+        # A union belongs to the session of its first part, so the rest of the job runs in the caller's.
+        return table.limit(0).union(rows.select(table.columns))
+
     def beyond(self, name: str, column: str, mark: object) -> DataFrame:
         """Return the rows of a table whose ``column`` is above a number or timestamp. A number skips row groups."""
         table = self[name]
