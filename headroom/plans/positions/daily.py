@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.operators.frames import tasks_for
+from headroom.operators.frames import split_crowded, tasks_for
 from headroom.operators.joins import likely_matches, lookup_join
 from headroom.operators.ranking import keep_first
 from headroom.sources.catalog import Sources
@@ -68,6 +68,17 @@ def positions_in_user_order(daily_overdraft: DataFrame) -> DataFrame:
     return winning_rows(day_rows(daily_overdraft).repartitionByRange(tasks_for(daily_overdraft), *KEY))
 
 
+def positions_spread_by_user(daily_overdraft: DataFrame) -> DataFrame:
+    """Return `all_positions` with each user's in one task, and as many tasks as the number of snapshots calls for.
+
+    One shuffle and sort serves both the choice among restatements and a later window over the user. A pooled user
+    would overfill a task, so its snapshots are first thinned to one a day, starting in the tasks that scan them.
+    """
+    pooled, others = split_crowded(daily_overdraft, "user_id")
+    rows = day_rows(others).unionByName(all_positions(pooled))
+    return winning_rows(rows.repartition(tasks_for(daily_overdraft), "user_id"))
+
+
 def load_positions(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Read the `PositionTable` at ``stored``, which saves shuffling the snapshots, or else derive them."""
     if stored:
@@ -75,6 +86,14 @@ def load_positions(spark: SparkSession, data_dir: str, stored: str | None = None
     return all_positions(Sources(spark, data_dir).in_small_splits("daily_overdraft"))
 
 
+def load_user_histories(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """Return the rows of `load_positions`, spread so that a window over each user runs in tasks of bounded size."""
+    if stored:
+        positions = load_positions(spark, data_dir, stored)
+        return positions.repartition(tasks_for(positions), "user_id")
+    return positions_spread_by_user(Sources(spark, data_dir).in_small_splits("daily_overdraft"))
+
+
 def positions_of_day(sources: Sources, day: date, stored: str | None = None) -> DataFrame:
     """Return one day's positions.
 

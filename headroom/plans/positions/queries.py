@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headroom.plans.limits.history import LIMIT_TABLES
 from headroom.plans.limits.timeline import booked_limits
 from headroom.plans.positions import snapshots, usage
-from headroom.plans.positions.daily import PositionTable, load_positions
+from headroom.plans.positions.daily import PositionTable, load_positions, load_user_histories
 from headroom.sources.catalog import Sources
 from headroom.sources.deliveries import split_by_arrival
 from headroom.sources.scratch import scratch_folder
@@ -38,7 +38,7 @@ def over_limit_spells(spark: SparkSession, data_dir: str, positions: str | None
 
     One row per run, with its greatest excess. A day without a position ends a run.
     """
-    return usage.spells_over_limit(load_positions(spark, data_dir, positions))
+    return usage.spells_over_limit(load_user_histories(spark, data_dir, positions))
 
 
 def rolling_utilization(spark: SparkSession, data_dir: str, positions: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def rolling_utilization(spark: SparkSession, data_dir: str, positions: str | Non
 
     A span's utilization is its summed balances over its summed limits; days without a usable position add nothing.
     """
-    return usage.trailing_utilization(load_positions(spark, data_dir, positions))
+    return usage.trailing_utilization(load_user_histories(spark, data_dir, positions))
 
 
 def daily_limit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
