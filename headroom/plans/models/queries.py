@@ -140,7 +140,8 @@ def usage_segments(
 
     One row per user who has a usable position.
     """
-    users = materialize(segments.usage_features(load_positions(spark, data_dir, positions)), "usage")
+    features = segments.usage_features(load_positions(spark, data_dir, positions))
+    users = materialize(features if positions else segments.in_fixed_order(features), "usage")
     model = _model_store(spark, folder)
     segments.fit(users, count, model)
     return segments.assign(users, model)

@@ -37,6 +37,16 @@ def usage_features(positions: DataFrame) -> DataFrame:
     )
 
 
+def in_fixed_order(users: DataFrame) -> DataFrame:
+    """Order users by their shuffle partition and id, however many tasks derived their positions.
+
+    K-means draws its first centres by their place among the rows, so another order can give other segments.
+    """
+    partitions = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark would drop a plain repartition whenever the users already lie in that many tasks.
+    return users.hint("rebalance", "user_id").sortWithinPartitions(F.pmod(F.hash("user_id"), partitions), "user_id")
+
+
 def fit(users: DataFrame, segments: int, store: ModelStore) -> None:
     """Store the centres of ``segments`` segments, or of as many as there are distinct users, lightest first.
 

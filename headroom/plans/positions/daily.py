@@ -83,15 +83,13 @@ def load_positions(spark: SparkSession, data_dir: str, stored: str | None = None
     """Read the `PositionTable` at ``stored``, which saves shuffling the snapshots, or else derive them."""
     if stored:
         return PositionTable(spark, stored).read()
-    return all_positions(Sources(spark, data_dir).in_small_splits("daily_overdraft"))
+    return positions_spread_by_user(Sources(spark, data_dir).in_small_splits("daily_overdraft"))
 
 
 def load_user_histories(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Return the rows of `load_positions`, spread so that a window over each user runs in tasks of bounded size."""
-    if stored:
-        positions = load_positions(spark, data_dir, stored)
-        return positions.repartition(tasks_for(positions), "user_id")
-    return positions_spread_by_user(Sources(spark, data_dir).in_small_splits("daily_overdraft"))
+    positions = load_positions(spark, data_dir, stored)
+    return positions.repartition(tasks_for(positions), "user_id") if stored else positions
 
 
 def positions_of_day(sources: Sources, day: date, stored: str | None = None) -> DataFrame:
