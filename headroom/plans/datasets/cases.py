@@ -72,8 +72,11 @@ class CaseFiles:
         """Return the users' distinct `EVENTS`, numbered by time, event and amount. Dates stand at midnight."""
         theirs = self._only(users)
         entries = union_all(_entries(theirs(self._results[name].read()), events) for name, events in EVENTS.items())
-        distinct = entries.where("event_time IS NOT NULL").distinct()
-        numbered = number_rows(distinct, ["user_id"], "event_time, event, amount", "date(event_time)", "entry_no")
+        # Numbering uses the entries twice, and its join would add this filter to one use only. With the filter on
+        # both, they share one scan and shuffle.
+        day = "date(event_time)"
+        distinct = entries.where(f"{day} IS NOT NULL").distinct()
+        numbered = number_rows(distinct, ["user_id"], "event_time, event, amount", day, "entry_no")
         return numbered.selectExpr("user_id", "int(entry_no) AS entry_no", "event_time", "event", "amount")
 
     def _only(self, users: Users) -> Callable[[DataFrame], DataFrame]:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.operators.frames import split_crowded, tasks_for
+from headroom.operators.frames import count_and_crowding, split_crowded, tasks_for, tasks_for_count
 from headroom.operators.joins import likely_matches, lookup_join
 from headroom.operators.ranking import keep_first
 from headroom.sources.catalog import Sources
@@ -64,8 +64,15 @@ def all_positions(daily_overdraft: DataFrame) -> DataFrame:
 
 
 def positions_in_user_order(daily_overdraft: DataFrame) -> DataFrame:
-    """Return `all_positions` with a range of users and days in each task, so that a user's lie together when stored."""
-    return winning_rows(day_rows(daily_overdraft).repartitionByRange(tasks_for(daily_overdraft), *KEY))
+    """Return `all_positions` sorted by user within each task, so that a user's lie together when stored.
+
+    Only a pooled user, who would overfill a task, is spread by day. One scan of the ids finds those and sizes the
+    tasks, where ranges of users would take a count and then a pass over whole rows to choose their bounds.
+    """
+    count, is_pooled = count_and_crowding(daily_overdraft, "user_id")
+    share = f"IF({is_pooled}, xxhash64(user_id, position_date), xxhash64(user_id))"
+    rows = day_rows(daily_overdraft).repartition(tasks_for_count(daily_overdraft.sparkSession, count), F.expr(share))
+    return winning_rows(rows, ["user_id", share, "position_date"])
 
 
 def positions_spread_by_user(daily_overdraft: DataFrame) -> DataFrame:

@@ -154,6 +154,19 @@ def _same(got: object, want: object) -> bool:
     return got == want
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Give a list that holds, once the block is over, Spark's figures on each stage of the block's jobs."""
+    context, tracker, stages = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), []
+    context.listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    numbers = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    stages += map(context.statusStore().lastStageAttempt, numbers)
+
+
 def scan_metrics(rows: DataFrame, path_part: str) -> dict[str, int]:
     """Run a query, and add up the metrics of its scans of the files whose path contains ``path_part``."""
     rows.collect()

@@ -51,6 +51,13 @@ def test_a_timeline_worked_by_hand_whoever_else_is_requested(spark, output, monk
     assert timeline("a", "b") == [*TIMELINE, ("b", 1, at("2021-06-01"), "limit", 1000.0)]
 
 
+@pytest.mark.parametrize("most_listed", [1, 1000])
+def test_a_timeline_scans_the_stored_positions_once(spark, output, monkeypatch, most_listed):
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", most_listed)
+    timeline = user_case_file(spark, "/absent", user_ids=["a", "b"], output=output)
+    assert scan_metrics(timeline, "daily_positions")["numOutputRows"] == 2
+
+
 def test_plain_rows_of_any_stored_result(spark, output):
     merged = stored_user_lookup(spark, "/absent", user_ids=["a", "b"], output=output)
     assert rows_of(merged.select("user_id", "conversion_factor")) == [("a", 0.5), ("b", None)]
