@@ -15,11 +15,11 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from headroom.operators.frames import tasks_for
+from headroom.operators.frames import tasks_for, tasks_for_count
 from headroom.operators.joins import lookup_join
 from headroom.sources.files import SharedPath
 from headroom.sources.scratch import staged
@@ -147,7 +147,8 @@ class DailyTable(StoredTable):
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the table's whole content."""
-        self._rewrite({**self._versions.latest(), "days": {}}, self._laid_out(rows), self._days_of(rows), note)
+        laid_out = self._laid_out(rows, tasks_for(rows))
+        self._rewrite({**self._versions.latest(), "days": {}}, laid_out, self._days_of(rows), note)
 
     def merge(self, delivery: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[date]:
         """Rewrite the days on which ``delivery`` has rows, and return them.
@@ -155,11 +156,16 @@ class DailyTable(StoredTable):
         ``resolve`` gets the stored and the delivered rows of those days, with their ``month``, and picks the ones to
         keep. They are already spread as they will be written, so grouping by month, day and keys takes no shuffle.
         """
-        version = self._versions.latest()
-        with staged(self.spark, delivery, "delivery", **self._options) as delivered:
-            days = self._days_of(delivered)
-            rows = self.read_days(days).unionByName(delivered) if version else delivered
-            self._rewrite(version, resolve(self._laid_out(rows)), days)
+        version, written = self._versions.latest(), Observation()
+        # The write that stages the delivery also notes its size and days. The struct keeps a null day from being lost.
+        distinct_days = F.collect_set(F.struct(self.date_column))
+        delivery = delivery.observe(written, F.count("*").alias("rows"), distinct_days.alias("days"))
+        with staged(self.spark, delivery, "delivery", **self._options) as rows:
+            count, days = written.get["rows"], sorted(day for (day,) in written.get["days"])
+            if version:
+                stored = self.read_days(days)
+                rows, count = stored.unionByName(rows), count + stored.count()
+            self._rewrite(version, resolve(self._laid_out(rows, tasks_for_count(self.spark, count))), days)
         return days
 
     def read(self) -> DataFrame:
@@ -190,9 +196,9 @@ class DailyTable(StoredTable):
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows if "month" in rows.columns else rows.withColumn("month", F.trunc(self.date_column, "MM"))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, tasks: int) -> DataFrame:
         by_month = self._with_month(rows.drop("month"))
-        return by_month.repartitionByRange(tasks_for(rows), "month", *self.keys, self.date_column)
+        return by_month.repartitionByRange(tasks, "month", *self.keys, self.date_column)
 
     def _rewrite(self, version: dict[str, Any], rows: DataFrame, days: list[date], note: dict | None = None) -> None:
         write_no = version.get("number", 0)
