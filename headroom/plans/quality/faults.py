source_validation: find repeats in tasks of bounded size

Symptom: Tasks held more rows as the snapshots grew, until they had to spill.
Evidence: Grouping by all columns keeps nearly every row in a hash table on both sides of the shuffle. On 0.12 GB a scan task held 134 MB and a merging task 168 MB, with a number of partitions that did not follow the table.
Fix: Count in a copy of the session that scans 4 MB splits and has a shuffle partition for each split of the largest table. The query, the caller's settings and the quarantine files stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1019 -> 770 s, shuffle 6.55 -> 6.80 GB, spill 2.21 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 37 -> 3 s, peak JVM execution memory of a task 906 -> 80 MB; at 6 GB of input CPU 3901 -> 3685 s, shuffle 40.67 -> 46.94 GB, spill 13.25 -> 0.00 GB, read 9.87 -> 9.87 GB, longest task 32 -> 4 s, peak JVM execution memory of a task 772 -> 80 MB; with hot keys, at 1 GB of input CPU 878 -> 650 s, shuffle 6.00 -> 6.24 GB, spill 1.99 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 29 -> 3 s, peak JVM execution memory of a task 906 -> 80 MB.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -41,6 +43,9 @@ RULES = {
 # Columns that can be kilobytes long. Their SHA-256 stands in for them when rows are shuffled to find repeats.
 BULKY_COLUMNS = ("feature_json",)
 
+# To find repeats a task holds all its distinct rows, which take some twenty-five times their Parquet bytes.
+TASK_BYTES = 4 << 20
+
 
 def faulty_rows(table: DataFrame, rule: Rule) -> DataFrame:
     """Return the rows that have a fault, with the list of their ``faults``."""
@@ -48,6 +53,25 @@ def faulty_rows(table: DataFrame, rule: Rule) -> DataFrame:
     return table.where(rule.any_fault()).selectExpr("*", f"array_compact(array({found})) AS faults")
 
 
+@contextmanager
+def small_tasks(session: SparkSession, tables: Iterable[DataFrame]) -> Iterator[None]:
+    """For one block, have a session scan and group its tables in tasks of about `TASK_BYTES`, or one row group.
+
+    A shuffle gets a partition for each split of the largest table, and Spark merges those of the smaller ones again.
+    """
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    partitions = "spark.sql.shuffle.partitions"
+    usual = {setting: session.conf.get(setting) for setting in (*sizes, partitions)}
+    try:
+        for setting in sizes:
+            session.conf.set(setting, TASK_BYTES)
+        session.conf.set(partitions, max(int(usual[partitions]), *(table.rdd.getNumPartitions() for table in tables)))
+        yield
+    finally:
+        for setting, value in usual.items():
+            session.conf.set(setting, value)
+
+
 def count_faults(name: str, table: DataFrame, rule: Rule) -> DataFrame:
     """Return one row that counts a table's rows, its exact repeats and its faults."""
     faults = {**rule.faults(), "bad_rows": rule.any_fault()}

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.operators.joins import union_all
-from headroom.plans.quality.faults import RULES, count_faults, faulty_rows
+from headroom.plans.quality.faults import RULES, count_faults, faulty_rows, small_tasks
 from headroom.plans.quality.files import audit_files
 from headroom.plans.quality.keys import find_heavy_users, find_orphans
-from headroom.session import in_parallel
+from headroom.session import copy_session, in_parallel
 from headroom.sources.catalog import Sources
+from headroom.sources.footers import literal_path
 from headroom.sources.outputs import ParquetOutput
 from headroom.sources.schemas import SCHEMAS
 from headroom.sources.scratch import materialize, scratch_folder
@@ -19,10 +20,13 @@ from headroom.sources.scratch import materialize, scratch_folder
 
 def source_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Count each source's repeated and faulty rows, and keep the faulty ones in ``<quarantine>/<table>``."""
-    sources = Sources(spark, data_dir)
+    session = copy_session(spark)
+    sources = Sources(session, data_dir)
     sources.require(*RULES)
     quarantine = quarantine or scratch_folder(spark, "quarantine")
-    report = materialize(union_all(count_faults(name, sources[name], rule) for name, rule in RULES.items()), "faults")
+    with small_tasks(session, [sources[name] for name in RULES]):
+        counts = union_all(count_faults(name, sources[name], rule) for name, rule in RULES.items())
+        report = materialize(counts, "faults")
     bad_rows = dict(report.select("table_name", "bad_rows").collect())
 
     def set_aside(name: str) -> None:
@@ -31,7 +35,8 @@ def source_validation(spark: SparkSession, data_dir: str, quarantine: str | None
         ParquetOutput(spark, f"{quarantine}/{name}").replace(faulty_rows(suspects, RULES[name]))
 
     in_parallel(spark, set_aside, RULES)
-    return report
+    # The report is handed back in the caller's session.
+    return spark.read.schema(report.schema).parquet(*map(literal_path, report.inputFiles()))
 
 
 def source_file_audit(spark: SparkSession, data_dir: str, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:

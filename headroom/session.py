@@ -35,6 +35,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def copy_session(spark: SparkSession) -> SparkSession:
+    """Return a session that starts with the same settings, for a job that must change some but not the caller's."""
+    copy = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(setting, value)
+    return copy
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 12
 ) -> list[Result]:
